@@ -1,0 +1,129 @@
+"""A trend and multiplicative weekday factors fitted together by alternating least squares.
+
+Six moments per weekday say all that least squares needs to know about a series. Spark aggregates
+them with map-side combining, and the iteration then runs on seven structs in one row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from demandflow.config import SERIES_IDS
+from demandflow.functions.expressions import array_sum, computed_once, let
+
+_RELATIVE_GAIN = 1e-10
+_ABSOLUTE_GAIN = 1e-12
+
+
+def _weekday_moments(points: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The `week` of moments of each series that sold something twice on every weekday."""
+    day = F.unix_date("ds")
+    moments = F.struct(
+        F.count("*").alias("n"),
+        F.avg(day).alias("t"),
+        F.avg("y").alias("y"),
+        F.regr_sxx("y", day).alias("tt"),
+        F.regr_sxy("y", day).alias("ty"),
+        F.regr_syy("y", day).alias("yy"),
+    )
+    week = F.sort_array(F.collect_list(F.struct("weekday", "moments")))["moments"]
+    return (
+        points.groupBy(*ids, F.dayofweek("ds").alias("weekday"))
+        .agg(
+            moments.alias("moments"),
+            F.min(day).alias("first_day"),
+            F.count_if(F.col("y") > 0).alias("sold"),
+        )
+        .where(F.col("sold") >= 2)
+        .groupBy(*ids)
+        .agg(
+            week.alias("week"),
+            F.min("first_day").alias("first_day"),
+            F.sum("moments.n").alias("points"),
+        )
+        .where(F.size("week") == 7)
+        .withColumn(
+            "week", F.transform("week", lambda m: m.withField("t", m["t"] - F.col("first_day")))
+        )
+    )
+
+
+def _over_week(factors: Column, term) -> Column:
+    return array_sum(F.zip_with("week", factors, term))
+
+
+def _best_line(factors: Column) -> Column:
+    weight = _over_week(factors, lambda m, f: f * f * m["n"])
+    level = F.try_divide(_over_week(factors, lambda m, f: f * m["n"] * m["y"]), weight)
+
+    def through(centre: Column) -> Column:
+        slope = F.try_divide(
+            _over_week(factors, lambda m, f: f * (m["ty"] + m["n"] * (m["t"] - centre) * m["y"])),
+            _over_week(factors, lambda m, f: f * f * (m["tt"] + m["n"] * (m["t"] - centre) ** 2)),
+        )
+        return F.struct((level - slope * centre).alias("intercept"), slope.alias("slope"))
+
+    mean_day = F.try_divide(_over_week(factors, lambda m, f: f * f * m["n"] * m["t"]), weight)
+    return let(mean_day, through)
+
+
+def _best_factors(line: Column) -> Column:
+    def factor(m: Column) -> Column:
+        slope, level = line["slope"], line["intercept"] + line["slope"] * m["t"]
+        fit = m["n"] * level * m["y"] + slope * m["ty"]
+        return F.coalesce(F.try_divide(fit, m["n"] * level**2 + slope**2 * m["tt"]), F.lit(1.0))
+
+    return F.transform("week", factor)
+
+
+def _squared_error(line: Column, factors: Column) -> Column:
+    def of_weekday(m: Column, f: Column) -> Column:
+        slope, level = f * line["slope"], f * (line["intercept"] + line["slope"] * m["t"])
+        around_mean = m["yy"] - 2 * slope * m["ty"] + slope**2 * m["tt"]
+        return F.greatest(around_mean, F.lit(0.0)) + m["n"] * (m["y"] - level) ** 2
+
+    return _over_week(factors, of_weekday)
+
+
+def _fit_for(factors: Column, previous_sse: Column) -> Column:
+    """The state of the iteration once the line has been fitted to these factors."""
+
+    def state(line: Column) -> Column:
+        sse = _squared_error(line, factors)
+        converged = previous_sse <= sse * (1 + _RELATIVE_GAIN) + _ABSOLUTE_GAIN
+        parts = {"line": line, "factors": factors, "sse": sse, "converged": converged}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+    return let(_best_line(factors), state)
+
+
+def fit_jointly(
+    points: DataFrame, max_steps: int = 1000, ids: Sequence[str] = SERIES_IDS
+) -> DataFrame:
+    """Fit (intercept + slope * t) * factor of the weekday, starting from the plain line.
+
+    The factors, Sunday first, average 1. `converged` is false if `max_steps` did not suffice.
+    """
+
+    def step(state: Column, _: Column) -> Column:
+        improved = let(_best_factors(state["line"]), lambda new: _fit_for(new, state["sse"]))
+        return F.when(state["converged"], state).otherwise(improved)
+
+    start = _fit_for(F.array_repeat(F.lit(1.0), 7), F.lit(float("inf")))
+    fit = F.aggregate(F.array_repeat(F.lit(0), max_steps), start, step)
+    mean_factor = F.col("mean_factor")
+    return (
+        _weekday_moments(points, ids)
+        .withColumn("fit", computed_once(fit))
+        .withColumn("mean_factor", array_sum(F.col("fit.factors")) / 7)
+        .select(
+            *ids,
+            "points",
+            (F.col("fit.line.intercept") * mean_factor).alias("intercept"),
+            (F.col("fit.line.slope") * mean_factor).alias("slope"),
+            F.transform("fit.factors", lambda f: F.try_divide(f, mean_factor)).alias("factors"),
+            "fit.sse",
+            "fit.converged",
+        )
+    )

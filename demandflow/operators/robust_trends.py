@@ -1,0 +1,53 @@
+"""Trends that need an iterative solver. Each row tells in `converged` whether it got there."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandflow.config import SERIES_IDS
+from demandflow.functions.expressions import NEAR_ZERO
+from demandflow.operators.per_series import fit_each, pack_series
+from demandflow.solvers.quantile_line import fit_quantile_line
+from demandflow.solvers.sparse_trend import fit_sparse_trend
+
+MIN_POINTS = 30
+
+
+def sparse_trends(
+    points: DataFrame, penalty: float = 0.2, max_steps: int = 1000, ids: Sequence[str] = SERIES_IDS
+) -> DataFrame:
+    """Trends with few bends: every change of slope costs `penalty` times its size.
+
+    Sales are divided by `y_scale`, their largest size, and time runs from 0 to 1.
+    """
+    series = pack_series(points, ids, [F.max(F.abs("y")).alias("largest")]).where(
+        (F.size("days") >= MIN_POINTS) & (F.col("largest") > NEAR_ZERO)
+    )
+    return fit_each(
+        series,
+        partial(fit_sparse_trend, penalty=penalty, max_steps=max_steps),
+        "y_scale double, intercept double, slope double, deltas array<double>, objective double, "
+        "converged boolean",
+    ).select(*ids, "fit.*")
+
+
+def quantile_trends(
+    points: DataFrame,
+    percents: Sequence[int] = (10, 50, 90),
+    max_steps: int = 200,
+    ids: Sequence[str] = SERIES_IDS,
+) -> DataFrame:
+    """For each `percent`, the line that has this share of a series' points below it."""
+    series = (
+        pack_series(points, ids, [F.count("*").alias("points")])
+        .where(F.col("points") >= MIN_POINTS)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+    )
+    return fit_each(
+        series,
+        partial(fit_quantile_line, max_steps=max_steps),
+        "intercept double, slope double, loss double, converged boolean",
+        ["percent"],
+    ).select(*ids, "percent", "points", "fit.*")

@@ -45,6 +45,14 @@ def error_measures(names: Sequence[str] = MEASURES, slack: float = 0.0) -> list[
     return [measures[name].alias(name) for name in names]
 
 
+def validation_measures() -> list[Column]:
+    """All measures of a backtest.
+
+    An exact fit has an interval of no width, which without slack would miss by its last digit.
+    """
+    return error_measures(["pairs", *MEASURES], slack=NEAR_ZERO)
+
+
 def beats(score: Column, rival: Column) -> Column:
     """True only if both scores exist and the first is really the lower one."""
     return F.coalesce(rival - score > SCORE_TOLERANCE, F.lit(False))

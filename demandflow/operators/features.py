@@ -5,11 +5,13 @@ one row per calendar day. Everything that later holds a whole series in one task
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS, SeriesConfig
+from demandflow.errors import NothingTrainedError
 from demandflow.functions.expressions import any_null, is_finite, ts_id
 
 
@@ -47,6 +49,14 @@ def daily_points(readings: DataFrame, config: SeriesConfig = SeriesConfig()) ->
     return finite_points(daily_features(readings, config), config.id_cols)
 
 
+def last_day(features: DataFrame) -> date:
+    """The newest day of any series, from which forecasts start unless told otherwise."""
+    newest = features.agg(F.max("ds")).first()[0]
+    if newest is None:
+        raise NothingTrainedError("there are no features to forecast from")
+    return newest
+
+
 def distinct_updates(updates: DataFrame) -> DataFrame:
     """Each update once, however often it was delivered."""
     return updates.dropDuplicates(["update_id"])

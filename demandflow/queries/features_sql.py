@@ -79,3 +79,12 @@ _ALL_READINGS = f"""(
     UNION ALL SELECT date, store, item, sales FROM ({MESSAGE_VERDICTS}) WHERE status = 'ok')"""
 
 FEATURES_FROM_ALL_SOURCES = f"SELECT * FROM {features_of(_ALL_READINGS, ', count(*) AS readings')}"
+
+HISTORY_FILE_FORMATS = """
+    SELECT file_format, date_trunc('month', date)::DATE AS month, count(*) AS row_count,
+        count(DISTINCT (store, item)) FILTER (store IS NOT NULL AND item IS NOT NULL) AS series,
+        count(*) FILTER (store IS NULL OR item IS NULL) AS null_ids,
+        count(*) - count(sales) AS null_sales,
+        count(*) FILTER (NOT isfinite(sales)) AS non_finite_sales,
+        sum(sales) FILTER (isfinite(sales)) AS sales
+    FROM demand_history, (VALUES ('csv'), ('json'), ('parquet')) formats(file_format) GROUP BY 1, 2"""

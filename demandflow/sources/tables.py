@@ -10,6 +10,7 @@ A stopped write is never seen, an upsert costs the size of its batch, and a writ
 already present is skipped, which makes a repeated job harmless. A table has one writer at a time.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -30,6 +31,11 @@ COMPACT_AFTER_SHARE = 0.1
 _SNAPSHOT, _APPEND, _UPSERT, _DROP = "snapshot", "append", "upsert", "drop"
 
 
+def label_of(*names: str) -> str:
+    """A label that stands for any combination of names, such as a job id and a model name."""
+    return hashlib.sha256("\0".join(names).encode()).hexdigest()[:32]
+
+
 class _Write(NamedTuple):
     number: str
     kind: str
@@ -120,12 +126,19 @@ class Table:
                 self.compact()
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append one row for every key of `rows` that the table does not hold yet."""
+        """Append one row for every key of `rows` that the table does not hold yet.
+
+        If there is no such key, no write is left behind for other tables to catch up with.
+        """
         fresh = rows.dropDuplicates(self.key)
-        if self.exists():
-            known = self.matching(rows.select(self.key)).select(self.key)
-            fresh = fresh.join(known, self.key, "anti")
-        self.append(fresh)
+        if not self.exists():
+            self.append(fresh)
+            return
+        known = self.matching(rows.select(self.key)).select(self.key)
+        self.append(fresh.join(known, self.key, "anti"))
+        write = self._writes()[-1]
+        if self._scan([write], self._schema(write)).isEmpty():
+            self._own_folders.pop(write).remove()
 
     def pending_for(self, target: "Table") -> Iterator[tuple[str, DataFrame]]:
         """The writes that `target` has yet to take in, each with the label to write it under."""

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from demandflow.errors import ConfigError
 from demandflow.sources.tables import Table
-from demandflow.storage import scratch_folder
+from demandflow.storage import qualified, scratch_folder
 
 
 class Workspace:
@@ -15,7 +15,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str, database: str = "demandflow") -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self.database = _checked_name(database)
 
     @classmethod

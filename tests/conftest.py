@@ -4,8 +4,7 @@ import pytest
 
 from demandflow.session import build_session
 from demandflow.sources.workspace import Workspace
-
-pytest.register_assert_rewrite("tests.support")
+from tests.hostile_tables import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +37,16 @@ def small_dir():
 def medium_dir():
     """A few hundred series: enough for statements about accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory):
+    """Small hand-made tables that are full of odd rows."""
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["medium_dir", "hostile_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -5,12 +5,14 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandflow import schemas
+from demandflow.queries import shared_sql
 
 NAN, INF = float("nan"), float("inf")
 SUNDAY = date(2017, 1, 1)
@@ -49,6 +51,24 @@ def duckdb_over(data_dir):
     return connection
 
 
+def series_in(data_dir):
+    """Every series' points as {(store, item): (days since 1970, values)}, without using Spark."""
+    rows = duckdb_over(data_dir).sql(
+        f"""SELECT store, item, list(ds - DATE '1970-01-01' ORDER BY ds), list(y ORDER BY ds)
+            FROM {shared_sql.POINTS} GROUP BY store, item"""
+    )
+    return {(s, i): (np.array(days), np.array(values)) for s, i, days, values in rows.fetchall()}
+
+
+def evaluate(data_dir, result, sql):
+    """The one row of a DuckDB query that sees the tables, their `points` and the `result`."""
+    connection = duckdb_over(data_dir)
+    connection.register("result", result.toArrow() if isinstance(result, DataFrame) else result)
+    connection.sql(f"CREATE VIEW points AS FROM {shared_sql.POINTS}")
+    connection.sql(f"CREATE VIEW new_points AS FROM {shared_sql.points_of(shared_sql.UPDATES)}")
+    return connection.sql(sql).fetchall()[0]
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -26,7 +26,7 @@ _OPTIONS = {
     "--schema": {"help": "column types of the source as DDL, such as 'day date, shop int, ...'"},
     "--experiment": {"required": True, "help": "name of the experiment"},
     "--estimator": {"default": TREND_SEASON, "choices": ESTIMATORS},
-    "--trials": {"type": int, "default": TuningConfig.max_eval, "help": "settings tried per series"},
+    "--trials": {"type": int, "default": TuningConfig.max_eval, "help": "trials per series"},
     "--model": {"required": True, "help": "name of the registered model"},
     "--job-id": {"required": True, "help": "use a stopped job's id again to resume that job"},
     "--horizon": {"type": int, "default": HORIZON, "help": "days to forecast"},
@@ -61,7 +61,7 @@ class Commands:
 
     def train(self) -> None:
         """Train one model per series of the feature table, and record the run."""
-        self._trainer().train(self.features.read(), self._window())
+        self._trainer().train_on_features(self.features.read(), self._window())
 
     def promote(self) -> None:
         """Make the experiment's best run the production version of a model."""

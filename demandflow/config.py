@@ -14,6 +14,13 @@ ADDITIVE, MULTIPLICATIVE = MODES = ("additive", "multiplicative")
 HORIZON = 90
 INTERVAL_WIDTH = 0.8
 
+# Columns that the jobs add beside the series ids, which therefore cannot be the names of ids.
+_RESERVED_NAMES = frozenset(
+    """best count cutoff day days ds effect error fit fold holiday holidays level marks means mode
+    model name points residual run_id scale segment setting sigma slope status sunday total trend
+    trial ts_id values version weekday weekly weight y y_count yearly yhat""".split()
+)
+
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -33,6 +40,8 @@ class SeriesConfig:
             raise ConfigError("id_cols must list at least one column")
         if len(set(self.columns)) < len(self.columns):
             raise ConfigError(f"a column can have only one role: {self.columns}")
+        if taken := [name for name in self.id_cols if name.lower() in _RESERVED_NAMES]:
+            raise ConfigError(f"rename the id columns {taken}: the jobs use these names themselves")
 
     @property
     def columns(self) -> list[str]:
@@ -43,6 +52,11 @@ class SeriesConfig:
         """Primary key of the daily feature table."""
         return ["ds", *self.id_cols]
 
+    @property
+    def feature_roles(self) -> "SeriesConfig":
+        """The roles of the feature table's columns, in which each day has a single reading."""
+        return SeriesConfig("ds", "y", self.id_cols)
+
     def check(self, readings: DataFrame, with_target: bool = True) -> None:
         """Raise a SchemaError naming every configured column that is missing or mistyped."""
         wanted = {self.time_col: (_TIME_TYPES, "a date or timestamp")}

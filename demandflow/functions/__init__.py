@@ -1 +1,5 @@
-"""Column expressions: functions that take and return Spark columns."""
+"""Column expressions that the operators share.
+
+Longer formulas are Spark SQL text over agreed column names. They read like the mathematics, and
+reach Spark in one call instead of one per arithmetic operator.
+"""

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def midnight_utc(day: Column | str) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+def midnight_utc(day: str) -> Column:
+    return F.expr(f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)")
 
 
-def utc_date(moment: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+def utc_date(moment: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({moment}) / {SECONDS_PER_DAY})))")
 
 
 def parse_day(text: Column) -> Column:
@@ -23,10 +23,10 @@ def parse_day(text: Column) -> Column:
 
 def days_between(first: date, last: date) -> Column:
     """An array of the dates from `first` to `last`, both included."""
-    day_numbers = F.sequence(F.unix_date(F.lit(first)), F.unix_date(F.lit(last)))
-    return F.transform(day_numbers, lambda number: F.date_from_unix_date(number))
+    return F.expr(f"sequence(DATE '{first}', DATE '{last}')")
 
 
-def weekdays() -> Column:
-    """An array of Spark's weekday numbers, Sunday 1 to Saturday 7."""
-    return F.sequence(F.lit(1), F.lit(7))
+def by_weekday(aggregate: str) -> str:
+    """SQL for an array of the aggregate over each `weekday`, from Sunday (1) to Saturday (7)."""
+    entries = (f"{aggregate} FILTER (WHERE weekday = {weekday})" for weekday in range(1, 8))
+    return f"array({', '.join(entries)})"

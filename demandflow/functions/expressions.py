@@ -1,8 +1,6 @@
 """Small general-purpose expressions."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +8,14 @@ from pyspark.sql import functions as F
 NEAR_ZERO = 1e-8
 
 
-def is_finite(value: Column | str) -> Column:
+def named(**formulas: str) -> list[Column]:
+    """One column per keyword, computed by its SQL formula."""
+    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+
+
+def is_finite(name: str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for infinities; null for null."""
-    return F.abs(value) < float("inf")
+    return F.expr(f"abs(`{name}`) < double('inf')")
 
 
 def finite(name: str) -> Column:
@@ -21,22 +24,17 @@ def finite(name: str) -> Column:
 
 
 def any_null(names: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(name).isNull() for name in names))
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """The quotient, or null where the denominator is too close to zero to mean anything."""
-    return F.when(F.abs(denominator) >= NEAR_ZERO, F.try_divide(numerator, denominator))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
 
 
-def array_sum(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
-    """Sum of `term` over the entries of an array; 0 for an empty one."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
+def ratio(numerator: str, denominator: str) -> str:
+    """SQL for a quotient that is null where the denominator is too near zero to mean anything."""
+    return f"if(abs({denominator}) >= {NEAR_ZERO}, try_divide({numerator}, {denominator}), NULL)"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def array_sum(array: str, term: str = "entry") -> str:
+    """SQL for the sum of `term`, a formula of `entry`, over an array; 0 for an empty one."""
+    return f"aggregate({array}, 0D, (total, entry) -> total + ({term}))"
 
 
 def computed_once(value: Column) -> Column:
@@ -46,5 +44,4 @@ def computed_once(value: Column) -> Column:
 
 def ts_id(ids: Sequence[str]) -> Column:
     """Display name of a series. Text ids can collide in it, so joins use the id columns."""
-    parts = [part for name in ids for part in (F.lit("-"), F.col(name).cast("string"))]
-    return F.concat(*parts[1:]).alias("ts_id")
+    return F.expr(" || '-' || ".join(f"string(`{name}`)" for name in ids) + " AS ts_id")

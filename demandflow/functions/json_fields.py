@@ -1,44 +1,44 @@
 """Strict reading of JSON text.
 
-On its own, `from_json` ignores text after the first value and turns "7" into 7. Reading fields as
-variants keeps their JSON type, so that the accessors below can refuse values of the wrong kind.
+On its own, `from_json` ignores whatever follows the first value, and cannot tell a field of the
+wrong type from a missing one. A field that is read as a variant keeps its JSON type, so that the
+accessors below can refuse values of the wrong kind.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandflow.functions.expressions import let
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def json_object(text: Column, fields: str) -> Column:
-    """A struct of the DDL `fields`, or null unless `text` is exactly one well-formed object.
+def json_object(text: str, fields: str) -> Column:
+    """A struct of the DDL `fields`, or null unless column `text` is exactly one JSON object.
 
     The text is parsed as the first entry of a list whose second entry holds the text's hash. The
     parser finds that hash in second place only if nothing else follows the object.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    return let(
-        F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", _STANDARD_JSON),
-        lambda entries: F.when(
-            (F.size(entries) == 2) & (F.get(entries, 1)["_seal"] == seal), F.get(entries, 0)
-        ),
-    )
+    seal = f"xxhash64({text})"
+    sealed = f"""concat('[', {text}, ',{{"_seal":', string({seal}), '}}]')"""
+    entries = f"from_json({sealed}, 'array<struct<{fields}, _seal bigint>>', {_STANDARD_JSON})"
+    first = f"if(size(parsed) = 2 AND get(parsed, 1)._seal = {seal}, get(parsed, 0), NULL)"
+    return F.expr(f"transform(array({entries}), parsed -> {first})[0]")
+
+
+def _if_kind(variant: str, kinds: str, data_type: str) -> Column:
+    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
+    return F.expr(f"if({kind} IN ({kinds}), try_cast({variant} AS {data_type}), NULL)")
 
 
-def json_text(value: Column) -> Column:
+def json_text(variant: str) -> Column:
     """The value of a JSON string; null for any other variant."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return _if_kind(variant, "'STRING'", "string")
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(variant: str) -> Column:
     """The value of a 64-bit JSON number written without point or exponent; else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return _if_kind(variant, "'BIGINT'", "bigint")
 
 
-def json_number(value: Column) -> Column:
+def json_number(variant: str) -> Column:
     """The value of any JSON number; null for quoted digits, booleans and the like."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("DECIMAL", "DOUBLE", "BIGINT"), value.try_cast("double"))
+    return _if_kind(variant, "'BIGINT', 'DECIMAL', 'DOUBLE'", "double")

@@ -6,20 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandflow.config import MEASURES
-from demandflow.functions.expressions import NEAR_ZERO, ratio
+from demandflow.functions.expressions import NEAR_ZERO, named, ratio
 
 # Two scores closer than this are a tie: the difference is only the order of summation.
 SCORE_TOLERANCE = 1e-9
 
+# The errors of one pair. The last two are null where they would divide by zero.
+ERROR = "abs(y - yhat)"
+RELATIVE_ERROR = ratio(ERROR, "abs(y)")
+SYMMETRIC_ERROR = ratio(f"2 * {ERROR}", "abs(y) + abs(yhat)")
 
-def symmetric_error(actual: Column, predicted: Column) -> Column:
-    """One pair's term of smape, between 0 and 2; null where both values are zero."""
-    return ratio(2 * F.abs(actual - predicted), F.abs(actual) + F.abs(predicted))
 
+def is_covered(slack: float = 0.0) -> str:
+    """SQL for whether y lies within the interval, widened by `slack` on both sides."""
+    return f"(y >= yhat_lower - {slack:e} AND y <= yhat_upper + {slack:e})"
 
-def is_covered(slack: float = 0.0) -> Column:
-    """Whether y lies within the interval, widened by `slack` on both sides."""
-    return F.col("y").between(F.col("yhat_lower") - slack, F.col("yhat_upper") + slack)
+
+def _exact_median(value: str) -> str:
+    # A third of the cost of Spark's median, which counts every value in a hash map first.
+    ordered, count = f"sort_array(collect_list({value}))", f"count({value})"
+    return f"(get({ordered}, int(({count} - 1) / 2)) + get({ordered}, int({count} / 2))) / 2"
 
 
 def error_measures(names: Sequence[str] = MEASURES, slack: float = 0.0) -> list[Column]:
@@ -28,21 +34,18 @@ def error_measures(names: Sequence[str] = MEASURES, slack: float = 0.0) -> list[
     A single zero actual leaves mape undefined, whereas mdape and smape skip the pairs they cannot
     divide by. mdape is an exact median, so ask for it only in groups of bounded size.
     """
-    actual, predicted = F.col("y"), F.col("yhat").cast("double")
-    error = F.abs(actual - predicted)
-    relative = ratio(error, F.abs(actual))
-    measures = {
-        "pairs": F.count("*"),
-        "bias": F.avg(predicted - actual),
-        "mse": F.avg(error * error),
-        "rmse": F.sqrt(F.avg(error * error)),
-        "mae": F.avg(error),
-        "mape": F.when(F.min(F.abs(actual)) >= NEAR_ZERO, F.avg(relative)),
-        "mdape": F.median(relative),
-        "smape": F.avg(symmetric_error(actual, predicted)),
-        "coverage": F.avg(is_covered(slack).cast("double")),
+    formulas = {
+        "pairs": "count(y)",
+        "bias": "avg(yhat - y)",
+        "mse": f"avg({ERROR} * {ERROR})",
+        "rmse": f"sqrt(avg({ERROR} * {ERROR}))",
+        "mae": f"avg({ERROR})",
+        "mape": f"if(min(abs(y)) >= {NEAR_ZERO}, avg({RELATIVE_ERROR}), NULL)",
+        "mdape": _exact_median(RELATIVE_ERROR),
+        "smape": f"avg({SYMMETRIC_ERROR})",
+        "coverage": f"avg(double({is_covered(slack)}))",
     }
-    return [measures[name].alias(name) for name in names]
+    return named(**{name: formulas[name] for name in names})
 
 
 def validation_measures() -> list[Column]:

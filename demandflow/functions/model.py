@@ -1,150 +1,130 @@
 """The layout of a series model, its JSON form and the terms of its prediction.
 
-Every estimator yields the same struct, so one formula serves validation and production:
+A model is the struct column `model`, beside its day zero `start_day`. Every estimator yields the
+same struct, so one formula serves validation and production:
 
     trend  = level + slope * t + sum of delta * max(0, t - day) over the change points
     weekly = the entry of the weekday, Sunday first
     yearly = a Fourier series over the days since 1970-01-01
     yhat   = trend + weekly + yearly, or trend * (1 + weekly + yearly) if multiplicative
 
-where t counts the days since the model's start and `sigma` is the spread of the noise.
+where t counts the days since `start_day`, and `sigma` is the spread of the noise.
 """
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandflow.config import ADDITIVE, MODES
-from demandflow.functions.expressions import array_sum, let
-from demandflow.functions.json_fields import json_integer, json_number, json_object, json_text
+from demandflow.functions.expressions import array_sum
+from demandflow.functions.json_fields import json_object
 
 DAYS_PER_YEAR = 365.25
 
-CHANGEPOINTS_TYPE = "array<struct<day bigint, delta double>>"
-YEARLY_TYPE = "array<struct<sin double, cos double>>"
-HOLIDAYS_TYPE = "array<struct<name string, effect double>>"
-MODEL_FIELDS = (
-    f"mode string, level double, slope double, changepoints {CHANGEPOINTS_TYPE}, "
-    f"weekly array<double>, yearly {YEARLY_TYPE}, holidays {HOLIDAYS_TYPE}, sigma double"
+_REQUIRED_FIELDS = (
+    "mode string, level double, slope double, "
+    "changepoints array<struct<day bigint, delta double>>, "
+    "weekly array<double>, yearly array<struct<sin double, cos double>>, sigma double"
 )
+_HOLIDAYS_TYPE = "array<struct<name string, effect double>>"
+MODEL_FIELDS = f"{_REQUIRED_FIELDS}, holidays {_HOLIDAYS_TYPE}"
 
-_JSON_FIELDS = (
-    "mode variant, level variant, slope variant, "
-    "changepoints array<struct<day variant, delta variant>>, weekly array<variant>, "
-    f"yearly array<struct<sin variant, cos variant>>, holidays {HOLIDAYS_TYPE}, sigma variant"
-)
+_IS_COMPLETE = f"""
+    parsed.mode IN {MODES} AND parsed.level IS NOT NULL AND parsed.slope IS NOT NULL
+    AND parsed.sigma >= 0
+    AND size(parsed.weekly) = 7 AND forall(parsed.weekly, effect -> effect IS NOT NULL)
+    AND forall(parsed.changepoints, bend -> bend.day IS NOT NULL AND bend.delta IS NOT NULL)
+    AND forall(parsed.yearly, wave -> wave.sin IS NOT NULL AND wave.cos IS NOT NULL)"""
 
+# The trend on day ds of a model that has no change points.
+STRAIGHT_TREND = "(model.level + model.slope * datediff(ds, start_day))"
 
-def _typed(raw: Column) -> Column:
-    return F.struct(
-        json_text(raw["mode"]).alias("mode"),
-        json_number(raw["level"]).alias("level"),
-        json_number(raw["slope"]).alias("slope"),
-        F.transform(
-            raw["changepoints"],
-            lambda bend: F.struct(
-                json_integer(bend["day"]).alias("day"), json_number(bend["delta"]).alias("delta")
-            ),
-        ).alias("changepoints"),
-        F.transform(raw["weekly"], json_number).alias("weekly"),
-        F.transform(
-            raw["yearly"],
-            lambda wave: F.struct(*(json_number(wave[f]).alias(f) for f in ("sin", "cos"))),
-        ).alias("yearly"),
-        F.coalesce(raw["holidays"], F.array()).alias("holidays"),
-        json_number(raw["sigma"]).alias("sigma"),
-    )
+# As many change points and yearly waves as the seasonal estimator fits.
+_USUAL_BENDS, _USUAL_WAVES = 25, 10
 
 
-def _is_complete(model: Column) -> Column:
-    def has(struct: Column, first: str, second: str) -> Column:
-        return struct[first].isNotNull() & struct[second].isNotNull()
+def parse_model(text: str) -> Column:
+    """The fields of a model's JSON text, each null if it is missing or of the wrong type."""
+    return json_object(text, f"{_REQUIRED_FIELDS}, holidays string")
 
-    return (
-        model["mode"].isin(*MODES)
-        & has(model, "level", "slope")
-        & (model["sigma"] >= 0)
-        & (F.size(model["weekly"]) == 7)
-        & F.forall(model["weekly"], lambda effect: effect.isNotNull())
-        & F.forall(model["changepoints"], lambda bend: has(bend, "day", "delta"))
-        & F.forall(model["yearly"], lambda wave: has(wave, "sin", "cos"))
-    )
 
+def complete_model() -> Column:
+    """The model in the column `parsed`, or null if it lacks a part. Holidays are optional."""
+    holidays = F.expr(f"coalesce(from_json(parsed.holidays, '{_HOLIDAYS_TYPE}'), array())")
+    model = F.col("parsed").withField("holidays", holidays).dropFields("_seal")
+    return F.when(F.expr(_IS_COMPLETE), model)
 
-def model_from_json(text: Column) -> Column:
-    """The model that `text` describes, or null if any part is missing or of the wrong type.
 
-    Holiday effects are optional, and unknown fields are ignored.
-    """
-    typed = let(json_object(text, _JSON_FIELDS), _typed)
-    return let(typed, lambda model: F.when(_is_complete(model), model))
+def model_to_json() -> Column:
+    """JSON text that is enough to forecast from, as it names the model's day zero too."""
+    return F.to_json(F.col("model").withField("start_day", F.col("start_day")))
 
 
-def model_to_json(model: Column, start_day: Column) -> Column:
-    """JSON text that is enough to forecast from, as it names the model's day zero too."""
-    return F.to_json(model.withField("start_day", start_day))
+def started_on(earlier_day: str) -> Column:
+    """A model that gives the same predictions with another column as its day zero."""
+    shift = f"datediff(start_day, {earlier_day})"
+    bends = f"transform(model.changepoints, bend -> struct(bend.day + {shift} AS day, bend.delta))"
+    level = F.expr(f"model.level - model.slope * {shift}")
+    return F.col("model").withField("level", level).withField("changepoints", F.expr(bends))
 
 
-def started_earlier(model: Column, days: Column) -> Column:
-    """The same predictions, from a model whose day zero lies `days` earlier."""
-    bends = F.transform(
-        model["changepoints"], lambda bend: bend.withField("day", bend["day"] + days)
-    )
-    level = model["level"] - model["slope"] * days
-    return model.withField("level", level).withField("changepoints", bends)
-
-
-def straight_model(
-    mode: Column, level: Column, slope: Column, weekly: Column, sigma: Column
-) -> Column:
-    """A model with a straight trend and weekday effects only."""
-    return F.struct(
-        mode.alias("mode"),
-        level.alias("level"),
-        slope.alias("slope"),
-        F.array().cast(CHANGEPOINTS_TYPE).alias("changepoints"),
-        weekly.alias("weekly"),
-        F.array().cast(YEARLY_TYPE).alias("yearly"),
-        F.array().cast(HOLIDAYS_TYPE).alias("holidays"),
-        sigma.alias("sigma"),
-    )
+def straight_model() -> Column:
+    """A model without bends, year or holidays, from the columns named like its other fields."""
+    fields = "mode, level, slope, array(), weekly, array(), sigma, array()"
+    return F.expr(f"CAST(struct({fields}) AS struct<{MODEL_FIELDS}>)")
 
 
-def trend_term(model: Column, age: Column) -> Column:
-    """The trend `age` days after the model's start."""
-    t = age.cast("double")
-    bends = array_sum(
-        model["changepoints"], lambda bend: bend["delta"] * F.greatest(t - bend["day"], F.lit(0.0))
-    )
-    return model["level"] + model["slope"] * t + bends
+def _sum_of_terms(array: str, term: Callable[[str, str], str], spelled_out: int) -> str:
+    """SQL for the sum of `term(entry, k)` over the entries k = 1, 2, ... of an array.
 
+    Spark interprets lambdas but compiles plain arithmetic, which is several times as fast. So the
+    first terms are spelled out, and only those of an unusually long array take the lambda.
+    """
 
-def weekly_term(model: Column, day: Column) -> Column:
-    return F.get(model["weekly"], F.dayofweek(day) - 1)
+    def nth(k: object) -> str:
+        return term(f"get({array}, {k} - 1)", str(k))
 
+    first = " + ".join(f"coalesce({nth(k)}, 0D)" for k in range(1, spelled_out + 1))
+    rest = array_sum(f"sequence({spelled_out + 1}, size({array}))", nth("entry"))
+    return f"({first} + if(size({array}) > {spelled_out}, {rest}, 0D))"
 
-def yearly_term(model: Column, day: Column) -> Column:
-    angle = F.unix_date(day) * (2 * math.pi / DAYS_PER_YEAR)
 
-    def harmonic(wave: Column, index: Column) -> Column:
-        return wave["sin"] * F.sin(angle * (index + 1)) + wave["cos"] * F.cos(angle * (index + 1))
+def trend_term(day: str = "ds") -> Column:
+    t = f"double(datediff({day}, start_day))"
+    bends = _sum_of_terms(
+        "model.changepoints",
+        lambda bend, _: f"{bend}.delta * greatest({t} - {bend}.day, 0D)",
+        _USUAL_BENDS,
+    )
+    return F.expr(f"model.level + model.slope * {t} + {bends}")
 
-    return array_sum(F.transform(model["yearly"], harmonic))
 
+def weekly_term() -> Column:
+    return F.expr("get(model.weekly, dayofweek(ds) - 1)")
 
-def holiday_term(model: Column, names: Column) -> Column:
-    """The summed effects of the named holidays; those that the model never saw add nothing."""
-    return array_sum(
-        model["holidays"],
-        lambda seen: F.when(F.array_contains(names, seen["name"]), seen["effect"]).otherwise(0.0),
+
+def yearly_term() -> Column:
+    angle = f"(unix_date(ds) * {2 * math.pi / DAYS_PER_YEAR}D)"
+    waves = _sum_of_terms(
+        "model.yearly",
+        lambda wave, k: f"{wave}.sin * sin({k} * {angle}) + {wave}.cos * cos({k} * {angle})",
+        _USUAL_WAVES,
     )
+    return F.expr(waves)
+
+
+def holiday_term() -> Column:
+    """The summed effects of the day's `holidays`; those that the model never saw add nothing."""
+    effect = "if(array_contains(holidays, entry.name), coalesce(entry.effect, 0D), 0D)"
+    return F.expr(f"if(holidays IS NULL, 0D, {array_sum('model.holidays', effect)})")
 
 
-def apply_season(mode: Column, trend: Column, season: Column) -> Column:
-    """Seasonal effects are units of sales when additive, and shares of the trend otherwise."""
-    return F.when(mode == ADDITIVE, trend + season).otherwise(trend * (1 + season))
+def apply_season(season: str) -> Column:
+    """Seasonal effects are units of sales when additive, and shares of the `trend` otherwise."""
+    return F.expr(f"if(model.mode = '{ADDITIVE}', trend + ({season}), trend * (1 + {season}))")
 
 
 def interval_factor(width: float) -> float:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.config import MEASURES, SERIES_IDS
-from demandflow.functions.expressions import finite, is_finite, ratio, ts_id
-from demandflow.functions.measures import error_measures, is_covered
+from demandflow.functions.expressions import finite, is_finite, named, ratio, ts_id
+from demandflow.functions.measures import ERROR, RELATIVE_ERROR, error_measures, is_covered
 from demandflow.functions.sketches import quantile_estimates
 from demandflow.operators.forecast import PREDICTIONS
 from demandflow.storage import materialize
@@ -51,7 +51,7 @@ def forecast_vs_actual(issued: DataFrame, points: DataFrame) -> DataFrame:
         "yhat",
         "y",
         F.when(is_finite("yhat"), F.col("y") - F.col("yhat")).alias("error"),
-        F.when(bounded, is_covered()).alias("covered"),
+        F.when(bounded, F.expr(is_covered())).alias("covered"),
     )
 
 
@@ -62,7 +62,7 @@ def series_accuracy(pairs: DataFrame) -> DataFrame:
 def store_accuracy(pairs: DataFrame) -> DataFrame:
     """Accuracy per issue and store. A store none of whose y is finite is left with 0 `pairs`."""
     stores = pairs.withColumn("y", finite("y")).groupBy("origin", "store")
-    return stores.agg(F.count("y").alias("pairs"), *error_measures(["mae", "rmse", "coverage"]))
+    return stores.agg(*error_measures(["pairs", "mae", "rmse", "coverage"]))
 
 
 def accuracy_by_horizon(pairs: DataFrame) -> DataFrame:
@@ -78,10 +78,7 @@ def worst_series(pairs: DataFrame, count: int = 3) -> DataFrame:
     store totals are aggregated apart, so no task receives all the items of a large store.
     """
     errors = materialize(
-        pairs.groupBy(*SERIES_IDS).agg(
-            F.count("*").alias("pairs"),
-            F.sum(F.abs(F.col("y") - F.col("yhat"))).alias("total_error"),
-        )
+        pairs.groupBy(*SERIES_IDS).agg(*named(pairs="count(*)", total_error=f"sum({ERROR})"))
     )
     ranking = Window.partitionBy("store").orderBy(F.round("total_error", 6).desc(), "item")
     worst = errors.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
@@ -94,10 +91,9 @@ def worst_series(pairs: DataFrame, count: int = 3) -> DataFrame:
 
 def error_quantiles(pairs: DataFrame) -> DataFrame:
     """Estimated quantiles of the relative error per store, and with a null store for the chain."""
-    relative = ratio(F.abs(F.col("y") - F.col("yhat")), F.abs("y"))
     return (
-        pairs.select("origin", "store", relative.alias("relative"))
-        .where(F.col("relative").isNotNull())
+        pairs.select("origin", "store", *named(relative=RELATIVE_ERROR))
+        .where("relative IS NOT NULL")
         .groupingSets([["origin", "store"], ["origin"]], "origin", "store")
         .agg(F.count("*").alias("pairs"), *quantile_estimates("relative", [50, 90, 95]))
     )
@@ -114,11 +110,8 @@ def skill_against_naive(issued: DataFrame, points: DataFrame) -> DataFrame:
         .withColumn("naive_day", same_weekday)
         .join(naive, ["naive_day", *SERIES_IDS])
         .groupBy("origin", *SERIES_IDS)
-        .agg(
-            *error_measures(["pairs", "mae"]),
-            F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive_mae"),
-        )
-        .withColumn("relative_mae", ratio(F.col("mae"), F.col("naive_mae")))
+        .agg(*error_measures(["pairs", "mae"]), *named(naive_mae="avg(abs(y - naive))"))
+        .withColumn("relative_mae", F.expr(ratio("mae", "naive_mae")))
     )
 
 

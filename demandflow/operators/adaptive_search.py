@@ -1,83 +1,36 @@
 """Tuning the weekday model's prior scale per series, each trial chosen from those before it.
 
-A golden-section search runs in both modes. It moves over the share of a typical weekday effect
-that the prior leaves standing, along which the error is smooth and has one valley; over the scale
-itself the error is flat almost everywhere. The folds are fitted once, and a trial only rescores a
-series' test points, so the whole search is one expression and needs no further shuffle.
+Spark fits every fold once and gathers each series' test points with the sums that predict them. A
+trial then only rescores those few hundred points, so the search needs no further pass or shuffle.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import ADDITIVE, MODES, SERIES_IDS, TuningConfig
-from demandflow.functions.expressions import array_sum, let
-from demandflow.functions.measures import symmetric_error
-from demandflow.operators.folds import split_points
-from demandflow.operators.scaling import spread
+from demandflow.errors import ConfigError
+from demandflow.functions.expressions import named
+from demandflow.functions.model import STRAIGHT_TREND
+from demandflow.operators.per_series import fit_each
 from demandflow.operators.search import LOG_SCALE_RANGES
-from demandflow.operators.weekday_model import weekday_residuals
-
-_GOLDEN_STEP = (3 - math.sqrt(5)) / 2
-_TRIALS_TYPE = "array<struct<seasonality_prior_scale double, smape double>>"
+from demandflow.operators.weekday_model import fold_tests
+from demandflow.solvers.scale_search import search_prior_scale
 
 
 def _test_cases(points: DataFrame, tuning: TuningConfig, ids: Sequence[str]) -> DataFrame:
     """Per series and mode, the test points with what predicts them under any prior scale."""
-    training, tests = split_points(points, tuning, ids)
-    by = [*ids, "fold"]
-    day = F.get("weekdays", F.dayofweek("ds") - 1)
-    trend = F.col("level") + F.col("slope") * F.datediff("ds", "start_day")
-    unit = F.when(F.col("mode") == ADDITIVE, 1.0).otherwise(trend)
-    lift = unit * F.coalesce(day["total"], F.lit(0.0))
-    case = F.struct("y", trend.alias("trend"), lift.alias("lift"), day["count"].alias("count"))
-    cases = tests.join(weekday_residuals(training, by), by).select(
-        *ids, "mode", "scale", "points", case.alias("case")
-    )
+    total, count = (f"coalesce({sums}[dayofweek(ds) - 1], 0D)" for sums in ("totals", "counts"))
+    lift = f"if(mode = '{ADDITIVE}', 1, {STRAIGHT_TREND}) * {total}"
+    case = f"struct(y, {STRAIGHT_TREND} AS trend, {lift} AS lift, {count} AS count)"
     return (
-        spread(cases, ids)
+        fold_tests(points, tuning, ids)
+        .select(*ids, "mode", "scale", "points", *named(test=case))
         .groupBy(*ids, "mode", "scale")
-        .agg(F.collect_list("case").alias("cases"), (F.avg("points") / 7).alias("typical_count"))
-    )
-
-
-def _trial(share: Column) -> Column:
-    """The prior scale that leaves this share of an effect standing, and its smape."""
-    low, high = (math.exp(bound) for bound in LOG_SCALE_RANGES["seasonality_prior_scale"])
-    unbounded = F.sqrt(share / (1 - share) / F.col("typical_count"))
-    scale = F.least(F.greatest(unbounded, F.lit(low)), F.lit(high))
-
-    def smape(penalty: Column) -> Column:
-        def error(case: Column) -> Column:
-            yhat = case["trend"] + case["lift"] / (case["count"] + penalty)
-            return symmetric_error(case["y"], yhat)
-
-        errors = F.array_compact(F.transform("cases", error))
-        return let(errors, lambda terms: F.try_divide(array_sum(terms), F.size(terms)))
-
-    return F.struct(scale.alias("seasonality_prior_scale"), let(scale**-2, smape).alias("smape"))
-
-
-def _next_share(state: Column) -> Column:
-    """The standard setting first, and then a golden step from the best into the wider side."""
-    below, above = state["low"] - state["best"], state["high"] - state["best"]
-    wider = F.when(F.size(state["trials"]) == 0, 0.0).when(above > -below, above).otherwise(below)
-    return state["best"] + _GOLDEN_STEP * wider
-
-
-def _narrowed(state: Column, share: Column, trial: Column) -> Column:
-    """Of the new share and the best one so far, the loser becomes a border of the search."""
-    wins = state["smape"].isNull() | F.coalesce(trial["smape"] < state["smape"], F.lit(False))
-    winner = F.when(wins, share).otherwise(state["best"])
-    loser = F.when(wins, state["best"]).otherwise(share)
-    return F.struct(
-        F.when(loser < winner, loser).otherwise(state["low"]).alias("low"),
-        F.when(loser > winner, loser).otherwise(state["high"]).alias("high"),
-        winner.alias("best"),
-        F.least(trial["smape"], state["smape"]).alias("smape"),
-        F.array_append(state["trials"], trial).alias("trials"),
+        .agg(*named(tests="collect_list(test)", typical_count="avg(points) / 7"))
     )
 
 
@@ -87,43 +40,31 @@ def search_scales(
     tuning: TuningConfig = TuningConfig(),
     ids: Sequence[str] = SERIES_IDS,
 ) -> DataFrame:
-    """Every setting scored for every series, numbered as `trial`. The modes take turns."""
-    count = F.col("typical_count")
-    start = F.struct(
-        F.lit(0.0).alias("low"),
-        F.lit(1.0).alias("high"),
-        (count / (count + F.col("scale") ** -2)).alias("best"),
-        F.lit(None).cast("double").alias("smape"),
-        F.array().cast(_TRIALS_TYPE).alias("trials"),
-    )
-
-    def step(state: Column, _: Column) -> Column:
-        return let(
-            _next_share(state),
-            lambda share: let(_trial(share), lambda trial: _narrowed(state, share, trial)),
-        )
-
-    search = F.aggregate(F.array_repeat(F.lit(0), budget // len(MODES)), start, step)
-    turn = F.array_position(F.lit(list(MODES)), F.col("mode"))
-    return (
-        _test_cases(points, tuning, ids)
-        .select(*ids, "mode", F.posexplode(search["trials"]).alias("step", "scored"))
-        .select(
-            *ids, (F.col("step") * len(MODES) + turn).cast("int").alias("trial"), "mode", "scored.*"
-        )
+    """Every setting scored for every series, numbered as `trial`.
+
+    The modes take turns, each starting from its standard scale.
+    """
+    if budget < len(MODES):
+        raise ConfigError(f"the budget must allow a trial in each of the {len(MODES)} modes")
+    bounds = tuple(map(math.exp, LOG_SCALE_RANGES["seasonality_prior_scale"]))
+    searches = fit_each(
+        _test_cases(points, tuning, ids),
+        partial(search_prior_scale, bounds=bounds, trials=budget // len(MODES)),
+        "trials array<struct<seasonality_prior_scale double, smape double>>",
+        ["tests.y", "tests.trend", "tests.lift", "tests.count", "scale", "typical_count"],
     )
+    trial = f"int(step * {len(MODES)} + array_position(array{MODES}, mode))"
+    steps = searches.select(*ids, "mode", F.posexplode("fit.trials").alias("step", "scored"))
+    return steps.select(*ids, *named(trial=trial), "mode", "scored.*")
 
 
 def best_settings(trials: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
     """The best trial of each series that the first, standard setting could score at all."""
-    rank = F.when(F.col("smape").isNotNull(), F.struct(F.round("smape", 9), "trial"))
-    return (
-        trials.groupBy(*ids)
-        .agg(
-            F.min_by(F.struct("mode", "seasonality_prior_scale", "smape"), rank).alias("best"),
-            F.count("*").cast("int").alias("trials"),
-            F.min_by("smape", "trial").alias("first_smape"),
-        )
-        .where(F.col("first_smape").isNotNull())
-        .select(*ids, "best.*", "trials")
+    rank = "if(smape IS NULL, NULL, struct(round(smape, 9), trial))"
+    summary = named(
+        best=f"min_by(struct(mode, seasonality_prior_scale, smape), {rank})",
+        trials="int(count(*))",
+        first_smape="min_by(smape, trial)",
     )
+    scorable = trials.groupBy(*ids).agg(*summary).where("first_smape IS NOT NULL")
+    return scorable.select(*ids, "best.*", "trials")

@@ -1,8 +1,4 @@
-"""From raw readings to daily series.
-
-Raw readings are unbounded per series, but the map-side combine of the daily mean leaves at most
-one row per calendar day. Everything that later holds a whole series in one task relies on that.
-"""
+"""From raw readings to one row per day and series."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,43 +6,34 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandflow.config import SERIES_IDS, SeriesConfig
+from demandflow.config import SeriesConfig
 from demandflow.errors import NothingTrainedError
-from demandflow.functions.expressions import any_null, is_finite, ts_id
+from demandflow.functions.expressions import any_null, is_finite, named, ts_id
 
 
 def keyed_readings(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
     """The readings that have a day and all ids, as ds, the ids and y."""
     config.check(readings)
-    return readings.where(~any_null([config.time_col, *config.id_cols])).select(
-        F.col(config.time_col).cast("date").alias("ds"),
-        *config.id_cols,
-        F.col(config.target_col).cast("double").alias("y"),
-    )
+    day, target = named(ds=f"date(`{config.time_col}`)", y=f"double(`{config.target_col}`)")
+    keyed = readings.where(~any_null([config.time_col, *config.id_cols]))
+    return keyed.select(day, *config.id_cols, target)
 
 
 def daily_features(
     readings: DataFrame, config: SeriesConfig = SeriesConfig(), extras: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per day and series: the mean `y` of its `y_count` known values, and `ts_id`.
+    """One row per day and series: the mean `y` of its `y_count` known values.
 
     y is null without a value and NaN if any value is. Days without readings are not filled in.
     `extras` are further aggregates over the day's readings.
     """
-    return (
-        keyed_readings(readings, config)
-        .groupBy(config.feature_key)
-        .agg(F.avg("y").alias("y"), ts_id(config.id_cols), F.count("y").alias("y_count"), *extras)
-    )
-
-
-def finite_points(features: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
-    """The days that a model can learn from: ds, the ids and a finite y."""
-    return features.where(is_finite("y")).select("ds", *ids, "y")
+    days = keyed_readings(readings, config).groupBy(config.feature_key)
+    return days.agg(*named(y="avg(y)", y_count="count(y)"), *extras)
 
 
 def daily_points(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
-    return finite_points(daily_features(readings, config), config.id_cols)
+    """The days that have a finite mean, for joins by day. Fits start from `operators.series`."""
+    return daily_features(readings, config).where(is_finite("y")).drop("y_count")
 
 
 def last_day(features: DataFrame) -> date:
@@ -64,14 +51,13 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 
 def combine_means(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `new`, with y and y_count as if the stored readings had been among theirs."""
-    earlier = stored.select(*key, F.col("y").alias("_y"), F.col("y_count").alias("_count"))
-    count = F.col("y_count") + F.coalesce("_count", F.lit(0))
-    total = F.col("y") * F.col("y_count") + F.col("_y") * F.col("_count")
-    return (
-        new.join(earlier, list(key), "left")
-        .withColumns({"y": F.coalesce(F.try_divide(total, count), "y", "_y"), "y_count": count})
-        .select(new.columns)
-    )
+    earlier = stored.select(*key, *named(old_y="y", old_count="y_count"))
+    mean = "try_divide(y * y_count + old_y * old_count, y_count + old_count)"
+    combined = {
+        "y": F.expr(f"coalesce({mean}, y, old_y)"),
+        "y_count": F.expr("y_count + coalesce(old_count, 0)"),
+    }
+    return new.join(earlier, list(key), "left").withColumns(combined).select(new.columns)
 
 
 def input_series(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
@@ -86,33 +72,21 @@ def series_spans(readings: DataFrame, config: SeriesConfig = SeriesConfig()) ->
     is shuffled rather than one per day.
     """
     ids = config.id_cols
+    present = "bit_or(shiftleft(1L, dayofmonth(ds)))"
     months = (
         keyed_readings(readings, config)
         .groupBy(*ids, F.trunc("ds", "month"))
-        .agg(
-            F.min("ds").alias("first_day"),
-            F.max("ds").alias("last_day"),
-            F.bit_or(F.expr("shiftleft(1L, dayofmonth(ds))")).alias("present"),
-        )
+        .agg(*named(first_day="min(ds)", last_day="max(ds)", present=present))
     )
-    inner_gaps = F.split(F.btrim(F.bin("present"), F.lit("0")), "1")
     previous_day = F.lag("last_day").over(Window.partitionBy(*ids).orderBy("first_day"))
-    gap = F.greatest(F.length(F.array_max(inner_gaps)), F.datediff("first_day", previous_day) - 1)
-    days = F.sum(F.bit_count("present"))
-    return (
-        months.withColumn("gap", gap)
-        .groupBy(*ids)
-        .agg(
-            ts_id(ids),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            days.alias("days"),
-            (F.datediff(F.max("last_day"), F.min("first_day")) + 1 - days).alias("missing_days"),
-            F.max("gap").cast("bigint").alias("longest_gap"),
-        )
+    gap_within = "length(array_max(split(btrim(bin(present), '0'), '1')))"
+    gap_before = "datediff(first_day, previous_day) - 1"
+    days = "sum(bit_count(present))"
+    spans = named(
+        first_day="min(first_day)",
+        last_day="max(last_day)",
+        days=days,
+        missing_days=f"datediff(max(last_day), min(first_day)) + 1 - {days}",
+        longest_gap=f"bigint(max(greatest({gap_within}, {gap_before})))",
     )
-
-
-def input_example(features: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
-    """One row that shows what a scoring request looks like: a day and the ids, but no target."""
-    return features.select(F.col("ds").alias(config.time_col), *config.id_cols).limit(1)
+    return months.withColumn("previous_day", previous_day).groupBy(*ids).agg(ts_id(ids), *spans)

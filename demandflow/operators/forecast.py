@@ -1,13 +1,13 @@
 """Predictions from models. Models travel as rows with a `model` and its `start_day`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import INTERVAL_WIDTH, SERIES_IDS, ForecastWindow, SeriesConfig
 from demandflow.functions.dates import days_between, midnight_utc
-from demandflow.functions.expressions import any_null, ts_id
+from demandflow.functions.expressions import any_null, named, ts_id
 from demandflow.functions.model import (
     apply_season,
     holiday_term,
@@ -16,13 +16,29 @@ from demandflow.functions.model import (
     weekly_term,
     yearly_term,
 )
-from demandflow.operators.holidays import mark_holidays
+from demandflow.operators.holidays import mark_days
 from demandflow.operators.scaling import spread
+from demandflow.operators.series import beside
 
 COMPONENTS = ("trend", "weekly", "yearly")
 PREDICTIONS = ("yhat", "yhat_lower", "yhat_upper")
 
 
+def with_bounds(rows: DataFrame, margin: str) -> DataFrame:
+    """Set the interval to yhat plus and minus a SQL formula."""
+    lower, upper = (F.expr(f"yhat {sign} ({margin})") for sign in "-+")
+    return rows.withColumns({"yhat_lower": lower, "yhat_upper": upper})
+
+
+def with_yhat(
+    rows: DataFrame, trend: Column, seasons: Mapping[str, Column], interval_width: float
+) -> DataFrame:
+    """Add the given components, the yhat that the model's mode makes of them, and its interval."""
+    components = rows.withColumns({"trend": trend, **seasons})
+    predicted = components.withColumn("yhat", apply_season(" + ".join(seasons)))
+    return with_bounds(predicted, f"{interval_factor(interval_width)}D * model.sigma")
+
+
 def with_prediction(
     rows: DataFrame, interval_width: float = INTERVAL_WIDTH, holidays: DataFrame | None = None
 ) -> DataFrame:
@@ -30,23 +46,10 @@ def with_prediction(
 
     With `holidays`, the effects that a model has learned for them apply as well.
     """
-    model, day = F.col("model"), F.col("ds")
-    season = F.col("weekly") + F.col("yearly")
+    seasons = {"weekly": weekly_term(), "yearly": yearly_term()}
     if holidays is not None:
-        rows = mark_holidays(rows, holidays)
-        season += holiday_term(model, F.col("holidays"))
-    margin = interval_factor(interval_width) * model["sigma"]
-    return (
-        rows.withColumns(
-            {
-                "trend": trend_term(model, F.datediff(day, "start_day")),
-                "weekly": weekly_term(model, day),
-                "yearly": yearly_term(model, day),
-            }
-        )
-        .withColumn("yhat", apply_season(model["mode"], F.col("trend"), season))
-        .withColumns({"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin})
-    )
+        rows, seasons["holiday_effect"] = mark_days(rows, holidays), holiday_term()
+    return with_yhat(rows, trend_term(), seasons, interval_width)
 
 
 def future_frame(series: DataFrame, window: ForecastWindow) -> DataFrame:
@@ -67,26 +70,20 @@ def forecast(
 
 def forecast_table_rows(predictions: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
     """The layout of a saved forecast: days as midnight UTC and values as 32-bit floats."""
-    return predictions.select(
-        *ids,
-        ts_id(ids),
-        midnight_utc("ds").alias("ds"),
-        *(F.col(name).cast("float") for name in (*COMPONENTS, *PREDICTIONS)),
-    )
+    values = named(**{name: f"float({name})" for name in (*COMPONENTS, *PREDICTIONS)})
+    return predictions.select(*ids, ts_id(ids), midnight_utc("ds").alias("ds"), *values)
 
 
 def forecast_with_history(
     models: DataFrame, points: DataFrame, window: ForecastWindow, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
     """Predict each model's observed days, with their y, and the window's other days."""
-    observed = spread(points, ids).groupBy(*ids).agg(F.collect_list(F.struct("ds", "y")).alias("_"))
-    known = F.coalesce("_", F.array())
-    ahead = F.transform(
-        F.array_except(days_between(window.first_day, window.last_day), known["ds"]),
-        lambda day: F.struct(day.alias("ds"), F.lit(None).cast("double").alias("y")),
-    )
-    days = spread(models, ids).join(observed.hint("merge"), list(ids), "left")
-    return with_prediction(days.select(*models.columns, F.inline(F.concat(known, ahead))))
+    models = spread(models.select(*ids, "start_day", "model"), ids)
+    in_window = F.col("ds").between(window.first_day, window.last_day)
+    actuals = named(actuals="map_from_entries(collect_list(struct(ds, y)))")
+    seen = beside(models, points.where(in_window).groupBy(*ids).agg(*actuals), ids, "left")
+    ahead = future_frame(seen, window).withColumn("y", F.expr("actuals[ds]")).drop("actuals")
+    return with_prediction(beside(points.where(~in_window), models, ids).unionByName(ahead))
 
 
 def score_requests(
@@ -110,28 +107,27 @@ def first_series(models: DataFrame, ids: Sequence[str] = SERIES_IDS) -> str | No
     return models.agg(F.min(ts_id(ids))).first()[0]
 
 
+def only_series(rows: DataFrame, series: str | None, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
+    """The rows of the series with this `ts_id`."""
+    return rows.withColumn("ts_id", ts_id(ids)).where(F.col("ts_id") == F.lit(series))
+
+
 def series_forecast(
     models: DataFrame, series: str | None, window: ForecastWindow, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
     """The forecast of the series with this ts_id, by day. Only its model is evaluated."""
-    chosen = models.select("*", ts_id(ids)).where(F.col("ts_id") == F.lit(series))
-    return with_prediction(future_frame(chosen, window)).orderBy("ds")
+    return with_prediction(future_frame(only_series(models, series, ids), window).orderBy("ds"))
 
 
 def monthly_totals(predictions: DataFrame) -> DataFrame:
     """Sum a forecast by month for every store, every item and the whole chain."""
-    per_series = predictions.groupBy(*SERIES_IDS, F.trunc("ds", "month").alias("month")).agg(
-        F.sum("yhat").alias("yhat")
-    )
-    level = (
-        F.when(F.grouping("store") == 0, "store")
-        .when(F.grouping("item") == 0, "item")
-        .otherwise("chain")
+    per_series = predictions.groupBy(*SERIES_IDS, *named(month="trunc(ds, 'month')")).agg(
+        *named(yhat="sum(yhat)")
     )
+    level = "if(grouping(store) = 0, 'store', if(grouping(item) = 0, 'item', 'chain'))"
+    groupings = [["month", "store"], ["month", "item"], ["month"]]
     return (
-        per_series.groupingSets(
-            [["month", "store"], ["month", "item"], ["month"]], "month", *SERIES_IDS
-        )
-        .agg(level.alias("level"), F.count("*").alias("series"), F.sum("yhat").alias("yhat"))
+        per_series.groupingSets(groupings, "month", *SERIES_IDS)
+        .agg(*named(level=level, series="count(*)", yhat="sum(yhat)"))
         .select("level", "month", *SERIES_IDS, "series", "yhat")
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
-from demandflow.operators.lines import shrunk_mean, with_line
+from demandflow.functions.expressions import named
+from demandflow.operators.lines import around_lines, fit_lines, shrunk_mean
+from demandflow.operators.series import sunday_of
 
 
 def country_holidays(calendar: DataFrame, country: str) -> DataFrame:
@@ -18,11 +20,23 @@ def country_holidays(calendar: DataFrame, country: str) -> DataFrame:
     )
 
 
-def mark_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+def mark_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the `holidays` that fall on each row's day; null on ordinary days."""
     return rows.join(holidays, "ds", "left")
 
 
+def mark_weeks(weeks: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add `marks`, the day number and name of each holiday of the week; null if it has none."""
+    marks = (
+        holidays.select(
+            sunday_of("ds"), F.unix_date("ds").alias("day"), F.explode("holidays").alias("name")
+        )
+        .groupBy("sunday")
+        .agg(*named(marks="collect_list(struct(day, name))"))
+    )
+    return weeks.join(marks, "sunday", "left")
+
+
 def holiday_effects(
     points: DataFrame, holidays: DataFrame, prior_scale: float, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
@@ -30,13 +44,11 @@ def holiday_effects(
 
     A day with two holidays counts fully for both.
     """
-    around_line = with_line(mark_holidays(points, holidays), ids, F.col("holidays").isNull())
-    lift = F.sum(F.col("y") - F.col("trend"))
+    lines = fit_lines(points.join(holidays, "ds", "anti"), ids)
+    on_holidays = points.join(holidays.select("ds", F.explode("holidays").alias("holiday")), "ds")
+    effect = shrunk_mean("sum(residual)", "count(*)", str(prior_scale))
     return (
-        around_line.withColumn("holiday", F.explode("holidays"))
+        around_lines(on_holidays, lines, ids)
         .groupBy(*ids, "holiday")
-        .agg(
-            F.count("*").alias("points"),
-            shrunk_mean(lift, F.count("*"), prior_scale).alias("effect"),
-        )
+        .agg(*named(points="count(*)", effect=effect))
     )

@@ -4,14 +4,15 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import ADDITIVE, INTERVAL_WIDTH, SERIES_IDS, ForecastWindow
-from demandflow.functions.expressions import array_sum, is_finite, ratio
+from demandflow.functions.expressions import array_sum, is_finite, named, ratio
+from demandflow.functions.measures import ERROR
 from demandflow.functions.model import interval_factor, trend_term
 from demandflow.operators.accuracy import distinct_forecasts, has_interval, scored_pairs
-from demandflow.operators.forecast import forecast
+from demandflow.operators.forecast import PREDICTIONS, forecast, with_bounds
 from demandflow.storage import materialize
 
 # What all series have in common counts as this many of one series' own days, or own errors.
@@ -22,12 +23,10 @@ _POOLED_ERRORS = 20
 _BINS_PER_LOG_UNIT = 200
 _LAST_BIN = 20 * _BINS_PER_LOG_UNIT
 
-
-def _seasonal_gain(model: Column) -> Column:
-    """The mean square, over a year, of the factor by which a change of trend moves yhat."""
-    weekly = array_sum(model["weekly"], lambda effect: (1 + effect) ** 2) / 7
-    yearly = array_sum(model["yearly"], lambda wave: wave["sin"] ** 2 + wave["cos"] ** 2) / 2
-    return F.when(model["mode"] == ADDITIVE, 1.0).otherwise(weekly + yearly)
+# The mean square, over a year, of the factor by which a change of trend moves yhat.
+_SEASONAL_GAIN = f"""if(model.mode = '{ADDITIVE}', 1D,
+    {array_sum("model.weekly", "pow(1 + entry, 2)")} / 7
+    + {array_sum("model.yearly", "pow(entry.sin, 2) + pow(entry.cos, 2)")} / 2)"""
 
 
 def forecast_with_trend_uncertainty(
@@ -43,30 +42,30 @@ def forecast_with_trend_uncertainty(
     in closed form and without sampling. A trend that never bent is not therefore certain, so each
     rate is blended with that of all models, relative to their size.
     """
-    model, age = F.col("model"), F.datediff(F.lit(window.origin), "start_day")
-    described = models.withColumns(
+    described = models.withColumn("origin", F.lit(window.origin)).withColumns(
         {
-            "lifetime": F.greatest(age, F.lit(1)),
-            "bending": array_sum(model["changepoints"], lambda bend: bend["delta"] ** 2),
-            "size": F.greatest(F.abs(trend_term(model, age)), model["sigma"]) ** 2,
+            "lifetime": F.expr("greatest(datediff(origin, start_day), 1)"),
+            "bending": F.expr(array_sum("model.changepoints", "pow(entry.delta, 2)")),
+            "size": F.pow(F.greatest(F.abs(trend_term("origin")), "model.sigma"), 2),
         }
     )
     # A slope that changes by the series' whole size per day is as unsteady as a trend gets.
-    relative = F.least(ratio(F.col("bending"), F.col("size")), F.lit(1.0))
-    pooled_rate = described.where(is_finite(ratio(F.col("bending"), F.col("size")))).agg(
-        F.coalesce(F.sum(relative) / F.sum("lifetime"), F.lit(0.0))
+    pooled_rate = (
+        described.select("lifetime", *named(relative=ratio("bending", "size")))
+        .where(is_finite("relative"))
+        .agg(F.expr("coalesce(sum(least(relative, 1D)) / sum(lifetime), 0D)"))
     )
-    rate = (F.col("bending") + _POOLED_DAYS * pooled_rate.scalar() * F.col("size")) / (
-        F.col("lifetime") + _POOLED_DAYS
+    rate = f"(bending + {_POOLED_DAYS} * pooled_rate * size) / (lifetime + {_POOLED_DAYS})"
+    rated = described.withColumn("pooled_rate", pooled_rate.scalar()).withColumn(
+        "rate", F.expr(f"{rate} * {_SEASONAL_GAIN}")
     )
-    lead = F.col("lead_days").cast("double")
-    margin = interval_factor(width) * F.hypot(model["sigma"], "trend_sigma")
-    return (
-        forecast(described.withColumn("rate", rate * _seasonal_gain(model)), window, ids)
-        .withColumn("lead_days", F.datediff("ds", F.lit(window.origin)))
-        .withColumn("trend_sigma", F.sqrt(F.col("rate") * lead * (lead + 1) * (2 * lead + 1) / 6))
-        .withColumns({"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin})
+    trend_sigma = "sqrt(rate * lead_days * (lead_days + 1) * (2 * lead_days + 1) / 6)"
+    predictions = (
+        forecast(rated, window, ids)
+        .withColumn("lead_days", F.datediff("ds", "origin"))
+        .withColumn("trend_sigma", F.expr(trend_sigma))
     )
+    return with_bounds(predictions, f"{interval_factor(width)}D * hypot(model.sigma, trend_sigma)")
 
 
 def _pooled_stretch(errors: DataFrame, share: float) -> float:
@@ -75,8 +74,8 @@ def _pooled_stretch(errors: DataFrame, share: float) -> float:
     It is read from a histogram of at most 8,001 bins, which, unlike a quantile sketch, does not
     depend on the order of the rows.
     """
-    position = F.log(F.col("error") / F.col("half_width")) * _BINS_PER_LOG_UNIT
-    bin_number = F.ceil(F.least(F.greatest(position, F.lit(-_LAST_BIN)), F.lit(_LAST_BIN)))
+    position = f"ln(error / half_width) * {_BINS_PER_LOG_UNIT}"
+    bin_number = F.expr(f"ceil(least(greatest({position}, -{_LAST_BIN}), {_LAST_BIN}))")
     histogram = sorted(errors.groupBy(bin_number).count().collect())
     needed = share * sum(count for _, count in histogram)
     for (number, _), covered in zip(histogram, accumulate(count for _, count in histogram)):
@@ -92,29 +91,24 @@ def calibrate(issued: DataFrame, points: DataFrame, width: float = INTERVAL_WIDT
     issued width, stretched by what all series needed; with few errors the latter prevails.
     """
     newest = F.lit(issued.agg(F.max("origin")).first()[0])
-    half_width = (F.col("yhat_upper").cast("double") - F.col("yhat_lower")) / 2
-    proper = issued.withColumn("half_width", half_width).where(has_interval() & (half_width > 0))
+    proper = (
+        issued.where(has_interval())
+        .withColumn("half_width", F.expr("(double(yhat_upper) - yhat_lower) / 2"))
+        .where("half_width > 0")
+    )
     earlier = proper.where((F.col("origin") < newest) & (F.col("ds") <= newest))
     errors = materialize(
-        scored_pairs(earlier, points).select(
-            *SERIES_IDS, "half_width", F.abs(F.col("y") - F.col("yhat")).alias("error")
-        )
+        scored_pairs(earlier, points).select(*SERIES_IDS, "half_width", *named(error=ERROR))
     )
-    pooled = _pooled_stretch(errors, width) * F.col("half_width")
+    pooled = f"{_pooled_stretch(errors, width)}D * half_width"
     own = errors.groupBy(*SERIES_IDS).agg(
-        F.percentile("error", width).alias("own"), F.count("*").alias("errors")
+        *named(own=f"percentile(error, {width})", errors="count(*)")
     )
-    trust = F.col("errors") / (F.col("errors") + _POOLED_ERRORS)
-    margin = F.coalesce(trust * F.col("own") + (1 - trust) * pooled, pooled)
-    yhat = F.col("yhat").cast("double")
-    return (
+    blended = f"(errors * own + {_POOLED_ERRORS} * {pooled}) / (errors + {_POOLED_ERRORS})"
+    latest = (
         distinct_forecasts(proper.where(F.col("origin") == newest))
+        .withColumn("yhat", F.col("yhat").cast("double"))
         .join(own, list(SERIES_IDS), "left")
-        .select(
-            *SERIES_IDS,
-            "ds",
-            yhat.alias("yhat"),
-            (yhat - margin).alias("yhat_lower"),
-            (yhat + margin).alias("yhat_upper"),
-        )
     )
+    calibrated = with_bounds(latest, f"coalesce({blended}, {pooled})")
+    return calibrated.select(*SERIES_IDS, "ds", *PREDICTIONS)

@@ -2,95 +2,88 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
-from demandflow.functions.expressions import finite
+from demandflow.functions.expressions import finite, is_finite, named
+from demandflow.operators.series import beside
 
+# A line's value on the day ds.
+TREND = "(level + slope * datediff(ds, start_day))"
 
-def with_line(points: DataFrame, by: Sequence[str], among: Column | None = None) -> DataFrame:
-    """Give every point its group's least-squares line: `start_day`, `level`, `slope`, `trend`.
+_DAY = "unix_date(ds)"
+_SLOPE = f"regr_slope(y, {_DAY})"
 
-    `level` is the line on `start_day`, the group's first day, and `trend` the line on the point's
-    own day. Only points that satisfy `among` shape the line. Groups with fewer than two of those
-    are dropped.
-    """
-    group = Window.partitionBy(*by)
-    day = F.unix_date("ds").cast("double")
-    y = F.col("y") if among is None else F.when(among, F.col("y"))
-    fitted = points.withColumns(
-        {
-            "start_day": F.min("ds").over(group),
-            "slope": F.regr_slope(y, day).over(group),
-            "_mean_day": F.regr_avgx(y, day).over(group),
-            "_mean_y": F.avg(y).over(group),
-        }
-    )
 
-    def line_on(name: str) -> Column:
-        return F.col("_mean_y") + F.col("slope") * (F.unix_date(name) - F.col("_mean_day"))
+def shrunk_mean(total: str, count: str, prior_scale: str) -> str:
+    """SQL for a mean that a normal prior pulls towards zero, the more the fewer its values."""
+    return f"coalesce({total} / ({count} + pow({prior_scale}, -2)), 0D)"
 
-    return (
-        fitted.where(F.col("slope").isNotNull())
-        .withColumns({"level": line_on("start_day"), "trend": line_on("ds")})
-        .drop("_mean_day", "_mean_y")
+
+def _summarise(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    return points.groupBy(*by).agg(
+        *named(
+            points="count(y)",
+            start_day="min(ds)",
+            last_day="max(ds)",
+            level=f"avg(y) - {_SLOPE} * (avg({_DAY}) - unix_date(min(ds)))",
+            slope=_SLOPE,
+        )
     )
 
 
-def shrunk_mean(total: Column, count: Column, prior_scale: Column | float) -> Column:
-    """A mean pulled towards zero by a normal prior; the fewer the values, the stronger the pull."""
-    return F.coalesce(total, F.lit(0.0)) / (count + 1 / (prior_scale * prior_scale))
+def fit_lines(points: DataFrame, by: Sequence[str] = SERIES_IDS) -> DataFrame:
+    """The least-squares line of every group that has two `points` or more.
+
+    `level` is the line's value on `start_day`, and `last_day` the last day that shaped it.
+    """
+    return _summarise(points, by).where("points >= 2")
+
+
+def around_lines(points: DataFrame, lines: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
+    """Every point beside each line of its series, with its day's `trend` and `residual`."""
+    return beside(points, lines, ids).select("*", *named(trend=TREND, residual=f"y - {TREND}"))
 
 
 def fit_trends(points: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
-    """Each series' line over the days since its first point, with the error that remains."""
-    residual = F.col("y") - F.col("trend")
+    """Each series' line over the days since its first point, with the error that remains.
+
+    The error takes a pass of its own: from sums of squares, that of a good fit would be lost in
+    rounding.
+    """
     return (
-        with_line(points, ids)
+        around_lines(points, fit_lines(points, ids), ids)
         .groupBy(*ids)
         .agg(
-            F.min("ds").alias("first_day"),
-            F.count("*").alias("points"),
-            F.first("level").alias("intercept"),
-            F.first("slope").alias("slope"),
-            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+            *named(
+                first_day="min(ds)",
+                points="count(*)",
+                intercept="first(level)",
+                slope="first(slope)",
+                rmse="sqrt(avg(residual * residual))",
+            )
         )
     )
 
 
 def trend_summaries(features: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
     """The line of every series in one aggregation; it is null with fewer than two finite days."""
-    y = finite("y")
-    day = F.when(y.isNotNull(), F.col("ds"))
-    slope = F.regr_slope(y, F.unix_date(day))
-    mean_age = F.avg(F.unix_date(day)) - F.unix_date(F.min(day))
-    return features.groupBy(*ids).agg(
-        F.count(y).alias("points"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
-        (F.avg(y) - slope * mean_age).alias("intercept"),
-        slope.alias("slope"),
-    )
+    days = features.withColumns({"ds": F.when(is_finite("y"), F.col("ds")), "y": finite("y")})
+    lines = _summarise(days, ids)
+    return lines.withColumnsRenamed({"start_day": "first_day", "level": "intercept"})
 
 
 def segment_slopes(
     points: DataFrame, segments: int = 5, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
     """Cut each series into equal stretches of time and compare the slopes of neighbours."""
-    series = Window.partitionBy(*ids)
-    first_day, last_day = F.min("ds").over(series), F.max("ds").over(series)
-    segment = F.floor(segments * F.col("age") / (F.col("span") + 1)).cast("int")
+    spans = points.groupBy(*ids).agg(*named(first_day="min(ds)", last_day="max(ds)"))
+    segment = f"int({segments} * datediff(ds, first_day) div (datediff(last_day, first_day) + 1))"
     slopes = (
-        points.withColumns(
-            {"age": F.datediff("ds", first_day), "span": F.datediff(last_day, first_day)}
-        )
-        .groupBy(*ids, segment.alias("segment"))
-        .agg(
-            F.min("ds").alias("start_day"),
-            F.count("*").alias("points"),
-            F.regr_slope("y", "age").alias("slope"),
-        )
+        beside(points, spans, ids)
+        .groupBy(*ids, *named(segment=segment))
+        .agg(*named(start_day="min(ds)", points="count(*)", slope=_SLOPE))
     )
-    previous = F.lag("slope").over(series.orderBy("segment"))
+    previous = F.lag("slope").over(Window.partitionBy(*ids).orderBy("segment"))
     return slopes.withColumn("slope_change", F.col("slope") - previous)

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.config import MEASURES, SERIES_IDS
-from demandflow.functions.dates import days_between, midnight_utc, utc_date
-from demandflow.functions.expressions import computed_once, finite
+from demandflow.functions.dates import midnight_utc, utc_date
+from demandflow.functions.expressions import computed_once, finite, named
 from demandflow.functions.json_fields import json_number, json_object, json_text
-from demandflow.functions.model import model_from_json, model_to_json, yearly_term
+from demandflow.functions.model import complete_model, model_to_json, parse_model, yearly_term
 from demandflow.operators.scaling import spread
 from demandflow.operators.search import LOG_SCALE_RANGES
 
@@ -18,7 +18,7 @@ from demandflow.operators.search import LOG_SCALE_RANGES
 def stored_columns() -> list[Column]:
     """What is kept of a trained series beside its ids: model, setting, day zero and measures."""
     return [
-        model_to_json(F.col("model"), F.col("start_day")).alias("model_json"),
+        model_to_json().alias("model_json"),
         F.to_json("setting").alias("model_params"),
         midnight_utc("start_day").alias("start_time"),
         *map(F.col, MEASURES),
@@ -32,8 +32,9 @@ def models_of_run(stored: DataFrame, run_id: str | None) -> DataFrame:
 
 def load_models(stored: DataFrame) -> DataFrame:
     """Add `start_day` and the typed `model`, which is null where the text is unusable."""
-    model = computed_once(model_from_json(F.col("model_json")))
-    return stored.withColumn("model", model).withColumn("start_day", utc_date("start_time"))
+    parsed = stored.withColumn("parsed", computed_once(parse_model("model_json")))
+    loaded = {"model": complete_model(), "start_day": utc_date("start_time")}
+    return parsed.withColumns(loaded).drop("parsed")
 
 
 def usable_models(stored: DataFrame) -> DataFrame:
@@ -43,22 +44,15 @@ def usable_models(stored: DataFrame) -> DataFrame:
 
 def mean_measures() -> list[Column]:
     """The run metrics val_mse to val_coverage: unweighted means that skip null and NaN."""
-    return [F.avg(F.nanvl(name, F.lit(None))).alias(f"val_{name}") for name in MEASURES]
+    return named(**{f"val_{name}": f"avg(nanvl({name}, NULL))" for name in MEASURES})
 
 
 def run_metrics(stored: DataFrame) -> DataFrame:
     """One row per run and metric, with the number of series whose values were averaged."""
-    counts = [F.count_if(~F.isnan(name) & F.col(name).isNotNull()).alias(name) for name in MEASURES]
-    rows = [
-        F.struct(
-            F.lit(f"val_{name}").alias("metric"),
-            F.col(f"val_{name}").alias("mean_value"),
-            F.col(name).alias("series"),
-        )
-        for name in MEASURES
-    ]
+    counts = named(**{name: f"count(nanvl({name}, NULL))" for name in MEASURES})
+    rows = (f"struct('val_{m}' metric, val_{m} mean_value, {m} series)" for m in MEASURES)
     wide = stored.groupBy("run_id").agg(*mean_measures(), *counts)
-    return wide.select("run_id", F.inline(F.array(*rows)))
+    return wide.selectExpr("run_id", f"inline(array({', '.join(rows)}))")
 
 
 def untrained_series(
@@ -95,13 +89,12 @@ def run_completeness(
 def winning_settings(stored: DataFrame) -> DataFrame:
     """Per run and mode, how many series chose it, and the geometric means of their prior scales."""
     fields = ", ".join(f"{name} variant" for name in ("seasonality_mode", *LOG_SCALE_RANGES))
-    params = F.col("params")
     return (
-        stored.withColumn("params", computed_once(json_object(F.col("model_params"), fields)))
-        .groupBy("run_id", json_text(params["seasonality_mode"]).alias("seasonality_mode"))
+        stored.withColumn("params", computed_once(json_object("model_params", fields)))
+        .groupBy("run_id", json_text("params.seasonality_mode").alias("seasonality_mode"))
         .agg(
             F.count("*").alias("series"),
-            *(F.exp(F.avg(F.log(json_number(params[n])))).alias(n) for n in LOG_SCALE_RANGES),
+            *(F.exp(F.avg(F.log(json_number(f"params.{n}")))).alias(n) for n in LOG_SCALE_RANGES),
             F.avg(finite("smape")).alias("mean_smape"),
         )
     )
@@ -109,19 +102,15 @@ def winning_settings(stored: DataFrame) -> DataFrame:
 
 def seasonal_profiles(models: DataFrame, year: int, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
     """Each model's effect on the seven weekdays and on every day of `year`."""
-    model = F.col("model")
-    days = days_between(date(year, 1, 1), date(year, 12, 31))
-    profiles = F.create_map(
-        F.lit("weekly"),
-        model["weekly"],
-        F.lit("yearly"),
-        F.transform(days, lambda day: yearly_term(model, day)),
-    )
+    lengths = f"map('weekly', 7, 'yearly', dayofyear(DATE '{date(year, 12, 31)}'))"
+    weekly = F.expr("get(model.weekly, day_no - 1)")
+    effect = F.when(F.col("component") == "weekly", weekly).otherwise(yearly_term())
     return (
         spread(models, ids)
-        .select(*ids, "model.mode", F.explode(profiles).alias("component", "effects"))
-        .select(*ids, "component", "mode", F.posexplode("effects").alias("index", "effect"))
-        .select(*ids, "component", (F.col("index") + 1).alias("day_no"), "mode", "effect")
+        .select(*ids, "model", F.expr(f"explode({lengths}) AS (component, length)"))
+        .withColumn("day_no", F.expr("explode(sequence(1, length))"))
+        .withColumn("ds", F.expr(f"date_add(DATE '{date(year, 1, 1)}', day_no - 1)"))
+        .select(*ids, "component", "day_no", "model.mode", effect.alias("effect"))
     )
 
 

@@ -3,67 +3,39 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from demandflow.config import SERIES_IDS
 from demandflow.functions.expressions import computed_once
-from demandflow.operators.scaling import spread
+from demandflow.solvers.batches import run_on_batch
 
-TRAINED = "trained"
-TOO_SHORT = "too_short"
-TOO_SHORT_ERROR = "too few finite days to train and validate a model"
 
-
-def pack_series(
-    features: DataFrame, ids: Sequence[str] = SERIES_IDS, extras: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per series, with its days that have a y in the ascending arrays `days` and `values`.
-
-    `features` must hold one row per series and day, so the calendar bounds a packed row: a century
-    takes under half a megabyte. `extras` are further aggregates over the series.
-    """
-    point = F.when(F.col("y").isNotNull(), F.struct(F.unix_date("ds").alias("day"), "y"))
-    return (
-        spread(features, ids)
-        .groupBy(*ids)
-        .agg(F.sort_array(F.collect_list(point)).alias("_points"), *extras)
-        .withColumns({"days": F.col("_points.day"), "values": F.col("_points.y")})
-        .drop("_points")
-    )
+def too_short_error(points: str) -> str:
+    """SQL for the message of a series that has only this many points."""
+    return f"concat({points}, ' finite days cannot both train and validate a model')"
 
 
 def fit_each(
-    series: DataFrame,
+    rows: DataFrame,
     routine: Callable[..., dict],
     result_schema: str,
-    arguments: Sequence[str] = (),
+    arguments: Sequence[str] = ("days", "values"),
 ) -> DataFrame:
-    """Call `routine(days, values, *arguments)` for every packed series.
+    """Call `routine` with the `arguments` of every row, by default those of a packed series.
 
-    `days` (since 1970-01-01) and `values` arrive as NumPy arrays, and `arguments` names further
-    columns to pass. The returned dict becomes the struct `fit`, laid out as `result_schema`, and
-    `status` is "trained". If the routine raises or returns something else, `fit` is null, `error`
-    has the message, and `status` is the exception's own `status` attribute or "failed".
+    Arrays arrive as NumPy arrays. The returned dict becomes the struct `fit`, laid out as
+    `result_schema`, and `status` is "trained". If the routine raises or returns something else,
+    `fit` is null, `error` has the message, and `status` is the exception's own `status` attribute
+    or "failed".
     """
     outcome_schema = StructType.fromDDL(f"fit struct<{result_schema}>, status string, error string")
     outcome_type = to_arrow_type(outcome_schema)
 
-    def attempt(days: pa.Scalar, values: pa.Scalar, *extras: pa.Scalar) -> pa.Array:
-        try:
-            arrays = (column.values.to_numpy(False, writable=True) for column in (days, values))
-            fit = dict(routine(*arrays, *(extra.as_py() for extra in extras)))
-            return pa.array([{"fit": fit, "status": TRAINED}], outcome_type)
-        except Exception as failure:
-            status = str(getattr(failure, "status", "failed"))
-            error = f"{type(failure).__name__}: {failure}"
-            return pa.array([{"status": status, "error": error}], outcome_type)
-
     @F.arrow_udf(outcome_schema)
-    def fit_batch(days: pa.Array, values: pa.Array, *extras: pa.Array) -> pa.Array:
-        return pa.concat_arrays([attempt(*row) for row in zip(days, values, *extras)])
+    def fit_batch(*columns: pa.Array) -> pa.Array:
+        return run_on_batch(routine, columns, outcome_type)
 
-    outcome = computed_once(fit_batch("days", "values", *arguments))
-    return series.withColumn("_outcome", outcome).select(*series.columns, "_outcome.*")
+    outcome = computed_once(fit_batch(*map(F.expr, arguments)))
+    return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
-from demandflow.functions.expressions import any_null, finite, is_finite
+from demandflow.functions.expressions import any_null, finite, is_finite, named
 from demandflow.functions.sketches import distinct_sketch, merged_estimate, quantile_estimates
 from demandflow.operators.features import keyed_readings
 
@@ -49,29 +49,27 @@ def faults_per_store(history: DataFrame) -> DataFrame:
     Equal rows are counted first and equal keys second, so no task ever holds all the readings of
     a busy store or of one much-repeated key.
     """
-    sales = F.col("sales")
     faults = {
-        "null_dates": F.col("date").isNull(),
-        "null_items": F.col("item").isNull(),
-        "null_sales": sales.isNull(),
-        "non_finite_sales": ~is_finite(sales),
-        "negative_sales": is_finite(sales) & (sales < 0),
-        "zero_sales": sales == 0,
+        "null_dates": "date IS NULL",
+        "null_items": "item IS NULL",
+        "null_sales": "sales IS NULL",
+        "non_finite_sales": "abs(sales) >= double('inf')",
+        "negative_sales": "sales < 0 AND sales > double('-inf')",
+        "zero_sales": "sales = 0",
     }
-    copies = F.col("count")
-    per_key = (
+    counts = {
+        "row_count": "sum(copies)",
+        **{name: f"sum(if({test}, copies, 0))" for name, test in faults.items()},
+        "repeated_rows": "sum(copies - 1)",
+    }
+    repeated_keys = "count_if(date IS NOT NULL AND item IS NOT NULL AND row_count > 1)"
+    return (
         history.groupBy("store", "date", "item", "sales")
-        .count()
+        .agg(*named(copies="count(*)"))
         .groupBy("store", "date", "item")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            *(F.sum(F.when(test, copies).otherwise(0)).alias(n) for n, test in faults.items()),
-            F.sum(copies - 1).alias("repeated_rows"),
-        )
-    )
-    return per_key.groupBy("store").agg(
-        *(F.sum(name).alias(name) for name in ("row_count", *faults, "repeated_rows")),
-        F.count_if(~any_null(["date", "item"]) & (F.col("row_count") > 1)).alias("repeated_keys"),
+        .agg(*named(**counts))
+        .groupBy("store")
+        .agg(*named(**{name: f"sum({name})" for name in counts}, repeated_keys=repeated_keys))
     )
 
 

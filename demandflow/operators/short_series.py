@@ -5,76 +5,71 @@ day. These indexes are pooled per item and pulled towards those of the whole cha
 contributes only its level.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS, ForecastWindow
-from demandflow.functions.expressions import array_sum, ratio
+from demandflow.functions.expressions import array_sum, named, ratio
 from demandflow.operators.forecast import future_frame
 from demandflow.operators.scaling import lookup
-from demandflow.storage import materialize
+from demandflow.operators.series import pack_series, unpack_series
 
 _MIN_TEACHING_POINTS = 365
 # The chain's index counts as this many of an item's own points.
 _CHAIN_WEIGHT = 30
 # A day counts as at most this many average days, so that a keying slip cannot shape a season.
-_MAX_INDEX = 4.0
+_MAX_INDEX = 4
 
 
-def _slots(day: Column) -> tuple[Column, Column]:
+def _slots(day: str) -> tuple[str, str]:
     """A day's two places in a profile: its weekday (1 to 7) and its fortnight (8 to 33)."""
-    fortnight = F.least(F.floor((F.dayofyear(day) - 1) / 14), F.lit(25)).cast("int")
-    return F.dayofweek(day), fortnight + 8
+    return f"dayofweek({day})", f"int(least((dayofyear({day}) - 1) div 14, 25) + 8)"
 
 
-def _item_indexes(points: DataFrame) -> DataFrame:
-    index = F.least(F.greatest(F.col("y") / F.col("mean_y"), F.lit(0.0)), F.lit(_MAX_INDEX))
-    return (
-        points.where((F.col("train_points") >= _MIN_TEACHING_POINTS) & (F.col("mean_y") > 0))
-        .select("item", index.alias("index"), F.explode(F.array(*_slots(F.col("ds")))).alias("slot"))
-        .groupBy("item", "slot")
-        .agg(F.sum("index").alias("total"), F.count("*").alias("count"))
-    )
+def _season(day: str) -> str:
+    """How a day compares with an average one, by the item's profile and the chain's."""
 
+    def index(slot: str) -> str:
+        own, chain = f"item_profile[{slot}]", f"coalesce(chain_profile[{slot}], 1D)"
+        pooled = f"({own}.total + {_CHAIN_WEIGHT} * {chain}) / ({own}.count + {_CHAIN_WEIGHT})"
+        return f"coalesce({pooled}, {chain})"
 
-def _season(day: Column) -> Column:
-    def index(slot: Column) -> Column:
-        own, chain = F.col("item_profile")[slot], F.coalesce(F.col("chain")[slot], F.lit(1.0))
-        pooled = (own["total"] + _CHAIN_WEIGHT * chain) / (own["count"] + _CHAIN_WEIGHT)
-        return F.coalesce(pooled, chain)
+    return " * ".join(map(index, _slots(day)))
 
-    weekday, fortnight = _slots(day)
-    return index(weekday) * index(fortnight)
 
-
-def forecast_short_series(points: DataFrame, window: ForecastWindow, max_points: int) -> DataFrame:
-    """Forecast the window for the series that have at most `max_points` points."""
-    series = Window.partitionBy(*SERIES_IDS)
-    sized = points.withColumns(
-        {"train_points": F.count("*").over(series), "mean_y": F.avg("y").over(series)}
+def _item_indexes(series: DataFrame) -> DataFrame:
+    index = f"least(greatest(y / mean_y, 0D), {_MAX_INDEX})"
+    slots = f"explode(array({', '.join(_slots('ds'))}))"
+    return (
+        unpack_series(series.where(f"train_points >= {_MIN_TEACHING_POINTS}"))
+        .select("item", *named(index=f"if(mean_y > 0, {index}, NULL)", slot=slots))
+        .groupBy("item", "slot")
+        .agg(*named(total="sum(index)", count="count(index)"))
     )
-    indexes = materialize(_item_indexes(sized))
+
+
+def forecast_short_series(weeks: DataFrame, window: ForecastWindow, max_points: int) -> DataFrame:
+    """Forecast the window for the series that have from 1 to `max_points` points."""
+    mean_y = f"try_divide({array_sum('`values`')}, size(days))"
+    sizes = named(train_points="bigint(size(days))", mean_y=mean_y)
+    series = pack_series(weeks).select("*", *sizes)
+    indexes = _item_indexes(series)
     item_profiles = indexes.groupBy("item").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("total", "count")))).alias(
-            "item_profile"
-        )
+        *named(item_profile="map_from_entries(collect_list(struct(slot, struct(total, count))))")
     )
     chain_profile = (
         indexes.groupBy("slot")
-        .agg((F.sum("total") / F.sum("count")).alias("index"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "index"))))
-    )
-    short = (
-        sized.where(F.col("train_points") <= max_points)
-        .groupBy(*SERIES_IDS, "train_points")
-        .agg(F.avg("y").alias("mean_y"), F.collect_list("ds").alias("known_days"))
+        .agg(*named(index="try_divide(sum(total), sum(count))"))
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, index)))"))
     )
-    known_season = array_sum(F.col("known_days"), _season) / F.col("train_points")
+    short = series.where(f"train_points BETWEEN 1 AND {max_points}")
+    known_season = f"{array_sum('days', _season('date_from_unix_date(entry)'))} / train_points"
     levels = (
         lookup(short, item_profiles, ["item"])
-        .withColumn("chain", chain_profile.scalar())
-        .withColumn("level", F.coalesce(ratio(F.col("mean_y"), known_season), "mean_y"))
+        .withColumn("chain_profile", chain_profile.scalar())
+        .withColumn("known_season", F.expr(known_season))
+        .withColumn("level", F.expr(f"coalesce({ratio('mean_y', 'known_season')}, mean_y)"))
     )
     return future_frame(levels, window).select(
-        *SERIES_IDS, "ds", "train_points", (F.col("level") * _season(F.col("ds"))).alias("yhat")
+        *SERIES_IDS, "ds", "train_points", *named(yhat=f"level * {_season('ds')}")
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from demandflow.config import SERIES_IDS
 from demandflow.operators.adaptive_search import best_settings, search_scales
 from demandflow.operators.models import load_models
-from demandflow.operators.per_series import TRAINED, fit_each, pack_series
+from demandflow.operators.per_series import fit_each
+from demandflow.operators.series import pack_series
+from demandflow.solvers.basics import TRAINED
 from demandflow.sources.workspace import Workspace
 from demandflow.storage import materialize
 
@@ -17,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def fit_fail_safe(
-    features: DataFrame,
+    weeks: DataFrame,
     routine: Callable[..., dict],
     result_schema: str,
     workspace: Workspace,
@@ -29,7 +31,8 @@ def fit_fail_safe(
     The routine is called as `operators.per_series.fit_each` describes. It sees every day that has
     a value, NaN included, and `points` counts those days.
     """
-    series = pack_series(features, ids, [F.count("y").alias("points")])
+    series = pack_series(weeks, ids, finite_only=False)
+    series = series.withColumn("points", F.size("days").cast("bigint"))
     results = workspace.table(name, ids)
     results.overwrite(fit_each(series, routine, result_schema).drop("days", "values"))
     failed = results.read().where(F.col("status") != TRAINED)

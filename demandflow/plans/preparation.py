@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from demandflow.config import SeriesConfig
+from demandflow.functions.expressions import ts_id
 from demandflow.operators import trends
 from demandflow.operators.features import combine_means, daily_features, keyed_readings
 from demandflow.operators.quality import key_violations
@@ -22,7 +23,7 @@ class PreparationReport:
     """What a person looks at after the job: a few rows in and out, and the calendar trends."""
 
     history_preview: list[Row]
-    trends: dict[str, list[Row]]
+    trends: list[Row]
     feature_preview: list[Row]
 
 
@@ -31,7 +32,8 @@ def feature_table(
 ) -> FeatureTable:
     """The daily feature table for these column roles."""
     description = f"Mean {config.target_col} per day and {', '.join(config.id_cols)}"
-    return FeatureTable(workspace, name, config.feature_key, description)
+    generated = {"ts_id": ts_id(config.id_cols)}
+    return FeatureTable(workspace, name, config.feature_key, description, generated)
 
 
 def prepare_features(
@@ -40,15 +42,7 @@ def prepare_features(
     """Replace the feature table's content with the daily means of the raw history."""
     config.check(history)
     preview = _logged("history", history.limit(5))
-
-    days = target.workspace.table(f"{target.table.name}_day_totals")
-    days.overwrite(trends.day_totals(history, config), label)
-    reports = {
-        "yearly": _logged("yearly trend", trends.yearly_trend(days.read())),
-        "monthly": _logged("monthly trend", trends.monthly_trend(days.read())),
-        "weekday": _logged("weekday trend", trends.weekday_trend(days.read())),
-    }
-
+    reports = _logged("trends", trends.all_trends(trends.day_totals(history, config)))
     target.write(daily_features(history, config), "overwrite", label)
     return PreparationReport(preview, reports, _logged("features", target.read().limit(10)))
 
@@ -61,10 +55,11 @@ def add_readings(
     Only the keys that the readings touch are looked up and written.
     """
     features = daily_features(readings, config)
-    if target.table.exists():
-        stored = target.table.matching(keyed_readings(readings, config).select(config.feature_key))
-        features = combine_means(features, stored, config.feature_key)
-    target.write(features, "merge", label)
+    stored = target.table.matching(keyed_readings(readings, config).select(config.feature_key))
+    if stored is None:
+        target.insert(features, label)
+    else:
+        target.write(combine_means(features, stored, config.feature_key), "merge", label)
 
 
 def refresh_features(
@@ -97,5 +92,6 @@ def merge_if_valid(batch: DataFrame, target: FeatureTable) -> DataFrame:
 def _logged(title: str, few_rows: DataFrame) -> list[Row]:
     """Fetch and log a preview or a calendar report, neither of which grows with the series."""
     rows = few_rows.collect()
-    log.info("%s:\n%s", title, "\n".join(f"  {row.asDict()}" for row in rows))
+    lines = (" ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in rows)
+    log.info("%s:\n  %s", title, "\n  ".join(lines))
     return rows

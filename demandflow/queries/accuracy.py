@@ -10,13 +10,13 @@ from demandflow.queries.chain import Chain
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
-    return accuracy.scored_pairs(chain.issued_forecasts(), chain.points())
+    return accuracy.scored_pairs(chain.issued_forecasts(), chain.actuals())
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issued forecast beside what was sold that day."""
     chain = Chain(spark, data_dir)
-    return accuracy.forecast_vs_actual(chain.issued_forecasts(), chain.points())
+    return accuracy.forecast_vs_actual(chain.issued_forecasts(), chain.actuals())
 
 
 def series_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_against_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' forecast beat repeating the last known week."""
     chain = Chain(spark, data_dir)
-    return accuracy.skill_against_naive(chain.issued_forecasts(), chain.points())
+    return accuracy.skill_against_naive(chain.issued_forecasts(), chain.actuals())
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def forecast_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest issue with bounds widened or narrowed until they really cover 80%."""
     chain = Chain(spark, data_dir)
-    return intervals.calibrate(chain.issued_forecasts(), chain.points())
+    return intervals.calibrate(chain.issued_forecasts(), chain.actuals())
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from demandflow.operators.features import daily_points, distinct_updates
 from demandflow.operators.holidays import country_holidays
 from demandflow.operators.models import usable_models
 from demandflow.operators.registry import PRODUCTION
+from demandflow.operators.series import points_of, series_weeks
 from demandflow.operators.serving import stored_in_stage
 from demandflow.sources.history import read_history
 
@@ -68,12 +69,18 @@ class Chain:
     def holidays(self) -> DataFrame:
         return country_holidays(self._table("holiday_calendar", schemas.HOLIDAY_CALENDAR), COUNTRY)
 
-    def points(self) -> DataFrame:
+    def actuals(self) -> DataFrame:
+        """The history's points, ready to be joined by day."""
         return daily_points(self.history())
 
-    def points_before(self, window: ForecastWindow) -> DataFrame:
-        """The points that were known when the window began."""
-        return self.points().where(F.col("ds") <= window.origin)
+    def weeks(self, before: ForecastWindow | None = None) -> DataFrame:
+        """The history by series; with a window, only what was known when it began."""
+        history = self.history()
+        return series_weeks(history.where(F.col("date") <= before.origin) if before else history)
+
+    def points(self) -> DataFrame:
+        """The history's points, ready to be fitted by series."""
+        return points_of(self.weeks())
 
     def new_points(self) -> DataFrame:
         """The points of the days after the history's end."""

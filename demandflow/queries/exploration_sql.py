@@ -18,11 +18,13 @@ SERIES_SPAN = """
         SELECT DISTINCT store, item, date FROM demand_history
         WHERE date IS NOT NULL AND store IS NOT NULL AND item IS NOT NULL
     ), gaps AS (
-        SELECT *, coalesce(date - lag(date) OVER (PARTITION BY store, item ORDER BY date) - 1, 0) gap
+        SELECT *,
+            coalesce(date - lag(date) OVER (PARTITION BY store, item ORDER BY date) - 1, 0) AS gap
         FROM days
     )
-    SELECT store, item, store || '-' || item AS ts_id, min(date) AS first_day, max(date) AS last_day,
-        count(*) AS days, sum(gap)::BIGINT AS missing_days, max(gap) AS longest_gap
+    SELECT store, item, store || '-' || item AS ts_id, min(date) AS first_day,
+        max(date) AS last_day, count(*) AS days, sum(gap)::BIGINT AS missing_days,
+        max(gap) AS longest_gap
     FROM gaps GROUP BY store, item"""
 
 HISTORY_QUALITY_REPORT = """

@@ -67,7 +67,7 @@ def features_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     ingestion.rebuild_from_all_sources(
         chain.history(), chain.updates(), chain.export_lines(), chain.messages(), target
     )
-    return target.read().drop("y_count")
+    return target.read().select("ds", *SERIES_IDS, "y", "ts_id", "readings")
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

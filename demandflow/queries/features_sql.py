@@ -87,4 +87,5 @@ HISTORY_FILE_FORMATS = """
         count(*) - count(sales) AS null_sales,
         count(*) FILTER (NOT isfinite(sales)) AS non_finite_sales,
         sum(sales) FILTER (isfinite(sales)) AS sales
-    FROM demand_history, (VALUES ('csv'), ('json'), ('parquet')) formats(file_format) GROUP BY 1, 2"""
+    FROM demand_history, (VALUES ('csv'), ('json'), ('parquet')) formats(file_format)
+    GROUP BY 1, 2"""

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
-from demandflow.operators import holidays, lines, robust_trends, seasonal_model, weekday_model
-from demandflow.operators.features import daily_features
+from demandflow.operators import holidays, iterative_trends, lines, seasonal_model, weekday_model
 from demandflow.operators.forecast import COMPONENTS, PREDICTIONS, forecast
-from demandflow.operators.joint_fit import fit_jointly
 from demandflow.operators.short_series import forecast_short_series
 from demandflow.plans.fitting import fit_fail_safe, store_iterative_fits
 from demandflow.queries.chain import LAST_QUARTER, NEXT_QUARTER, Chain
@@ -44,39 +42,39 @@ def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter by component, from a joint ridge fit of trend, week and year."""
     models = seasonal_model.ridge_models(
-        Chain(spark, data_dir).points(), changepoint_prior_scale=0.5, seasonality_prior_scale=2.0
+        Chain(spark, data_dir).weeks(), changepoint_prior_scale=0.5, seasonality_prior_scale=2.0
     )
     return forecast(models, NEXT_QUARTER).select(*SERIES_IDS, "ds", *COMPONENTS, "yhat")
 
 
 def fail_safe_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A strict line fit of every series, in which those that fail are reported and stop nothing."""
-    features = daily_features(Chain(spark, data_dir).history())
-    fits = fit_fail_safe(features, fit_line, "slope double", Workspace.scratch(spark), "line_fits")
+    weeks = Chain(spark, data_dir).weeks()
+    fits = fit_fail_safe(weeks, fit_line, "slope double", Workspace.scratch(spark), "line_fits")
     return fits.select(*SERIES_IDS, "points", "status", "fit.slope", "error")
 
 
 def sparse_changepoint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few real bends in each series' trend."""
-    fits = robust_trends.sparse_trends(Chain(spark, data_dir).points())
+    fits = iterative_trends.sparse_trends(Chain(spark, data_dir).weeks())
     return store_iterative_fits(fits, Workspace.scratch(spark), "sparse_trends")
 
 
 def quantile_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """A median trend and an 80% band per series, which spikes cannot drag."""
-    fits = robust_trends.quantile_trends(Chain(spark, data_dir).points())
+    fits = iterative_trends.quantile_trends(Chain(spark, data_dir).weeks())
     return store_iterative_fits(fits, Workspace.scratch(spark), "quantile_trends")
 
 
 def multiplicative_joint_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' trend and weekday factors, improved in turn until neither can gain."""
-    fits = fit_jointly(Chain(spark, data_dir).points())
+    fits = iterative_trends.joint_fits(Chain(spark, data_dir).weeks())
     return store_iterative_fits(fits, Workspace.scratch(spark), "joint_fits")
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's last quarter, predicted without having seen it, as proof of quality."""
-    known = Chain(spark, data_dir).points_before(LAST_QUARTER)
+    known = Chain(spark, data_dir).weeks(before=LAST_QUARTER)
     models = seasonal_model.fit_models(known, min_points=MIN_OWN_MODEL_POINTS)
     return forecast(models, LAST_QUARTER).select(*SERIES_IDS, "ds", *PREDICTIONS)
 
@@ -85,7 +83,7 @@ def holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out last quarter from models that follow fixed and moving holidays."""
     chain = Chain(spark, data_dir)
     models = seasonal_model.fit_models(
-        chain.points_before(LAST_QUARTER),
+        chain.weeks(before=LAST_QUARTER),
         min_points=MIN_HOLIDAY_MODEL_POINTS,
         holidays=chain.holidays(),
     )
@@ -96,5 +94,5 @@ def holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out last quarter of new series, shaped by what the long ones have shown."""
-    known = Chain(spark, data_dir).points_before(LAST_QUARTER)
+    known = Chain(spark, data_dir).weeks(before=LAST_QUARTER)
     return forecast_short_series(known, LAST_QUARTER, max_points=MIN_OWN_MODEL_POINTS - 1)

@@ -3,7 +3,8 @@
 from demandflow.queries.shared_sql import POINTS
 
 _AROUND_LINE = f"""(
-    SELECT *, regr_intercept(y, t) OVER series AS a, regr_slope(y, t) OVER series AS b, a + b * t AS g
+    SELECT *, regr_intercept(y, t) OVER series AS a, regr_slope(y, t) OVER series AS b,
+        a + b * t AS g
     FROM {POINTS}
     WINDOW series AS (PARTITION BY store, item) QUALIFY count(*) OVER series >= 2)"""
 
@@ -42,7 +43,8 @@ TREND_CHANGEPOINTS = f"""
         SELECT store, item, segment::INTEGER AS segment, min(ds) AS start_day, count(*) AS points,
             CASE WHEN count(*) > 1 THEN regr_slope(y, t) END AS slope
         FROM (
-            SELECT *, 5 * t // (max(t) OVER (PARTITION BY store, item) + 1) AS segment FROM {POINTS})
+            SELECT *, 5 * t // (max(t) OVER (PARTITION BY store, item) + 1) AS segment
+            FROM {POINTS})
         GROUP BY ALL
     )
     SELECT *, slope - lag(slope) OVER (PARTITION BY store, item ORDER BY segment) AS slope_change

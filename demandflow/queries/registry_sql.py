@@ -65,7 +65,8 @@ REGISTRY_WITH_LATEST_VERSIONS = f"""
 LATEST_VERSIONS = f"""
     SELECT name, current_stage, count(*) AS versions, max(number) AS latest_version,
         first(run_id ORDER BY number DESC) FILTER (number IS NOT NULL) AS run_id,
-        CASE WHEN current_stage = 'Production' THEN 'models:/' || name || '/production' END model_uri
+        CASE WHEN current_stage = 'Production' THEN 'models:/' || name || '/production' END
+            AS model_uri
     FROM (SELECT *, {VERSION_NUMBER} AS number FROM model_versions) GROUP BY name, current_stage"""
 
 VERSION_LINEAGE = """
@@ -106,14 +107,15 @@ RUN_MEAN_METRICS = """
 
 RUN_COMPLETENESS = f"""
     WITH series AS {_INPUT_SERIES}
-    SELECT run_id, count(ts_id) AS trained, (SELECT count(*) FROM series) - count(ts_id) AS untrained,
+    SELECT run_id, count(ts_id) AS trained,
+        (SELECT count(*) FROM series) - count(ts_id) AS untrained,
         count(*) - count(ts_id) AS surplus,
         (SELECT count(*) FROM series) > count(ts_id) AS partial_model
     FROM series_models LEFT JOIN series USING (store, item) GROUP BY run_id"""
 
 UNTRAINED_SERIES = f"""
-    SELECT store, item, ts_id, CASE WHEN usable IS NULL THEN 'missing' ELSE 'unusable' END AS reason,
-        days, last_day
+    SELECT store, item, ts_id,
+        CASE WHEN usable IS NULL THEN 'missing' ELSE 'unusable' END AS reason, days, last_day
     FROM {_INPUT_SERIES}
     LEFT JOIN (FROM {CHECKED_MODELS} WHERE run_id = {staged("Production")}) USING (store, item)
     WHERE usable IS NOT TRUE"""

@@ -6,13 +6,13 @@ from demandflow.plans.preparation import feature_table
 from demandflow.queries.chain import Chain
 from demandflow.sources.workspace import Workspace
 from demandflow.streaming import ingest, monitors
-from demandflow.streaming.replay import in_any_order, in_time_order, replay
+from demandflow.streaming.replay import in_time_order, replay
 
 
 def feature_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built from a stream of the history's readings."""
     job = ingest.ReadingsToFeatures(feature_table(Workspace.scratch(spark)))
-    return replay(job, in_any_order(Chain(spark, data_dir).history())).drop("y_count")
+    return replay(job, in_time_order(Chain(spark, data_dir).history(), "date")).drop("y_count")
 
 
 def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

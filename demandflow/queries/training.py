@@ -11,7 +11,7 @@ from demandflow.operators.folds import fold_sizes
 from demandflow.operators.forecast import PREDICTIONS, forecast
 from demandflow.operators.models import usable_models
 from demandflow.operators.runs import run_entries
-from demandflow.operators.search import draw_settings, with_trials
+from demandflow.operators.search import series_trials
 from demandflow.plans.fitting import tune_adaptively
 from demandflow.plans.lifecycle import Lifecycle
 from demandflow.plans.training import KEPT, TREND_SEASON, TREND_WEEKDAY, Trainer
@@ -43,8 +43,7 @@ def _trainer(spark: SparkSession, estimator: str = TREND_SEASON) -> Trainer:
 
 def search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded settings that training tries on every series."""
-    trials = with_trials(input_series(Chain(spark, data_dir).history()), draw_settings())
-    return trials.select(*SERIES_IDS, "trial", "setting.*")
+    return series_trials(input_series(Chain(spark, data_dir).history()))
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def training_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     trainer = _trainer(spark, TREND_WEEKDAY)
 
     def job() -> DataFrame:
-        run = trainer.train(daily_features(Chain(spark, data_dir).history()))
+        run = trainer.train(Chain(spark, data_dir).history())
         return run_entries(trainer.tracker.runs.read().where(F.col("run_id") == run.run_id))
 
     return rows_or_none(spark, _RUN_ENTRIES, job)
@@ -91,7 +90,7 @@ def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     trainer = _trainer(spark)
 
     def job() -> DataFrame:
-        run = trainer.train(daily_features(Chain(spark, data_dir).history()), NEXT_QUARTER)
+        run = trainer.train(Chain(spark, data_dir).history(), NEXT_QUARTER)
         return trainer.tracker.models_of(run.run_id).select("*", ts_id(SERIES_IDS))
 
     return rows_or_none(spark, _MODELS, job)
@@ -102,7 +101,7 @@ def complete_partial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     chain, trainer = Chain(spark, data_dir), _trainer(spark)
 
     def job() -> DataFrame:
-        run = trainer.complete(daily_features(chain.history()), chain.staged_rows(), min_points=14)
+        run = trainer.complete(chain.history(), chain.staged_rows(), min_points=14)
         models = usable_models(trainer.tracker.artifact(run.run_id, "outcomes").read())
         return forecast(models, NEXT_QUARTER).withColumn("retrained", F.col("status") != KEPT)
 

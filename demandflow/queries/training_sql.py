@@ -16,7 +16,8 @@ CV_FOLDS = f"""
 # Fold 0 trains on all points and tests none: it is the refit.
 _STEPS = f"""
     WITH cut AS (
-        SELECT *, dayofweek(ds) AS weekday, ds - (max(ds) OVER (PARTITION BY store, item) - back) lead
+        SELECT *, dayofweek(ds) AS weekday,
+            ds - (max(ds) OVER (PARTITION BY store, item) - back) AS lead
         FROM {POINTS}, (VALUES (0, 0), (1, 90), (2, 135), (3, 180)) folds(fold, back)
     ), lines AS (
         SELECT store, item, fold, min(ds) AS first_day, regr_intercept(y, t) a, regr_slope(y, t) b

@@ -1,7 +1,8 @@
 """NumPy routines that fit one series inside a Spark task.
 
-They hold only the linear algebra that Spark SQL cannot express. Each takes the series' days (since
-1970-01-01, ascending) and values, and returns a dict; see `operators.per_series`.
+They hold only the linear algebra and the iterations that Spark SQL cannot express. Each takes
+arrays of one series, with days counted from 1970-01-01, and returns a dict. `operators.per_series`
+runs them.
 """
 
 import sys

@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# How the fit of a series can end.
+TRAINED, TOO_SHORT, NOT_FINITE, FAILED = "trained", "too_short", "not_finite", "failed"
+
 # Where a trend may bend, as shares of the series' span: 25 even steps over its first 80%.
 CHANGEPOINT_POSITIONS = 0.032 * np.arange(1, 26)
 
@@ -16,14 +19,26 @@ class FitError(Exception):
 
 def check_series(values: np.ndarray) -> None:
     if not np.isfinite(values).all():
-        raise FitError("not_finite", f"{(~np.isfinite(values)).sum()} days are NaN or infinite")
+        raise FitError(NOT_FINITE, f"{(~np.isfinite(values)).sum()} days are NaN or infinite")
     if len(values) < 2:
-        raise FitError("too_short", f"a trend needs two days, the series has {len(values)}")
+        raise FitError(TOO_SHORT, f"a trend needs two days, the series has {len(values)}")
+
+
+def weekday_index(days: np.ndarray) -> np.ndarray:
+    """0 for Sunday to 6 for Saturday. Day zero, 1970-01-01, was a Thursday."""
+    return (days + 4) % 7
+
 
+def trend_basis(time: np.ndarray, knots: np.ndarray, spare_rows: int = 0) -> np.ndarray:
+    """One row each for the level, the slope and the change of slope at every knot.
 
-def bending_trend_basis(time: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    """One row each for the level, the slope and the change of slope at every knot."""
-    return np.vstack([np.ones_like(time), time, np.maximum(time - knots[:, None], 0.0)])
+    `spare_rows` more are left for the caller to fill, which saves copying the whole matrix.
+    """
+    basis = np.empty((2 + len(knots) + spare_rows, len(time)))
+    basis[0], basis[1] = 1.0, time
+    hinges = np.subtract(time, knots[:, None], out=basis[2 : 2 + len(knots)])
+    np.maximum(hinges, 0.0, out=hinges)
+    return basis
 
 
 def fit_line(days: np.ndarray, values: np.ndarray) -> dict:

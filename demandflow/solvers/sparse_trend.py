@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from demandflow.solvers.basics import CHANGEPOINT_POSITIONS, bending_trend_basis
+from demandflow.solvers.basics import CHANGEPOINT_POSITIONS, trend_basis
 
 # Keeps the system solvable when several knots fall into one gap of the series.
 _JITTER = 1e-9
@@ -12,7 +12,7 @@ def fit_sparse_trend(days: np.ndarray, values: np.ndarray, penalty: float, max_s
     """Fit values scaled to at most 1 over a time that runs from 0 to 1."""
     y_scale = np.abs(values).max()
     target = values / y_scale
-    basis = bending_trend_basis((days - days[0]) / (days[-1] - days[0]), CHANGEPOINT_POSITIONS)
+    basis = trend_basis((days - days[0]) / (days[-1] - days[0]), CHANGEPOINT_POSITIONS)
     line, hinges = basis[:2], basis[2:]
 
     # The line is free of penalty, so the bends only have to explain what no line can.

@@ -6,7 +6,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from demandflow import schemas
 from demandflow.config import SeriesConfig
-from demandflow.errors import SchemaError
 
 # A value that does not fit stops the read: the lenient modes would turn it into a silent null.
 _READ_OPTIONS = {
@@ -46,7 +45,8 @@ def read_history(
             found = load().columns or declared.names
             history = history.select([name for name in declared.names if name in found])
     else:
-        history = spark.read.options(**options).table(source) if source_format == "table" else load()
+        in_catalog = source_format == "table"
+        history = spark.read.options(**options).table(source) if in_catalog else load()
         history = _as_declared(history, declared) if schema else history
     config.check(history)
     return history
@@ -75,7 +75,8 @@ def read_database_history(
     """
 
     def load(**settings: object) -> DataFrame:
-        return spark.read.load(format="jdbc", url=url, **{"fetchsize": 10_000, **options, **settings})
+        all_settings = {"fetchsize": 10_000, **options, **settings}
+        return spark.read.load(format="jdbc", url=url, **all_settings)
 
     declared = StructType.fromDDL(schema)
     config.check(_as_declared(load(dbtable=table), declared))

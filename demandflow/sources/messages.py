@@ -17,21 +17,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Only the top-level fields date, store, item and sales count, spelled exactly so; sales may be
     null or absent. Rejected messages keep their payload in `rejected_text`.
     """
-    body = F.col("body")
-    typed = messages.withColumn(
-        "body", computed_once(json_object(F.col("payload"), _FIELDS))
-    ).withColumns(
+    parsed = messages.withColumn("body", computed_once(json_object("payload", _FIELDS)))
+    typed = parsed.withColumns(
         {
-            "date": parse_day(json_text(body["date"])),
-            "store": json_integer(body["store"]),
-            "item": json_integer(body["item"]),
-            "sales": json_number(body["sales"]),
+            "date": parse_day(json_text("body.date")),
+            "store": json_integer("body.store"),
+            "item": json_integer("body.item"),
+            "sales": json_number("body.sales"),
         }
     )
     return with_verdict(
         typed,
         key=["message_id"],
         text="payload",
-        malformed=F.when(body.isNull(), "bad_json"),
-        sales_given=body["sales"].isNotNull() & ~F.is_variant_null(body["sales"]),
+        malformed=F.when(F.col("body").isNull(), "bad_json"),
+        sales_given=F.expr("body.sales IS NOT NULL AND NOT is_variant_null(body.sales)"),
     )

@@ -71,20 +71,11 @@ class Table:
         """The current rows. The frame keeps showing them after later writes."""
         if self._declared and not self.exists():
             return no_rows(self.spark, self._declared)
-        base, changes = self._live()
-        schema = self._schema(base[0])
-        if not changes:
-            return self._scan(base, schema)
-        return self.spark.sql(
-            self._merge_sql("{base}", "{changes}", schema, len(changes) > 1),
-            base=self._scan(base, schema),
-            changes=self._scan(changes, schema).select("*", "_metadata"),
-        )
+        return self._merged(*self._live())
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write that has this label."""
-        write = next(write for write in self._writes() if write.label == label)
-        return self._scan([write], self._schema(write))
+        return self._scan([next(write for write in self._writes() if write.label == label)])
 
     def as_sql(self) -> str:
         """A SELECT statement for the current rows, for use in a catalog view."""
@@ -97,22 +88,28 @@ class Table:
             return f"SELECT * FROM {scan(base)}"
         return self._merge_sql(scan(base), scan(changes), self._schema(base[0]), len(changes) > 1)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of `keys` in all of its columns.
+    def matching(self, keys: DataFrame) -> DataFrame | None:
+        """The stored rows that agree with some row of `keys`, or None if it is plain that none do.
 
         The range of the first column is pushed into the scan. Up to MAX_BROADCAST_KEYS keys are
         broadcast, so that a small batch never shuffles the table; more are joined by a shuffle.
         """
-        lead = keys.columns[0]
+        if not self.exists():
+            return None
+        lead, (base, changes) = keys.columns[0], self._live()
         count, low, high = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+        in_range = F.col(lead).between(low, high)
+        if self._scan(base + changes).where(in_range).isEmpty():
+            return None
         wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct()
-        return self.read().where(F.col(lead).between(low, high)).join(wanted, keys.columns, "semi")
+        return self._merged(base, changes).where(in_range).join(wanted, keys.columns, "semi")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace all rows. The new ones may have other columns."""
         self._write(rows, _SNAPSHOT, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows. In a table with a key, theirs must be new."""
         self._write(rows, _APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
@@ -130,14 +127,10 @@ class Table:
 
         If there is no such key, no write is left behind for other tables to catch up with.
         """
-        fresh = rows.dropDuplicates(self.key)
-        if not self.exists():
-            self.append(fresh)
-            return
-        known = self.matching(rows.select(self.key)).select(self.key)
-        self.append(fresh.join(known, self.key, "anti"))
-        write = self._writes()[-1]
-        if self._scan([write], self._schema(write)).isEmpty():
+        fresh, known = rows.dropDuplicates(self.key), self.matching(rows.select(self.key))
+        self.append(fresh if known is None else fresh.join(known, self.key, "anti"))
+        *earlier, write = self._writes()
+        if earlier and self._scan([write]).isEmpty():
             self._own_folders.pop(write).remove()
 
     def pending_for(self, target: "Table") -> Iterator[tuple[str, DataFrame]]:
@@ -146,7 +139,7 @@ class Table:
         for write in self._writes():
             label = f"{self.name}_{int(write.number)}"
             if label not in taken:
-                yield label, self._scan([write], self._schema(write))
+                yield label, self._scan([write])
 
     def compact(self) -> None:
         """Fold the upserts into a new snapshot, so that readers no longer have to apply them."""
@@ -189,8 +182,18 @@ class Table:
             self._schemas[write] = self.spark.read.parquet(f"{self.path}/{write.folder}").schema
         return self._schemas[write]
 
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.folder}" for w in writes))
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        folders = (f"{self.path}/{write.folder}" for write in writes)
+        return self.spark.read.schema(self._schema(writes[0])).parquet(*folders)
+
+    def _merged(self, base: list[_Write], changes: list[_Write]) -> DataFrame:
+        if not changes:
+            return self._scan(base)
+        return self.spark.sql(
+            self._merge_sql("{base}", "{changes}", self._schema(base[0]), len(changes) > 1),
+            base=self._scan(base),
+            changes=self._scan(changes).select("*", "_metadata"),
+        )
 
     def _merge_sql(self, base: str, changes: str, schema: StructType, overlapping: bool) -> str:
         columns, key = (", ".join(f"`{c}`" for c in names) for names in (schema.names, self.key))
@@ -207,11 +210,12 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ConfigError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
-        if label and self.has(label):
+        finished = self._writes()
+        if label and any(write.label == label for write in finished):
             return
         if kind in (_APPEND, _UPSERT):
-            if self.exists():
-                rows = _in_layout(rows, self._schema(self._live()[0][0]), self.name)
+            if finished:
+                rows = _in_layout(rows, self._schema(finished[-1]), self.name)
             else:
                 kind = _SNAPSHOT
         started = find(self.spark, f"{self.path}/*-*-*")

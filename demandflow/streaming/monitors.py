@@ -12,12 +12,21 @@ from demandflow.operators.monitoring import interval_alerts
 from demandflow.operators.runs import Criterion, best_per_experiment
 from demandflow.operators.trends import add_tallies, monthly_tally
 from demandflow.plans.preparation import feature_table, refresh_features
+from demandflow.sources.tables import Table
 from demandflow.sources.workspace import Workspace
 from demandflow.streaming.job import StreamJob
 
 _SEED = "seed"
 
 
+def _whole_groups(details: Table, revised: DataFrame, summary: Table) -> DataFrame:
+    """All the detail rows behind the summary's keys that the `revised` detail rows touch."""
+    if not summary.exists():
+        return revised
+    touched = details.matching(revised.select(summary.key).distinct())
+    return revised if touched is None else touched
+
+
 class IntervalAlerts(StreamJob):
     """Appends an alert for every reading outside its model's interval.
 
@@ -55,14 +64,14 @@ class StoreAccuracy(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         self.ledger.insert_new(batch)
         for step, readings in self.ledger.pending_for(self.pairs):
-            days = daily_features(readings).drop("ts_id")
+            days = daily_features(readings)
             pairs = accuracy.distinct_forecasts(self.issued.join(days, accuracy.DAY_KEY))
-            if self.pairs.exists():
-                stored = self.pairs.matching(days.select(accuracy.DAY_KEY))
+            stored = self.pairs.matching(days.select(accuracy.DAY_KEY))
+            if stored is not None:
                 pairs = combine_means(pairs, stored, self.pairs.key)
             self.pairs.upsert(pairs, step)
         for step, revised in self.pairs.pending_for(self.report):
-            of_stores = self.pairs.matching(revised.select(self.report.key))
+            of_stores = _whole_groups(self.pairs, revised, self.report)
             self.report.upsert(accuracy.store_accuracy(of_stores), step)
 
     def result(self) -> DataFrame:
@@ -105,10 +114,9 @@ class TrendRefit(StreamJob):
         return self.trends.read().where(F.col("points") >= 2)
 
     def _refit(self) -> None:
-        for step, days in self.features.table.pending_for(self.trends):
-            if self.trends.exists():
-                days = self.features.table.matching(days.select(*SERIES_IDS))
-            self.trends.upsert(trend_summaries(days), step)
+        for step, revised in self.features.table.pending_for(self.trends):
+            of_series = _whole_groups(self.features.table, revised, self.trends)
+            self.trends.upsert(trend_summaries(of_series), step)
 
 
 class BestRuns(StreamJob):

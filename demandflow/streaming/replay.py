@@ -1,6 +1,7 @@
 """Backfilling: feeding a stored table to a periodic or streaming job in several batches."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,19 @@ from demandflow.streaming.job import StreamJob
 
 
 def in_time_order(rows: DataFrame, column: str, count: int = 3) -> list[DataFrame]:
-    """All rows, as batches that cover equal stretches of a timestamp; rows without one go first."""
-    moment = F.unix_micros(column)
-    first, last = (bound or 0 for bound in rows.agg(F.min(moment), F.max(moment)).first())
-    stretch = (last - first) // count + 1
-    number = F.coalesce(F.floor((moment - first) / stretch), F.lit(0))
-    return [rows.where(F.least(number, F.lit(count - 1)) == index) for index in range(count)]
-
-
-def in_any_order(rows: DataFrame, count: int = 3) -> list[DataFrame]:
-    """All rows of a table that records no arrival time, dealt into batches by their content."""
-    number = F.pmod(F.xxhash64(*rows.columns), count)
-    return [rows.where(number == index) for index in range(count)]
+    """All rows, as batches of about equal size along a date or timestamp; nulls go first.
+
+    Each batch is a plain range, so that its scan skips the files of the others.
+    """
+    moment, shares = F.col(column), [index / count for index in range(1, count)]
+    borders = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] if shares else None
+    if not borders:
+        return [rows, *[rows.limit(0)] * (count - 1)]
+    return [
+        rows.where(moment.isNull() | (moment <= borders[0])),
+        *(rows.where((moment > low) & (moment <= high)) for low, high in pairwise(borders)),
+        rows.where(moment > borders[-1]),
+    ]
 
 
 def replay(job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:

@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from demandflow.session import build_session
@@ -10,10 +12,11 @@ from tests.hostile_tables import write_hostile_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -47,6 +50,15 @@ def hostile_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(hostile_dir, tmp_path_factory):
+    """All the tables, without a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(hostile_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["medium_dir", "hostile_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)

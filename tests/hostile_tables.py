@@ -154,7 +154,7 @@ def _messages():
         f" \n{reading(rest='')}\n",
         *(reading(rest=f',"sales":{v}') for v in ("null", "-2.5", "1e2", '"5"', "true", "[5]")),
         reading(rest=',"till":{"store":"x","sales":"y"},"Sales":"z"'),
-        *(reading(store=v) for v in ("-4", "1.0", "1e0", '"1"', "null", str(2**63 - 1), str(2**63))),
+        *(reading(store=v) for v in ("-4", "1.0", "1e0", '"1"', "null", 2**63 - 1, 2**63)),
         *(reading(day=v) for v in ('"2018-02-30"', '"2018-2-1"', '"2018-02-10 "', "20180210")),
         reading().replace("date", "Date"),
         *(reading() + tail for tail in ("x", "]", reading(), f",{reading()}")),
@@ -224,6 +224,10 @@ def _models():
     start = datetime(2016, 1, 1, 23, 30, tzinfo=timezone.utc)
     bends = [(300, 0.002), (40, 0), (-5, 1), (300, -0.002), (20, -1), (760, 0.5)]
     shares = {"mode": "multiplicative", "weekly": [0.2, -0.1, 0, 0, 0, 0, 0.1], "yearly": []}
+    long = {
+        "changepoints": [{"day": 25 * k, "delta": (-1) ** k / 500} for k in range(31)],
+        "yearly": [{"sin": 1 / k, "cos": -0.5 / k} for k in range(1, 14)],
+    }
     unusable = [
         None,
         "",
@@ -233,7 +237,9 @@ def _models():
         *(model_json(mode=mode) for mode in ("Additive", None, 1)),
         *(model_json(sigma=sigma) for sigma in (-0.1, "2", None, True, ...)),
         *(model_json(weekly=w) for w in ([0] * 6, [0] * 8, [0] * 6 + [None], [0] * 6 + ["1"], 7)),
-        *(model_json(changepoints=c) for c in (None, {}, [None], [3], [{"day": 1.5, "delta": 1}])),
+        *(model_json(changepoints=c) for c in (None, {}, [None], [3], {"day": 1, "delta": 1})),
+        *(model_json(changepoints=[{"day": d, "delta": 1}]) for d in (1.5, "1", 2**63)),
+        *(model_json(level=level) for level in ("NaN", "", [20], {"level": 20})),
         *(model_json(yearly=y) for y in (..., [{"sin": 1}], [{"Sin": 1, "cos": 1}], [[1, 2]])),
     ]
     texts = {
@@ -241,6 +247,7 @@ def _models():
         ("served", 1, 2): model_json(**shares),
         ("served", 1, 10): model_json(changepoints=[{"day": d, "delta": v} for d, v in bends]),
         ("served", 2, 2): model_json(**shares, level=0, slope=0, changepoints=[], sigma=0),
+        ("served", 2, 4): model_json(**long, holidays=[1, {"name": []}], _seal="mine"),
         ("served", 8, 8): model_json(level=-50),
         ("served", 2, 1): model_json(level="20"),
         ("staged", 1, 1): model_json(level=22),
@@ -255,7 +262,8 @@ def _models():
     }
     params = [
         '{"changepoint_prior_scale":0.1,"holidays_prior_scale":2,"seasonality_mode":"additive"}',
-        '{"changepoint_prior_scale":4e-1,"seasonality_prior_scale":0,"seasonality_mode":"additive"}',
+        '{"changepoint_prior_scale":4e-1,"seasonality_prior_scale":0,'
+        '"seasonality_mode":"additive"}',
         '{"seasonality_prior_scale":"3","holidays_prior_scale":-1,"seasonality_mode":"Additive"}',
         '{"seasonality_prior_scale":3,"seasonality_mode":7}',
         '{"seasonality_prior_scale":9,"seasonality_mode":"addi',
@@ -270,9 +278,10 @@ def _models():
 
 def _issued():
     noise = random.Random(9)
+    series = [(1, 1), (1, 2), (1, 10), (2, 1), (2, 3), (2, 4), (2, 6), (3, 1), (8, 8)]
     rows = []
     for origin in (ago(92), ago(60), ago(31)):
-        for store, item in [(1, 1), (1, 2), (1, 10), (2, 1), (2, 3), (2, 4), (2, 6), (3, 1), (8, 8)]:
+        for store, item in series:
             for lead in range(1, 91):
                 yhat = noise.uniform(5, 50)
                 values = [yhat, yhat - 9, yhat + 9]

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandflow import schemas
+from demandflow.operators.series import series_weeks
 from demandflow.queries import shared_sql
 
 NAN, INF = float("nan"), float("inf")
@@ -39,6 +40,10 @@ def readings(spark, rows):
     return frame(spark, schemas.READINGS, rows)
 
 
+def weeks_of(spark, rows):
+    return series_weeks(readings(spark, rows))
+
+
 def series_rows(item, offsets, values, store=1):
     return [(day(t), store, item, float(y)) for t, y in zip(offsets, values)]
 

@@ -24,8 +24,8 @@ def export(path, offsets):
     """Sales of two shops that double on every tenth day."""
     noise = np.random.default_rng(0)
     lines = [
-        f"{2 * offset + index},{day(offset)},{shop},{noise.uniform(19, 21) * (1 + (offset % 10 == 0))}"
-        for offset in offsets
+        f"{2 * n + index},{day(n)},{shop},{noise.uniform(19, 21) * (1 + (n % 10 == 0))}"
+        for n in offsets
         for index, shop in enumerate(["north", "south"])
     ]
     path.write_text("\n".join(["update_id,day,shop,units", *lines]))
@@ -44,15 +44,17 @@ def test_the_jobs_one_by_one_with_holidays(spark, tmp_path, run):
     assert run("forecast", "--model", "m", *days) == 0
 
     north = spark.table(f"{tmp_path.name}.demand_forecast").where("shop = 'north'").orderBy("ds")
-    assert [row.yhat for row in north.collect()] == pytest.approx([20] * 3 + [40] + [20] * 3, rel=0.1)
+    week = [row.yhat for row in north.collect()]
+    assert week == pytest.approx([20, 20, 20, 40, 20, 20, 20], rel=0.1)
 
 
 def test_the_jobs_in_one_go(spark, tmp_path, run):
-    job = ["--experiment", "shops", "--model", "m", "--horizon", "7", "--estimator", "trend_weekday"]
+    job = "--experiment shops --model m --horizon 7 --estimator trend_weekday".split()
     assert run("run", *export(tmp_path / "history.csv", range(60)), *job, "--job-id", "1") == 0
     assert run("cycle", *export(tmp_path / "updates.csv", [60]), *job, "--job-id", "2") == 0
     forecast = spark.table(f"{tmp_path.name}.demand_forecast")
-    assert forecast.selectExpr("count(*)", "min(version)", "min(date(ds))").first() == (14, "2", day(61))
+    summary = forecast.selectExpr("count(*)", "min(version)", "min(date(ds))")
+    assert summary.first() == (14, "2", day(61))
 
 
 def test_an_expected_failure_is_one_line_and_status_one(run, capsys):

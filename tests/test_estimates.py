@@ -24,7 +24,8 @@ def worst_rank_error(data_dir, result, values, matches, percents):
 
 def test_sales_quantiles(spark, any_dir):
     values = """(
-        SELECT store, sales AS value FROM demand_history WHERE isfinite(sales) AND store NOT NULL)"""
+        SELECT store, sales AS value FROM demand_history
+        WHERE isfinite(sales) AND store NOT NULL)"""
     result = exploration.approx_sales_quantiles(spark, any_dir)
     exact = f"""
         SELECT store, count(*) AS readings, min(value) AS min_sales, max(value) AS max_sales

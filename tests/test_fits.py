@@ -1,22 +1,14 @@
-"""Fits that SQL cannot state, checked against brute force or against their optimality conditions."""
+"""Fits that SQL cannot state, checked against brute force or their optimality conditions."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandflow.operators.joint_fit import fit_jointly
-from demandflow.operators.robust_trends import quantile_trends
+from demandflow.operators.iterative_trends import joint_fits, quantile_trends
 from demandflow.plans.fitting import fit_fail_safe, store_iterative_fits
 from demandflow.queries import fitting
 from demandflow.queries.shared_sql import features_of
-from tests.support import (
-    POINTS,
-    assert_matches_sql,
-    assert_rows,
-    frame,
-    series_in,
-    series_rows,
-)
+from tests.support import assert_matches_sql, assert_rows, series_in, series_rows, weeks_of
 from tests.test_solvers import WEEK, lowest_sparse_cost, pinball
 
 FIRST_FORECAST_DAY = 17532
@@ -107,16 +99,16 @@ def test_joint_fits_have_settled(spark, any_dir):
 
 def test_joint_fit_recovers_a_noise_free_series(spark):
     t = np.arange(40)
-    points = frame(spark, POINTS, series_rows(1, t, (50 + 2 * t) * (1 + WEEK[t % 7])))
-    fit = fit_jointly(points).select("intercept", "slope", "factors", "sse", "converged")
+    weeks = weeks_of(spark, series_rows(1, t, (50 + 2 * t) * (1 + WEEK[t % 7])))
+    fit = joint_fits(weeks).select("intercept", "slope", "factors", "sse", "converged")
     assert_rows(fit, [(50.0, 2.0, (1 + WEEK).tolist(), 0.0, True)], tolerance=1e-6)
 
 
-@pytest.mark.parametrize("fit", [fit_jointly, quantile_trends])
+@pytest.mark.parametrize("fit", [joint_fits, quantile_trends])
 def test_series_that_stop_at_the_limit_are_kept_and_reported(spark, workspace, fit):
     t = np.arange(60)
     rows = series_rows(1, t, (50 + t**1.5) * (1 + WEEK[t % 7])) + series_rows(2, t, [5] * 60)
-    stored = store_iterative_fits(fit(frame(spark, POINTS, rows), max_steps=1), workspace, "fits")
+    stored = store_iterative_fits(fit(weeks_of(spark, rows), max_steps=1), workspace, "fits")
     assert {row.item for row in stored.collect()} == {1, 2}
     assert {row.item for row in workspace.table("fits_unconverged").read().collect()} == {1}
 
@@ -142,7 +134,7 @@ def test_any_kind_of_failure_stays_within_its_series(spark, workspace):
 
     rows = [row for n in range(1, 6) for row in series_rows(n, range(n), range(n, 0, -1))]
     schema = "peak double, tags array<string>"
-    fits = fit_fail_safe(frame(spark, POINTS, rows), routine, schema, workspace, "peaks")
+    fits = fit_fail_safe(weeks_of(spark, rows), routine, schema, workspace, "peaks")
     failed = [(item, None, "failed") for item in (2, 3, 4)]
     expected = [(1, 1.0, "trained"), *failed, (5, 5.0, "trained")]
     assert_rows(fits.select("item", "fit.peak", "status"), expected)

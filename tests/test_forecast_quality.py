@@ -36,7 +36,8 @@ ORDERED = "isfinite(yhat_lower) AND isfinite(yhat_upper) AND yhat BETWEEN yhat_l
 def test_every_series_gets_ninety_finite_days(spark, hostile_dir, query, wanted, valid):
     sql = f"""
         SELECT count(*), count(DISTINCT (store, item, ds)) FILTER (
-                {wanted} AND {valid} AND isfinite(yhat) AND ds BETWEEN '2017-10-03' AND '2017-12-31'),
+                {wanted} AND {valid} AND isfinite(yhat)
+                AND ds BETWEEN '2017-10-03' AND '2017-12-31'),
             (SELECT 90 * count(*) FROM {KNOWN} WHERE {wanted})
         FROM result LEFT JOIN {KNOWN} USING (store, item)"""
     rows, valid_rows, expected = evaluate(hostile_dir, query(spark, hostile_dir), sql)
@@ -114,7 +115,8 @@ def test_calibrated_intervals_cover_eighty_percent_at_a_lower_cost(spark, medium
             {cost("result")} / {cost("issued")}
         FROM result JOIN points USING (store, item, ds)
         JOIN {COMPLETE_FORECASTS} issued USING (store, item, ds) WHERE origin = '2017-11-30'"""
-    coverage, relative_cost = evaluate(medium_dir, accuracy.calibrated_intervals(spark, medium_dir), sql)
+    result = accuracy.calibrated_intervals(spark, medium_dir)
+    coverage, relative_cost = evaluate(medium_dir, result, sql)
     assert 0.75 <= coverage <= 0.85
     assert relative_cost <= 1
 
@@ -128,7 +130,8 @@ def test_trend_uncertainty_widens_the_production_interval_day_by_day(spark, any_
             SELECT *, yhat_upper - yhat_lower
                 - lag(yhat_upper - yhat_lower) OVER (PARTITION BY store, item ORDER BY ds) AS growth
             FROM result) new
-        FULL JOIN (FROM ({FORECAST_WITH_HISTORY}) WHERE year(ds) = 2018) old USING (store, item, ds)"""
+        FULL JOIN (FROM ({FORECAST_WITH_HISTORY}) WHERE year(ds) = 2018) old
+            USING (store, item, ds)"""
     rows, valid_rows = evaluate(any_dir, forecasts.trend_uncertainty_intervals(spark, any_dir), sql)
     assert rows == valid_rows > 0
 
@@ -143,7 +146,8 @@ def test_completed_run_keeps_old_models_and_adds_the_missing_series(spark, any_d
         SELECT (SELECT count(*) FROM result),
             (SELECT count(*) FROM kept) + (SELECT 90 * count(*) FROM missing),
             (SELECT count(*) FROM added) + (
-                SELECT count(*) FROM result r JOIN kept k USING (store, item, ds) WHERE NOT retrained
+                SELECT count(*) FROM result r JOIN kept k USING (store, item, ds)
+                WHERE NOT retrained
                 AND abs(r.yhat - k.yhat) + abs(r.yhat_upper - k.yhat_upper) < 1e-9),
             (SELECT count(*) < 500 OR avg(abs(y - yhat)) < avg(abs(y - mean_y))
                 FROM added JOIN new_points USING (store, item, ds))"""

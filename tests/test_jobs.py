@@ -48,12 +48,15 @@ def chain(spark, hostile_dir):
 def test_preparation_reports_and_replaces_earlier_content(spark, workspace):
     target = preparation.feature_table(workspace)
     preparation.prepare_features(readings(spark, noisy_series(9)), target)
-    report = preparation.prepare_features(readings(spark, series_rows(1, range(14), [2] * 14)), target)
+    history = readings(spark, series_rows(1, range(14), [2] * 14))
+    report = preparation.prepare_features(history, target)
     assert (len(report.history_preview), len(report.feature_preview)) == (5, 10)
-    assert report.trends["yearly"] == [(2017, 28.0)]
-    assert report.trends["monthly"] == [(day(0), 28.0)]
-    assert report.trends["weekday"] == [(2017, weekday, 2.0) for weekday in range(1, 8)]
-    assert_rows(target.read(), [(day(offset), 1, 1, 2.0, "1-1", 1) for offset in range(14)])
+    assert [(row.report, row.year, row.month, row.weekday, row.sales) for row in report.trends] == [
+        ("yearly", 2017, None, None, 28.0),
+        ("monthly", None, day(0), None, 28.0),
+        *(("weekday", 2017, None, weekday, 2.0) for weekday in range(1, 8)),
+    ]
+    assert_rows(target.read(), [(day(offset), 1, 1, 2.0, 1, "1-1") for offset in range(14)])
 
 
 def test_a_refresh_that_keeps_stopping_takes_each_update_once(spark, workspace):
@@ -63,8 +66,8 @@ def test_a_refresh_that_keeps_stopping_takes_each_update_once(spark, workspace):
     for received in ([first, first], [first, second], []):
         updates = frame(spark, schemas.UPDATES, received)
         _, written = run_with_stops(lambda: preparation.refresh_features(updates, target))
-        upserted = spark.read.parquet(*(path for path in written if "-upsert-" in path))
-        assert upserted.count() == bool(received)
+        upserted = [spark.read.parquet(path).count() for path in written if "-upsert-" in path]
+        assert upserted == ([1] if received else [])
     assert_rows(target.read().select("ds", "y", "y_count"), [(day(0), 8.0, 3), (day(1), 1.0, 1)])
 
 
@@ -74,16 +77,17 @@ def test_a_batch_is_merged_only_if_no_key_offends(spark, workspace):
     assert preparation.merge_if_valid(frame(spark, POINTS, [stored]), target).isEmpty()
     offenders = preparation.merge_if_valid(frame(spark, POINTS, [fine, twice, twice]), target)
     assert_rows(offenders, [(day(0), 1, 3, "repeated_key", 2, 1)])
-    assert_rows(target.read(), [stored])
+    assert_rows(target.read(), [(*stored, "1-1")])
 
 
 @pytest.mark.parametrize("estimator", ESTIMATORS)
 def test_training_records_runs_models_and_artifacts(spark, tracker, estimator):
     trainer = Trainer(tracker, "shops", tuning=WEEKLY, estimator=estimator)
     healthy = noisy_series(1) + noisy_series(2)
-    whole = trainer.train(frame(spark, POINTS, healthy))
+    whole = trainer.train(readings(spark, healthy))
     odd = [(day(0), 1, 3, 4.0), (day(0), 1, 4, NAN)]
-    partial = trainer.train(frame(spark, POINTS, healthy + odd), ForecastWindow(day(59), 7))
+    features = frame(spark, POINTS, healthy + odd)
+    partial = trainer.train_on_features(features, ForecastWindow(day(59), 7))
 
     runs = {run.run_id: run for run in tracker.runs.read().collect()}
     budget = {"interval_width": "0.8", "num_folds": "3", "max_eval": "2", "trial_timeout": "7110"}
@@ -98,14 +102,15 @@ def test_training_records_runs_models_and_artifacts(spark, tracker, estimator):
         return tracker.artifact(partial.run_id, name).read()
 
     assert (partial.models, partial.untrained) == (2, 2)
-    assert_rows(artifact("untrained").select("item", "status"), [(3, "too_short"), (4, "too_short")])
+    untrained = artifact("untrained").select("item", "status", F.left("error", F.lit(8)))
+    assert_rows(untrained, [(3, "too_short", "1 finite"), (4, "too_short", "0 finite")])
     assert artifact("model/input_example").columns == ["date", "store", "item"]
     assert (artifact("model/input_example").count(), artifact("forecast").count()) == (1, 14)
 
 
 def test_a_series_whose_fit_breaks_is_recorded_with_its_error(spark, tracker):
-    features = frame(spark, POINTS, noisy_series(1) + series_rows(2, range(60), [1e308] * 60))
-    run = Trainer(tracker, "shops", tuning=WEEKLY).train(features)
+    history = readings(spark, noisy_series(1) + series_rows(2, range(60), [1e308] * 60))
+    run = Trainer(tracker, "shops", tuning=WEEKLY).train(history)
     (failure,) = tracker.artifact(run.run_id, "untrained").read().collect()
     assert (run.models, failure.item, failure.status) == (1, 2, "failed")
     assert "overflowed" in failure.error
@@ -113,7 +118,7 @@ def test_a_series_whose_fit_breaks_is_recorded_with_its_error(spark, tracker):
 
 def test_no_run_is_recorded_when_nothing_was_trained(spark, tracker):
     with pytest.raises(NothingTrainedError):
-        Trainer(tracker, "shops").train(frame(spark, POINTS, noisy_series(1, days=5)))
+        Trainer(tracker, "shops").train(readings(spark, noisy_series(1, days=5)))
     assert not tracker.runs.exists() and not tracker.models.exists()
 
 
@@ -123,11 +128,11 @@ def test_training_checks_its_arguments(spark, tracker):
     with pytest.raises(ConfigError):
         Trainer(tracker, "shops", estimator="guess")
     with pytest.raises(SchemaError):
-        Trainer(tracker, "shops").train(readings(spark, []))
+        Trainer(tracker, "shops").train(frame(spark, POINTS, []))
 
 
 def test_completing_a_run_copies_its_usable_models_unchanged(chain, tracker):
-    run = Trainer(tracker, "shops").complete(daily_features(chain.history()), chain.staged_rows())
+    run = Trainer(tracker, "shops").complete(chain.history(), chain.staged_rows())
     kept = chain.staged_rows().join(chain.models(), ["store", "item"], "semi").drop("run_id")
     assert kept.exceptAll(tracker.models_of(run.run_id).select(kept.columns)).isEmpty()
     assert run.models > kept.count()
@@ -156,10 +161,11 @@ def test_one_job_id_can_promote_several_models(chain, tracker):
     assert_rows(tracker.versions.read().select("name", "version"), [("one", "1"), ("another", "1")])
 
 
-@pytest.mark.parametrize("name, message", [("unknown", "no experiment"), ("nothing valid", "no run")])
-def test_promotion_says_why_it_cannot_choose(chain, tracker, name, message):
-    with pytest.raises(NoCandidateError, match=message):
-        selection.promote_best_run(chain.experiments(), chain.runs(), tracker.versions, name, "m", "j")
+@pytest.mark.parametrize("name, why", [("unknown", "no experiment"), ("nothing valid", "no run")])
+def test_promotion_says_why_it_cannot_choose(chain, tracker, name, why):
+    records = chain.experiments(), chain.runs(), tracker.versions
+    with pytest.raises(NoCandidateError, match=why):
+        selection.promote_best_run(*records, name, "model", "job")
     assert not tracker.versions.exists()
 
 
@@ -170,11 +176,11 @@ def test_inference_reports_and_publishes_its_table(spark, chain, workspace):
         )
 
     report = run(MODEL_NAME)
-    assert (report.version, report.unusable_models) == ("10", chain.staged_rows().count() - 5)
+    assert (report.version, report.unusable_models) == ("10", chain.staged_rows().count() - 6)
     for name in ("unknown", "wordy", "runless"):
         with pytest.raises(NoProductionModelError):
             run(name)
-    assert spark.table(workspace.catalog_name("demand_forecast")).count() == 15
+    assert spark.table(workspace.catalog_name("demand_forecast")).count() == 18
 
 
 def test_models_without_a_forecast_are_listed_with_the_reason(chain, workspace):
@@ -197,8 +203,8 @@ def test_stored_models_are_split_into_typed_and_unusable_ones(chain, workspace):
 
 
 def test_any_series_can_be_looked_up(chain):
-    days = [row.ds for row in series_forecast(chain.models(), "1-10", ForecastWindow(day(0), 3)).collect()]
-    assert days == [day(1), day(2), day(3)]
+    rows = series_forecast(chain.models(), "1-10", ForecastWindow(day(0), 3)).collect()
+    assert [row.ds for row in rows] == [day(1), day(2), day(3)]
     assert series_forecast(chain.models(), "1-11", NEXT_QUARTER).isEmpty()
 
 
@@ -215,13 +221,14 @@ def test_a_lifecycle_that_keeps_stopping_repeats_nothing(spark, tracker):
 
     resumed, written = run_with_stops(lambda: run(Tracker(tracker.workspace)))
     tables = [path.rsplit("/", 1)[0] for path in written]
-    assert len(tables) == len(set(tables)) >= 10
+    assert len(tables) == len(set(tables)) == 10
     assert (tracker.runs.read().count(), tracker.versions.read().count()) == (1, 1)
     assert_rows(resumed.forecast, run(Tracker(Workspace.scratch(spark))).forecast)
 
 
 @pytest.mark.parametrize(
-    "rival_mape, rival_items, rival_wins", [(0.02, [1, 2], True), (0.02, [1], False), (5.0, [1, 2], False)]
+    "rival_mape, rival_items, rival_wins",
+    [(0.02, [1, 2], True), (0.02, [1], False), (5.0, [1, 2], False)],
 )
 def test_an_earlier_run_wins_only_if_it_is_better_and_whole(
     spark, tracker, rival_mape, rival_items, rival_wins
@@ -245,7 +252,8 @@ def test_an_earlier_run_wins_only_if_it_is_better_and_whole(
 def test_the_served_forecast_beats_the_historical_mean_on_new_sales(spark, medium_dir):
     sql = f"""
         SELECT median(error), median(naive_error),
-            (SELECT count(*) FROM result WHERE version = '1' AND yhat BETWEEN yhat_lower AND yhat_upper),
+            (SELECT count(*) FROM result
+                WHERE version = '1' AND yhat BETWEEN yhat_lower AND yhat_upper),
             (SELECT 90 * count(DISTINCT (store, item)) FROM ({CV_FOLDS}) WHERE usable)
         FROM (
             SELECT avg(abs(y - yhat)) AS error, avg(abs(y - mean_y)) AS naive_error
@@ -265,4 +273,5 @@ def test_the_retraining_cycle_forecasts_from_the_newest_reading(spark, small_dir
             count(*) / count(DISTINCT ts_id), min(version)::INTEGER - (
                 SELECT max(version::INTEGER) FROM model_versions WHERE name = 'store-demand')
         FROM result"""
-    assert evaluate(small_dir, training.scheduled_retraining_cycle(spark, small_dir), sql) == (1, 90, 1)
+    result = training.scheduled_retraining_cycle(spark, small_dir)
+    assert evaluate(small_dir, result, sql) == (1, 90, 1)

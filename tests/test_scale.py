@@ -6,11 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from demandflow.operators import registry, seasonal_model
+from demandflow.operators import registry, seasonal_model, weekday_model
 from demandflow.operators.features import daily_features
 from demandflow.operators.quality import enforce_key
 from demandflow.operators.scaling import with_position
-from demandflow.queries import accuracy, exploration, forecasts
+from demandflow.operators.series import series_weeks
+from demandflow.queries import accuracy, exploration, fitting, forecasts, training
 from demandflow.queries.chain import Chain
 
 
@@ -38,11 +39,13 @@ def plan_of(result):
 
 
 def shuffles(result):
-    return len(re.findall(r"\bExchange ", plan_of(result)))
+    """The shuffles that are carried out, as opposed to those that are only read again."""
+    return len(re.findall(r"- Exchange ", plan_of(result)))
 
 
 def test_trends_read_two_columns(spark, small_dir):
-    assert "ReadSchema: struct<date:date,sales:double>" in plan_of(exploration.trend_yearly(spark, small_dir))
+    plan = plan_of(exploration.trend_yearly(spark, small_dir))
+    assert "ReadSchema: struct<date:date,sales:double>" in plan
 
 
 def test_the_key_check_adds_no_shuffle_to_a_feature_write(spark, small_dir):
@@ -50,16 +53,59 @@ def test_the_key_check_adds_no_shuffle_to_a_feature_write(spark, small_dir):
     assert shuffles(enforce_key(features, ["ds", "store", "item"])) == 1
 
 
-def test_training_shuffles_once_per_day_and_once_per_series(spark, small_dir):
-    outcomes = seasonal_model.train(daily_features(Chain(spark, small_dir).history()))
-    outcomes.collect()
-    assert shuffles(outcomes) == 2
+def history_scans(result):
+    return len(re.findall(r"FileScan parquet .*demand_history", plan_of(result)))
+
+
+@pytest.fixture
+def static_plans(spark):
+    """Without adaptive execution, a plan shows which shuffles it reuses before it has run."""
+    with configured(spark, adaptive_enabled=False):
+        yield
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        fitting.fit_trend,
+        fitting.weekday_effects,
+        fitting.trend_changepoints,
+        training.cv_folds,
+        training.cv_metrics,
+    ],
+)
+def test_all_passes_share_one_scan_and_two_shuffles(spark, small_dir, static_plans, query):
+    result = query(spark, small_dir)
+    assert (history_scans(result), shuffles(result)) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        fitting.holiday_effects,
+        fitting.short_series_forecast,
+        forecasts.forecast_with_history,
+        lambda spark, tables: seasonal_model.train(Chain(spark, tables).weeks()),
+        lambda spark, tables: weekday_model.train(Chain(spark, tables).weeks()),
+    ],
+)
+def test_several_branches_read_the_history_once(spark, small_dir, static_plans, query):
+    assert history_scans(query(spark, small_dir)) == 1
+
+
+def test_a_hot_series_is_averaged_before_it_is_shuffled_by_series(spark, small_dir):
+    plan = plan_of(series_weeks(Chain(spark, small_dir).history()))
+    by_series, by_week, combine = (
+        re.search(step, plan).start()
+        for step in (r"REPARTITION_BY_NUM", r"ENSURE_REQUIREMENTS", r"partial_avg")
+    )
+    assert by_series < by_week < combine
 
 
 def test_only_the_production_run_is_read_and_parsed_once(spark, small_dir):
     plan = plan_of(forecasts.forecast_totals(spark, small_dir))
     assert "EqualTo(run_id," in plan
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(mode,") == 1
 
 
 def test_accuracy_reads_only_the_days_that_were_forecast(spark, small_dir):

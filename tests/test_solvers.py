@@ -3,14 +3,17 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandflow.operators.seasonal_model import STANDARD_SETTING
-from demandflow.solvers.basics import FitError, fit_line
+from demandflow.solvers.basics import NOT_FINITE, TOO_SHORT, FitError, fit_line
+from demandflow.solvers.batches import run_on_batch
 from demandflow.solvers.quantile_line import fit_quantile_line
-from demandflow.solvers.seasonal import fit_robust
+from demandflow.solvers.scale_search import search_prior_scale
+from demandflow.solvers.seasonal import RobustFit
 from demandflow.solvers.sparse_trend import fit_sparse_trend
 
 FIRST_SUNDAY = 17167
@@ -28,6 +31,11 @@ def ragged_series(draw):
     return np.cumsum([gap for gap, _ in points]) + 16000, np.array([value for _, value in points])
 
 
+def robust_fit(days, values, mode="multiplicative", **holidays):
+    setting = STANDARD_SETTING._replace(seasonality_mode=mode)
+    return RobustFit(days, values, **holidays).solve(setting._asdict())
+
+
 def pinball(residuals, quantile):
     return np.where(residuals >= 0, quantile * residuals, (quantile - 1) * residuals).mean()
 
@@ -48,10 +56,11 @@ def lowest_sparse_cost(days, values, fit, penalty):
 def test_quantile_line_is_as_good_as_the_best_line_through_two_points(series, percent):
     days, values = series
     t = days - days[0]
-    best = min(
-        pinball(values - values[a] - (values[b] - values[a]) / (t[b] - t[a]) * (t - t[a]), percent / 100)
+    lines = (
+        values[a] + (values[b] - values[a]) / (t[b] - t[a]) * (t - t[a])
         for a, b in combinations(range(len(t)), 2)
     )
+    best = min(pinball(values - line, percent / 100) for line in lines)
     fit = fit_quantile_line(days, values, percent, max_steps=200)
     assert fit["converged"]
     assert fit["loss"] == pytest.approx(best, rel=1e-5, abs=1e-8)
@@ -90,7 +99,7 @@ def test_line_matches_polyfit():
 
 @pytest.mark.parametrize(
     "values, status",
-    [([], "too_short"), ([1.0], "too_short"), ([np.nan], "not_finite"), ([1, np.inf], "not_finite")],
+    [([], TOO_SHORT), ([1.0], TOO_SHORT), ([np.nan], NOT_FINITE), ([1, np.inf], NOT_FINITE)],
 )
 def test_line_refuses_what_it_cannot_fit(values, status):
     with pytest.raises(FitError) as failure:
@@ -104,7 +113,7 @@ def test_robust_fit_recovers_trend_and_week_despite_spikes(mode):
     trend, week = 100 + 0.1 * t, WEEK * (100 if mode == "additive" else 1)
     values = trend + week[t % 7] if mode == "additive" else trend * (1 + week[t % 7])
     values[[50, 300]] *= 5
-    fit = fit_robust(t + FIRST_SUNDAY, values, STANDARD_SETTING._replace(seasonality_mode=mode)._asdict())
+    fit = robust_fit(t + FIRST_SUNDAY, values, mode)
     assert fit["mode"] == mode
     assert fit["level"] == pytest.approx(100, rel=0.02)
     final_slope = fit["slope"] + sum(delta for _, delta in fit["changepoints"])
@@ -116,11 +125,35 @@ def test_robust_fit_recovers_trend_and_week_despite_spikes(mode):
 @repeatable
 @given(ragged_series(), st.sampled_from(["additive", "multiplicative"]))
 def test_robust_fit_is_finite_on_any_two_or_more_points(series, mode):
-    fit = fit_robust(*series, STANDARD_SETTING._replace(seasonality_mode=mode)._asdict())
+    fit = robust_fit(*series, mode)
     assert np.isfinite([fit["level"], fit["slope"], *fit["weekly"]]).all()
     assert fit["sigma"] >= 0
 
 
 def test_robust_fit_does_not_extend_the_step_between_two_days():
-    fit = fit_robust(np.array([0, 1]), np.array([10.0, 20.0]), STANDARD_SETTING._asdict())
+    fit = robust_fit(np.array([0, 1]), np.array([10.0, 20.0]))
     assert abs(fit["slope"]) * 90 < 1
+
+
+def test_robust_fit_learns_only_the_holidays_that_it_has_seen():
+    days = np.arange(0, 200, 2)
+    values = np.where(days % 20 == 0, 15.0, 10.0)
+    calendar = {day: "Fair" for day in range(0, 300, 20)} | {-4: "Past", 7: "Gap", 250: "Future"}
+    fit = robust_fit(days, values, holiday_days=[*calendar], holiday_names=[*calendar.values()])
+    assert fit["holidays"] == [("Fair", pytest.approx(0.5, rel=0.02))]
+
+
+def test_scale_search_finds_the_shrinkage_that_predicts_exactly():
+    trend, lift, count = np.full(7, 50.0), 100 * WEEK, np.full(7, 10.0)
+    actual = trend + lift / (count + 0.3**-2)
+    trials = search_prior_scale(actual, trend, lift, count, 2.0, 10.0, (0.001, 10.0), 20)["trials"]
+    assert (len(trials), trials[0][0]) == (20, pytest.approx(2.0))
+    assert min(trials, key=lambda trial: trial[1])[0] == pytest.approx(0.3, rel=1e-3)
+
+
+def test_a_slice_of_a_batch_gets_its_own_arrays():
+    lists = pa.array([[9.0], [1.0, 2.0], [], [4.0]]).slice(1)
+    fit = pa.struct([("top", pa.float64())])
+    layout = pa.struct([("fit", fit), ("status", pa.string()), ("error", pa.string())])
+    outcomes = run_on_batch(lambda values: {"top": values.max()}, [lists], layout).to_pylist()
+    assert [outcome["fit"] for outcome in outcomes] == [{"top": 2.0}, None, {"top": 4.0}]

@@ -34,6 +34,7 @@ ODD_READINGS = [
         lambda: SeriesConfig(id_cols=()),
         lambda: SeriesConfig(id_cols="store"),
         lambda: SeriesConfig(id_cols=("date",)),
+        lambda: SeriesConfig(id_cols=("brand", "Model")),
         lambda: TuningConfig(horizon=0),
         lambda: TuningConfig(metric="coverage"),
         lambda: TuningConfig(interval_width=80),
@@ -47,11 +48,12 @@ def test_impossible_settings_are_refused(build):
 
 def test_all_column_problems_are_named_at_once(spark):
     rows = frame(spark, "date string, store array<int>, sales string", [])
-    with pytest.raises(SchemaError, match="'date' must.*'store' must.*'item' is missing.*'sales' must"):
+    problems = "'date' must.*'store' must.*'item' is missing.*'sales' must"
+    with pytest.raises(SchemaError, match=problems):
         SeriesConfig().check(rows)
 
 
-def test_other_column_roles_and_text_ids(spark):
+def test_other_column_roles_and_text_ids(spark, workspace):
     rows = frame(
         spark,
         "sold_at timestamp_ntz, region string, sku string, units int",
@@ -61,12 +63,14 @@ def test_other_column_roles_and_text_ids(spark):
             (datetime(2017, 1, 1, 9), "a", "b-c", 1),
         ],
     )
-    features = daily_features(rows, SeriesConfig("sold_at", "units", ("region", "sku")))
-    expected = [(day(0), "a-b", "c", 6.5, "a-b-c", 2), (day(0), "a", "b-c", 1.0, "a-b-c", 1)]
-    assert_rows(features, expected)
+    config = SeriesConfig("sold_at", "units", ("region", "sku"))
+    target = feature_table(workspace, config)
+    target.write(daily_features(rows, config))
+    expected = [(day(0), "a-b", "c", 6.5, 2, "a-b-c"), (day(0), "a", "b-c", 1.0, 1, "a-b-c")]
+    assert_rows(target.read(), expected)
 
 
-@pytest.mark.parametrize("rows", [ODD_READINGS, ODD_READINGS[-1:], []], ids=["odd", "nulls", "none"])
+@pytest.mark.parametrize("rows", [ODD_READINGS, ODD_READINGS[-1:], []], ids=["odd", "null", "none"])
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet", "orc"])
 def test_files_round_trip_exactly(spark, tmp_path, file_format, rows):
     write_history(readings(spark, rows), str(tmp_path / "out"), file_format)
@@ -77,7 +81,7 @@ def test_files_round_trip_exactly(spark, tmp_path, file_format, rows):
 def test_a_missing_column_is_an_error_rather_than_nulls(spark, tmp_path, file_format):
     write_history(readings(spark, ODD_READINGS).drop("item"), str(tmp_path / "out"), file_format)
     with pytest.raises(SchemaError, match="'item' is missing"):
-        read_history(spark, str(tmp_path / "out"), source_format=file_format, schema=schemas.READINGS)
+        read_history(spark, str(tmp_path / "out"), SeriesConfig(), file_format, schemas.READINGS)
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
@@ -101,7 +105,7 @@ def test_history_from_a_catalog_table(spark):
 def test_a_database_is_read_whole_in_date_ranges(spark, tmp_path, days, connections):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:history{days}"
-    rows = [(day(offset), 1, offset, offset / 4) for offset in range(days)] + [(None, None, 1, None)]
+    rows = [(day(n), 1, n, n / 4) for n in range(days)] + [(None, None, 1, None)]
     readings(spark, rows).write.jdbc(f"{url};create=true", "history")
     history = read_database_history(spark, url, "history", connections=4)
     assert history.rdd.getNumPartitions() == connections
@@ -135,7 +139,8 @@ def test_only_standard_json_is_accepted(spark):
         start + ',"_seal":"mine"}': "ok",
     }
     messages = frame(spark, schemas.MESSAGES, [(n, None, text) for n, text in enumerate(verdicts)])
-    assert_rows(parse_messages(messages).select("message_id", "status"), enumerate(verdicts.values()))
+    parsed = parse_messages(messages)
+    assert_rows(parsed.select("message_id", "status"), enumerate(verdicts.values()))
 
 
 def test_rejected_records_of_all_sources_are_quarantined(spark, workspace):
@@ -147,8 +152,9 @@ def test_rejected_records_of_all_sources_are_quarantined(spark, workspace):
         frame(spark, schemas.MESSAGES, [(7, None, "heartbeat")] * 2),
         feature_table(workspace),
     )
+    origin = ["source", "file_name", "line_no", "message_id"]
     assert_rows(
-        quarantine.select("source", "file_name", "line_no", "message_id", "reason", "rejected_text"),
+        quarantine.select(*origin, "reason", "rejected_text"),
         [
             ("export", "a.csv", 2, None, "bad_fields", "# remark"),
             ("message", None, None, 7, "bad_json", "heartbeat"),

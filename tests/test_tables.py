@@ -91,7 +91,7 @@ def test_a_dropped_table_is_gone_with_its_files(spark, workspace, features, pair
     assert_rows(again.read(), [("z",)])
 
 
-def test_dropping_hides_but_never_removes_what_another_application_wrote(spark, workspace, features):
+def test_dropping_hides_but_keeps_what_another_application_wrote(spark, workspace, features):
     files = find(spark, f"{features.table.path}/*/*")
     other = FeatureTable.open(workspace, "pairs")
     other.drop()

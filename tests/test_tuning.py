@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandflow.config import MEASURES, MODES, TuningConfig
-from demandflow.operators.folds import fold_sizes, split_series
-from demandflow.operators.per_series import pack_series
+from demandflow.operators.folds import IS_TRAINING, fold_sizes, is_test, packed_folds
 from demandflow.operators.search import LOG_SCALE_RANGES, draw_settings
+from demandflow.operators.series import pack_series, unpack_series
 from demandflow.plans.fitting import tune_adaptively
 from demandflow.queries import training
 from demandflow.queries.chain import Chain
 from demandflow.queries.exploration_sql import SERIES_SPAN
 from demandflow.queries.shared_sql import Z
-from demandflow.solvers.seasonal import fit_robust
+from demandflow.solvers.seasonal import RobustFit
 from tests.support import assert_rows, duckdb_over, series_in
 
 
@@ -29,6 +29,10 @@ def usable_folds(days):
             yield train, test
 
 
+def has_fold(days):
+    return bool(list(usable_folds(days)))
+
+
 def smape(actual, predicted):
     size = np.abs(actual) + np.abs(predicted)
     terms = 2 * np.abs(actual - predicted)[size >= 1e-8] / size[size >= 1e-8]
@@ -63,7 +67,7 @@ def validated(days, values, setting):
     """The seven measures of one setting, from a plain loop over the folds."""
     cases = []
     for train, test in usable_folds(days):
-        model = fit_robust(days[train], values[train], setting)
+        model = RobustFit(days[train], values[train]).solve(setting)
         margin = np.full(test.sum(), Z * model["sigma"])
         cases.append([values[test], predict(model, days[0], days[test]), margin])
     actual, predicted, margin = np.hstack(cases)
@@ -98,16 +102,17 @@ def test_every_series_gets_the_same_two_trials(spark, any_dir):
 
 
 @pytest.mark.parametrize("tuning", [TuningConfig(), TuningConfig(horizon=7, num_folds=5)])
-def test_packed_folds_are_the_usable_folds(spark, hostile_dir, tuning):
-    points = Chain(spark, hostile_dir).points()
-    packed = split_series(pack_series(points), tuning).select(
-        "store", "item", "fold", "cutoff", F.size("values"), F.size("tests")
+def test_packed_folds_are_the_folds_that_can_train(spark, hostile_dir, tuning):
+    chain = Chain(spark, hostile_dir)
+    packed = unpack_series(packed_folds(pack_series(chain.weeks()), tuning))
+    sizes = packed.groupBy("store", "item", "fold", "cutoff").agg(
+        F.count_if(F.expr(IS_TRAINING)), F.count_if(F.expr(is_test(tuning)))
     )
-    assert_rows(packed, fold_sizes(points, tuning).where("usable").drop("usable"))
+    assert_rows(sizes, fold_sizes(chain.points(), tuning).where("train_points >= 2").drop("usable"))
 
 
 def test_trained_models_are_the_better_trial_refitted(spark, hostile_dir):
-    series = {k: points for k, points in series_in(hostile_dir).items() if list(usable_folds(points[0]))}
+    series = {k: points for k, points in series_in(hostile_dir).items() if has_fold(points[0])}
     first_days = duckdb_over(hostile_dir).sql(
         f"SELECT ts_id, epoch(first_day)::BIGINT FROM ({SERIES_SPAN})"
     )
@@ -119,14 +124,14 @@ def test_trained_models_are_the_better_trial_refitted(spark, hostile_dir):
         days, values = series[row.store, row.item]
         setting = json.loads(row.model_params)
         measures = validated(days, values, setting)
-        assert {name: row[name] for name in MEASURES} == pytest.approx(measures, rel=1e-5, abs=1e-9)
-        rivals = [validated(days, values, trial._asdict())["smape"] or 0 for trial in draw_settings()]
+        assert_rows([[row[name] for name in MEASURES]], [measures.values()], tolerance=1e-6)
+        rivals = [validated(days, values, s._asdict())["smape"] or 0 for s in draw_settings()]
         assert (measures["smape"] or 0) <= min(rivals) + 1e-9
 
         assert row.start == starts[row.ts_id]
         stored = json.loads(row.model_json)
         stored |= {part: [e.values() for e in stored[part]] for part in ("changepoints", "yearly")}
-        refit = predict(fit_robust(days, values, setting), days[0], days + 90)
+        refit = predict(RobustFit(days, values).solve(setting), days[0], days + 90)
         assert predict(stored, row.start // 86400, days + 90) == pytest.approx(refit, abs=1e-6)
 
 
@@ -139,7 +144,8 @@ def test_trained_models_beat_the_training_mean(spark, medium_dir):
         ]
         baseline += [smape(*np.hstack(cases))] if cases else []
     trained = training.train_forecast_models(spark, medium_dir)
-    count, error, coverage = trained.agg(F.count("*"), F.median("smape"), F.median("coverage")).first()
+    summary = trained.agg(F.count("*"), F.median("smape"), F.median("coverage"))
+    count, error, coverage = summary.first()
     assert count == len(baseline) >= 100
     assert error < np.median([score for score in baseline if score is not None])
     assert 0.65 <= coverage <= 0.9
@@ -159,7 +165,7 @@ def test_adaptive_search_nearly_always_matches_a_full_grid(spark, any_dir):
         assert row.trials == 20
         assert -6.9 - 1e-12 <= math.log(row.seasonality_prior_scale) <= 2.3 + 1e-12
         assert row.smape == pytest.approx(score[row.mode](row.seasonality_prior_scale), abs=1e-9)
-        grid = [score[mode](scale) for mode in MODES for scale in np.exp(np.linspace(-6.9, 2.3, 47))]
+        grid = [score[mode](np.exp(log)) for mode in MODES for log in np.linspace(-6.9, 2.3, 47)]
         close += row.smape <= 1.001 * min(value for value in grid if value is not None) + 1e-12
     assert close >= 0.9 * len(found)
 

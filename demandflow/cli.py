@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -12,31 +13,48 @@ from demandflow.config import HORIZON, ForecastWindow, SeriesConfig, TuningConfi
 from demandflow.errors import ConfigError, DemandflowError
 from demandflow.operators.features import last_day
 from demandflow.operators.holidays import country_holidays
+from demandflow.operators.registry import STAGES, run_at
 from demandflow.plans import inference, preparation, selection
+from demandflow.plans.charts import save_charts
 from demandflow.plans.lifecycle import Lifecycle
 from demandflow.plans.training import ESTIMATORS, TREND_SEASON, Trainer
 from demandflow.session import build_session
+from demandflow.sources.feature_table import FeatureTable
 from demandflow.sources.history import read_history
+from demandflow.sources.messages import from_kafka
 from demandflow.sources.tracking import Tracker
 from demandflow.sources.workspace import Workspace
+from demandflow.streaming.ingest import MessageIngest, ReadingsToFeatures
 
 _OPTIONS = {
-    "--source": {"required": True, "help": "folder or catalog table that holds the readings"},
+    "--source": {"required": True, "help": "folder, catalog table or topic that holds the rows"},
     "--format": {"default": "parquet", "help": "parquet, csv, json, table or another Spark source"},
     "--schema": {"help": "column types of the source as DDL, such as 'day date, shop int, ...'"},
+    "--option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "an option of the Spark source; may be repeated",
+    },
+    "--interval": {"help": "such as '5 minutes'; without it the job ends when nothing is new"},
     "--experiment": {"required": True, "help": "name of the experiment"},
     "--estimator": {"default": TREND_SEASON, "choices": ESTIMATORS},
     "--trials": {"type": int, "default": TuningConfig.max_eval, "help": "trials per series"},
     "--model": {"required": True, "help": "name of the registered model"},
+    "--model-uri": {"required": True, "help": "runs:/<run id>/model or models:/<name>/<stage>"},
+    "--version": {"required": True, "help": "version of the registered model"},
+    "--stage": {"required": True, "choices": STAGES},
     "--job-id": {"required": True, "help": "use a stopped job's id again to resume that job"},
     "--horizon": {"type": int, "default": HORIZON, "help": "days to forecast"},
     "--origin": {"type": date.fromisoformat, "help": "last known day; by default the features'"},
     "--holidays": {"help": "Parquet calendar with the columns country, ds and holiday"},
     "--country": {"help": "country whose holidays apply"},
-    "--table": {"default": inference.FORECAST_TABLE, "help": "forecast table to overwrite"},
+    "--table": {"help": "table to overwrite, instead of the job's usual one"},
 }
-_SOURCE = ["--source", "--format", "--schema"]
-_FORECAST = ["--horizon", "--origin", "--holidays", "--country"]
+_SOURCE = ["--source", "--format", "--schema", "--option"]
+_HOLIDAYS = ["--holidays", "--country"]
+_FORECAST = ["--horizon", "--origin", *_HOLIDAYS]
 _TRAINING = ["--experiment", "--estimator", "--trials", *_FORECAST]
 
 
@@ -48,9 +66,12 @@ class Commands:
         self.config = SeriesConfig(args.time_col, args.target_col, tuple(args.id_cols.split(",")))
         self.spark = build_session()
         self.workspace = Workspace(self.spark, args.workspace, args.database)
-        self.features = preparation.feature_table(self.workspace, self.config)
         self.tracker = Tracker(self.workspace)
 
+    @cached_property
+    def features(self) -> FeatureTable:
+        return preparation.feature_table(self.workspace, self.config)
+
     def prepare(self) -> None:
         """Replace the feature table with the daily means of a raw history."""
         preparation.prepare_features(self._source(), self.features, self.config)
@@ -59,6 +80,32 @@ class Commands:
         """Add readings with an update_id that has not been seen yet to the feature table."""
         preparation.refresh_features(self._source(), self.features, self.config)
 
+    def stream(self) -> None:
+        """Add the readings of the files that appear in a folder to the feature table."""
+        args = self.args
+        job = ReadingsToFeatures(self.features, self.config, args.schema)
+        files = job.watch(args.source, args.format, **dict(args.option))
+        job.start(files, args.interval).awaitTermination()
+
+    def ingest(self) -> None:
+        """Validate sales messages from a folder or a Kafka topic, and add them to the features."""
+        args, options = self.args, dict(self.args.option)
+        job = MessageIngest(self.workspace, self.features)
+        if args.format == "kafka":
+            topic = self.spark.readStream.load(format="kafka", subscribe=args.source, **options)
+            messages = from_kafka(topic)
+        else:
+            messages = job.watch(args.source, args.format, **options)
+        job.start(messages, args.interval).awaitTermination()
+
+    def compact(self) -> None:
+        """Fold the feature table's upserts into one snapshot, which is faster to read."""
+        self.features.compact()
+
+    def drop(self) -> None:
+        """Drop the feature table, so that it can be made again with other id columns."""
+        self.workspace.drop(self.workspace.table(preparation.FEATURE_TABLE))
+
     def train(self) -> None:
         """Train one model per series of the feature table, and record the run."""
         self._trainer().train_on_features(self.features.read(), self._window())
@@ -71,6 +118,11 @@ class Commands:
             experiments, runs, tracker.versions, args.experiment, args.model, args.job_id
         )
 
+    def move(self) -> None:
+        """Put a version of a model into a stage, for instance to roll back to it."""
+        args = self.args
+        selection.move_version(self.tracker.versions, args.model, args.version, args.stage)
+
     def forecast(self) -> None:
         """Overwrite the forecast table from the production version of a model."""
         inference.forecast_production(
@@ -79,11 +131,30 @@ class Commands:
             self.workspace,
             self.args.model,
             self._window(),
-            self.args.table,
+            self.args.table or inference.FORECAST_TABLE,
             self.config.id_cols,
             holidays=self._holidays(),
         )
 
+    def score(self) -> None:
+        """Predict the day and series of every row of a source."""
+        inference.score(
+            self._source(with_target=False),
+            self.tracker.versions.read(),
+            self.tracker.models.read(),
+            self.workspace,
+            self.args.model_uri,
+            self.args.table or inference.SCORES_TABLE,
+            self.config,
+            self._holidays(),
+        )
+
+    def charts(self) -> None:
+        """Store the data behind a run's forecast, change point and component charts."""
+        run_id = run_at(self.tracker.versions.read(), self.args.model_uri)
+        features = self.features.read()
+        save_charts(self.tracker, run_id, features, self._window(), self.config, self._holidays())
+
     def run(self) -> None:
         """Prepare, train, promote and forecast in one go."""
         lifecycle = Lifecycle(self._trainer(), self.args.model)
@@ -94,9 +165,11 @@ class Commands:
         lifecycle = Lifecycle(self._trainer(), self.args.model)
         lifecycle.from_updates(self._source(), self.args.job_id, self.args.origin)
 
-    def _source(self) -> DataFrame:
-        args = self.args
-        return read_history(self.spark, args.source, self.config, args.format, args.schema)
+    def _source(self, with_target: bool = True) -> DataFrame:
+        args, options = self.args, dict(self.args.option)
+        return read_history(
+            self.spark, args.source, self.config, args.format, args.schema, with_target, **options
+        )
 
     def _window(self) -> ForecastWindow:
         return ForecastWindow(self.args.origin or last_day(self.features.read()), self.args.horizon)
@@ -129,9 +202,16 @@ def _parser() -> argparse.ArgumentParser:
     for command, options in {
         Commands.prepare: _SOURCE,
         Commands.refresh: _SOURCE,
+        Commands.stream: [*_SOURCE, "--interval"],
+        Commands.ingest: ["--source", "--format", "--option", "--interval"],
+        Commands.compact: [],
+        Commands.drop: [],
         Commands.train: _TRAINING,
         Commands.promote: ["--experiment", "--model", "--job-id"],
+        Commands.move: ["--model", "--version", "--stage"],
         Commands.forecast: ["--model", "--table", *_FORECAST],
+        Commands.score: [*_SOURCE, "--model-uri", "--table", *_HOLIDAYS],
+        Commands.charts: ["--model-uri", *_FORECAST],
         Commands.run: [*_SOURCE, *_TRAINING, "--model", "--job-id"],
         Commands.cycle: [*_SOURCE, *_TRAINING, "--model", "--job-id"],
     }.items():

@@ -13,6 +13,8 @@ MEASURES = ("mse", "rmse", "mae", "mape", "mdape", "smape", "coverage")
 ADDITIVE, MULTIPLICATIVE = MODES = ("additive", "multiplicative")
 HORIZON = 90
 INTERVAL_WIDTH = 0.8
+# A run may be served in place of another only if it can forecast this share of the other's series.
+MIN_COVERAGE = 0.9
 
 # Columns that the jobs add beside the series ids, which therefore cannot be the names of ids.
 _RESERVED_NAMES = frozenset(

@@ -31,3 +31,7 @@ class NoCandidateError(DemandflowError):
 
 class NoProductionModelError(DemandflowError):
     """The registered model has no version that can be served."""
+
+
+class UnknownModelError(DemandflowError):
+    """A model address or a version names nothing in the registry."""

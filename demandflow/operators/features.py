@@ -36,6 +36,17 @@ def daily_points(readings: DataFrame, config: SeriesConfig = SeriesConfig()) ->
     return daily_features(readings, config).where(is_finite("y")).drop("y_count")
 
 
+def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first `count` rows by the given columns, nulls last, so that every look is the same."""
+    return rows.orderBy([F.col(name).asc_nulls_last() for name in order]).limit(count)
+
+
+def example_request(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
+    """One row that shows what a model is asked: the earliest reading's day and ids, no target."""
+    columns = [config.time_col, *config.id_cols]
+    return preview(readings.select(columns).where(~any_null(columns)), columns, 1)
+
+
 def last_day(features: DataFrame) -> date:
     """The newest day of any series, from which forecasts start unless told otherwise."""
     newest = features.agg(F.max("ds")).first()[0]

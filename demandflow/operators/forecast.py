@@ -12,6 +12,7 @@ from demandflow.functions.model import (
     apply_season,
     holiday_term,
     interval_factor,
+    straightened_until,
     trend_term,
     weekly_term,
     yearly_term,
@@ -64,8 +65,12 @@ def forecast(
     interval_width: float = INTERVAL_WIDTH,
     holidays: DataFrame | None = None,
 ) -> DataFrame:
-    """Predict the window with every model, spreading the models out before they multiply."""
-    return with_prediction(future_frame(spread(models, ids), window), interval_width, holidays)
+    """Predict the window with every model.
+
+    The models are spread out, and their past bends are summed, before the days multiply the rows.
+    """
+    ready = spread(models, ids).withColumn("model", straightened_until(window.first_day))
+    return with_prediction(future_frame(ready, window), interval_width, holidays)
 
 
 def forecast_table_rows(predictions: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
@@ -75,7 +80,11 @@ def forecast_table_rows(predictions: DataFrame, ids: Sequence[str] = SERIES_IDS)
 
 
 def forecast_with_history(
-    models: DataFrame, points: DataFrame, window: ForecastWindow, ids: Sequence[str] = SERIES_IDS
+    models: DataFrame,
+    points: DataFrame,
+    window: ForecastWindow,
+    ids: Sequence[str] = SERIES_IDS,
+    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Predict each model's observed days, with their y, and the window's other days."""
     models = spread(models.select(*ids, "start_day", "model"), ids)
@@ -83,11 +92,15 @@ def forecast_with_history(
     actuals = named(actuals="map_from_entries(collect_list(struct(ds, y)))")
     seen = beside(models, points.where(in_window).groupBy(*ids).agg(*actuals), ids, "left")
     ahead = future_frame(seen, window).withColumn("y", F.expr("actuals[ds]")).drop("actuals")
-    return with_prediction(beside(points.where(~in_window), models, ids).unionByName(ahead))
+    days = beside(points.where(~in_window), models, ids).unionByName(ahead)
+    return with_prediction(days, holidays=holidays)
 
 
 def score_requests(
-    requests: DataFrame, models: DataFrame, config: SeriesConfig = SeriesConfig()
+    requests: DataFrame,
+    models: DataFrame,
+    config: SeriesConfig = SeriesConfig(),
+    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Predict any day of any series. Requests that cannot be served stay, with a `status`."""
     config.check(requests, with_target=False)
@@ -99,7 +112,8 @@ def score_requests(
     matched = requests.withColumn("ds", F.col(config.time_col).cast("date")).join(
         models.select(*config.id_cols, "start_day", "model"), list(config.id_cols), "left"
     )
-    return with_prediction(matched).withColumn("status", status).drop("start_day", "model")
+    scored = with_prediction(matched, holidays=holidays)
+    return scored.withColumn("status", status).drop("start_day", "model")
 
 
 def first_series(models: DataFrame, ids: Sequence[str] = SERIES_IDS) -> str | None:

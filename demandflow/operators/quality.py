@@ -27,20 +27,19 @@ def key_violations(rows: DataFrame, key: Sequence[str], value: str = "y") -> Dat
     )
 
 
-def enforce_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def enforce_key(rows: DataFrame, key: Sequence[str], grouped_by: Sequence[str] = ()) -> DataFrame:
     """The same rows, in a frame that fails when it meets a null or repeated key.
 
-    The check runs inside the write that uses the frame. Rows that were just aggregated by the key
-    are not shuffled again for it.
+    The check runs inside the write that uses the frame. Rows that come from an aggregation
+    `grouped_by` columns of the key cannot repeat it, so their copies need no counting.
     """
-    values = [F.first(name).alias(name) for name in rows.columns if name not in key]
+    if grouped_by and set(grouped_by) <= set(key):
+        counted = rows.withColumn("_copies", F.lit(1))
+    else:
+        values = [F.first(name).alias(name) for name in rows.columns if name not in key]
+        counted = rows.groupBy(*key).agg(F.count("*").alias("_copies"), *values)
     is_valid = (F.col("_copies") == 1) & ~any_null(key)
-    return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("_copies"), *values)
-        .where(F.assert_true(is_valid, KEY_VIOLATION).isNull())
-        .select(rows.columns)
-    )
+    return counted.where(F.assert_true(is_valid, KEY_VIOLATION).isNull()).select(rows.columns)
 
 
 def faults_per_store(history: DataFrame) -> DataFrame:

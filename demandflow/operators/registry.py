@@ -1,12 +1,15 @@
 """The model registry: named models, their numbered versions and the stage of each."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from demandflow.errors import ConfigError, UnknownModelError
 from demandflow.operators.runs import Criterion, model_folder
 from demandflow.operators.scaling import lookup, with_position
 
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
+UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
 
 def version_number() -> Column:
@@ -29,6 +32,27 @@ def latest_in_stage(versions: DataFrame, name: str, stage: str = PRODUCTION) ->
     return numbered.orderBy(version_number().desc()).select("version", "run_id").first()
 
 
+def run_at(versions: DataFrame, address: str) -> str:
+    """The id of the run behind a model address.
+
+    An address is `runs:/<run id>/model`, `models:/<name>/<version>` or `models:/<name>/<stage>`.
+    A stage may be written in any case, and stands for its highest version.
+    """
+    if of_run := re.fullmatch(r"runs:/(.+)/model", address):
+        return of_run[1]
+    registered = re.fullmatch(r"models:/(.+)/([^/]+)", address)
+    if not registered:
+        raise ConfigError(f"{address!r} is neither runs:/<id>/model nor models:/<name>/<stage>")
+    name, choice = registered.groups()
+    if choice.capitalize() in STAGES:
+        found = latest_in_stage(versions, name, choice.capitalize())
+    else:
+        found = versions_of(versions, name).where(F.col("version") == choice).first()
+    if found is None or found.run_id is None:
+        raise UnknownModelError(f"no run is registered as {address}")
+    return found.run_id
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The highest version of every model in each of its stages."""
     address = F.concat(F.lit("models:/"), "name", F.lit("/production"))
@@ -77,24 +101,26 @@ def as_version(run: DataFrame, name: str, version: str) -> DataFrame:
     )
 
 
-def promote(versions: DataFrame, chosen: Column) -> DataFrame:
-    """Make version `chosen` the only one in production, keeping the stage as `previous_stage`.
+def move(versions: DataFrame, chosen: Column, stage: str = PRODUCTION) -> DataFrame:
+    """Put version `chosen` into a stage, keeping every row's old one as `previous_stage`.
 
-    Rows for which `chosen` is null stay as they are.
+    A version that goes into production archives those it replaces. Rows for which `chosen` is null
+    stay as they are.
     """
-    stage = F.col("current_stage")
-    promoted = (
-        F.when(F.col("version") == chosen, PRODUCTION)
-        .when(chosen.isNotNull() & (stage == PRODUCTION), ARCHIVED)
-        .otherwise(stage)
-    )
-    return versions.withColumns({"previous_stage": stage, "current_stage": promoted})
+    if stage not in STAGES:
+        raise ConfigError(f"the stage must be one of {STAGES}, not {stage!r}")
+    current = F.col("current_stage")
+    moved = F.when(F.col("version") == chosen, stage)
+    if stage == PRODUCTION:
+        moved = moved.when(chosen.isNotNull() & (current == PRODUCTION), ARCHIVED)
+    changes = {"previous_stage": current, "current_stage": moved.otherwise(current)}
+    return versions.withColumns(changes)
 
 
 def promote_latest(versions: DataFrame) -> DataFrame:
     """Promote the highest version of every model."""
     newest = versions.groupBy("name").agg(F.max(version_number()).cast("string").alias("newest"))
-    return promote(lookup(versions, newest, ["name"]), F.col("newest")).drop("newest")
+    return move(lookup(versions, newest, ["name"]), F.col("newest")).drop("newest")
 
 
 def lineage(

@@ -57,6 +57,12 @@ def runs_covering(
     return runs.join(covering.where(F.col("count") >= min_share * series.count()), "run_id", "semi")
 
 
+def share_covered(series: DataFrame, models: DataFrame, ids: Sequence[str] = SERIES_IDS) -> float:
+    """The share of the series that have one of the models; 1 if there are no series."""
+    known = series.select(*ids).join(models.select(*ids, F.lit(1).alias("_known")), [*ids], "left")
+    return known.agg(F.expr("coalesce(avg(coalesce(_known, 0)), 1D)")).first()[0]
+
+
 def newest_released_models(
     versions: DataFrame, stored: DataFrame, name: str, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow import schemas
-from demandflow.operators.features import daily_features, distinct_updates
+from demandflow.operators.features import distinct_updates
+from demandflow.plans.preparation import rebuild_features
 from demandflow.sources.exports import parse_export_lines
 from demandflow.sources.feature_table import FeatureTable
 from demandflow.sources.messages import parse_messages
@@ -64,5 +65,5 @@ def rebuild_from_all_sources(
 
     sources = [history, distinct_updates(updates), accepted(records)]
     readings = reduce(DataFrame.union, (source.select(*READING_COLUMNS) for source in sources))
-    target.write(daily_features(readings, extras=[F.count("*").alias("readings")]), "overwrite")
+    rebuild_features(readings, target, extras=[F.count("*").alias("readings")])
     return quarantine.read()

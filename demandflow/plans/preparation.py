@@ -1,9 +1,10 @@
 """Building the feature table and keeping it current."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 
 from demandflow.config import SeriesConfig
 from demandflow.functions.expressions import ts_id
@@ -11,6 +12,7 @@ from demandflow.operators import trends
 from demandflow.operators.features import combine_means, daily_features, keyed_readings
 from demandflow.operators.quality import key_violations
 from demandflow.sources.feature_table import FeatureTable
+from demandflow.sources.tables import Table
 from demandflow.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -36,14 +38,26 @@ def feature_table(
     return FeatureTable(workspace, name, config.feature_key, description, generated)
 
 
+def rebuild_features(
+    readings: DataFrame,
+    target: FeatureTable,
+    config: SeriesConfig = SeriesConfig(),
+    label: str = "",
+    extras: Sequence[Column] = (),
+) -> None:
+    """Replace the feature table's content with daily means and any further aggregates."""
+    features = daily_features(readings, config, extras)
+    target.write(features, "overwrite", label, grouped_by=config.feature_key)
+
+
 def prepare_features(
     history: DataFrame, target: FeatureTable, config: SeriesConfig = SeriesConfig(), label: str = ""
 ) -> PreparationReport:
-    """Replace the feature table's content with the daily means of the raw history."""
+    """The preparation job: check the raw history, report on it, and rebuild the features."""
     config.check(history)
     preview = _logged("history", history.limit(5))
-    reports = _logged("trends", trends.all_trends(trends.day_totals(history, config)))
-    target.write(daily_features(history, config), "overwrite", label)
+    reports = _logged("trends", trends.all_trends(history, config))
+    rebuild_features(history, target, config, label)
     return PreparationReport(preview, reports, _logged("features", target.read().limit(10)))
 
 
@@ -54,12 +68,18 @@ def add_readings(
 
     Only the keys that the readings touch are looked up and written.
     """
-    features = daily_features(readings, config)
-    stored = target.table.matching(keyed_readings(readings, config).select(config.feature_key))
+    features, key = daily_features(readings, config), config.feature_key
+    stored = target.table.matching(keyed_readings(readings, config).select(key))
     if stored is None:
-        target.insert(features, label)
+        target.write(features, "insert", label, grouped_by=key)
     else:
-        target.write(combine_means(features, stored, config.feature_key), "merge", label)
+        target.write(combine_means(features, stored, key), "merge", label, grouped_by=key)
+
+
+def catch_up(target: FeatureTable, source: Table, config: SeriesConfig = SeriesConfig()) -> None:
+    """Fold in the readings that were appended to `source` since the last time."""
+    for label, readings in source.pending_for(target.table):
+        add_readings(readings, target, label, config)
 
 
 def refresh_features(
@@ -74,8 +94,7 @@ def refresh_features(
     config.check(updates)
     ledger = target.workspace.table(f"{target.table.name}_updates", ["update_id"])
     ledger.insert_new(updates.select("update_id", *config.columns))
-    for label, readings in ledger.pending_for(target.table):
-        add_readings(readings, target, label, config)
+    catch_up(target, ledger, config)
 
 
 def merge_if_valid(batch: DataFrame, target: FeatureTable) -> DataFrame:

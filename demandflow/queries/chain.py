@@ -69,6 +69,11 @@ class Chain:
     def holidays(self) -> DataFrame:
         return country_holidays(self._table("holiday_calendar", schemas.HOLIDAY_CALENDAR), COUNTRY)
 
+    def all_readings(self) -> DataFrame:
+        """The history together with every update."""
+        history = self.history()
+        return history.union(distinct_updates(self.updates()).select(history.columns))
+
     def actuals(self) -> DataFrame:
         """The history's points, ready to be joined by day."""
         return daily_points(self.history())

@@ -2,23 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandflow.config import SeriesConfig
 from demandflow.operators import features, quality, trends
 from demandflow.queries.chain import Chain
 
 
+def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest readings, to see what the table looks like."""
+    return features.preview(Chain(spark, data_dir).history(), SeriesConfig().columns, 5)
+
+
+def scoring_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An example of the rows that can be sent for scoring."""
+    return features.example_request(Chain(spark, data_dir).history())
+
+
 def trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per year, to see whether demand grows."""
-    return trends.yearly_trend(trends.day_totals(Chain(spark, data_dir).history()))
+    return trends.yearly_trend(Chain(spark, data_dir).history())
 
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per month, to see the seasons."""
-    return trends.monthly_trend(trends.day_totals(Chain(spark, data_dir).history()))
+    return trends.monthly_trend(Chain(spark, data_dir).history())
 
 
 def trend_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean day total per year and weekday, to see the weekly rhythm."""
-    return trends.weekday_trend(trends.day_totals(Chain(spark, data_dir).history()))
+    return trends.weekday_trend(Chain(spark, data_dir).history())
 
 
 def series_span(spark: SparkSession, data_dir: str) -> DataFrame:

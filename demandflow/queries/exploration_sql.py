@@ -1,5 +1,12 @@
 """The reports of `exploration`, stated in DuckDB SQL."""
 
+HISTORY_PREVIEW = """
+    SELECT date, store, item, sales FROM demand_history ORDER BY ALL NULLS LAST LIMIT 5"""
+
+SCORING_SAMPLE = """
+    SELECT date, store, item FROM demand_history
+    WHERE date IS NOT NULL AND store IS NOT NULL AND item IS NOT NULL ORDER BY ALL LIMIT 1"""
+
 TREND_YEARLY = """
     SELECT year(date)::INTEGER AS year, sum(sales) AS sales
     FROM demand_history GROUP BY 1 ORDER BY 1 NULLS FIRST"""

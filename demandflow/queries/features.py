@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.config import SERIES_IDS, SeriesConfig
-from demandflow.operators.features import daily_features, distinct_updates
+from demandflow.operators.features import daily_features, distinct_updates, preview
 from demandflow.operators.quality import monthly_profile
 from demandflow.plans import ingestion, preparation
-from demandflow.plans.preparation import feature_table
+from demandflow.plans.preparation import feature_table, rebuild_features
 from demandflow.queries.chain import Chain
 from demandflow.sources.history import read_history, write_history
 from demandflow.sources.workspace import Workspace
@@ -24,10 +24,18 @@ def prepare_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().drop("y_count")
 
 
+def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of a new feature table, read by its catalog name as a SQL user would."""
+    target = feature_table(Workspace.scratch(spark))
+    rebuild_features(Chain(spark, data_dir).history(), target)
+    published = spark.table(target.workspace.catalog_name(target.table.name))
+    return preview(published.drop("y_count"), target.primary_key, 10)
+
+
 def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's features after an upsert in which the updates' days replace stored ones."""
     chain, target = Chain(spark, data_dir), feature_table(Workspace.scratch(spark))
-    target.write(daily_features(chain.history()), "overwrite")
+    rebuild_features(chain.history(), target)
     target.write(daily_features(distinct_updates(chain.updates())), "merge")
     return target.read().drop("y_count")
 
@@ -35,7 +43,7 @@ def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's features after periodic runs have added the updates as further readings."""
     chain, target = Chain(spark, data_dir), feature_table(Workspace.scratch(spark))
-    target.write(daily_features(chain.history()), "overwrite")
+    rebuild_features(chain.history(), target)
     for received in in_time_order(chain.updates(), "received_at"):
         preparation.refresh_features(received, target)
     return target.read().drop("y_count")
@@ -45,12 +53,12 @@ def feature_table_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table dropped and made again with one series per item across all stores."""
     history, workspace = Chain(spark, data_dir).history(), Workspace.scratch(spark)
     per_store = feature_table(workspace)
-    per_store.write(daily_features(history), "overwrite")
+    rebuild_features(history, per_store)
     per_store.drop()
 
     config = SeriesConfig(id_cols=("item",))
     per_item = feature_table(workspace, config)
-    per_item.write(daily_features(history, config), "overwrite")
+    rebuild_features(history, per_item, config)
     return per_item.read().drop("y_count")
 
 

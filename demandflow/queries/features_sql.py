@@ -24,6 +24,8 @@ def _values_if_ok(date: str, store: str, item: str, sales: str) -> str:
 
 DAILY_FEATURES = f"SELECT * FROM {features_of('demand_history')}"
 
+FEATURE_PREVIEW = f"{DAILY_FEATURES} ORDER BY ds, store, item LIMIT 10"
+
 MERGED_FEATURES = f"""
     SELECT ds, store, item, y, ts_id FROM (
         SELECT *, 1 AS batch FROM {features_of("demand_history")}

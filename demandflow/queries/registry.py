@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.config import SERIES_IDS
+from demandflow.config import MEASURES, SERIES_IDS
 from demandflow.errors import NoCandidateError
+from demandflow.functions.expressions import ts_id
 from demandflow.operators import models, registry, runs
 from demandflow.operators.features import input_series, series_spans
 from demandflow.plans import selection
@@ -25,11 +26,19 @@ def _own_registry(chain: Chain) -> Table:
     return versions
 
 
+def _own_runs(chain: Chain) -> DataFrame:
+    experiment_id = runs.find_experiment(chain.experiments(), EXPERIMENT)
+    return runs.runs_of_experiment(chain.runs(), experiment_id)
+
+
+def experiment_run_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag, parameter and metric of the runs of the chain's experiment, for comparing them."""
+    return runs.run_entries(_own_runs(Chain(spark, data_dir)))
+
+
 def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates of the chain's experiment from best to worst, with their settings."""
-    chain = Chain(spark, data_dir)
-    experiment_id = runs.find_experiment(chain.experiments(), EXPERIMENT)
-    return runs.ranked_runs(runs.runs_of_experiment(chain.runs(), experiment_id))
+    return runs.ranked_runs(_own_runs(Chain(spark, data_dir)))
 
 
 def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +66,14 @@ def promote_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return promoted.select("name", "version", "previous_stage", "current_stage")
 
 
+def promote_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry once the staging model has replaced the served one, if it earned that."""
+    chain = Chain(spark, data_dir)
+    versions = _own_registry(chain)
+    selection.promote_challenger(chain.new_points(), chain.stored_models(), versions, MODEL_NAME)
+    return versions.read().drop("created_at")
+
+
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every registered model in each stage."""
     return registry.latest_versions(Chain(spark, data_dir).versions())
@@ -76,6 +93,12 @@ def outdated_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.outdated_models(chain.versions(), chain.runs())
 
 
+def production_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that the production model can forecast, with their settings and stored errors."""
+    served = Chain(spark, data_dir).models()
+    return served.select(*SERIES_IDS, ts_id(SERIES_IDS), "start_day", "model_params", *MEASURES)
+
+
 def stored_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored models can be loaded, and the shape of those that can."""
     loaded = check_stored_models(Chain(spark, data_dir).stored_models(), Workspace.scratch(spark))

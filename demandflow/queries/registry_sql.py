@@ -1,5 +1,6 @@
 """The reports of `registry`, stated in DuckDB SQL."""
 
+from demandflow.queries.accuracy_sql import CHAMPION_CHALLENGER
 from demandflow.queries.shared_sql import (
     BEST_FIRST,
     CHECKED_MODELS,
@@ -7,13 +8,16 @@ from demandflow.queries.shared_sql import (
     VERSION_NUMBER,
     features_of,
     is_number,
+    models_in,
     staged,
 )
 
-_OWN_CANDIDATES = f"""(
-    SELECT * FROM training_runs WHERE {IS_CANDIDATE} AND experiment_id IN (
+_OWN_RUNS = """(
+    SELECT * FROM training_runs WHERE experiment_id IN (
         SELECT experiment_id FROM experiments WHERE name = '/teams/planning/store demand'))"""
 
+_OWN_CANDIDATES = f"(SELECT * FROM {_OWN_RUNS} WHERE {IS_CANDIDATE})"
+
 _INPUT_SERIES = f"""(
     SELECT store, item, ts_id, count(*) AS days, max(ds) AS last_day
     FROM {features_of("demand_history")} GROUP BY ALL)"""
@@ -27,6 +31,17 @@ BEST_RUNS = f"""
         min(val_mape) AS val_mape
     FROM training_runs WHERE {IS_CANDIDATE} GROUP BY experiment_id"""
 
+EXPERIMENT_RUN_ENTRIES = f"""
+    WITH runs AS {_OWN_RUNS}
+    SELECT run_id, 'tag' AS kind, unnest(map_keys(tags)) AS name,
+        unnest(map_values(tags)) AS text_value, NULL::DOUBLE AS number_value
+    FROM runs
+    UNION ALL
+    SELECT run_id, 'param', unnest(map_keys(params)), unnest(map_values(params)), NULL FROM runs
+    UNION ALL
+    SELECT run_id, 'metric', metric, NULL, value
+    FROM runs UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS('^val_')))"""
+
 SEARCH_RUNS = f"""
     SELECT run_id, row_number() OVER ({BEST_FIRST}) AS place, status, lifecycle_stage, val_mape,
         tags['estimator_name'] AS estimator, params['max_eval'] AS max_eval,
@@ -62,6 +77,22 @@ REGISTRY_WITH_LATEST_VERSIONS = f"""
             ELSE current_stage END AS current_stage
     FROM (SELECT *, max({VERSION_NUMBER}) OVER (PARTITION BY name) AS newest FROM model_versions)"""
 
+REGISTRY_AFTER_CHALLENGE = f"""
+    WITH verdict AS (
+        SELECT avg(champion_smape - challenger_smape) > 1e-9 AS wins FROM ({CHAMPION_CHALLENGER})
+    ), covered AS (
+        SELECT count(challenger.mode) / count(*) AS share
+        FROM {models_in("Production")}
+        LEFT JOIN {models_in("Staging")} challenger USING (store, item)
+    )
+    SELECT name, version,
+        CASE WHEN (wins AND share >= 0.9 AND name = 'store-demand') IS NOT TRUE THEN current_stage
+            WHEN version = {staged("Staging", "version")} THEN 'Production'
+            WHEN current_stage = 'Production' THEN 'Archived'
+            ELSE current_stage END AS current_stage,
+        run_id, source
+    FROM model_versions, verdict, covered"""
+
 LATEST_VERSIONS = f"""
     SELECT name, current_stage, count(*) AS versions, max(number) AS latest_version,
         first(run_id ORDER BY number DESC) FILTER (number IS NOT NULL) AS run_id,
@@ -90,6 +121,12 @@ OUTDATED_PRODUCTION_MODELS = f"""
         ON r.experiment_id = s.experiment_id AND (to_beat IS NULL OR val_mape < to_beat)
     GROUP BY name, version, served_run"""
 
+SERVED_MODELS = f"""
+    SELECT store, item, store || '-' || item AS ts_id,
+        (start_time AT TIME ZONE 'UTC')::DATE AS start_day, model_params,
+        mse, rmse, mae, mape, mdape, smape, coverage
+    FROM {CHECKED_MODELS} WHERE usable AND run_id = {staged("Production")}"""
+
 STORED_MODEL_CHECK = f"""
     SELECT run_id, store, item, usable, model ->> '$.mode' AS mode,
         (model ->> '$.sigma')::DOUBLE AS sigma,

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandflow.plans.preparation import feature_table
+from demandflow.operators.features import daily_features, distinct_updates
+from demandflow.plans.preparation import feature_table, rebuild_features
 from demandflow.queries.chain import Chain
 from demandflow.sources.workspace import Workspace
 from demandflow.streaming import ingest, monitors
@@ -15,6 +16,15 @@ def feature_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, in_time_order(Chain(spark, data_dir).history(), "date")).drop("y_count")
 
 
+def feature_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's features after a stream of finished feature rows has replaced or added days."""
+    chain, target = Chain(spark, data_dir), feature_table(Workspace.scratch(spark))
+    rebuild_features(chain.history(), target)
+    revised = daily_features(distinct_updates(chain.updates()))
+    job = ingest.FeatureMerge(target, revised.schema.toDDL())
+    return replay(job, in_time_order(revised, "ds")).drop("y_count")
+
+
 def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every queue message, with the values of the accepted ones."""
     job = ingest.MessageIngest(Workspace.scratch(spark))

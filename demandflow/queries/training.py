@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandflow.config import MEASURES, SERIES_IDS
 from demandflow.functions.expressions import ts_id
 from demandflow.operators import weekday_model
-from demandflow.operators.features import daily_features, input_series
+from demandflow.operators.features import input_series
 from demandflow.operators.folds import fold_sizes
 from demandflow.operators.forecast import PREDICTIONS, forecast
 from demandflow.operators.models import usable_models
@@ -14,6 +14,7 @@ from demandflow.operators.runs import run_entries
 from demandflow.operators.search import series_trials
 from demandflow.plans.fitting import tune_adaptively
 from demandflow.plans.lifecycle import Lifecycle
+from demandflow.plans.preparation import rebuild_features
 from demandflow.plans.training import KEPT, TREND_SEASON, TREND_WEEKDAY, Trainer
 from demandflow.queries.chain import (
     EXPERIMENT,
@@ -109,6 +110,18 @@ def complete_partial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_or_none(spark, f"{schema}, yhat double, yhat_lower double, yhat_upper double", job)
 
 
+def retrain_drifted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each series in a new run that refits only the drifted and the missing ones."""
+    chain, trainer = Chain(spark, data_dir), _trainer(spark)
+
+    def job() -> DataFrame:
+        run = trainer.retrain_drifted(chain.all_readings(), chain.staged_rows(), chain.new_points())
+        return trainer.tracker.artifact(run.run_id, "outcomes").read()
+
+    schema = "store bigint, item bigint, status string, error string, model_params string"
+    return rows_or_none(spark, f"{schema}, rmse double, smape double", job)
+
+
 def history_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four jobs in an empty workspace, from the raw history to the saved forecast."""
     lifecycle = Lifecycle(_trainer(spark), MODEL_NAME)
@@ -132,7 +145,7 @@ def scheduled_retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         trainer.tracker.import_records(
             chain.experiments(), chain.runs(), chain.stored_models(), chain.versions()
         )
-        lifecycle.features.write(daily_features(chain.history()), "overwrite")
+        rebuild_features(chain.history(), lifecycle.features)
         return lifecycle.from_updates(chain.updates(), "first_cycle").forecast
 
     return rows_or_none(spark, _SERVED_FORECAST, job)

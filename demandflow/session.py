@@ -14,6 +14,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A reading takes about three bytes in Parquet, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs and stream batches repeat the same stages. With these three they find the code of such a
+    # stage compiled and warmed up, instead of generating it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -21,12 +21,14 @@ def read_history(
     config: SeriesConfig = SeriesConfig(),
     source_format: str = "parquet",
     schema: str | None = None,
+    with_target: bool = True,
     **options: str,
 ) -> DataFrame:
     """Readings from a catalog table (format "table") or from any Spark data source.
 
     CSV and JSON carry no types and are read with `schema`, by default that of the standard
     readings. A configured column that the source lacks is an error, never a column of nulls.
+    Scoring requests are read the same way, but not `with_target`.
     """
 
     def load(declared: StructType | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def read_history(
         in_catalog = source_format == "table"
         history = spark.read.options(**options).table(source) if in_catalog else load()
         history = _as_declared(history, declared) if schema else history
-    config.check(history)
+    config.check(history, with_target)
     return history
 
 

@@ -4,13 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.functions.dates import parse_day
-from demandflow.functions.expressions import computed_once
+from demandflow.functions.expressions import computed_once, named
 from demandflow.functions.json_fields import json_integer, json_number, json_object, json_text
 from demandflow.sources.validation import with_verdict
 
 _FIELDS = "date variant, store variant, item variant, sales variant"
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The records of Spark's Kafka source for one topic, batch or stream, as messages.
+
+    The record's key is its message_id in decimal, so that a message sent twice counts once. A
+    record without such a key gets a negative id from its place in the topic.
+    """
+    own_id = "if(string(key) RLIKE r'\\A[0-9]{1,18}\\z', try_cast(string(key) AS bigint), NULL)"
+    place = "-1 - (shiftleft(bigint(`partition`), 48) + `offset`)"
+    message_id = f"coalesce({own_id}, {place})"
+    return records.select(
+        *named(message_id=message_id, received_at="`timestamp`", payload="string(value)")
+    )
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Type each payload as a reading, or say why it is none.
 

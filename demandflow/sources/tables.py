@@ -224,8 +224,8 @@ class Table:
         folder = OwnFolder(self.spark, f"{self.path}/{write.folder}")
         if kind != _DROP:
             self._own_folders[write] = folder
-            # Files in key order let a filter on the leading key column skip row groups and pages.
-            rows = rows.sortWithinPartitions(self.key) if self.key else rows
+            # Files in order of the leading key column let a filter on it skip row groups and pages.
+            rows = rows.sortWithinPartitions(self.key[0]) if self.key else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder.path)
         self._schemas[write] = rows.schema

@@ -48,16 +48,10 @@ class Workspace:
             f"TBLPROPERTIES (primary_key = {_quoted(','.join(table.key))}) AS {table.as_sql()}"
         )
 
-    def describe(self, name: str) -> tuple[list[str], str] | None:
-        """The primary key and description of a published table, or None if there is none."""
-        view = self.catalog_name(name)
-        if not self.spark.catalog.tableExists(view):
-            return None
-        key = self.spark.sql(f"SHOW TBLPROPERTIES {view} (primary_key)").first()["value"]
-        return key.split(",") if key else [], self.spark.catalog.getTable(view).description
-
-    def unpublish(self, name: str) -> None:
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(name)}")
+    def drop(self, table: Table) -> None:
+        """Drop a table with its view; harmless if there is no such table."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(table.name)}")
+        table.drop()
 
 
 def _checked_name(name: str) -> str:

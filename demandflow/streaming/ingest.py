@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from demandflow import schemas
 from demandflow.config import SeriesConfig
 from demandflow.plans.ingestion import MESSAGE_KEY, Intake
-from demandflow.plans.preparation import add_readings
+from demandflow.plans.preparation import add_readings, catch_up
 from demandflow.sources.feature_table import FeatureTable
 from demandflow.sources.messages import parse_messages
 from demandflow.sources.workspace import Workspace
@@ -13,14 +13,20 @@ from demandflow.streaming.job import StreamJob
 
 
 class MessageIngest(StreamJob):
-    """Validates queue messages and appends each reading once, however late it is redelivered."""
+    """Validates queue messages and appends each reading once, however late it is redelivered.
 
-    def __init__(self, workspace: Workspace) -> None:
+    Given a feature table, it also folds the accepted readings into the means of their days.
+    """
+
+    def __init__(self, workspace: Workspace, features: FeatureTable | None = None) -> None:
         super().__init__(workspace, "messages", schemas.MESSAGES)
         self.intake = Intake(workspace, "message", MESSAGE_KEY)
+        self.features = features
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.intake.take(parse_messages(batch))
+        if self.features:
+            catch_up(self.features, self.intake.readings)
 
     def result(self) -> DataFrame:
         return self.intake.log.read()
@@ -33,9 +39,10 @@ class ReadingsToFeatures(StreamJob):
         self,
         target: FeatureTable,
         config: SeriesConfig = SeriesConfig(),
-        schema: str = schemas.READINGS,
+        schema: str | None = None,
     ) -> None:
-        super().__init__(target.workspace, f"{target.table.name}_readings", schema)
+        name = f"{target.table.name}_readings"
+        super().__init__(target.workspace, name, schema or schemas.READINGS)
         self.target = target
         self.config = config
 

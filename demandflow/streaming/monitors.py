@@ -11,7 +11,7 @@ from demandflow.operators.lines import trend_summaries
 from demandflow.operators.monitoring import interval_alerts
 from demandflow.operators.runs import Criterion, best_per_experiment
 from demandflow.operators.trends import add_tallies, monthly_tally
-from demandflow.plans.preparation import feature_table, refresh_features
+from demandflow.plans.preparation import feature_table, rebuild_features, refresh_features
 from demandflow.sources.tables import Table
 from demandflow.sources.workspace import Workspace
 from demandflow.streaming.job import StreamJob
@@ -103,7 +103,7 @@ class TrendRefit(StreamJob):
         super().__init__(workspace, "series_trends", schemas.UPDATES)
         self.features = feature_table(workspace, name=f"{self.name}_features")
         self.trends = workspace.table(self.name, SERIES_IDS)
-        self.features.write(daily_features(history), "overwrite", _SEED)
+        rebuild_features(history, self.features, label=_SEED)
         self._refit()
 
     def process(self, batch: DataFrame, label: str) -> None:

@@ -4,7 +4,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from demandflow.queries.chain import Chain
 from demandflow.session import build_session
+from demandflow.sources.tracking import Tracker
 from demandflow.sources.workspace import Workspace
 from tests.hostile_tables import write_hostile_tables
 
@@ -30,6 +32,16 @@ def workspace(spark):
     return Workspace.scratch(spark)
 
 
+@pytest.fixture
+def tracker(workspace):
+    return Tracker(workspace)
+
+
+@pytest.fixture
+def chain(spark, hostile_dir):
+    return Chain(spark, hostile_dir)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """About two dozen series."""

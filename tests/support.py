@@ -1,7 +1,10 @@
 """Builders of small frames and comparisons that the tests share."""
 
+import inspect
 import math
+import pkgutil
 from datetime import date, datetime, timedelta
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandflow import schemas
+from demandflow import queries, schemas
 from demandflow.operators.series import series_weeks
 from demandflow.queries import shared_sql
 
@@ -20,6 +23,17 @@ SUNDAY = date(2017, 1, 1)
 POINTS = "ds date, store bigint, item bigint, y double"
 
 
+def all_reports():
+    """Every public function of (spark, data_dir) in `demandflow.queries`."""
+    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    ]
+
+
 def day(offset):
     """The date that lies `offset` days after a Sunday."""
     return SUNDAY + timedelta(days=int(offset))

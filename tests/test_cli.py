@@ -5,7 +5,7 @@ import pytest
 
 from demandflow import schemas
 from demandflow.cli import main
-from tests.support import day, frame
+from tests.support import assert_rows, day, frame
 
 SCHEMA = "update_id bigint, day date, shop string, units double"
 
@@ -47,6 +47,18 @@ def test_the_jobs_one_by_one_with_holidays(spark, tmp_path, run):
     week = [row.yhat for row in north.collect()]
     assert week == pytest.approx([20, 20, 20, 40, 20, 20, 20], rel=0.1)
 
+    (tmp_path / "requests.csv").write_text(f"day;shop\n{day(80)};south\n{day(80)};west")
+    requests = ["--source", str(tmp_path / "requests.csv"), "--format", "csv", "--schema", SCHEMA]
+    served = ["--model-uri", "models:/m/production"]
+    assert run("score", *requests, "--option", "sep", ";", *served, *days[2:]) == 0
+    scored = spark.table(f"{tmp_path.name}.scored_requests").select("shop", "status", "yhat")
+    assert_rows(scored, [("south", "scored", 40), ("west", "no_model", None)], tolerance=0.1)
+
+    assert run("charts", *served, *days) == 0
+    assert len(list(tmp_path.glob("workspace/artifacts/*/charts/*"))) == 3
+    assert run("move", "--model", "m", "--version", "1", "--stage", "Archived") == 0
+    assert run("forecast", "--model", "m", *days) == 1
+
 
 def test_the_jobs_in_one_go(spark, tmp_path, run):
     job = "--experiment shops --model m --horizon 7 --estimator trend_weekday".split()
@@ -57,6 +69,29 @@ def test_the_jobs_in_one_go(spark, tmp_path, run):
     assert summary.first() == (14, "2", day(61))
 
 
+def test_a_streamed_table_can_be_compacted_and_dropped(spark, tmp_path, run):
+    inbox, view = tmp_path / "inbox", f"{tmp_path.name}.demand_features"
+    inbox.mkdir()
+    files = ["--source", str(inbox), "--format", "csv", "--schema", SCHEMA]
+    for name in ("monday.csv", "tuesday.csv"):
+        export(inbox / name, [0])
+        assert run("stream", *files, "--option", "header", "true") == 0
+    assert run("compact") == 0
+    assert_rows(spark.table(view).select("shop", "y_count"), [("north", 2), ("south", 2)])
+    assert run("drop") == 0
+    assert not spark.catalog.tableExists(view)
+
+
+def test_ingested_messages_reach_the_features_once(spark, tmp_path):
+    # Made-up messages, one of them cut off.
+    sale = '{"date":"2017-01-01","store":1,"item":2,"sales":%d}'
+    place = ["--workspace", str(tmp_path / "workspace"), "--database", tmp_path.name]
+    for batch in ([(1, None, sale % 4), (2, None, sale[:9])], [(1, None, sale % 4)]):
+        frame(spark, schemas.MESSAGES, batch).write.mode("append").parquet(str(tmp_path / "queue"))
+        assert main(["ingest", "--source", str(tmp_path / "queue"), *place]) == 0
+    assert_rows(spark.table(f"{tmp_path.name}.demand_features"), [(day(0), 1, 2, 4.0, 1, "1-2")])
+
+
 def test_an_expected_failure_is_one_line_and_status_one(run, capsys):
     assert run("forecast", "--model", "m", "--origin", "2017-12-31") == 1
     assert "demandflow: 'm' has no production version" in capsys.readouterr().err

@@ -13,6 +13,7 @@ from demandflow.errors import (
     NothingTrainedError,
     SchemaError,
 )
+from demandflow.operators import trends
 from demandflow.operators.features import daily_features
 from demandflow.operators.forecast import score_requests, series_forecast
 from demandflow.plans import inference, preparation, selection
@@ -20,7 +21,7 @@ from demandflow.plans.fitting import check_stored_models
 from demandflow.plans.lifecycle import Lifecycle
 from demandflow.plans.training import ESTIMATORS, Trainer
 from demandflow.queries import training
-from demandflow.queries.chain import EXPERIMENT, MODEL_NAME, NEXT_QUARTER, Chain
+from demandflow.queries.chain import EXPERIMENT, MODEL_NAME, NEXT_QUARTER
 from demandflow.queries.training_sql import CV_FOLDS
 from demandflow.sources.tracking import Tracker
 from demandflow.sources.workspace import Workspace
@@ -35,16 +36,6 @@ def noisy_series(item, days=60):
     return series_rows(item, range(days), np.random.default_rng(item).uniform(20, 30, days))
 
 
-@pytest.fixture
-def tracker(workspace):
-    return Tracker(workspace)
-
-
-@pytest.fixture
-def chain(spark, hostile_dir):
-    return Chain(spark, hostile_dir)
-
-
 def test_preparation_reports_and_replaces_earlier_content(spark, workspace):
     target = preparation.feature_table(workspace)
     preparation.prepare_features(readings(spark, noisy_series(9)), target)
@@ -59,6 +50,13 @@ def test_preparation_reports_and_replaces_earlier_content(spark, workspace):
     assert_rows(target.read(), [(day(offset), 1, 1, 2.0, 1, "1-1") for offset in range(14)])
 
 
+def test_the_combined_trend_report_equals_the_three_single_ones(chain):
+    combined = trends.all_trends(chain.history())
+    for trend in (trends.yearly_trend, trends.monthly_trend, trends.weekday_trend):
+        single, name = trend(chain.history()), trend.__name__.removesuffix("_trend")
+        assert_rows(combined.where(F.col("report") == name).select(single.columns), single)
+
+
 def test_a_refresh_that_keeps_stopping_takes_each_update_once(spark, workspace):
     target = preparation.feature_table(workspace)
     target.write(daily_features(readings(spark, [(day(0), 1, 1, 5.0), (day(1), 1, 1, 1.0)])))

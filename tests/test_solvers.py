@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from demandflow.operators.seasonal_model import STANDARD_SETTING
 from demandflow.operators.seasonal_model import STANDARD_SETTING
 from demandflow.solvers.basics import NOT_FINITE, TOO_SHORT, FitError, fit_line
 from demandflow.solvers.batches import run_on_batch
 from demandflow.solvers.quantile_line import fit_quantile_line
 from demandflow.solvers.scale_search import search_prior_scale
-from demandflow.solvers.seasonal import RobustFit
+from demandflow.solvers.seasonal import RobustFit, backtest_fold
 from demandflow.solvers.sparse_trend import fit_sparse_trend
 
 FIRST_SUNDAY = 17167
@@ -143,6 +144,21 @@ def test_robust_fit_learns_only_the_holidays_that_it_has_seen():
     assert fit["holidays"] == [("Fair", pytest.approx(0.5, rel=0.02))]
 
 
+def test_a_backtest_predicts_learned_holidays_and_sees_nothing_after_its_cutoff():
+    days, calendar = np.arange(200), {day: "Fair" for day in range(0, 300, 20)} | {185: "New"}
+    values = np.where(days % 20 == 0, 15.0, 10.0)
+    settings = [STANDARD_SETTING._asdict()]
+
+    def backtest(values, cutoff):
+        return backtest_fold(days, values, [*calendar], [*calendar.values()], cutoff, 10, settings)
+
+    fold, shocked = backtest(values, 177), backtest(np.where(days > 177, 0.0, values), 177)
+    assert fold["y"].tolist() == values[178:188].tolist()
+    assert fold["trials"][0]["yhat"] == pytest.approx(fold["y"], rel=0.02)
+    assert shocked["trials"][0]["yhat"] == pytest.approx(fold["trials"][0]["yhat"], rel=1e-12)
+    assert backtest(values, 199) == {"y": [], "trials": []}
+
+
 def test_scale_search_finds_the_shrinkage_that_predicts_exactly():
     trend, lift, count = np.full(7, 50.0), 100 * WEEK, np.full(7, 10.0)
     actual = trend + lift / (count + 0.3**-2)

@@ -13,7 +13,7 @@ from demandflow.operators.features import daily_features
 from demandflow.plans.ingestion import load_exports, rebuild_from_all_sources
 from demandflow.plans.preparation import feature_table
 from demandflow.sources.history import read_database_history, read_history, write_history
-from demandflow.sources.messages import parse_messages
+from demandflow.sources.messages import from_kafka, parse_messages
 from tests.support import INF, NAN, assert_rows, day, frame, readings
 
 ODD_READINGS = [
@@ -143,6 +143,21 @@ def test_only_standard_json_is_accepted(spark):
     assert_rows(parsed.select("message_id", "status"), enumerate(verdicts.values()))
 
 
+def test_broker_records_become_messages_with_distinct_ids(spark):
+    # Made-up records in the layout of Spark's Kafka source.
+    sale = b'{"date":"2017-01-01","store":1,"item":2,"sales":3}'
+    records = frame(
+        spark,
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+        [(b"7", sale, 0, 5), (None, sale, 0, 0), (b"-1", b"\xff", 1, 0), (b"\xff", None, 0, 1)],
+    )
+    assert from_kafka(records).dtypes == frame(spark, schemas.MESSAGES, []).dtypes
+    assert_rows(
+        parse_messages(from_kafka(records)).select("message_id", "status"),
+        [(7, "ok"), (-1, "ok"), (-1 - 2**48, "bad_json"), (-2, "bad_json")],
+    )
+
+
 def test_rejected_records_of_all_sources_are_quarantined(spark, workspace):
     # A made-up line and message, neither of which is a reading.
     quarantine = rebuild_from_all_sources(

@@ -73,7 +73,22 @@ def test_a_merge_with_other_columns_is_refused(features, pairs, columns):
         features.write(pairs((3, "c")).selectExpr(*columns))
 
 
-def test_key_and_description_can_be_read_back(workspace, features):
+@pytest.mark.parametrize(
+    "rows, grouped_by", [([(None, "c")], ["k"]), ([(3, "c"), (3, "d")], ["k", "v"])]
+)
+def test_grouping_excuses_neither_null_keys_nor_a_finer_key(features, pairs, rows, grouped_by):
+    with pytest.raises(KeyViolationError):
+        features.write(pairs(*rows).dropDuplicates(grouped_by), grouped_by=grouped_by)
+
+
+def test_the_catalog_shows_key_and_description(spark, workspace, features):
+    view = workspace.catalog_name("pairs")
+    assert spark.sql(f"SHOW TBLPROPERTIES {view} (primary_key)").first()["value"] == "k"
+    assert spark.catalog.getTable(view).description == features.description
+
+
+def test_key_and_description_can_be_read_back_without_the_catalog(spark, workspace, features):
+    spark.sql(f"DROP VIEW {workspace.catalog_name('pairs')}")
     opened = FeatureTable.open(workspace, "pairs")
     assert (opened.primary_key, opened.description) == (["k"], "The shop's \\ pairs")
     with pytest.raises(SchemaError, match="primary key"):

@@ -18,7 +18,7 @@ from demandflow.functions.model import (
     yearly_term,
 )
 from demandflow.operators.holidays import mark_days
-from demandflow.operators.scaling import spread
+from demandflow.operators.scaling import salted_lookup, spread
 from demandflow.operators.series import beside
 
 COMPONENTS = ("trend", "weekly", "yearly")
@@ -87,7 +87,7 @@ def forecast_with_history(
     holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Predict each model's observed days, with their y, and the window's other days."""
-    models = spread(models.select(*ids, "start_day", "model"), ids)
+    models = spread(models.where(~any_null(ids)).select(*ids, "start_day", "model"), ids)
     in_window = F.col("ds").between(window.first_day, window.last_day)
     actuals = named(actuals="map_from_entries(collect_list(struct(ds, y)))")
     seen = beside(models, points.where(in_window).groupBy(*ids).agg(*actuals), ids, "left")
@@ -109,9 +109,8 @@ def score_requests(
         .when(F.col("model").isNull(), "no_model")
         .otherwise("scored")
     )
-    matched = requests.withColumn("ds", F.col(config.time_col).cast("date")).join(
-        models.select(*config.id_cols, "start_day", "model"), list(config.id_cols), "left"
-    )
+    ids, days = config.id_cols, requests.withColumn("ds", F.col(config.time_col).cast("date"))
+    matched = salted_lookup(days, models.select(*ids, "start_day", "model"), ids)
     scored = with_prediction(matched, holidays=holidays)
     return scored.withColumn("status", status).drop("start_day", "model")
 

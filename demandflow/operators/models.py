@@ -11,7 +11,7 @@ from demandflow.functions.dates import midnight_utc, utc_date
 from demandflow.functions.expressions import computed_once, finite, named
 from demandflow.functions.json_fields import json_number, json_object, json_text
 from demandflow.functions.model import complete_model, model_to_json, parse_model, yearly_term
-from demandflow.operators.scaling import spread
+from demandflow.operators.scaling import lookup, spread
 from demandflow.operators.search import LOG_SCALE_RANGES
 
 
@@ -72,7 +72,7 @@ def run_completeness(
     series: DataFrame, stored: DataFrame, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
     """How many of the input series each run has a row for, lacks, or goes beyond."""
-    matched = stored.join(series.withColumn("is_input", F.lit(True)), list(ids), "left")
+    matched = lookup(stored, series.withColumn("is_input", F.lit(True)), ids)
     return (
         matched.groupBy("run_id")
         .agg(F.count("is_input").alias("trained"), F.count("*").alias("models"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandflow.errors import ConfigError, UnknownModelError
 from demandflow.operators.runs import Criterion, model_folder
-from demandflow.operators.scaling import lookup, with_position
+from demandflow.operators.scaling import lookup, salted_lookup, with_position
 
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
@@ -133,7 +133,7 @@ def lineage(
     )
     model_counts = stored.groupBy("run_id").agg(F.count("*").alias("stored_models"))
     facts = run_facts.join(model_counts, "run_id", "full")
-    return lookup(versions, facts, ["run_id"]).select(
+    return salted_lookup(versions, facts, ["run_id"]).select(
         "name",
         "version",
         "current_stage",

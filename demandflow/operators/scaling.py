@@ -6,9 +6,14 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from demandflow.storage import materialize
 
+# Only this many keys are salted, which bounds the broadcast. Any other has under 0.1% of the rows.
+_MAX_HOT_KEYS = 1000
+_ROWS_PER_SALT = 2000
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which a key may be hot, to a summary that has one row per key.
@@ -20,19 +25,50 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` over all cores, ahead of work that costs far more than its bytes.
+def salted_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `lookup` that splits hot keys itself, at the price of counting the keys first.
 
-    Adaptive execution sizes tasks by bytes and would merge such partitions; it leaves an explicit
-    number alone.
+    Adaptive execution judges skew by compressed bytes, and so overlooks a key whose many rows are
+    much alike. Here each hot key, null included, gets a number of salts that grows with its rows.
+    Its rows are hashed over the salts, and its summary row is repeated for each.
     """
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_partitions(rows)))
+    hot = (
+        rows.groupBy(*on)
+        .count()
+        .where(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *on)
+        .limit(_MAX_HOT_KEYS)
+        .select(F.struct(*on).alias("_hot"), salts.alias("_salts"))
+    )
+    is_hot = [F.col(name).eqNullSafe(F.col("_hot")[name]) for name in on]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), is_hot, "left").select(side["*"], salt.alias("_salt"))
+
+    count = F.coalesce("_salts", F.lit(1))
+    hashable = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    scattered = salted(rows, F.pmod(F.xxhash64(*hashable), count))
+    copies = salted(summary, F.explode(F.sequence(F.lit(0), count - 1)))
+    return scattered.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
+def _partitions(rows: DataFrame) -> int:
     spark = rows.sparkSession
-    partitions = max(
+    return max(
         spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
     )
-    return rows.repartition(partitions, *keys)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` over all cores, ahead of work that costs far more than its bytes.
+
+    Adaptive execution sizes tasks by bytes and would merge such partitions; it leaves an explicit
+    number alone.
+    """
+    return rows.repartition(_partitions(rows), *keys)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

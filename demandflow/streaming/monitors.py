@@ -10,6 +10,7 @@ from demandflow.operators.features import combine_means, daily_features
 from demandflow.operators.lines import trend_summaries
 from demandflow.operators.monitoring import interval_alerts
 from demandflow.operators.runs import Criterion, best_per_experiment
+from demandflow.operators.scaling import lookup
 from demandflow.operators.trends import add_tallies, monthly_tally
 from demandflow.plans.preparation import feature_table, rebuild_features, refresh_features
 from demandflow.sources.tables import Table
@@ -65,7 +66,8 @@ class StoreAccuracy(StreamJob):
         self.ledger.insert_new(batch)
         for step, readings in self.ledger.pending_for(self.pairs):
             days = daily_features(readings)
-            pairs = accuracy.distinct_forecasts(self.issued.join(days, accuracy.DAY_KEY))
+            of_days = lookup(self.issued, days, accuracy.DAY_KEY, "inner")
+            pairs = accuracy.distinct_forecasts(of_days)
             stored = self.pairs.matching(days.select(accuracy.DAY_KEY))
             if stored is not None:
                 pairs = combine_means(pairs, stored, self.pairs.key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandflow.operators import registry, seasonal_model, weekday_model
 from demandflow.operators.features import daily_features
 from demandflow.operators.quality import enforce_key
-from demandflow.operators.scaling import with_position
+from demandflow.operators.scaling import salted_lookup, with_position
 from demandflow.operators.series import series_weeks
 from demandflow.queries import accuracy, exploration, fitting, forecasts, training
 from demandflow.queries.chain import Chain
@@ -18,13 +18,17 @@ from demandflow.queries.chain import Chain
 @contextmanager
 def configured(spark, **settings):
     keys = {f"spark.sql.{name.replace('_', '.')}": value for name, value in settings.items()}
+    before = {key: spark.conf.get(key, None) for key in keys}
     for key, value in keys.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @pytest.fixture(autouse=True)
@@ -102,8 +106,11 @@ def test_a_hot_series_is_averaged_before_it_is_shuffled_by_series(spark, small_d
     assert by_series < by_week < combine
 
 
-def test_only_the_production_run_is_read_and_parsed_once(spark, small_dir):
-    plan = plan_of(forecasts.forecast_totals(spark, small_dir))
+@pytest.mark.parametrize(
+    "query", [forecasts.forecast_totals, forecasts.forecast_with_history, forecasts.score_rows]
+)
+def test_only_the_production_run_is_read_and_parsed_once(spark, small_dir, static_plans, query):
+    plan = plan_of(query(spark, small_dir))
     assert "EqualTo(run_id," in plan
     assert plan.count("from_json(ArrayType(StructType(StructField(mode,") == 1
 
@@ -136,6 +143,20 @@ def test_a_hot_model_name_is_split_over_tasks(spark):
     assert [row.version for row in served if row.name == "hot"] == ["60000"]
 
 
+@pytest.mark.parametrize("hot_key", ["5", "NULL"])
+def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, static_plans, hot_key):
+    key = f"int(if(id % 3 = 0, {hot_key}, id % 500)) AS k"
+    rows = spark.range(240_000).selectExpr("id", key, "map(1, 2) AS unhashable")
+    summary = spark.range(400).selectExpr("id AS k", "2 * id AS twice")
+    with configured(spark, shuffle_partitions=32):
+        joined = salted_lookup(rows, summary, ["k"])
+        is_right = F.expr("twice <=> if(k < 400, 2 * k, NULL)")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right))
+        _, sizes, right = zip(*tasks.collect())
+    assert sum(sizes) == sum(right) == 240_000
+    assert max(sizes) < 240_000 / 10
+
+
 def test_positions_run_on_across_partitions(spark):
     rows = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("value"))
     with configured(spark, adaptive_coalescePartitions_enabled=False):

@@ -24,9 +24,3 @@ def parse_day(text: Column) -> Column:
 def days_between(first: date, last: date) -> Column:
     """An array of the dates from `first` to `last`, both included."""
     return F.expr(f"sequence(DATE '{first}', DATE '{last}')")
-
-
-def by_weekday(aggregate: str) -> str:
-    """SQL for an array of the aggregate over each `weekday`, from Sunday (1) to Saturday (7)."""
-    entries = (f"{aggregate} FILTER (WHERE weekday = {weekday})" for weekday in range(1, 8))
-    return f"array({', '.join(entries)})"

@@ -12,6 +12,7 @@ where t counts the days since `start_day`, and `sigma` is the spread of the nois
 """
 
 import math
+from collections.abc import Callable
 from datetime import date
 from statistics import NormalDist
 
@@ -42,8 +43,8 @@ _IS_COMPLETE = f"""
 # The trend on day ds of a model that has no change points.
 STRAIGHT_TREND = "(model.level + model.slope * datediff(ds, start_day))"
 
-# As many yearly waves as the seasonal estimator fits.
-_USUAL_WAVES = 10
+# As many change points and yearly waves as the seasonal estimator fits.
+USUAL_BENDS, USUAL_WAVES = 25, 10
 
 
 def parse_model(text: str) -> Column:
@@ -89,10 +90,30 @@ def straight_model() -> Column:
     return F.expr(f"CAST(struct({fields}) AS struct<{MODEL_FIELDS}>)")
 
 
-def trend_term(day: str = "ds") -> Column:
+def _sum_of_terms(array: str, term: Callable[[str, str], str], spelled_out: int) -> str:
+    """SQL for the sum of `term(entry, k)` over the entries k = 1, 2, ... of an array.
+
+    Spark interprets lambdas but compiles plain arithmetic, which is several times as fast. So the
+    first terms are spelled out, and only those of an unusually long array take the lambda.
+    """
+
+    def nth(k: object) -> str:
+        return term(f"get({array}, {k} - 1)", str(k))
+
+    first = [f"coalesce({nth(k)}, 0D)" for k in range(1, spelled_out + 1)]
+    rest = array_sum(f"sequence({spelled_out + 1}, size({array}))", nth("entry"))
+    return " + ".join([*first, f"if(size({array}) > {spelled_out}, {rest}, 0D)"])
+
+
+def trend_term(day: str = "ds", expected_bends: int = USUAL_BENDS) -> Column:
+    """The model's trend on a day. `expected_bends` affects only the speed."""
     t = f"double(datediff({day}, start_day))"
-    bends = array_sum("model.changepoints", f"entry.delta * greatest({t} - entry.day, 0D)")
-    return F.expr(f"model.level + model.slope * {t} + {bends}")
+    bends = _sum_of_terms(
+        "model.changepoints",
+        lambda bend, _: f"{bend}.delta * greatest({t} - {bend}.day, 0D)",
+        expected_bends,
+    )
+    return F.expr(f"model.level + model.slope * {t} + ({bends})")
 
 
 def weekly_term() -> Column:
@@ -100,20 +121,13 @@ def weekly_term() -> Column:
 
 
 def yearly_term() -> Column:
-    """The sum of the model's yearly waves on the day ds.
-
-    Spark interprets lambdas but compiles plain arithmetic, which is several times as fast. So the
-    usual waves are spelled out, and only those of a longer list take the lambda.
-    """
-
-    def wave(k: int | str) -> str:
-        weights = f"get(model.yearly, {k} - 1)"
-        angle = f"{k} * (unix_date(ds) * {2 * math.pi / DAYS_PER_YEAR}D)"
-        return f"{weights}.sin * sin({angle}) + {weights}.cos * cos({angle})"
-
-    usual = " + ".join(f"coalesce({wave(k)}, 0D)" for k in range(1, _USUAL_WAVES + 1))
-    further = array_sum(f"sequence({_USUAL_WAVES + 1}, size(model.yearly))", wave("entry"))
-    return F.expr(f"{usual} + if(size(model.yearly) > {_USUAL_WAVES}, {further}, 0D)")
+    angle = f"(unix_date(ds) * {2 * math.pi / DAYS_PER_YEAR}D)"
+    waves = _sum_of_terms(
+        "model.yearly",
+        lambda wave, k: f"{wave}.sin * sin({k} * {angle}) + {wave}.cos * cos({k} * {angle})",
+        USUAL_WAVES,
+    )
+    return F.expr(waves)
 
 
 def holiday_term() -> Column:

@@ -9,6 +9,7 @@ from demandflow.config import INTERVAL_WIDTH, SERIES_IDS, ForecastWindow, Series
 from demandflow.functions.dates import days_between, midnight_utc
 from demandflow.functions.expressions import any_null, named, ts_id
 from demandflow.functions.model import (
+    USUAL_BENDS,
     apply_season,
     holiday_term,
     interval_factor,
@@ -41,7 +42,10 @@ def with_yhat(
 
 
 def with_prediction(
-    rows: DataFrame, interval_width: float = INTERVAL_WIDTH, holidays: DataFrame | None = None
+    rows: DataFrame,
+    interval_width: float = INTERVAL_WIDTH,
+    holidays: DataFrame | None = None,
+    expected_bends: int = USUAL_BENDS,
 ) -> DataFrame:
     """Add the components, yhat and its interval for each row's day `ds`; null without a model.
 
@@ -50,7 +54,7 @@ def with_prediction(
     seasons = {"weekly": weekly_term(), "yearly": yearly_term()}
     if holidays is not None:
         rows, seasons["holiday_effect"] = mark_days(rows, holidays), holiday_term()
-    return with_yhat(rows, trend_term(), seasons, interval_width)
+    return with_yhat(rows, trend_term("ds", expected_bends), seasons, interval_width)
 
 
 def future_frame(series: DataFrame, window: ForecastWindow) -> DataFrame:
@@ -70,7 +74,7 @@ def forecast(
     The models are spread out, and their past bends are summed, before the days multiply the rows.
     """
     ready = spread(models, ids).withColumn("model", straightened_until(window.first_day))
-    return with_prediction(future_frame(ready, window), interval_width, holidays)
+    return with_prediction(future_frame(ready, window), interval_width, holidays, expected_bends=0)
 
 
 def forecast_table_rows(predictions: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
 from demandflow.functions.expressions import named
+from demandflow.functions.weeks import sunday_of
 from demandflow.operators.lines import around_lines, fit_lines, shrunk_mean
-from demandflow.operators.series import sunday_of
 
 
 def country_holidays(calendar: DataFrame, country: str) -> DataFrame:

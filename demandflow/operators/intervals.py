@@ -42,11 +42,12 @@ def forecast_with_trend_uncertainty(
     in closed form and without sampling. A trend that never bent is not therefore certain, so each
     rate is blended with that of all models, relative to their size.
     """
+    last_trend = trend_term("origin", expected_bends=0)
     described = models.withColumn("origin", F.lit(window.origin)).withColumns(
         {
             "lifetime": F.expr("greatest(datediff(origin, start_day), 1)"),
             "bending": F.expr(array_sum("model.changepoints", "pow(entry.delta, 2)")),
-            "size": F.pow(F.greatest(F.abs(trend_term("origin")), "model.sigma"), 2),
+            "size": F.pow(F.greatest(F.abs(last_trend), "model.sigma"), 2),
         }
     )
     # A slope that changes by the series' whole size per day is as unsteady as a trend gets.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
 from demandflow.functions.expressions import NEAR_ZERO, named
+from demandflow.functions.weeks import IS_POINT, MEAN, each_day
 from demandflow.operators.per_series import fit_each
 from demandflow.operators.series import pack_series
 from demandflow.solvers.joint_fit import fit_trend_and_factors
@@ -55,8 +56,8 @@ def joint_fits(
     weeks: DataFrame, max_steps: int = 1000, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
     """A line and weekday factors, fitted together, for series that sold twice on every weekday."""
-    sales = (f"count_if(means[{k}] > 0 AND means[{k}] < double('inf'))" for k in range(7))
-    series = pack_series(weeks, ids, named(fewest_sales=f"least({', '.join(sales)})"))
+    sales = each_day(f"count_if({IS_POINT} AND {MEAN} > 0)")
+    series = pack_series(weeks, ids, named(fewest_sales=f"least({sales})"))
     return fit_each(
         series.where("fewest_sales >= 2"),
         partial(fit_trend_and_factors, max_steps=max_steps),

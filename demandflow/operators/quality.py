@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandflow.config import SERIES_IDS
 from demandflow.functions.expressions import any_null, finite, is_finite, named
 from demandflow.functions.sketches import distinct_sketch, merged_estimate, quantile_estimates
+from demandflow.functions.weeks import each_day, sunday_of
 from demandflow.operators.features import keyed_readings
 
 KEY_VIOLATION = "null or repeated primary key"
@@ -45,8 +46,9 @@ def enforce_key(rows: DataFrame, key: Sequence[str], grouped_by: Sequence[str] =
 def faults_per_store(history: DataFrame) -> DataFrame:
     """Count each store's missing, impossible and repeated readings.
 
-    Equal rows are counted first and equal keys second, so no task ever holds all the readings of
-    a busy store or of one much-repeated key.
+    Equal rows and equal keys are each counted before they are summed by store, so no task ever
+    holds all the readings of a busy store or of one much-repeated key. The keys are counted a week
+    to a row, which makes their shuffle a seventh of the size.
     """
     faults = {
         "null_dates": "date IS NULL",
@@ -61,15 +63,21 @@ def faults_per_store(history: DataFrame) -> DataFrame:
         **{name: f"sum(if({test}, copies, 0))" for name, test in faults.items()},
         "repeated_rows": "sum(copies - 1)",
     }
-    repeated_keys = "count_if(date IS NOT NULL AND item IS NOT NULL AND row_count > 1)"
-    return (
+    of_rows = (
         history.groupBy("store", "date", "item", "sales")
         .agg(*named(copies="count(*)"))
-        .groupBy("store", "date", "item")
+        .groupBy("store")
         .agg(*named(**counts))
+    )
+    of_keys = (
+        history.where(~any_null(["date", "item"]))
+        .groupBy("store", "item", sunday_of("date"))
+        .agg(*named(repeated=each_day("int(count_if(dayofweek(date) = # + 1) > 1)", " + ")))
         .groupBy("store")
-        .agg(*named(**{name: f"sum({name})" for name in counts}, repeated_keys=repeated_keys))
+        .agg(*named(repeated_keys="sum(repeated)"))
     )
+    totals = named(**{name: f"coalesce(sum({name}), 0)" for name in [*counts, "repeated_keys"]})
+    return of_rows.unionByName(of_keys, allowMissingColumns=True).groupBy("store").agg(*totals)
 
 
 def monthly_profile(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -17,17 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS, SeriesConfig
-from demandflow.functions.dates import by_weekday
 from demandflow.functions.expressions import is_finite, named
+from demandflow.functions.weeks import DAY, IS_POINT, MEAN, by_weekday, each_day, sunday_of
 from demandflow.operators.features import keyed_readings
 from demandflow.operators.scaling import spread
 
 
-def sunday_of(day: str) -> Column:
-    """The column `sunday`: the start of a day's week, in days since 1970-01-01."""
-    return F.expr(f"unix_date({day}) - dayofweek({day}) + 1 AS sunday")
-
-
 def series_weeks(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
     """One row per series and week: its `sunday`, its `first_day` with a reading, and its `means`.
 
@@ -65,13 +60,13 @@ def pack_series(
     The days ascend, and a century of them takes under half a megabyte. `extras` are further
     aggregates over the series' weeks.
     """
-    is_point = "abs({}) < double('inf')" if finite_only else "{} IS NOT NULL"
-    days = f"filter(sequence(sunday, sunday + 6), (day, k) -> {is_point.format('means[k]')})"
-    values = f"filter(means, mean -> {is_point.format('mean')})"
-    week = f"struct(sunday, {days} AS days, {values} AS values)"
+    is_kept = IS_POINT if finite_only else f"{MEAN} IS NOT NULL"
+    days, values = (each_day(f"if({is_kept}, array({part}), array())") for part in (DAY, MEAN))
+    week = f"struct(sunday, concat({days}) AS days, concat({values}) AS values)"
     return (
-        weeks.groupBy(*ids)
-        .agg(*named(_weeks=f"sort_array(collect_list({week}))"), *extras)
+        weeks.withColumn("_week", F.expr(week))
+        .groupBy(*ids)
+        .agg(*named(_weeks="sort_array(collect_list(_week))"), *extras)
         .select("*", *named(days="flatten(_weeks.days)", values="flatten(_weeks.values)"))
         .drop("_weeks")
     )

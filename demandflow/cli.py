@@ -104,7 +104,7 @@ class Commands:
 
     def drop(self) -> None:
         """Drop the feature table, so that it can be made again with other id columns."""
-        self.workspace.drop(self.workspace.table(preparation.FEATURE_TABLE))
+        preparation.drop_features(self.workspace)
 
     def train(self) -> None:
         """Train one model per series of the feature table, and record the run."""

@@ -13,6 +13,8 @@ from demandflow.storage import materialize
 # Only this many keys are salted, which bounds the broadcast. Any other has under 0.1% of the rows.
 _MAX_HOT_KEYS = 1000
 _ROWS_PER_SALT = 2000
+# The 64-bit words of a Bloom filter. With ten million keys it still stops nine in ten other rows.
+_FILTER_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,6 +55,25 @@ def salted_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Dat
     return scattered.join(copies, [*on, "_salt"], "left").drop("_salt")
 
 
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All the rows that agree with some row of `keys`, and some others, without a shuffle of rows.
+
+    The keys are broadcast as a Bloom filter, whose size is bounded however many they are. Spark
+    adds such a filter by itself only to joins whose other side is small and filtered.
+    """
+    digest = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in keys.columns))
+    word = F.pmod("_digest", F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_digest >> {at}) & 63))" for at in (40, 46, 52)))
+    words = (
+        keys.select(digest.alias("_digest"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    hashed = rows.withColumn("_digest", digest)
+    return hashed.join(F.broadcast(words), passes, "semi").drop("_digest")
+
+
 def _partitions(rows: DataFrame) -> int:
     spark = rows.sparkSession
     return max(

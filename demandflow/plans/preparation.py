@@ -92,11 +92,17 @@ def refresh_features(
     with what earlier runs were given.
     """
     config.check(updates)
-    ledger = target.workspace.table(f"{target.table.name}_updates", ["update_id"])
+    ledger = _ledger(target.workspace, target.table.name)
     ledger.insert_new(updates.select("update_id", *config.columns))
     catch_up(target, ledger, config)
 
 
+def drop_features(workspace: Workspace, name: str = FEATURE_TABLE) -> None:
+    """Drop a feature table, whatever its key, and its memory of the updates that it took in."""
+    workspace.drop(workspace.table(name))
+    _ledger(workspace, name).drop()
+
+
 def merge_if_valid(batch: DataFrame, target: FeatureTable) -> DataFrame:
     """Merge a batch unless it has null or repeated keys, which are stored and returned instead."""
     offenders = target.workspace.table(f"{target.table.name}_refused_keys")
@@ -108,6 +114,10 @@ def merge_if_valid(batch: DataFrame, target: FeatureTable) -> DataFrame:
     return offenders.read()
 
 
+def _ledger(workspace: Workspace, name: str) -> Table:
+    return workspace.table(f"{name}_updates", ["update_id"])
+
+
 def _logged(title: str, few_rows: DataFrame) -> list[Row]:
     """Fetch and log a preview or a calendar report, neither of which grows with the series."""
     rows = few_rows.collect()

@@ -76,7 +76,8 @@ CHECKED_MODELS = f"""(
         AND {_all_entries("$.changepoints", _IS_BEND)}
         AND {_all_entries("$.yearly", _IS_WAVE)}, false) AS usable
     FROM (
-        SELECT *, CASE WHEN json_valid(model_json) THEN model_json END AS doc FROM series_models))"""
+        SELECT *, CASE WHEN json_valid(model_json) THEN model_json END AS doc
+        FROM series_models))"""
 
 USABLE_MODELS = f"""(
     SELECT run_id, store, item, rmse, (start_time AT TIME ZONE 'UTC')::DATE AS start_day,

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,4 +31,8 @@ def build_session(
     builder = SparkSession.builder.appName("demandflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        # Fits keep this number of partitions, and the default of 200 is too many for one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -11,7 +11,7 @@ _ABSOLUTE_GAIN = 1e-12
 def fit_trend_and_factors(days: np.ndarray, values: np.ndarray, max_steps: int) -> dict:
     """Fit (intercept + slope * t) * the weekday's factor, starting from the plain line.
 
-    The best factors for the line and the best line for the factors take turns until a round gains
+    The best factors for the line and the best line for the factors take turns until a step gains
     nothing. The factors, Sunday first, are then scaled to an average of 1.
     """
     time, weekday = (days - days[0]).astype(float), weekday_index(days)

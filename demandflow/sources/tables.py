@@ -12,7 +12,7 @@ already present is skipped, which makes a repeated job harmless. A table has one
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandflow.errors import ConfigError, MissingTableError, SchemaError
+from demandflow.operators.scaling import probably_among
 from demandflow.schemas import no_rows
 from demandflow.storage import OwnFolder, find, size_in_bytes
 
@@ -81,7 +82,9 @@ class Table:
         """A SELECT statement for the current rows, for use in a catalog view."""
 
         def scan(writes: list[_Write]) -> str:
-            return f"parquet.`{self.path}/{{{','.join(write.folder for write in writes)}}}`"
+            folders = ",".join(write.folder for write in writes)
+            pattern = f"{{{folders}}}" if len(writes) > 1 else folders
+            return f"parquet.`{self.path}/{pattern}`"
 
         base, changes = self._live()
         if not changes:
@@ -91,8 +94,9 @@ class Table:
     def matching(self, keys: DataFrame) -> DataFrame | None:
         """The stored rows that agree with some row of `keys`, or None if it is plain that none do.
 
-        The range of the first column is pushed into the scan. Up to MAX_BROADCAST_KEYS keys are
-        broadcast, so that a small batch never shuffles the table; more are joined by a shuffle.
+        `keys` has all or some of the key columns, and the range of its first is pushed into the
+        scan. Up to MAX_BROADCAST_KEYS keys are broadcast. More are joined by a shuffle, but only
+        with the stored rows that pass a Bloom filter of them.
         """
         if not self.exists():
             return None
@@ -101,8 +105,14 @@ class Table:
         in_range = F.col(lead).between(low, high)
         if self._scan(base + changes).where(in_range).isEmpty():
             return None
-        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct()
-        return self._merged(base, changes).where(in_range).join(wanted, keys.columns, "semi")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if count <= MAX_BROADCAST_KEYS:
+                return rows.where(in_range).join(F.broadcast(keys), keys.columns, "semi")
+            candidates = probably_among(rows.where(in_range), keys)
+            return candidates.join(keys.distinct(), keys.columns, "semi")
+
+        return self._merged(base, changes, narrow)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace all rows. The new ones may have other columns."""
@@ -186,13 +196,19 @@ class Table:
         folders = (f"{self.path}/{write.folder}" for write in writes)
         return self.spark.read.schema(self._schema(writes[0])).parquet(*folders)
 
-    def _merged(self, base: list[_Write], changes: list[_Write]) -> DataFrame:
+    def _merged(
+        self,
+        base: list[_Write],
+        changes: list[_Write],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The base with the changes applied, after `narrow` has cut both down to some keys."""
         if not changes:
-            return self._scan(base)
+            return narrow(self._scan(base))
         return self.spark.sql(
             self._merge_sql("{base}", "{changes}", self._schema(base[0]), len(changes) > 1),
-            base=self._scan(base),
-            changes=self._scan(changes).select("*", "_metadata"),
+            base=narrow(self._scan(base)),
+            changes=narrow(self._scan(changes).select("*", "_metadata")),
         )
 
     def _merge_sql(self, base: str, changes: str, schema: StructType, overlapping: bool) -> str:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandflow import schemas
-from demandflow.config import MEASURES, ForecastWindow, TuningConfig
+from demandflow.config import MEASURES, ForecastWindow, SeriesConfig, TuningConfig
 from demandflow.errors import (
     ConfigError,
     NoCandidateError,
@@ -69,6 +69,16 @@ def test_a_refresh_that_keeps_stopping_takes_each_update_once(spark, workspace):
     assert_rows(target.read().select("ds", "y", "y_count"), [(day(0), 8.0, 3), (day(1), 1.0, 1)])
 
 
+def test_a_dropped_table_can_take_the_same_updates_under_other_ids(spark, workspace):
+    rows = [(1, at(0), day(0), 1, 1, 2.0), (2, at(0), day(0), 2, 1, 4.0)]
+    for ids, means in {("item",): [(3.0,)], ("store", "item"): [(2.0,), (4.0,)]}.items():
+        config = SeriesConfig(id_cols=ids)
+        target = preparation.feature_table(workspace, config)
+        preparation.refresh_features(frame(spark, schemas.UPDATES, rows), target, config)
+        assert_rows(target.read().select("y"), means)
+        preparation.drop_features(workspace)
+
+
 def test_a_batch_is_merged_only_if_no_key_offends(spark, workspace):
     target = preparation.feature_table(workspace)
     stored, fine, twice = [(day(0), 1, item, 1.0) for item in (1, 2, 3)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandflow.operators import registry, seasonal_model, weekday_model
 from demandflow.operators.features import daily_features
 from demandflow.operators.quality import enforce_key
-from demandflow.operators.scaling import salted_lookup, with_position
+from demandflow.operators.scaling import probably_among, salted_lookup, with_position
 from demandflow.operators.series import series_weeks
 from demandflow.queries import accuracy, exploration, fitting, forecasts, training
 from demandflow.queries.chain import Chain
@@ -157,6 +157,14 @@ def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, static_plans,
     assert max(sizes) < 240_000 / 10
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    keys, rows = spark.range(10_000_000), spark.range(9_900_000, 10_100_000)
+    passed = probably_among(rows, keys).groupBy(F.col("id") < 10_000_000).count()
+    counts = dict(passed.collect())
+    assert counts[True] == 100_000
+    assert counts[False] < 10_000
+
+
 def test_positions_run_on_across_partitions(spark):
     rows = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("value"))
     with configured(spark, adaptive_coalescePartitions_enabled=False):

@@ -144,6 +144,16 @@ def test_insert_new_skips_known_keys(workspace, pairs, monkeypatch, broadcast_li
     assert_rows(table.read(), [(1, "a"), (3, "c"), (5, "e")])
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_matching_finds_the_latest_row_of_each_key(workspace, pairs, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
+    table = workspace.table("revised", ["k"])
+    for rows in ([(1, "a"), (2, "b"), (3, "c")], [(2, "x"), (3, "x")], [(3, "y")]):
+        table.upsert(pairs(*rows))
+    keys = pairs((1,), (3,), (3,), (4,), (None,)).selectExpr("int(k) AS k")
+    assert_rows(table.matching(keys), [(1, "a"), (3, "y")])
+
+
 def test_many_upserts_are_folded_into_a_snapshot(workspace, pairs, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER_UPSERTS", 2)
     table = workspace.table("busy", ["k"])

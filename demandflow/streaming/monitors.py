@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from demandflow import schemas
 from demandflow.config import SERIES_IDS
 from demandflow.operators import accuracy
-from demandflow.operators.features import combine_means, daily_features
+from demandflow.operators.features import combine_means, daily_features, keyed_readings
 from demandflow.operators.lines import trend_summaries
 from demandflow.operators.monitoring import interval_alerts
 from demandflow.operators.runs import Criterion, best_per_experiment
-from demandflow.operators.scaling import lookup
+from demandflow.operators.scaling import probably_among
 from demandflow.operators.trends import add_tallies, monthly_tally
 from demandflow.plans.preparation import feature_table, rebuild_features, refresh_features
 from demandflow.sources.tables import Table
@@ -66,9 +66,9 @@ class StoreAccuracy(StreamJob):
         self.ledger.insert_new(batch)
         for step, readings in self.ledger.pending_for(self.pairs):
             days = daily_features(readings)
-            of_days = lookup(self.issued, days, accuracy.DAY_KEY, "inner")
-            pairs = accuracy.distinct_forecasts(of_days)
-            stored = self.pairs.matching(days.select(accuracy.DAY_KEY))
+            touched = keyed_readings(readings).select(accuracy.DAY_KEY)
+            forecasts = accuracy.distinct_forecasts(probably_among(self.issued, touched))
+            pairs, stored = forecasts.join(days, accuracy.DAY_KEY), self.pairs.matching(touched)
             if stored is not None:
                 pairs = combine_means(pairs, stored, self.pairs.key)
             self.pairs.upsert(pairs, step)

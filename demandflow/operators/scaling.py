@@ -34,7 +34,7 @@ def salted_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Dat
     much alike. Here each hot key, null included, gets a number of salts that grows with its rows.
     Its rows are hashed over the salts, and its summary row is repeated for each.
     """
-    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_partitions(rows)))
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
     hot = (
         rows.groupBy(*on)
         .count()
@@ -74,7 +74,8 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return hashed.join(F.broadcast(words), passes, "semi").drop("_digest")
 
 
-def _partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to, at least one for each core."""
     spark = rows.sparkSession
     return max(
         spark.sparkContext.defaultParallelism,
@@ -89,7 +90,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would merge such partitions; it leaves an explicit
     number alone.
     """
-    return rows.repartition(_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -59,8 +59,9 @@ def train_toxicity(
         .toArrow()
         .sort_by("lot")
     )
+    toxic_share = labelled.select(F.avg("label")).first()[0]
     return ToxicityModel.fit(
-        examples["text"].combine_chunks(), examples["label"].to_numpy(), network
+        examples["text"].combine_chunks(), examples["label"].to_numpy(), network, toxic_share
     )
 
 

@@ -26,7 +26,8 @@ class Network:
 
     Embeddings are kept for the `frequent_words` most frequent words and for up to `telling_features`
     words and character n-grams that speak for toxicity. Each of the `passes` picks the worst
-    windows anew and takes `steps` steps on batches of them.
+    windows anew and takes `steps` steps on batches of them. Embeddings learn at `embedding_pace`
+    times the rate of the rest, too slowly to learn a few labelled texts by heart.
     """
 
     window_words: int = 64
@@ -38,7 +39,8 @@ class Network:
     passes: int = 2
     steps: int = 120
     batch_size: int = 64
-    learning_rate: float = 0.02
+    learning_rate: float = 0.05
+    embedding_pace: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -102,8 +104,14 @@ class ToxicityModel:
         return scores
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, network: Network = Network()) -> Self:
-        """Train on texts labelled 0 or 1. Without words of both labels, all words score 0.5."""
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, network: Network, toxic_share: float
+    ) -> Self:
+        """Train on texts labelled 0 or 1. Without words of both labels, all words score 0.5.
+
+        Training sees both labels equally often. The odds are then shifted to `toxic_share`, the
+        share of label 1 among all labelled texts, so that a score can be read as a probability.
+        """
         windows = WordWindows(texts, network.window_words, network.stride_words)
         targets = labels[windows.owners].astype(np.float32)
         if len(np.unique(targets)) < 2:
@@ -115,6 +123,7 @@ class ToxicityModel:
         weights = initial_weights(2 * network.embedding_size, network.hidden_size, random)
         model = cls(network, vocabulary, weights | {"embeddings": embeddings.astype(np.float32)})
         model._train(windows, targets, random)
+        model.weights["output_bias"] += np.log(toxic_share / (1 - toxic_share))
         return model
 
     def _logits(self, windows: WordWindows, lookup: _Lookup) -> np.ndarray:
@@ -135,8 +144,8 @@ class ToxicityModel:
             for rate in pass_rates.tolist():
                 batch = np.ravel([random.choice(own, network.batch_size // 2) for own in by_label])
                 slopes = self._slopes(lookup, *windows.take(batch), targets[batch])
-                # Slow embeddings cannot learn the few labelled texts by heart.
-                optimiser.step(slopes, dict.fromkeys(slopes, rate) | {"embeddings": rate / 40})
+                paced = {"embeddings": rate * network.embedding_pace}
+                optimiser.step(slopes, dict.fromkeys(slopes, rate) | paced)
 
     def _slopes(
         self, lookup: _Lookup, words: np.ndarray, mask: np.ndarray, targets: np.ndarray

@@ -10,6 +10,8 @@ from demandflow.llm.arrays import binary_column, bounds_of, byte_view, unroll
 # Set in the code of a whole word, and never in that of a character n-gram.
 WORD_FLAG = np.uint64(2**63)
 _NGRAM_BYTES = (4, 5, 6)
+_STEM_BYTES = (7, 8, 9, 10, 11, 12)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordWindows:
@@ -50,8 +52,8 @@ class WordWindows:
 def feature_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For all features of all words: the number of the word, and the feature's code.
 
-    The features are the word itself and the runs of four to six of its UTF-8 bytes, with its start
-    and end marked, so that a new inflection of a known stem is recognised.
+    The features are the word itself, the runs of four to six of its UTF-8 bytes with its start and
+    end marked, and its longer beginnings, so that a new inflection of a known stem is recognised.
     """
     hashes = np.fromiter(map(xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
     numbers = np.arange(len(words), dtype=np.int32)
@@ -63,4 +65,11 @@ def feature_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for size in _NGRAM_BYTES:
         owners.append(owner[room >= size])
         codes.append(next_eight[room >= size] & np.uint64(256**size - 1))
+    stems = next_eight[bounds[:-1]] & np.uint64(256 ** (_STEM_BYTES[0] - 1) - 1)
+    for size in _STEM_BYTES:
+        longer = room[bounds[numbers]] > size
+        numbers = numbers[longer]
+        stems = stems[longer] * _MIXER + data[bounds[numbers] + size - 1]
+        owners.append(numbers)
+        codes.append(stems & ~WORD_FLAG)
     return np.concatenate(owners), np.concatenate(codes)

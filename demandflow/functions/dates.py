@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+PERIODS = ("day", "week", "month", "quarter", "year")
+
+
+def start_of(day: str, period: str) -> str:
+    """SQL for the first day of a date's period. Weeks start on Monday."""
+    return day if period == "day" else f"trunc({day}, '{period}')"
 
 
 def midnight_utc(day: str) -> Column:
@@ -21,6 +27,6 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def days_between(first: date, last: date) -> Column:
-    """An array of the dates from `first` to `last`, both included."""
-    return F.expr(f"sequence(DATE '{first}', DATE '{last}')")
+def days_between(first: date, last: date, step: int = 1) -> Column:
+    """An array of the dates from `first` to `last`, both included, `step` days apart."""
+    return F.expr(f"sequence(DATE '{first}', DATE '{last}', INTERVAL {step} DAYS)")

@@ -1,5 +1,6 @@
 """Issued forecasts, and how they compare with what was sold."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,10 +60,26 @@ def series_accuracy(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("origin", *SERIES_IDS).agg(*error_measures(["pairs", *MEASURES]))
 
 
-def store_accuracy(pairs: DataFrame) -> DataFrame:
-    """Accuracy per issue and store. A store none of whose y is finite is left with 0 `pairs`."""
-    stores = pairs.withColumn("y", finite("y")).groupBy("origin", "store")
-    return stores.agg(*error_measures(["pairs", "mae", "rmse", "coverage"]))
+def error_sums(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's errors in a form that adds up. One without a finite y has 0 `pairs`."""
+    sums = named(
+        pairs="count(y)",
+        errors=f"sum({ERROR})",
+        squares=f"sum({ERROR} * {ERROR})",
+        covered=f"count_if({is_covered()})",
+    )
+    return pairs.withColumn("y", finite("y")).groupBy(*by).agg(*sums)
+
+
+def pooled_accuracy(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The accuracy of coarser groups, as far as they have pairs, from `error_sums`."""
+    measures = named(
+        pairs="sum(pairs)",
+        mae="sum(errors) / sum(pairs)",
+        rmse="sqrt(sum(squares) / sum(pairs))",
+        coverage="sum(covered) / sum(pairs)",
+    )
+    return sums.where("pairs > 0").groupBy(*by).agg(*measures)
 
 
 def accuracy_by_horizon(pairs: DataFrame) -> DataFrame:

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from demandflow.config import SeriesConfig
 from demandflow.errors import NothingTrainedError
+from demandflow.functions.dates import start_of
 from demandflow.functions.expressions import any_null, is_finite, named, ts_id
 
 
 def keyed_readings(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:
-    """The readings that have a day and all ids, as ds, the ids and y."""
+    """The readings that have a day and all ids, as ds, the ids and y.
+
+    With the week as the unit, every reading counts for its Monday.
+    """
     config.check(readings)
-    day, target = named(ds=f"date(`{config.time_col}`)", y=f"double(`{config.target_col}`)")
+    day, target = named(
+        ds=start_of(f"date(`{config.time_col}`)", config.unit), y=f"double(`{config.target_col}`)"
+    )
     keyed = readings.where(~any_null([config.time_col, *config.id_cols]))
     return keyed.select(day, *config.id_cols, target)
 
@@ -48,7 +54,7 @@ def example_request(readings: DataFrame, config: SeriesConfig = SeriesConfig())
 
 
 def last_day(features: DataFrame) -> date:
-    """The newest day of any series, from which forecasts start unless told otherwise."""
+    """The newest day of any series."""
     newest = features.agg(F.max("ds")).first()[0]
     if newest is None:
         raise NothingTrainedError("there are no features to forecast from")

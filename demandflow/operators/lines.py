@@ -21,24 +21,19 @@ def shrunk_mean(total: str, count: str, prior_scale: str) -> str:
     return f"coalesce({total} / ({count} + pow({prior_scale}, -2)), 0D)"
 
 
-def _summarise(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    return points.groupBy(*by).agg(
-        *named(
-            points="count(y)",
-            start_day="min(ds)",
-            last_day="max(ds)",
-            level=f"avg(y) - {_SLOPE} * (avg({_DAY}) - unix_date(min(ds)))",
-            slope=_SLOPE,
-        )
-    )
-
-
 def fit_lines(points: DataFrame, by: Sequence[str] = SERIES_IDS) -> DataFrame:
     """The least-squares line of every group that has two `points` or more.
 
     `level` is the line's value on `start_day`, and `last_day` the last day that shaped it.
     """
-    return _summarise(points, by).where("points >= 2")
+    line = named(
+        points="count(y)",
+        start_day="min(ds)",
+        last_day="max(ds)",
+        level=f"avg(y) - {_SLOPE} * (avg({_DAY}) - unix_date(min(ds)))",
+        slope=_SLOPE,
+    )
+    return points.groupBy(*by).agg(*line).where("points >= 2")
 
 
 def around_lines(points: DataFrame, lines: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
@@ -67,11 +62,42 @@ def fit_trends(points: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
     )
 
 
-def trend_summaries(features: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
-    """The line of every series in one aggregation; it is null with fewer than two finite days."""
+def line_moments(features: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What a line through each group's finite days needs: their means and the sums around them."""
     days = features.withColumns({"ds": F.when(is_finite("y"), F.col("ds")), "y": finite("y")})
-    lines = _summarise(days, ids)
-    return lines.withColumnsRenamed({"start_day": "first_day", "level": "intercept"})
+    return days.groupBy(*by).agg(
+        *named(
+            points="count(y)",
+            first_day="min(ds)",
+            last_day="max(ds)",
+            mean_t=f"avg({_DAY})",
+            mean_y="avg(y)",
+            sum_tt=f"regr_sxx(y, {_DAY})",
+            sum_ty=f"regr_sxy(y, {_DAY})",
+        )
+    )
+
+
+def lines_from_moments(moments: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
+    """Each series' line from the `line_moments` of its parts; null with fewer than two points."""
+    series = f"OVER (PARTITION BY {', '.join(f'`{name}`' for name in ids)})"
+    centres = {
+        f"centre_{axis}": f"try_divide(sum(points * mean_{axis}) {series}, sum(points) {series})"
+        for axis in "ty"
+    }
+    tt, ty = (
+        f"sum(sum_t{axis} + points * (mean_t - centre_t) * (mean_{axis} - centre_{axis}))"
+        for axis in "ty"
+    )
+    slope = f"try_divide({ty}, {tt})"
+    line = named(
+        points="sum(points)",
+        first_day="min(first_day)",
+        last_day="max(last_day)",
+        intercept=f"first(centre_y) - {slope} * (first(centre_t) - unix_date(min(first_day)))",
+        slope=slope,
+    )
+    return moments.select("*", *named(**centres)).groupBy(*ids).agg(*line)
 
 
 def segment_slopes(

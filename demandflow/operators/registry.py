@@ -128,7 +128,8 @@ def lineage(
 ) -> DataFrame:
     """Trace every version to its run, its experiment, its folder and its stored models."""
     names = experiments.select("experiment_id", F.col("name").alias("experiment"))
-    run_facts = runs.join(names, "experiment_id", "left").select(
+    own = runs.select("run_id", "experiment_id", "val_mape", "artifact_uri")
+    run_facts = salted_lookup(own, names, ["experiment_id"]).select(
         "run_id", "experiment", "val_mape", "artifact_uri", F.lit(True).alias("run_found")
     )
     model_counts = stored.groupBy("run_id").agg(F.count("*").alias("stored_models"))

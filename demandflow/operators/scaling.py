@@ -13,8 +13,7 @@ from demandflow.storage import materialize
 # Only this many keys are salted, which bounds the broadcast. Any other has under 0.1% of the rows.
 _MAX_HOT_KEYS = 1000
 _ROWS_PER_SALT = 2000
-# The 64-bit words of a Bloom filter. With ten million keys it still stops nine in ten other rows.
-_FILTER_WORDS = 2**20
+_FILE_BYTES_PER_TASK = 64 * 2**20
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,25 +54,6 @@ def salted_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Dat
     return scattered.join(copies, [*on, "_salt"], "left").drop("_salt")
 
 
-def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All the rows that agree with some row of `keys`, and some others, without a shuffle of rows.
-
-    The keys are broadcast as a Bloom filter, whose size is bounded however many they are. Spark
-    adds such a filter by itself only to joins whose other side is small and filtered.
-    """
-    digest = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in keys.columns))
-    word = F.pmod("_digest", F.lit(_FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((_digest >> {at}) & 63))" for at in (40, 46, 52)))
-    words = (
-        keys.select(digest.alias("_digest"))
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(bits).alias("_bits"))
-    )
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    hashed = rows.withColumn("_digest", digest)
-    return hashed.join(F.broadcast(words), passes, "semi").drop("_digest")
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session deals a shuffle to, at least one for each core."""
     spark = rows.sparkSession
@@ -88,9 +68,19 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by `keys` over all cores, ahead of work that costs far more than its bytes.
 
     Adaptive execution sizes tasks by bytes and would merge such partitions; it leaves an explicit
-    number alone.
+    number alone. That number grows with the files behind the rows, so a task's share stays small.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    by_size = _file_bytes(rows) // _FILE_BYTES_PER_TASK
+    return rows.repartition(max(shuffle_partitions(rows), by_size), *keys)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the largest table of files that a frame reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = (s.relation().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation")
+    # Sources that do not know their size, such as databases, claim the largest one possible.
+    return max((size for size in sizes if size < 2**63 - 1), default=0)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Taking in CSV exports and queue messages: each record once, faulty ones into quarantine."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,25 +24,27 @@ class Intake:
     """The tables of one source of raw records.
 
     `log` holds the verdict on every record by its key. `readings`, which has the columns of the
-    sales history, and `quarantine` follow the log, so neither can miss a record or get it twice.
+    sales history, and `quarantine` are committed with it, so neither can miss a record or get it
+    twice.
     """
 
     def __init__(self, workspace: Workspace, source: str, key: list[str]) -> None:
         self.log = workspace.table(f"{source}_log", key)
-        self.readings = workspace.table(f"{source}_readings", schema=schemas.READINGS)
-        self.quarantine = workspace.table(f"{source}_quarantine")
+        self.readings = self.log.companion("readings", schema=schemas.READINGS)
+        self.quarantine = self.log.companion("quarantine")
 
-    def take(self, records: DataFrame) -> None:
-        self.log.insert_new(records)
-        for target, pick in ((self.readings, accepted), (self.quarantine, rejected)):
-            for label, logged in self.log.pending_for(target):
-                target.append(pick(logged), label)
+    def take(self, raw: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Parse, once, the records whose key is new. Returns the accepted readings among them."""
+        with self.log.atomically():
+            records = self.log.append(parse(self.log.unseen(raw)))
+            self.quarantine.append(rejected(records))
+            return self.readings.append(accepted(records))
 
 
 def load_exports(lines: DataFrame, workspace: Workspace) -> Intake:
     """Load the lines of export files. Lines that were loaded before add nothing."""
     intake = Intake(workspace, "export", EXPORT_KEY)
-    intake.take(parse_export_lines(lines))
+    intake.take(lines, parse_export_lines)
     return intake
 
 

@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from demandflow.config import SeriesConfig
-from demandflow.functions.expressions import ts_id
+from demandflow.errors import ConfigError
+from demandflow.functions.dates import PERIODS, start_of, utc_date
+from demandflow.functions.expressions import is_finite, ts_id
 from demandflow.operators import trends
-from demandflow.operators.features import combine_means, daily_features, keyed_readings
+from demandflow.operators.features import combine_means, daily_features, keyed_readings, last_day
 from demandflow.operators.quality import key_violations
 from demandflow.sources.feature_table import FeatureTable
-from demandflow.sources.tables import Table
 from demandflow.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -30,12 +33,20 @@ class PreparationReport:
 
 
 def feature_table(
-    workspace: Workspace, config: SeriesConfig = SeriesConfig(), name: str = FEATURE_TABLE
+    workspace: Workspace,
+    config: SeriesConfig = SeriesConfig(),
+    name: str = FEATURE_TABLE,
+    period: str = "quarter",
 ) -> FeatureTable:
-    """The daily feature table for these column roles."""
-    description = f"Mean {config.target_col} per day and {', '.join(config.id_cols)}"
-    generated = {"ts_id": ts_id(config.id_cols)}
-    return FeatureTable(workspace, name, config.feature_key, description, generated)
+    """The feature table for these column roles, partitioned by `period` and then sorted by series.
+
+    A merge rewrites the periods that it touches, so the more series, the shorter they should be.
+    """
+    if period not in PERIODS:
+        raise ConfigError(f"the period must be one of {PERIODS}, not {period!r}")
+    description = f"Mean {config.target_col} per {config.unit} and {', '.join(config.id_cols)}"
+    generated, partition = {"ts_id": ts_id(config.id_cols)}, start_of("ds", period)
+    return FeatureTable(workspace, name, config.feature_key, description, generated, partition)
 
 
 def rebuild_features(
@@ -66,41 +77,52 @@ def add_readings(
 ) -> None:
     """Fold further readings into the means of their days, once per label.
 
-    Only the keys that the readings touch are looked up and written.
+    Only the partitions that the readings touch are read and written.
     """
     features, key = daily_features(readings, config), config.feature_key
-    stored = target.table.matching(keyed_readings(readings, config).select(key))
-    if stored is None:
-        target.write(features, "insert", label, grouped_by=key)
-    else:
-        target.write(combine_means(features, stored, key), "merge", label, grouped_by=key)
-
-
-def catch_up(target: FeatureTable, source: Table, config: SeriesConfig = SeriesConfig()) -> None:
-    """Fold in the readings that were appended to `source` since the last time."""
-    for label, readings in source.pending_for(target.table):
-        add_readings(readings, target, label, config)
+    if target.table.exists():
+        days = keyed_readings(readings, config).select(key)
+        features = combine_means(features, target.table.around(days).join(days, key, "semi"), key)
+    target.write(features, "merge", label, grouped_by=key)
 
 
 def refresh_features(
     updates: DataFrame, target: FeatureTable, config: SeriesConfig = SeriesConfig()
-) -> None:
-    """One periodic run: take in the updates whose update_id has not been seen before.
+) -> DataFrame:
+    """One periodic run: take in, and return, the updates whose update_id has not been seen.
 
-    New updates are first recorded in a ledger, and the feature table then catches up with the
-    ledger. Wherever a run stops, the next one finishes its work, and `updates` may overlap freely
-    with what earlier runs were given.
+    They are recorded in the same commit as their effect on the features. So a run may stop
+    anywhere, and `updates` may overlap freely with what earlier runs were given.
     """
     config.check(updates)
-    ledger = _ledger(target.workspace, target.table.name)
-    ledger.insert_new(updates.select("update_id", *config.columns))
-    catch_up(target, ledger, config)
+    arrival = F.col("received_at") if "received_at" in updates.columns else F.current_timestamp()
+    received_at = arrival.cast("timestamp").alias("received_at")
+    offered = updates.select("update_id", received_at, *config.columns)
+    with target.atomically():
+        fresh = target.updates.append(target.updates.unseen(offered))
+        if not (fresh.isEmpty() and target.table.exists()):
+            add_readings(fresh, target, "", config)
+    return fresh
+
+
+def as_of_day(target: FeatureTable, config: SeriesConfig = SeriesConfig()) -> date:
+    """The newest day with a finite value, from which forecasts start unless told otherwise.
+
+    An update that is dated after its arrival is a slip, and cannot move this day.
+    """
+    days = target.read().where(is_finite("y"))
+    if target.updates.exists():
+        updates, key = target.updates.read(), config.feature_key
+        ahead = (F.col(config.time_col).cast("date") > utc_date("received_at")).eqNullSafe(True)
+        slips = daily_features(updates.where(ahead), config)
+        sound = keyed_readings(updates.where(~ahead), config).where(is_finite("y"))
+        days = days.join(slips, [*key, "y_count"], "anti").select("ds").union(sound.select("ds"))
+    return last_day(days)
 
 
 def drop_features(workspace: Workspace, name: str = FEATURE_TABLE) -> None:
     """Drop a feature table, whatever its key, and its memory of the updates that it took in."""
     workspace.drop(workspace.table(name))
-    _ledger(workspace, name).drop()
 
 
 def merge_if_valid(batch: DataFrame, target: FeatureTable) -> DataFrame:
@@ -114,10 +136,6 @@ def merge_if_valid(batch: DataFrame, target: FeatureTable) -> DataFrame:
     return offenders.read()
 
 
-def _ledger(workspace: Workspace, name: str) -> Table:
-    return workspace.table(f"{name}_updates", ["update_id"])
-
-
 def _logged(title: str, few_rows: DataFrame) -> list[Row]:
     """Fetch and log a preview or a calendar report, neither of which grows with the series."""
     rows = few_rows.collect()

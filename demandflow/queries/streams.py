@@ -7,13 +7,13 @@ from demandflow.plans.preparation import feature_table, rebuild_features
 from demandflow.queries.chain import Chain
 from demandflow.sources.workspace import Workspace
 from demandflow.streaming import ingest, monitors
-from demandflow.streaming.replay import in_time_order, replay
+from demandflow.streaming.replay import in_arrival_order, in_time_order, replay
 
 
 def feature_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table built from a stream of the history's readings."""
+    """The feature table built from a stream of the history's readings, late ones included."""
     job = ingest.ReadingsToFeatures(feature_table(Workspace.scratch(spark)))
-    return replay(job, in_time_order(Chain(spark, data_dir).history(), "date")).drop("y_count")
+    return replay(job, in_arrival_order(Chain(spark, data_dir).history())).drop("y_count")
 
 
 def feature_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,29 @@
 """Parquet tables whose writes happen completely or not at all.
 
-Overwriting a Parquet folder deletes the old files first, and Parquet has no MERGE. So every write
-goes to a new numbered folder and counts only once Spark has put its _SUCCESS marker there:
-
-    features/00000001-snapshot-/            all rows
-    features/00000002-upsert-updates_1/     only the keys that changed
-
-A stopped write is never seen, an upsert costs the size of its batch, and a write whose label is
-already present is skipped, which makes a repeated job harmless. A table has one writer at a time.
+A read is a plain scan. An upsert rewrites the partitions that it touches and no others. A write
+whose label has been committed is skipped, which makes a repeated job harmless. Of labels of the
+form `source#step`, such as a stream's, only each source's latest is remembered.
 """
 
 import hashlib
-import re
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandflow.errors import ConfigError, MissingTableError, SchemaError
-from demandflow.operators.scaling import probably_among
 from demandflow.schemas import no_rows
-from demandflow.storage import OwnFolder, find, size_in_bytes
+from demandflow.sources.journal import Journal
+from demandflow.storage import find
 
-MAX_BROADCAST_KEYS = 200_000
-# Upserts are folded into a snapshot once they are this many and this large a share of the table.
-COMPACT_AFTER_UPSERTS = 16
-COMPACT_AFTER_SHARE = 0.1
+# So many appends are joined into one folder, so many of those again, and so on.
+APPENDS_PER_FOLDER = 8
+_PART = "table_part"
 
-_SNAPSHOT, _APPEND, _UPSERT, _DROP = "snapshot", "append", "upsert", "drop"
+# The folders of each partition. A table without partitions has the single one "".
+Parts = dict[str, list[str]]
 
 
 def label_of(*names: str) -> str:
@@ -37,218 +31,174 @@ def label_of(*names: str) -> str:
     return hashlib.sha256("\0".join(names).encode()).hexdigest()[:32]
 
 
-class _Write(NamedTuple):
-    number: str
-    kind: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return "-".join(self)
-
-
 class Table:
-    """A table at `path`. With a declared `schema` it reads as empty until it is written."""
+    """A table at `path`. With a declared `schema` it reads as empty until it is written.
+
+    `partition` is a SQL formula whose values are dates, numbers or plain words. Where there is a
+    key, it may use only key columns. It takes effect when the table is created or overwritten.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        partition: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.journal = Journal(spark, path)
+        self.path = self.journal.path
         self.name = self.path.rsplit("/", 1)[-1]
         self.key = list(key)
-        self._declared = schema
-        self._schemas: dict[_Write, StructType] = {}
-        self._own_folders: dict[_Write, OwnFolder] = {}
+        self._declared, self._partition = schema, partition
 
-    def exists(self) -> bool:
-        return bool(self._writes())
+    def companion(
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        partition: str | None = None,
+    ) -> "Table":
+        """A further table that can change in one commit with this one, and is dropped with it."""
+        table = Table(self.spark, self.path, key, schema, partition)
+        table.journal, table.name = self.journal, f"{self.name}.{name}"
+        return table
+
+    @contextmanager
+    def atomically(self, label: str = "") -> Iterator[None]:
+        """Commit the block's writes to this table and its companions together, under a label."""
+        with self.journal.change() as state:
+            yield
+            if label:
+                source, _, step = label.partition("#")
+                state["labels"][source] = step
+
+    def step_of(self, source: str) -> str | None:
+        """The step in the latest committed label of this source."""
+        return self.journal.state()["labels"].get(source)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(write.label == label for write in self._writes())
+        source, _, step = label.partition("#")
+        return bool(label) and self.step_of(source) == step
+
+    def exists(self) -> bool:
+        return self.name in self.journal.state()["tables"]
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them after later writes."""
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. The next writes do not change the frame."""
         if self._declared and not self.exists():
             return no_rows(self.spark, self._declared)
-        return self._merged(*self._live())
-
-    def written_as(self, label: str) -> DataFrame:
-        """The rows of the write that has this label."""
-        return self._scan([next(write for write in self._writes() if write.label == label)])
+        entry = self._entry()
+        return self._scan(entry, entry["parts"], partitions)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which `rows` fall."""
+        if not (partition := self._entry()["partition"]):
+            return self.read()
+        return self.read(row[0] for row in rows.selectExpr(f"string({partition})").distinct().collect())
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One row for each key of `rows` that is not stored. Only keys in their range are read."""
+        fresh, lead = rows.dropDuplicates(self.key), self.key[0]
+        if not self.exists():
+            return fresh
+        in_range = F.col(lead).between(*rows.agg(F.min(lead), F.max(lead)).first())
+        return fresh.join(self.read().where(in_range), self.key, "anti")
 
     def as_sql(self) -> str:
         """A SELECT statement for the current rows, for use in a catalog view."""
-
-        def scan(writes: list[_Write]) -> str:
-            folders = ",".join(write.folder for write in writes)
-            pattern = f"{{{folders}}}" if len(writes) > 1 else folders
-            return f"parquet.`{self.path}/{pattern}`"
-
-        base, changes = self._live()
-        if not changes:
-            return f"SELECT * FROM {scan(base)}"
-        return self._merge_sql(scan(base), scan(changes), self._schema(base[0]), len(changes) > 1)
-
-    def matching(self, keys: DataFrame) -> DataFrame | None:
-        """The stored rows that agree with some row of `keys`, or None if it is plain that none do.
-
-        `keys` has all or some of the key columns, and the range of its first is pushed into the
-        scan. Up to MAX_BROADCAST_KEYS keys are broadcast. More are joined by a shuffle, but only
-        with the stored rows that pass a Bloom filter of them.
-        """
-        if not self.exists():
-            return None
-        lead, (base, changes) = keys.columns[0], self._live()
-        count, low, high = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        in_range = F.col(lead).between(low, high)
-        if self._scan(base + changes).where(in_range).isEmpty():
-            return None
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if count <= MAX_BROADCAST_KEYS:
-                return rows.where(in_range).join(F.broadcast(keys), keys.columns, "semi")
-            candidates = probably_among(rows.where(in_range), keys)
-            return candidates.join(keys.distinct(), keys.columns, "semi")
-
-        return self._merged(base, changes, narrow)
+        entry = self._entry()
+        if folders := [folder for part in entry["parts"].values() for folder in part]:
+            return f"SELECT * FROM parquet.`{self.path}/{{{','.join(folders)}}}`"
+        fields = StructType.fromJson(entry["schema"])
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace all rows. The new ones may have other columns."""
-        self._write(rows, _SNAPSHOT, label)
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows. In a table with a key, theirs must be new."""
-        self._write(rows, _APPEND, label)
+        if not self.has(label):
+            with self.atomically(label):
+                self.journal.state()["tables"].pop(self.name, None)
+                entry, written = self._write(rows)
+                entry["parts"] = written
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows, whose keys must be new, and return those that were added, as stored."""
+        if self.has(label):
+            return self.read([])
+        with self.atomically(label):
+            entry, written = self._write(rows)
+            added = self._scan(entry, written)
+            if not entry["parts"] or not added.isEmpty():
+                self._join_appends(entry)
+                for part, folders in written.items():
+                    entry["parts"].setdefault(part, []).extend(folders)
+                entry["appends"] += 1
+        return added
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows that share a key with `rows`, and insert the others."""
         if not self.key:
             raise ConfigError(f"table {self.name} has no key to upsert by")
-        self._write(rows, _UPSERT, label)
-        base, changes = self._live()
-        if len(changes) >= COMPACT_AFTER_UPSERTS:
-            if self._size(changes) >= COMPACT_AFTER_SHARE * self._size(base):
-                self.compact()
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append one row for every key of `rows` that the table does not hold yet.
-
-        If there is no such key, no write is left behind for other tables to catch up with.
-        """
-        fresh, known = rows.dropDuplicates(self.key), self.matching(rows.select(self.key))
-        self.append(fresh if known is None else fresh.join(known, self.key, "anti"))
-        *earlier, write = self._writes()
-        if earlier and self._scan([write]).isEmpty():
-            self._own_folders.pop(write).remove()
-
-    def pending_for(self, target: "Table") -> Iterator[tuple[str, DataFrame]]:
-        """The writes that `target` has yet to take in, each with the label to write it under."""
-        taken = {write.label for write in target._writes()}
-        for write in self._writes():
-            label = f"{self.name}_{int(write.number)}"
-            if label not in taken:
-                yield label, self._scan([write])
-
-    def compact(self) -> None:
-        """Fold the upserts into a new snapshot, so that readers no longer have to apply them."""
-        if self._live()[1]:
-            self.overwrite(self.read())
+        if self.has(label):
+            return
+        with self.atomically(label):
+            # Writing the batch first computes it once, and tells its partitions and its size.
+            entry, written = self._write(rows)
+            if touched := written.keys() & entry["parts"].keys():
+                old, new = (self._scan(entry, parts, touched) for parts in (entry["parts"], written))
+                written |= self._write(old.join(new, self.key, "anti").unionByName(new))[1]
+            entry["parts"] |= written
 
     def drop(self) -> None:
-        """Forget all rows, and remove the files that were written through this object.
+        """Forget the rows, companions and labels, and remove the files that this process wrote.
 
         Files of earlier applications become unreachable and are left to the storage's retention.
         """
-        own, self._own_folders = self._own_folders, {}
-        if any(write not in own for write in self._writes()):
-            self._write(self.spark.range(0), _DROP, "")
-        for write, folder in own.items():
-            folder.remove()
-            self._schemas.pop(write, None)
-
-    def _writes(self) -> list[_Write]:
-        writes: list[_Write] = []
-        for marker in find(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            writes.append(_Write(*marker.split("/")[-2].split("-", 2)))
-            if writes[-1].kind == _DROP:
-                writes.clear()
-        return writes
-
-    def _live(self) -> tuple[list[_Write], list[_Write]]:
-        """The latest snapshot with its appends, and the upserts since."""
-        writes = self._writes()
-        if not writes:
-            raise MissingTableError(f"nothing has been written to {self.path}")
-        live = writes[max(i for i, write in enumerate(writes) if write.kind == _SNAPSHOT) :]
-        return [w for w in live if w.kind != _UPSERT], [w for w in live if w.kind == _UPSERT]
-
-    def _size(self, writes: list[_Write]) -> int:
-        return sum(size_in_bytes(self.spark, f"{self.path}/{write.folder}") for write in writes)
-
-    def _schema(self, write: _Write) -> StructType:
-        if write not in self._schemas:
-            self._schemas[write] = self.spark.read.parquet(f"{self.path}/{write.folder}").schema
-        return self._schemas[write]
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        folders = (f"{self.path}/{write.folder}" for write in writes)
-        return self.spark.read.schema(self._schema(writes[0])).parquet(*folders)
-
-    def _merged(
-        self,
-        base: list[_Write],
-        changes: list[_Write],
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The base with the changes applied, after `narrow` has cut both down to some keys."""
-        if not changes:
-            return narrow(self._scan(base))
-        return self.spark.sql(
-            self._merge_sql("{base}", "{changes}", self._schema(base[0]), len(changes) > 1),
-            base=narrow(self._scan(base)),
-            changes=narrow(self._scan(changes).select("*", "_metadata")),
+        with self.journal.change() as state:
+            state.update(tables={}, labels={})
+
+    def _entry(self) -> dict:
+        if entry := self.journal.state()["tables"].get(self.name):
+            return entry
+        raise MissingTableError(f"nothing has been written to {self.name} in {self.path}")
+
+    def _scan(self, entry: dict, parts: Parts, only: Iterable[str] | None = None) -> DataFrame:
+        wanted = parts if only is None else parts.keys() & set(only)
+        folders = [f"{self.path}/{folder}" for part in sorted(wanted) for folder in parts[part]]
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return no_rows(self.spark, schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame) -> tuple[dict, Parts]:
+        """Write rows in the table's layout. Returns the table's entry and the new folders."""
+        fresh = {"schema": rows.schema.toNullable().jsonValue(), "partition": self._partition}
+        tables = self.journal.state()["tables"]
+        entry = tables.setdefault(self.name, fresh | {"parts": {}, "appends": 0})
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(entry["schema"])}
+        if dict(rows.dtypes) != stored:
+            raise SchemaError(f"table {self.name} has the columns {stored}, not {dict(rows.dtypes)}")
+        rows, folder = rows.select([f"`{name}`" for name in stored]), self.journal.new_folder()
+        path = f"{self.path}/{folder}"
+        if not entry["partition"]:
+            (rows.sortWithinPartitions(self.key[0]) if self.key else rows).write.parquet(path)
+            return entry, {"": [folder]}
+        # The partition stands for the leading key column, so within it the others give the order.
+        (
+            rows.withColumn(_PART, F.expr(entry["partition"]))
+            .hint("rebalance", _PART)
+            .sortWithinPartitions(_PART, *self.key[1:])
+            .write.parquet(path, partitionBy=_PART)
         )
-
-    def _merge_sql(self, base: str, changes: str, schema: StructType, overlapping: bool) -> str:
-        columns, key = (", ".join(f"`{c}`" for c in names) for names in (schema.names, self.key))
-        latest = f"""(
-            SELECT *, row_number() OVER (
-                PARTITION BY {key}
-                ORDER BY left(substring_index(_metadata.file_path, '/', -2), 8) DESC
-            ) AS _age FROM {changes}
-        ) WHERE _age = 1"""
-        return f"""
-            SELECT {columns} FROM {base} old ANTI JOIN {changes} new USING ({key})
-            UNION ALL SELECT {columns} FROM {latest if overlapping else changes}"""
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
-            raise ConfigError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
-        finished = self._writes()
-        if label and any(write.label == label for write in finished):
-            return
-        if kind in (_APPEND, _UPSERT):
-            if finished:
-                rows = _in_layout(rows, self._schema(finished[-1]), self.name)
-            else:
-                kind = _SNAPSHOT
-        started = find(self.spark, f"{self.path}/*-*-*")
-        number = int(started[-1].split("/")[-1].split("-")[0]) + 1 if started else 1
-        write = _Write(f"{number:08d}", kind, label)
-        folder = OwnFolder(self.spark, f"{self.path}/{write.folder}")
-        if kind != _DROP:
-            self._own_folders[write] = folder
-            # Files in order of the leading key column let a filter on it skip row groups and pages.
-            rows = rows.sortWithinPartitions(self.key[0]) if self.key else rows
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder.path)
-        self._schemas[write] = rows.schema
-
-
-def _in_layout(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
-    stored = {field.name: field.dataType.simpleString() for field in schema}
-    if dict(rows.dtypes) != stored:
-        raise SchemaError(f"table {table} has the columns {stored}, not {dict(rows.dtypes)}")
-    return rows.select(schema.names)
+        parts = (found.rsplit("=", 1)[-1] for found in find(self.spark, f"{path}/{_PART}=*"))
+        return entry, {part: [f"{folder}/{_PART}={part}"] for part in parts}
+
+    def _join_appends(self, entry: dict) -> None:
+        """Keep the folders of a growing table few, rewriting each row only a few times ever."""
+        appends, count = entry["appends"], 1
+        while appends and appends % APPENDS_PER_FOLDER == 0:
+            appends, count = appends // APPENDS_PER_FOLDER, count + APPENDS_PER_FOLDER - 1
+        if count > 1 and (folders := entry["parts"].get("")):
+            folders[-count:] = self._write(self._scan(entry, {"": folders[-count:]}))[1][""]

@@ -27,8 +27,14 @@ class Workspace:
     def folder(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def table(self, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
-        return Table(self.spark, self.folder("tables", _checked_name(name)), key, schema)
+    def table(
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        partition: str | None = None,
+    ) -> Table:
+        return Table(self.spark, self.folder("tables", _checked_name(name)), key, schema, partition)
 
     def catalog_name(self, name: str) -> str:
         return f"{self.database}.{_checked_name(name)}"

@@ -28,9 +28,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def find_last(spark: SparkSession, pattern: str) -> str | None:
+    """The last by name of the paths that match a glob pattern, without fetching the others."""
+    file_system, location = _locate(spark, pattern)
+    entries = file_system.globStatus(location)
+    return entries[len(entries) - 1].getPath().toString() if entries else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.exists(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -40,6 +47,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file that appears either whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from demandflow import schemas
 from demandflow.config import SeriesConfig
 from demandflow.plans.ingestion import MESSAGE_KEY, Intake
-from demandflow.plans.preparation import add_readings, catch_up
+from demandflow.plans.preparation import add_readings
 from demandflow.sources.feature_table import FeatureTable
 from demandflow.sources.messages import parse_messages
 from demandflow.sources.workspace import Workspace
@@ -24,9 +24,12 @@ class MessageIngest(StreamJob):
         self.features = features
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.intake.take(parse_messages(batch))
-        if self.features:
-            catch_up(self.features, self.intake.readings)
+        # The log commits last. A batch that stops before that comes again with the same readings,
+        # and the features then know it by its label.
+        with self.intake.log.atomically():
+            readings = self.intake.take(batch, parse_messages)
+            if self.features:
+                add_readings(readings, self.features, label)
 
     def result(self) -> DataFrame:
         return self.intake.log.read()

@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
 No reading is ever too late, so no watermark could expire state that is kept per reading or per
-day. Such state therefore lives in tables, where a batch looks up only the keys it touches, rather
+day. Such state therefore lives in tables, where a batch reads only the part it touches, rather
 than in a state store that grows forever. Spark's own state is used where it stays small.
 """
 
@@ -43,7 +43,7 @@ class StreamJob(ABC):
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The query id lives in the checkpoint, so batches of a new checkpoint get new labels.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.process(batch, f"{query_id}_{batch_id}")
+            self.process(batch, f"{query_id}#{batch_id}")
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -5,28 +5,17 @@ from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.config import SERIES_IDS
+from demandflow.functions.dates import start_of
 from demandflow.operators import accuracy
 from demandflow.operators.features import combine_means, daily_features, keyed_readings
-from demandflow.operators.lines import trend_summaries
+from demandflow.operators.lines import line_moments, lines_from_moments
 from demandflow.operators.monitoring import interval_alerts
 from demandflow.operators.runs import Criterion, best_per_experiment
-from demandflow.operators.scaling import probably_among
 from demandflow.operators.trends import add_tallies, monthly_tally
 from demandflow.plans.preparation import feature_table, rebuild_features, refresh_features
-from demandflow.sources.tables import Table
 from demandflow.sources.workspace import Workspace
 from demandflow.streaming.job import StreamJob
 
-_SEED = "seed"
-
-
-def _whole_groups(details: Table, revised: DataFrame, summary: Table) -> DataFrame:
-    """All the detail rows behind the summary's keys that the `revised` detail rows touch."""
-    if not summary.exists():
-        return revised
-    touched = details.matching(revised.select(summary.key).distinct())
-    return revised if touched is None else touched
-
 
 class IntervalAlerts(StreamJob):
     """Appends an alert for every reading outside its model's interval.
@@ -42,7 +31,7 @@ class IntervalAlerts(StreamJob):
         self.models.overwrite(models.select(*SERIES_IDS, "start_day", "model"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.alerts.insert_new(interval_alerts(batch, self.models.read()))
+        self.alerts.append(interval_alerts(self.alerts.unseen(batch), self.models.read()))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -51,33 +40,35 @@ class IntervalAlerts(StreamJob):
 class StoreAccuracy(StreamJob):
     """Keeps each store's accuracy per forecast issue current.
 
-    `pairs` holds each forecast with the running mean of its day. A late reading revises that mean,
-    so the stores it touches are aggregated anew from their pairs instead of being added to.
+    `means` holds the running mean of each day and series, and `sums` the errors of each day, issue
+    and store. A batch reads the forecasts of its own days and sums those days anew. Nothing is
+    subtracted, so a wild value that is later revised leaves no trace.
     """
 
-    def __init__(self, workspace: Workspace, issued: DataFrame) -> None:
+    def __init__(self, workspace: Workspace, issued: DataFrame, period: str = "quarter") -> None:
         super().__init__(workspace, "store_accuracy", schemas.UPDATES)
         self.issued = issued.where(accuracy.has_interval())
-        self.ledger = workspace.table(f"{self.name}_updates", ["update_id"])
-        self.pairs = workspace.table(f"{self.name}_pairs", accuracy.FORECAST_KEY)
         self.report = workspace.table(self.name, ["origin", "store"])
+        self.ledger = self.report.companion("updates", ["update_id"])
+        partition = start_of("ds", period)
+        self.means = self.report.companion("means", accuracy.DAY_KEY, partition=partition)
+        self.sums = self.report.companion("sums", ["ds", "origin", "store"], partition=partition)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.ledger.insert_new(batch)
-        for step, readings in self.ledger.pending_for(self.pairs):
-            days = daily_features(readings)
-            touched = keyed_readings(readings).select(accuracy.DAY_KEY)
-            forecasts = accuracy.distinct_forecasts(probably_among(self.issued, touched))
-            pairs, stored = forecasts.join(days, accuracy.DAY_KEY), self.pairs.matching(touched)
-            if stored is not None:
-                pairs = combine_means(pairs, stored, self.pairs.key)
-            self.pairs.upsert(pairs, step)
-        for step, revised in self.pairs.pending_for(self.report):
-            of_stores = _whole_groups(self.pairs, revised, self.report)
-            self.report.upsert(accuracy.store_accuracy(of_stores), step)
+        with self.report.atomically():
+            fresh = self.ledger.append(self.ledger.unseen(batch))
+            days, means = keyed_readings(fresh), daily_features(fresh)
+            on_days = F.col("ds").isin([row.ds for row in days.select("ds").distinct().collect()])
+            if self.means.exists():
+                means = combine_means(means, self.means.around(days).where(on_days), self.means.key)
+            self.means.upsert(means)
+            forecasts = accuracy.distinct_forecasts(self.issued.where(on_days))
+            pairs = forecasts.join(self.means.around(days), accuracy.DAY_KEY)
+            self.sums.upsert(accuracy.error_sums(pairs, self.sums.key))
+            self.report.overwrite(accuracy.pooled_accuracy(self.sums.read(), self.report.key))
 
     def result(self) -> DataFrame:
-        return self.report.read().where(F.col("pairs") > 0)
+        return self.report.read()
 
 
 class MonthlySales(StreamJob):
@@ -85,40 +76,54 @@ class MonthlySales(StreamJob):
 
     def __init__(self, workspace: Workspace, history: DataFrame) -> None:
         super().__init__(workspace, "monthly_sales", schemas.UPDATES)
-        self.ledger = workspace.table(f"{self.name}_updates", ["update_id"])
         self.report = workspace.table(self.name)
-        self.report.overwrite(monthly_tally(history), _SEED)
+        self.ledger = self.report.companion("updates", ["update_id"])
+        self.report.overwrite(monthly_tally(history), "history")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.ledger.insert_new(batch.select("update_id", "date", "sales"))
-        for step, readings in self.ledger.pending_for(self.report):
-            self.report.overwrite(add_tallies(self.report.read(), monthly_tally(readings)), step)
+        offered = batch.select("update_id", "date", "sales")
+        with self.report.atomically():
+            fresh = self.ledger.append(self.ledger.unseen(offered))
+            self.report.overwrite(add_tallies(self.report.read(), monthly_tally(fresh)))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
 
 class TrendRefit(StreamJob):
-    """Keeps every series' straight trend current, refitting only the series a batch touches."""
+    """Keeps every series' straight trend current, refitting only the series a batch touches.
 
-    def __init__(self, workspace: Workspace, history: DataFrame) -> None:
+    `moments` holds what the regression needs of each series and period. A batch renews those of
+    the periods that it touches, so the features of the others are never read again.
+    """
+
+    def __init__(self, workspace: Workspace, history: DataFrame, period: str = "quarter") -> None:
         super().__init__(workspace, "series_trends", schemas.UPDATES)
-        self.features = feature_table(workspace, name=f"{self.name}_features")
-        self.trends = workspace.table(self.name, SERIES_IDS)
-        rebuild_features(history, self.features, label=_SEED)
-        self._refit()
+        self.features = feature_table(workspace, name=f"{self.name}_features", period=period)
+        self.moments = self.features.table.companion("moments", [*SERIES_IDS, "period"])
+        self.trends = self.features.table.companion("trends", SERIES_IDS)
+        self._period = F.expr(start_of("ds", period)).alias("period")
+        if not self.trends.exists():
+            with self.features.atomically():
+                rebuild_features(history, self.features)
+                self.moments.overwrite(self._moments_of(self.features.read()))
+                self.trends.overwrite(lines_from_moments(self.moments.read()))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        refresh_features(batch, self.features)
-        self._refit()
+        with self.features.atomically():
+            days = keyed_readings(refresh_features(batch, self.features))
+            if days.isEmpty():
+                return
+            self.moments.upsert(self._moments_of(self.features.table.around(days)))
+            series = days.select(*SERIES_IDS).distinct()
+            touched = self.moments.read().join(series, series.columns, "semi")
+            self.trends.upsert(lines_from_moments(touched))
 
     def result(self) -> DataFrame:
         return self.trends.read().where(F.col("points") >= 2)
 
-    def _refit(self) -> None:
-        for step, revised in self.features.table.pending_for(self.trends):
-            of_series = _whole_groups(self.features.table, revised, self.trends)
-            self.trends.upsert(trend_summaries(of_series), step)
+    def _moments_of(self, features: DataFrame) -> DataFrame:
+        return line_moments(features.select("*", self._period), self.moments.key)
 
 
 class BestRuns(StreamJob):

@@ -25,6 +25,12 @@ def in_time_order(rows: DataFrame, column: str, count: int = 3) -> list[DataFram
     ]
 
 
+def in_arrival_order(stored: DataFrame, count: int = 3) -> list[DataFrame]:
+    """The rows of Parquet files as batches in the order in which they were written to each file."""
+    numbered = stored.withColumn("_arrival", F.col("_metadata.row_index"))
+    return [batch.drop("_arrival") for batch in in_time_order(numbered, "_arrival", count)]
+
+
 def replay(job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:
     """Deliver the batches to the job's inbox one by one, and return the job's result.
 

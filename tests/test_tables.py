@@ -1,11 +1,12 @@
 """Tables and feature tables: what a write changes, and what a refused or stopped one does not."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from demandflow.errors import ConfigError, KeyViolationError, MissingTableError, SchemaError
-from demandflow.sources import tables
+from demandflow.errors import KeyViolationError, MissingTableError, SchemaError
 from demandflow.sources.feature_table import FeatureTable
 from demandflow.sources.workspace import Workspace
 from demandflow.storage import OwnFolder, find, scratch_folder
@@ -98,7 +99,7 @@ def test_key_and_description_can_be_read_back_without_the_catalog(spark, workspa
 def test_a_dropped_table_is_gone_with_its_files(spark, workspace, features, pairs):
     features.drop()
     features.drop()
-    assert find(spark, f"{features.table.path}/*") == []
+    assert find(spark, f"{features.table.path}/data/*") == []
     with pytest.raises(MissingTableError):
         FeatureTable.open(workspace, "pairs")
     again = FeatureTable(workspace, "pairs", ["v"])
@@ -106,7 +107,10 @@ def test_a_dropped_table_is_gone_with_its_files(spark, workspace, features, pair
     assert_rows(again.read(), [("z",)])
 
 
-def test_dropping_hides_but_keeps_what_another_application_wrote(spark, workspace, features):
+def test_dropping_hides_but_keeps_what_another_application_wrote(
+    spark, workspace, features, monkeypatch
+):
+    monkeypatch.setattr("demandflow.sources.journal._own_folders", defaultdict(dict))
     files = find(spark, f"{features.table.path}/*/*")
     other = FeatureTable.open(workspace, "pairs")
     other.drop()
@@ -131,37 +135,56 @@ def test_a_label_is_written_once(workspace, pairs):
     for label in ("first", "second-try.2", "first", "second-try.2"):
         table.append(pairs((1, label)), label)
     assert_rows(table.read(), [(1, "first"), (1, "second-try.2")])
-    with pytest.raises(ConfigError):
-        table.append(pairs(), "../elsewhere")
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_insert_new_skips_known_keys(workspace, pairs, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
+def test_only_the_latest_step_of_a_source_is_remembered(workspace, pairs):
+    table = workspace.table("log")
+    for label in ("stream#0", "stream#1", "stream#1"):
+        table.append(pairs((1, label)), label)
+    assert (table.read().count(), table.journal.state()["labels"]) == (2, {"stream": "1"})
+
+
+def test_unseen_skips_known_keys(workspace, pairs):
     table = workspace.table("ledger", ["k"])
     for batch in (pairs(), pairs((1, "a"), (1, "a"), (5, "e")), pairs((5, "x"), (3, "c")), pairs()):
-        table.insert_new(batch)
+        table.append(table.unseen(batch))
     assert_rows(table.read(), [(1, "a"), (3, "c"), (5, "e")])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_matching_finds_the_latest_row_of_each_key(workspace, pairs, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
-    table = workspace.table("revised", ["k"])
-    for rows in ([(1, "a"), (2, "b"), (3, "c")], [(2, "x"), (3, "x")], [(3, "y")]):
-        table.upsert(pairs(*rows))
-    keys = pairs((1,), (3,), (3,), (4,), (None,)).selectExpr("int(k) AS k")
-    assert_rows(table.matching(keys), [(1, "a"), (3, "y")])
-
-
-def test_many_upserts_are_folded_into_a_snapshot(workspace, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_UPSERTS", 2)
-    table = workspace.table("busy", ["k"])
-    for step in range(3):
-        table.upsert(pairs((0, str(step)), (step + 1, "new")), f"step{step}")
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 1
-    assert_rows(table.read(), [(0, "2"), (1, "new"), (2, "new"), (3, "new")])
-    assert table.has("step1")
+def test_fifty_appends_leave_few_folders(spark, workspace):
+    table = workspace.table("ledger", ["id"])
+    for number in range(50):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert_rows(table.read(), spark.range(50))
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 8
+    assert len(find(spark, f"{table.path}/data/*")) <= 16
+
+
+def test_companions_change_together_or_not_at_all(workspace, pairs):
+    table = workspace.table("main", ["k"])
+    notes = table.companion("notes")
+    with pytest.raises(PySparkException, match="lost"), table.atomically("job"):
+        notes.append(pairs((1, "a")))
+        table.upsert(breaking(pairs((2, "b"))))
+    assert not (notes.exists() or table.exists() or table.has("job"))
+
+
+def test_a_second_writer_cannot_overwrite_a_commit(workspace, pairs):
+    one, other = workspace.table("shared"), workspace.table("shared")
+    with pytest.raises(FileExistsError), one.atomically():
+        one.append(pairs((1, "slow")))
+        other.append(pairs((2, "fast")))
+    assert_rows(one.read(), [(2, "fast")])
+
+
+def test_a_partitioned_table_is_published_empty_or_filled(spark, workspace, pairs):
+    table = FeatureTable(workspace, "parted", ["k"], partition="k DIV 10")
+    table.write(pairs())
+    assert spark.table(workspace.catalog_name("parted")).dtypes == pairs().dtypes
+    table.write(pairs((1, "a"), (-25, "b"), (31, "c")))
+    FeatureTable.open(workspace, "parted").write(pairs((31, "d"), (32, "e")))
+    assert_rows(table.table.around(pairs((30,), (77,))), [(31, "d"), (32, "e")])
+    assert_rows(spark.table(workspace.catalog_name("parted")), table.read())
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(workspace):

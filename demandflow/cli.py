@@ -9,11 +9,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from demandflow.config import HORIZON, ForecastWindow, SeriesConfig, TuningConfig
+from demandflow.config import DAYS_PER_UNIT, HORIZON, SeriesConfig, TuningConfig
 from demandflow.errors import ConfigError, DemandflowError
-from demandflow.operators.features import last_day
+from demandflow.functions.dates import PERIODS
 from demandflow.operators.holidays import country_holidays
 from demandflow.operators.registry import STAGES, run_at
+from demandflow.operators.series import series_weeks
 from demandflow.plans import inference, preparation, selection
 from demandflow.plans.charts import save_charts
 from demandflow.plans.lifecycle import Lifecycle
@@ -41,21 +42,24 @@ _OPTIONS = {
     "--experiment": {"required": True, "help": "name of the experiment"},
     "--estimator": {"default": TREND_SEASON, "choices": ESTIMATORS},
     "--trials": {"type": int, "default": TuningConfig.max_eval, "help": "trials per series"},
+    "--adaptive-trials": {"type": int, "default": 0, "help": "trials chosen from earlier scores"},
+    "--seed": {"type": int, "default": TuningConfig.seed, "help": "seed of the drawn trials"},
+    "--charts": {"action": "store_true", "help": "save the data of the run's charts"},
     "--model": {"required": True, "help": "name of the registered model"},
     "--model-uri": {"required": True, "help": "runs:/<run id>/model or models:/<name>/<stage>"},
     "--version": {"required": True, "help": "version of the registered model"},
     "--stage": {"required": True, "choices": STAGES},
     "--job-id": {"required": True, "help": "use a stopped job's id again to resume that job"},
-    "--horizon": {"type": int, "default": HORIZON, "help": "days to forecast"},
-    "--origin": {"type": date.fromisoformat, "help": "last known day; by default the features'"},
+    "--horizon": {"type": int, "help": "days or weeks to forecast"},
+    "--origin": {"type": date.fromisoformat, "help": "last known day; by default the data's"},
     "--holidays": {"help": "Parquet calendar with the columns country, ds and holiday"},
     "--country": {"help": "country whose holidays apply"},
     "--table": {"help": "table to overwrite, instead of the job's usual one"},
 }
 _SOURCE = ["--source", "--format", "--schema", "--option"]
-_HOLIDAYS = ["--holidays", "--country"]
-_FORECAST = ["--horizon", "--origin", *_HOLIDAYS]
-_TRAINING = ["--experiment", "--estimator", "--trials", *_FORECAST]
+_FORECAST = ["--horizon", "--origin"]
+_SEARCH = ["--estimator", "--trials", "--adaptive-trials", "--seed"]
+_TRAINING = ["--experiment", *_SEARCH, *_FORECAST, "--holidays", "--country", "--charts"]
 
 
 class Commands:
@@ -63,14 +67,15 @@ class Commands:
 
     def __init__(self, args: argparse.Namespace) -> None:
         self.args = args
-        self.config = SeriesConfig(args.time_col, args.target_col, tuple(args.id_cols.split(",")))
+        ids = tuple(args.id_cols.split(","))
+        self.config = SeriesConfig(args.time_col, args.target_col, ids, args.unit)
         self.spark = build_session()
         self.workspace = Workspace(self.spark, args.workspace, args.database)
         self.tracker = Tracker(self.workspace)
 
     @cached_property
     def features(self) -> FeatureTable:
-        return preparation.feature_table(self.workspace, self.config)
+        return preparation.feature_table(self.workspace, self.config, period=self.args.period)
 
     def prepare(self) -> None:
         """Replace the feature table with the daily means of a raw history."""
@@ -98,17 +103,15 @@ class Commands:
             messages = job.watch(args.source, args.format, **options)
         job.start(messages, args.interval).awaitTermination()
 
-    def compact(self) -> None:
-        """Fold the feature table's upserts into one snapshot, which is faster to read."""
-        self.features.compact()
-
     def drop(self) -> None:
         """Drop the feature table, so that it can be made again with other id columns."""
         preparation.drop_features(self.workspace)
 
     def train(self) -> None:
         """Train one model per series of the feature table, and record the run."""
-        self._trainer().train_on_features(self.features.read(), self._window())
+        origin = self.args.origin or preparation.as_of_day(self.features, self.config)
+        trainer = self._trainer()
+        trainer.train_on_features(self.features.read(), trainer.window_after(origin))
 
     def promote(self) -> None:
         """Make the experiment's best run the production version of a model."""
@@ -125,44 +128,31 @@ class Commands:
 
     def forecast(self) -> None:
         """Overwrite the forecast table from the production version of a model."""
-        inference.forecast_production(
-            self.tracker.versions.read(),
-            self.tracker.models.read(),
-            self.workspace,
-            self.args.model,
-            self._window(),
-            self.args.table or inference.FORECAST_TABLE,
-            self.config.id_cols,
-            holidays=self._holidays(),
+        args, table = self.args, self.args.table or inference.FORECAST_TABLE
+        inference.forecast_by_name(
+            self.tracker, args.model, table, origin=args.origin, horizon=args.horizon
         )
 
     def score(self) -> None:
         """Predict the day and series of every row of a source."""
-        inference.score(
-            self._source(with_target=False),
-            self.tracker.versions.read(),
-            self.tracker.models.read(),
-            self.workspace,
-            self.args.model_uri,
-            self.args.table or inference.SCORES_TABLE,
-            self.config,
-            self._holidays(),
-        )
+        table = self.args.table or inference.SCORES_TABLE
+        inference.score(self._source(with_target=False), self.tracker, self.args.model_uri, table)
 
     def charts(self) -> None:
         """Store the data behind a run's forecast, change point and component charts."""
         run_id = run_at(self.tracker.versions.read(), self.args.model_uri)
-        features = self.features.read()
-        save_charts(self.tracker, run_id, features, self._window(), self.config, self._holidays())
+        window = self.tracker.settings_of(run_id).window(self.args.origin, self.args.horizon)
+        weeks = series_weeks(self.features.read(), self.config.feature_roles)
+        save_charts(self.tracker, run_id, weeks, window)
 
     def run(self) -> None:
         """Prepare, train, promote and forecast in one go."""
-        lifecycle = Lifecycle(self._trainer(), self.args.model)
+        lifecycle = Lifecycle(self._trainer(), self.args.model, period=self.args.period)
         lifecycle.from_history(self._source(), self.args.job_id, self.args.origin)
 
     def cycle(self) -> None:
         """Refresh, train, promote and forecast in one go."""
-        lifecycle = Lifecycle(self._trainer(), self.args.model)
+        lifecycle = Lifecycle(self._trainer(), self.args.model, period=self.args.period)
         lifecycle.from_updates(self._source(), self.args.job_id, self.args.origin)
 
     def _source(self, with_target: bool = True) -> DataFrame:
@@ -171,9 +161,6 @@ class Commands:
             self.spark, args.source, self.config, args.format, args.schema, with_target, **options
         )
 
-    def _window(self) -> ForecastWindow:
-        return ForecastWindow(self.args.origin or last_day(self.features.read()), self.args.horizon)
-
     def _holidays(self) -> DataFrame | None:
         if bool(self.args.holidays) != bool(self.args.country):
             raise ConfigError("--holidays and --country go together")
@@ -183,10 +170,14 @@ class Commands:
 
     def _trainer(self) -> Trainer:
         args = self.args
-        tuning = TuningConfig(horizon=args.horizon, max_eval=args.trials)
-        return Trainer(
-            self.tracker, args.experiment, self.config, tuning, args.estimator, self._holidays()
+        tuning = TuningConfig(
+            horizon=args.horizon or round(HORIZON / DAYS_PER_UNIT[args.unit]),
+            max_eval=args.trials,
+            seed=args.seed,
+            adaptive_trials=args.adaptive_trials,
         )
+        choices = self.config, tuning, args.estimator, self._holidays(), args.charts
+        return Trainer(self.tracker, args.experiment, *choices)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -196,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--time-col", default=SeriesConfig.time_col)
     shared.add_argument("--target-col", default=SeriesConfig.target_col)
     shared.add_argument("--id-cols", default=",".join(SeriesConfig.id_cols))
+    shared.add_argument("--unit", default=SeriesConfig.unit, choices=DAYS_PER_UNIT)
+    shared.add_argument(
+        "--period", default="quarter", choices=PERIODS, help="partition of a new feature table"
+    )
 
     parser = argparse.ArgumentParser("demandflow", description="Demand forecasting on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
@@ -204,13 +199,12 @@ def _parser() -> argparse.ArgumentParser:
         Commands.refresh: _SOURCE,
         Commands.stream: [*_SOURCE, "--interval"],
         Commands.ingest: ["--source", "--format", "--option", "--interval"],
-        Commands.compact: [],
         Commands.drop: [],
         Commands.train: _TRAINING,
         Commands.promote: ["--experiment", "--model", "--job-id"],
         Commands.move: ["--model", "--version", "--stage"],
         Commands.forecast: ["--model", "--table", *_FORECAST],
-        Commands.score: [*_SOURCE, "--model-uri", "--table", *_HOLIDAYS],
+        Commands.score: [*_SOURCE, "--model-uri", "--table"],
         Commands.charts: ["--model-uri", *_FORECAST],
         Commands.run: [*_SOURCE, *_TRAINING, "--model", "--job-id"],
         Commands.cycle: [*_SOURCE, *_TRAINING, "--model", "--job-id"],

@@ -1,7 +1,9 @@
 """Settings shared by the jobs: column roles, the tuning budget and the days to forecast."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -13,22 +15,32 @@ MEASURES = ("mse", "rmse", "mae", "mape", "mdape", "smape", "coverage")
 ADDITIVE, MULTIPLICATIVE = MODES = ("additive", "multiplicative")
 HORIZON = 90
 INTERVAL_WIDTH = 0.8
-# A run may be served in place of another only if it can forecast this share of the other's series.
+DAYS_PER_UNIT = {"day": 1, "week": 7}
+# A challenger replaces the served version only if it can forecast this share of that one's series.
 MIN_COVERAGE = 0.9
 
 # Columns that the jobs add beside the series ids, which therefore cannot be the names of ids.
 _RESERVED_NAMES = frozenset(
     """best count cutoff day days ds effect error fit fold holiday holidays level marks means mode
     model name points residual run_id scale segment setting sigma slope status sunday total trend
-    trial ts_id values version weekday weekly weight y y_count yearly yhat""".split()
+    trial trials ts_id values version weekday weekly weight y y_count yearly yhat converged""".split()
 )
 
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+def days_in(unit: str) -> int:
+    if unit not in DAYS_PER_UNIT:
+        raise ConfigError(f"the time unit must be one of {list(DAYS_PER_UNIT)}, not {unit!r}")
+    return DAYS_PER_UNIT[unit]
+
+
 @dataclass(frozen=True)
 class SeriesConfig:
-    """Which columns of a readings table hold the day, the target and the series ids."""
+    """Which columns of a readings table hold the day, the target and the series ids.
+
+    Readings are averaged per `unit`: the day, or the week, which goes by its Monday.
+    """
 
     time_col: str = "date"
     target_col: str = "sales"
@@ -36,8 +48,7 @@ class SeriesConfig:
     unit: str = "day"
 
     def __post_init__(self) -> None:
-        if self.unit != "day":
-            raise ConfigError(f"only daily series are supported, not unit {self.unit!r}")
+        days_in(self.unit)
         if not self.id_cols or isinstance(self.id_cols, str):
             raise ConfigError("id_cols must list at least one column")
         if len(set(self.columns)) < len(self.columns):
@@ -57,7 +68,7 @@ class SeriesConfig:
     @property
     def feature_roles(self) -> "SeriesConfig":
         """The roles of the feature table's columns, in which each day has a single reading."""
-        return SeriesConfig("ds", "y", self.id_cols)
+        return SeriesConfig("ds", "y", self.id_cols, self.unit)
 
     def check(self, readings: DataFrame, with_target: bool = True) -> None:
         """Raise a SchemaError naming every configured column that is missing or mistyped."""
@@ -80,8 +91,9 @@ class SeriesConfig:
 class TuningConfig:
     """How settings are drawn, validated and compared for every series.
 
-    `trial_timeout` is recorded with a run but never reached: a fit is a fixed number of small
-    linear solves.
+    `horizon` counts in `unit`, which a trainer takes from its series. The last `adaptive_trials`
+    of the `max_eval` trials are not drawn but chosen, for each series, from its earlier scores.
+    `trial_timeout` is recorded with a run but never reached: a fit is a few small linear solves.
     """
 
     horizon: int = HORIZON
@@ -91,10 +103,17 @@ class TuningConfig:
     max_eval: int = 2
     trial_timeout: int = 7110
     seed: int = 327032298
+    adaptive_trials: int = 0
+    unit: str = "day"
 
     def __post_init__(self) -> None:
+        days_in(self.unit)
         if min(self.horizon, self.num_folds, self.max_eval) < 1:
             raise ConfigError("horizon, num_folds and max_eval must be at least 1")
+        if not 0 <= self.adaptive_trials < self.max_eval:
+            raise ConfigError("an adaptive search must start from at least one drawn trial")
+        if self.adaptive_trials and self.metric != "smape":
+            raise ConfigError("an adaptive search follows smape")
         if not 0 < self.interval_width < 1:
             raise ConfigError("interval_width must lie between 0 and 1")
         if self.metric not in MEASURES or self.metric == "coverage":
@@ -102,25 +121,58 @@ class TuningConfig:
 
     def run_params(self) -> dict[str, str]:
         """The settings that are recorded with a training run."""
-        names = ("interval_width", "num_folds", "max_eval", "trial_timeout")
+        names = ["interval_width", "num_folds", "max_eval", "trial_timeout"]
+        names += ["unit", "horizon"] if self.unit != "day" else []
         return {name: str(getattr(self, name)) for name in names}
 
 
 @dataclass(frozen=True)
 class ForecastWindow:
-    """The `horizon` days that follow `origin`, the last day of known history."""
+    """The `horizon` days or weeks that follow the one of `origin`, the last day of history."""
 
     origin: date
     horizon: int = HORIZON
+    unit: str = "day"
 
     def __post_init__(self) -> None:
+        days_in(self.unit)
         if self.horizon < 1:
             raise ConfigError("horizon must be at least 1")
 
+    @property
+    def step(self) -> int:
+        return days_in(self.unit)
+
     @property
     def first_day(self) -> date:
-        return self.origin + timedelta(days=1)
+        return self.origin + timedelta(days=self.step - self.origin.weekday() % self.step)
 
     @property
     def last_day(self) -> date:
-        return self.origin + timedelta(days=self.horizon)
+        return self.first_day + timedelta(days=self.step * (self.horizon - 1))
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """What is kept beside a run's models, so that serving them needs nothing but their name."""
+
+    config: SeriesConfig = SeriesConfig()
+    end_date: date | None = None
+    horizon: int = HORIZON
+    interval_width: float = INTERVAL_WIDTH
+
+    def window(self, origin: date | None = None, horizon: int | None = None) -> ForecastWindow:
+        """The window that the models were trained for, unless a part of it is given."""
+        if not (origin or self.end_date):
+            raise ConfigError("the models have no end date of their own; name the origin")
+        return ForecastWindow(origin or self.end_date, horizon or self.horizon, self.config.unit)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        stored = json.loads(text)
+        roles, end = stored.pop("config"), stored.pop("end_date")
+        config = SeriesConfig(**roles | {"id_cols": tuple(roles["id_cols"])})
+        return cls(config, end and date.fromisoformat(end), **stored)

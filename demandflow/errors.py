@@ -33,5 +33,9 @@ class NoProductionModelError(DemandflowError):
     """The registered model has no version that can be served."""
 
 
+class ForecastMismatchError(DemandflowError):
+    """A served forecast differs from the one that was saved when its models were trained."""
+
+
 class UnknownModelError(DemandflowError):
     """A model address or a version names nothing in the registry."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandflow.config import MEASURES
-from demandflow.functions.expressions import NEAR_ZERO, named, ratio
+from demandflow.functions.expressions import NEAR_ZERO, array_sum, named, ratio
 
 # Two scores closer than this are a tie: the difference is only the order of summation.
 SCORE_TOLERANCE = 1e-9
@@ -56,6 +56,32 @@ def validation_measures() -> list[Column]:
     return error_measures(["pairs", *MEASURES], slack=NEAR_ZERO)
 
 
+def packed_validation_measures(actual: str, predicted: str, margin: str) -> str:
+    """SQL for a struct of the same seven measures, where one row has a backtest in three arrays."""
+
+    def known(error: str) -> str:
+        return f"array_compact(zip_with({actual}, {predicted}, (y, yhat) -> {error}))"
+
+    def mean(array: str, term: str = "entry") -> str:
+        return f"try_divide({array_sum(array, term)}, size({array}))"
+
+    errors = f"""struct({known(ERROR)} AS plain, {known(SYMMETRIC_ERROR)} AS symmetric,
+        sort_array({known(RELATIVE_ERROR)}) AS relative)"""
+    middles = (f"get(e.relative, int((size(e.relative) - {back}) / 2))" for back in (0, 1))
+    covered = f"zip_with(e.plain, {margin}, (miss, room) -> double(miss <= room + {NEAR_ZERO:e}))"
+    formulas = {
+        "mse": mean("e.plain", "entry * entry"),
+        "rmse": f"sqrt({mean('e.plain', 'entry * entry')})",
+        "mae": mean("e.plain"),
+        "mape": f"if(size(e.relative) = size(e.plain), {mean('e.relative')}, NULL)",
+        "mdape": f"({' + '.join(middles)}) / 2",
+        "smape": mean("e.symmetric"),
+        "coverage": mean(covered),
+    }
+    fields = ", ".join(f"{formulas[name]} AS {name}" for name in MEASURES)
+    return f"transform(array({errors}), e -> struct({fields}))[0]"
+
+
 def beats(score: Column, rival: Column) -> Column:
     """True only if both scores exist and the first is really the lower one."""
     return F.coalesce(rival - score > SCORE_TOLERANCE, F.lit(False))

@@ -6,7 +6,8 @@ same struct, so one formula serves validation and production:
     trend  = level + slope * t + sum of delta * max(0, t - day) over the change points
     weekly = the entry of the weekday, Sunday first
     yearly = a Fourier series over the days since 1970-01-01
-    yhat   = trend + weekly + yearly, or trend * (1 + weekly + yearly) if multiplicative
+    season = weekly + yearly + the effects of the holidays whose `days` include this one
+    yhat   = trend + season, or trend * (1 + season) if multiplicative
 
 where t counts the days since `start_day`, and `sigma` is the spread of the noise.
 """
@@ -30,7 +31,7 @@ _REQUIRED_FIELDS = (
     "changepoints array<struct<day bigint, delta double>>, "
     "weekly array<double>, yearly array<struct<sin double, cos double>>, sigma double"
 )
-_HOLIDAYS_TYPE = "array<struct<name string, effect double>>"
+_HOLIDAYS_TYPE = "array<struct<name string, effect double, days array<int>>>"
 MODEL_FIELDS = f"{_REQUIRED_FIELDS}, holidays {_HOLIDAYS_TYPE}"
 
 _IS_COMPLETE = f"""
@@ -116,6 +117,17 @@ def trend_term(day: str = "ds", expected_bends: int = USUAL_BENDS) -> Column:
     return F.expr(f"model.level + model.slope * {t} + ({bends})")
 
 
+def slope_change_term() -> Column:
+    """By how much the trend's daily slope changes on the day ds."""
+    return F.expr(
+        _sum_of_terms(
+            "model.changepoints",
+            lambda bend, _: f"if({bend}.day = datediff(ds, start_day), {bend}.delta, 0D)",
+            USUAL_BENDS,
+        )
+    )
+
+
 def weekly_term() -> Column:
     return F.expr("get(model.weekly, dayofweek(ds) - 1)")
 
@@ -131,9 +143,9 @@ def yearly_term() -> Column:
 
 
 def holiday_term() -> Column:
-    """The summed effects of the day's `holidays`; those that the model never saw add nothing."""
-    effect = "if(array_contains(holidays, entry.name), coalesce(entry.effect, 0D), 0D)"
-    return F.expr(f"if(holidays IS NULL, 0D, {array_sum('model.holidays', effect)})")
+    """The summed effects of the day's holidays. A model carries the dates of those it learned."""
+    effect = "if(array_contains(entry.days, unix_date(ds)), coalesce(entry.effect, 0D), 0D)"
+    return F.expr(f"if(size(model.holidays) = 0, 0D, {array_sum('model.holidays', effect)})")
 
 
 def apply_season(season: str) -> Column:

@@ -6,23 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import INTERVAL_WIDTH, SERIES_IDS, ForecastWindow, SeriesConfig
-from demandflow.functions.dates import days_between, midnight_utc
+from demandflow.functions.dates import days_between, midnight_utc, start_of
 from demandflow.functions.expressions import any_null, named, ts_id
 from demandflow.functions.model import (
     USUAL_BENDS,
     apply_season,
     holiday_term,
     interval_factor,
+    slope_change_term,
     straightened_until,
     trend_term,
     weekly_term,
     yearly_term,
 )
-from demandflow.operators.holidays import mark_days
 from demandflow.operators.scaling import salted_lookup, spread
-from demandflow.operators.series import beside
+from demandflow.operators.series import beside, pack_series
 
-COMPONENTS = ("trend", "weekly", "yearly")
+COMPONENTS = ("trend", "weekly", "yearly", "holidays")
 PREDICTIONS = ("yhat", "yhat_lower", "yhat_upper")
 
 
@@ -42,24 +42,17 @@ def with_yhat(
 
 
 def with_prediction(
-    rows: DataFrame,
-    interval_width: float = INTERVAL_WIDTH,
-    holidays: DataFrame | None = None,
-    expected_bends: int = USUAL_BENDS,
+    rows: DataFrame, interval_width: float = INTERVAL_WIDTH, expected_bends: int = USUAL_BENDS
 ) -> DataFrame:
-    """Add the components, yhat and its interval for each row's day `ds`; null without a model.
-
-    With `holidays`, the effects that a model has learned for them apply as well.
-    """
-    seasons = {"weekly": weekly_term(), "yearly": yearly_term()}
-    if holidays is not None:
-        rows, seasons["holiday_effect"] = mark_days(rows, holidays), holiday_term()
+    """Add the components, yhat and its interval for each row's day `ds`; null without a model."""
+    seasons = {"weekly": weekly_term(), "yearly": yearly_term(), "holidays": holiday_term()}
     return with_yhat(rows, trend_term("ds", expected_bends), seasons, interval_width)
 
 
 def future_frame(series: DataFrame, window: ForecastWindow) -> DataFrame:
-    """Repeat every row for each day `ds` of the window."""
-    return series.withColumn("ds", F.explode(days_between(window.first_day, window.last_day)))
+    """Repeat every row for each day or week `ds` of the window."""
+    days = days_between(window.first_day, window.last_day, window.step)
+    return series.withColumn("ds", F.explode(days))
 
 
 def forecast(
@@ -67,28 +60,30 @@ def forecast(
     window: ForecastWindow,
     ids: Sequence[str] = SERIES_IDS,
     interval_width: float = INTERVAL_WIDTH,
-    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Predict the window with every model.
 
     The models are spread out, and their past bends are summed, before the days multiply the rows.
     """
     ready = spread(models, ids).withColumn("model", straightened_until(window.first_day))
-    return with_prediction(future_frame(ready, window), interval_width, holidays, expected_bends=0)
+    return with_prediction(future_frame(ready, window), interval_width, expected_bends=0)
 
 
-def forecast_table_rows(predictions: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
-    """The layout of a saved forecast: days as midnight UTC and values as 32-bit floats."""
-    values = named(**{name: f"float({name})" for name in (*COMPONENTS, *PREDICTIONS)})
-    return predictions.select(*ids, ts_id(ids), midnight_utc("ds").alias("ds"), *values)
+def forecast_table_rows(
+    predictions: DataFrame, ids: Sequence[str] = SERIES_IDS, precise: bool = False
+) -> DataFrame:
+    """The layout of a saved forecast, with the run and all the components that give its yhat.
+
+    Days are midnight UTC and values 32-bit floats, or if `precise` dates and 64-bit floats.
+    """
+    day = F.col("ds") if precise else midnight_utc("ds").alias("ds")
+    kind = "double" if precise else "float"
+    values = named(**{name: f"{kind}({name})" for name in (*COMPONENTS, *PREDICTIONS)})
+    return predictions.select(*ids, ts_id(ids), day, "run_id", "model.mode", *values)
 
 
 def forecast_with_history(
-    models: DataFrame,
-    points: DataFrame,
-    window: ForecastWindow,
-    ids: Sequence[str] = SERIES_IDS,
-    holidays: DataFrame | None = None,
+    models: DataFrame, points: DataFrame, window: ForecastWindow, ids: Sequence[str] = SERIES_IDS
 ) -> DataFrame:
     """Predict each model's observed days, with their y, and the window's other days."""
     models = spread(models.where(~any_null(ids)).select(*ids, "start_day", "model"), ids)
@@ -96,15 +91,41 @@ def forecast_with_history(
     actuals = named(actuals="map_from_entries(collect_list(struct(ds, y)))")
     seen = beside(models, points.where(in_window).groupBy(*ids).agg(*actuals), ids, "left")
     ahead = future_frame(seen, window).withColumn("y", F.expr("actuals[ds]")).drop("actuals")
-    days = beside(points.where(~in_window), models, ids).unionByName(ahead)
-    return with_prediction(days, holidays=holidays)
+    return with_prediction(beside(points.where(~in_window), models, ids).unionByName(ahead))
+
+
+def chart_days(
+    models: DataFrame,
+    weeks: DataFrame,
+    window: ForecastWindow,
+    ids: Sequence[str] = SERIES_IDS,
+    interval_width: float = INTERVAL_WIDTH,
+) -> DataFrame:
+    """Predict every day from a series' first point to the window's end, with y where there is one.
+
+    Each point brings the days up to the next with it, so the gaps are filled without a join.
+    """
+    first, last = (f"unix_date(DATE '{day}')" for day in (window.first_day, window.last_day))
+    since = f"coalesce(get(days, _index), {first})"
+    until = f"coalesce(get(days, _index + 1) - {window.step}, greatest({since}, {last}))"
+    own = [*ids, "start_day", "model"]
+    days = (
+        pack_series(weeks, ids)
+        .join(models.select(own), list(ids), "right")
+        .select("*", *named(_index="explode(sequence(-1, coalesce(array_size(days), 0) - 1))"))
+        .select(*own, *named(_since=since, _until=until, y="get(`values`, _index)"))
+        .where("_since <= _until")
+        .select("*", *named(_day=f"explode(sequence(_since, _until, {window.step}))"))
+        .select(*own, *named(ds="date_from_unix_date(_day)", y="if(_day = _since, y, NULL)"))
+    )
+    return with_prediction(days, interval_width).withColumn("slope_change", slope_change_term())
 
 
 def score_requests(
     requests: DataFrame,
     models: DataFrame,
     config: SeriesConfig = SeriesConfig(),
-    holidays: DataFrame | None = None,
+    interval_width: float = INTERVAL_WIDTH,
 ) -> DataFrame:
     """Predict any day of any series. Requests that cannot be served stay, with a `status`."""
     config.check(requests, with_target=False)
@@ -113,9 +134,10 @@ def score_requests(
         .when(F.col("model").isNull(), "no_model")
         .otherwise("scored")
     )
-    ids, days = config.id_cols, requests.withColumn("ds", F.col(config.time_col).cast("date"))
+    ids = config.id_cols
+    days = requests.withColumn("ds", F.expr(start_of(f"date(`{config.time_col}`)", config.unit)))
     matched = salted_lookup(days, models.select(*ids, "start_day", "model"), ids)
-    scored = with_prediction(matched, holidays=holidays)
+    scored = with_prediction(matched, interval_width)
     return scored.withColumn("status", status).drop("start_day", "model")
 
 

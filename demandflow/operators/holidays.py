@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
 from demandflow.functions.expressions import named
-from demandflow.functions.weeks import sunday_of
 from demandflow.operators.lines import around_lines, fit_lines, shrunk_mean
 
 
@@ -21,20 +20,17 @@ def country_holidays(calendar: DataFrame, country: str) -> DataFrame:
 
 
 def mark_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the `holidays` that fall on each row's day; null on ordinary days."""
-    return rows.join(holidays, "ds", "left")
-
-
-def mark_weeks(weeks: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add `marks`, the day number and name of each holiday of the week; null if it has none."""
-    marks = (
-        holidays.select(
-            sunday_of("ds"), F.unix_date("ds").alias("day"), F.explode("holidays").alias("name")
-        )
-        .groupBy("sunday")
-        .agg(*named(marks="collect_list(struct(day, name))"))
-    )
-    return weeks.join(marks, "sunday", "left")
+    """Add `is_holiday`: whether any holiday falls on the row's day."""
+    marked = rows.join(holidays.select("ds", *named(is_holiday="true")), "ds", "left")
+    return marked.fillna(False, ["is_holiday"])
+
+
+def packed_calendar(holidays: DataFrame | None) -> Column:
+    """One array with the `day` number and `name` of every holiday of a country, in that order."""
+    if holidays is None:
+        return F.expr("CAST(array() AS array<struct<day int, name string>>)")
+    marks = holidays.select(F.unix_date("ds").alias("day"), F.explode("holidays").alias("name"))
+    return marks.selectExpr("sort_array(collect_list(struct(day, name)))").scalar()
 
 
 def holiday_effects(

@@ -34,13 +34,15 @@ def forecast_with_trend_uncertainty(
     window: ForecastWindow,
     width: float = INTERVAL_WIDTH,
     ids: Sequence[str] = SERIES_IDS,
+    max_bending: float = 1.0,
 ) -> DataFrame:
     """A forecast whose interval allows for the trend to keep bending as it has in the past.
 
     A model's squared slope changes per day of its life are the rate at which the slope wanders.
     Summed over the days ahead, that gives the trend a variance of rate * h(h+1)(2h+1)/6 at lead h,
     in closed form and without sampling. A trend that never bent is not therefore certain, so each
-    rate is blended with that of all models, relative to their size.
+    rate is blended with that of all models, relative to their size. There a model counts with at
+    most `max_bending`; at 1 its slope has changed by the series' whole size per day.
     """
     last_trend = trend_term("origin", expected_bends=0)
     described = models.withColumn("origin", F.lit(window.origin)).withColumns(
@@ -50,11 +52,10 @@ def forecast_with_trend_uncertainty(
             "size": F.pow(F.greatest(F.abs(last_trend), "model.sigma"), 2),
         }
     )
-    # A slope that changes by the series' whole size per day is as unsteady as a trend gets.
     pooled_rate = (
         described.select("lifetime", *named(relative=ratio("bending", "size")))
         .where(is_finite("relative"))
-        .agg(F.expr("coalesce(sum(least(relative, 1D)) / sum(lifetime), 0D)"))
+        .agg(F.expr(f"coalesce(sum(least(relative, {max_bending}D)) / sum(lifetime), 0D)"))
     )
     rate = f"(bending + {_POOLED_DAYS} * pooled_rate * size) / (lifetime + {_POOLED_DAYS})"
     rated = described.withColumn("pooled_rate", pooled_rate.scalar()).withColumn(

@@ -13,7 +13,8 @@ from demandflow.operators.registry import (
     released_runs,
     served_versions,
 )
-from demandflow.operators.scaling import lookup
+from demandflow.operators.runs import Criterion, ranked_runs
+from demandflow.operators.scaling import lookup, salted_lookup
 
 
 def stored_in_stage(
@@ -29,7 +30,8 @@ def stored_in_stage(
 
 def all_served_models(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """The usable models of every production version, with its `name` and `version`."""
-    return usable_models(stored.join(served_versions(versions), "run_id"))
+    served = salted_lookup(stored, served_versions(versions), ["run_id"])
+    return usable_models(served.where(F.col("name").isNotNull()))
 
 
 def unserved_names(versions: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -48,13 +50,23 @@ def unserved_names(versions: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def runs_covering(
-    runs: DataFrame, stored: DataFrame, series: DataFrame, min_share: float
+def servable_ranking(
+    runs: DataFrame, stored: DataFrame, criterion: Criterion = Criterion()
 ) -> DataFrame:
-    """The runs that have usable models for at least `min_share` of the given series ids."""
-    own = stored.join(runs.select("run_id"), "run_id", "semi").join(series, series.columns, "semi")
-    covering = usable_models(own).groupBy("run_id").count()
-    return runs.join(covering.where(F.col("count") >= min_share * series.count()), "run_id", "semi")
+    """All candidates with their `place`, their usable `models`, and why one is `passed_over`."""
+    ranked = ranked_runs(runs, criterion).select("run_id", "place", criterion.metric)
+    own = salted_lookup(stored, ranked.select("run_id", "place"), ["run_id"])
+    counts = usable_models(own.where(F.col("place").isNotNull())).groupBy("run_id").count()
+    return ranked.join(counts, "run_id", "left").select(
+        *ranked.columns,
+        F.coalesce("count", F.lit(0)).alias("models"),
+        F.when(F.col("count").isNull(), "no_usable_models").alias("passed_over"),
+    )
+
+
+def filled_in(models: DataFrame, others: DataFrame, ids: Sequence[str] = SERIES_IDS) -> DataFrame:
+    """The models, and those of `others` for the series that have none."""
+    return models.unionByName(others.join(models.select(*ids), list(ids), "anti"))
 
 
 def share_covered(series: DataFrame, models: DataFrame, ids: Sequence[str] = SERIES_IDS) -> float:

@@ -1,8 +1,8 @@
 """Forecasts for series too short for a model of their own, shaped like their item elsewhere.
 
-Series with a year of sales show how a weekday and a fortnight of the year compare with an average
-day. These indexes are pooled per item and pulled towards those of the whole chain. A short series
-contributes only its level.
+Every series shows how a weekday and a fortnight of the year compare with its average day, and
+counts the more the longer it is. These indexes are pooled per item and pulled towards those of the
+whole chain. A short series then needs only its own level.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,10 @@ from demandflow.operators.forecast import future_frame
 from demandflow.operators.scaling import lookup
 from demandflow.operators.series import pack_series, unpack_series
 
-_MIN_TEACHING_POINTS = 365
+# The points of a series this long count half: its average day is still partly a season's.
+_HALF_WEIGHT_POINTS = 365
 # The chain's index counts as this many of an item's own points.
 _CHAIN_WEIGHT = 30
-# A day counts as at most this many average days, so that a keying slip cannot shape a season.
-_MAX_INDEX = 4
 
 
 def _slots(day: str) -> tuple[str, str]:
@@ -37,23 +36,29 @@ def _season(day: str) -> str:
     return " * ".join(map(index, _slots(day)))
 
 
-def _item_indexes(series: DataFrame) -> DataFrame:
-    index = f"least(greatest(y / mean_y, 0D), {_MAX_INDEX})"
+def _item_indexes(series: DataFrame, max_index: float) -> DataFrame:
+    index = f"least(greatest(y / mean_y, 0D), {max_index})"
+    weight = f"train_points / (train_points + {_HALF_WEIGHT_POINTS})"
     slots = f"explode(array({', '.join(_slots('ds'))}))"
     return (
-        unpack_series(series.where(f"train_points >= {_MIN_TEACHING_POINTS}"))
-        .select("item", *named(index=f"if(mean_y > 0, {index}, NULL)", slot=slots))
+        unpack_series(series)
+        .select("item", *named(index=f"if(mean_y > 0, {index}, NULL)", weight=weight, slot=slots))
         .groupBy("item", "slot")
-        .agg(*named(total="sum(index)", count="count(index)"))
+        .agg(*named(total="sum(weight * index)", count="sum(if(index IS NULL, 0, weight))"))
     )
 
 
-def forecast_short_series(weeks: DataFrame, window: ForecastWindow, max_points: int) -> DataFrame:
-    """Forecast the window for the series that have from 1 to `max_points` points."""
+def forecast_short_series(
+    weeks: DataFrame, window: ForecastWindow, max_points: int, max_index: float = 4
+) -> DataFrame:
+    """Forecast the window for the series that have from 1 to `max_points` points.
+
+    A day counts as at most `max_index` average days, so that a keying slip cannot shape a season.
+    """
     mean_y = f"try_divide({array_sum('`values`')}, size(days))"
     sizes = named(train_points="bigint(size(days))", mean_y=mean_y)
     series = pack_series(weeks).select("*", *sizes)
-    indexes = _item_indexes(series)
+    indexes = _item_indexes(series, max_index)
     item_profiles = indexes.groupBy("item").agg(
         *named(item_profile="map_from_entries(collect_list(struct(slot, struct(total, count))))")
     )

@@ -33,21 +33,36 @@ def fit_fail_safe(
     """
     series = pack_series(weeks, ids, finite_only=False)
     series = series.withColumn("points", F.size("days").cast("bigint"))
+    fits = fit_each(series, routine, result_schema).drop("days", "values")
+    return store_fits(fits, workspace, name, ids)
+
+
+def store_fits(
+    fits: DataFrame, workspace: Workspace, name: str, ids: Sequence[str] = SERIES_IDS
+) -> DataFrame:
+    """Store all fits as `name`, and the errors of those that failed as `name_failures`."""
     results = workspace.table(name, ids)
-    results.overwrite(fit_each(series, routine, result_schema).drop("days", "values"))
+    results.overwrite(fits)
     failed = results.read().where(F.col("status") != TRAINED)
-    workspace.table(f"{name}_failures").overwrite(failed.select(*ids, "status", "error"))
+    _report(failed.select(*ids, "status", "error"), workspace, f"{name}_failures", "failed")
     return results.read()
 
 
+def sound_models(
+    fits: DataFrame, workspace: Workspace, name: str, ids: Sequence[str] = SERIES_IDS
+) -> DataFrame:
+    """The fits that gave a model. Failed ones, and any that did not converge, are reported."""
+    models = store_fits(fits, workspace, name, ids).where(F.col("status") == TRAINED)
+    if "converged" in models.columns:
+        _report_unconverged(models, workspace, name)
+    return models
+
+
 def store_iterative_fits(fits: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """Store fits as `name`, and those that stopped at the iteration limit as `name_unconverged`."""
     results = workspace.table(name)
     results.overwrite(fits)
-    stopped = workspace.table(f"{name}_unconverged")
-    stopped.overwrite(results.read().where(~F.col("converged").eqNullSafe(True)))
-    if count := stopped.read().count():
-        log.warning("%d fits did not converge; they are listed in %s", count, stopped.path)
+    _report_unconverged(results.read(), workspace, name)
     return results.read().drop("converged")
 
 
@@ -73,3 +88,15 @@ def check_stored_models(stored: DataFrame, workspace: Workspace) -> DataFrame:
     workspace.table("typed_models", key).overwrite(loaded.where(~unusable).drop("model_json"))
     workspace.table("unusable_models", key).overwrite(loaded.where(unusable).select(stored.columns))
     return loaded
+
+
+def _report_unconverged(fits: DataFrame, workspace: Workspace, name: str) -> None:
+    stopped = fits.where(~F.col("converged").eqNullSafe(True))
+    _report(stopped, workspace, f"{name}_unconverged", "did not converge")
+
+
+def _report(fits: DataFrame, workspace: Workspace, table: str, trouble: str) -> None:
+    listing = workspace.table(table)
+    listing.overwrite(fits)
+    if count := listing.read().count():
+        log.warning("%d fits %s; they are listed in %s", count, trouble, listing.path)

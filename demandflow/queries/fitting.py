@@ -1,13 +1,12 @@
 """Trends and seasonal effects of every series, fitted at fixed settings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandflow.config import SERIES_IDS
 from demandflow.operators import holidays, iterative_trends, lines, seasonal_model, weekday_model
-from demandflow.operators.forecast import COMPONENTS, PREDICTIONS, forecast
+from demandflow.operators.forecast import PREDICTIONS, forecast
 from demandflow.operators.short_series import forecast_short_series
-from demandflow.plans.fitting import fit_fail_safe, store_iterative_fits
+from demandflow.plans.fitting import fit_fail_safe, sound_models, store_iterative_fits
 from demandflow.queries.chain import LAST_QUARTER, NEXT_QUARTER, Chain
 from demandflow.solvers.basics import fit_line
 from demandflow.sources.workspace import Workspace
@@ -41,10 +40,11 @@ def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter by component, from a joint ridge fit of trend, week and year."""
-    models = seasonal_model.ridge_models(
+    fits = seasonal_model.ridge_models(
         Chain(spark, data_dir).weeks(), changepoint_prior_scale=0.5, seasonality_prior_scale=2.0
     )
-    return forecast(models, NEXT_QUARTER).select(*SERIES_IDS, "ds", *COMPONENTS, "yhat")
+    predictions = forecast(sound_models(fits, Workspace.scratch(spark), "ridge_fits"), NEXT_QUARTER)
+    return predictions.select(*SERIES_IDS, "ds", "trend", "weekly", "yearly", "yhat")
 
 
 def fail_safe_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +75,22 @@ def multiplicative_joint_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's last quarter, predicted without having seen it, as proof of quality."""
     known = Chain(spark, data_dir).weeks(before=LAST_QUARTER)
-    models = seasonal_model.fit_models(known, min_points=MIN_OWN_MODEL_POINTS)
+    fits = seasonal_model.fit_models(known, min_points=MIN_OWN_MODEL_POINTS)
+    models = sound_models(fits, Workspace.scratch(spark), "holdout_fits")
     return forecast(models, LAST_QUARTER).select(*SERIES_IDS, "ds", *PREDICTIONS)
 
 
 def holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out last quarter from models that follow fixed and moving holidays."""
     chain = Chain(spark, data_dir)
-    models = seasonal_model.fit_models(
+    fits = seasonal_model.fit_models(
         chain.weeks(before=LAST_QUARTER),
         min_points=MIN_HOLIDAY_MODEL_POINTS,
         holidays=chain.holidays(),
     )
-    return forecast(models, LAST_QUARTER, holidays=chain.holidays()).select(
-        *SERIES_IDS, "ds", F.col("holidays").isNotNull().alias("is_holiday"), "yhat"
+    models = sound_models(fits, Workspace.scratch(spark), "holiday_fits")
+    return holidays.mark_days(forecast(models, LAST_QUARTER), chain.holidays()).select(
+        *SERIES_IDS, "ds", "is_holiday", "yhat"
     )
 
 

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.config import MEASURES, SERIES_IDS
-from demandflow.functions.expressions import ts_id
+from demandflow.config import MEASURES, SERIES_IDS, SeriesConfig, TuningConfig
+from demandflow.functions.expressions import is_finite, named, ts_id
 from demandflow.operators import weekday_model
 from demandflow.operators.features import input_series
 from demandflow.operators.folds import fold_sizes
 from demandflow.operators.forecast import PREDICTIONS, forecast
 from demandflow.operators.models import usable_models
 from demandflow.operators.runs import run_entries
-from demandflow.operators.search import series_trials
+from demandflow.operators.search import SETTING_FIELDS, series_trials
 from demandflow.plans.fitting import tune_adaptively
+from demandflow.plans.inference import check_against_training, forecast_by_name
 from demandflow.plans.lifecycle import Lifecycle
-from demandflow.plans.preparation import rebuild_features
-from demandflow.plans.training import KEPT, TREND_SEASON, TREND_WEEKDAY, Trainer
+from demandflow.plans.preparation import feature_table, rebuild_features
+from demandflow.plans.selection import promote_run
+from demandflow.plans.training import KEPT, TREND_WEEKDAY, Trainer
 from demandflow.queries.chain import (
     EXPERIMENT,
     HISTORY_END,
@@ -36,10 +38,22 @@ _SERVED_FORECAST = (
     "store bigint, item bigint, ts_id string, ds timestamp, version string, "
     "yhat float, yhat_lower float, yhat_upper float"
 )
+_DAY = "store bigint, item bigint, ds date"
+_BOUNDED = "yhat double, yhat_lower double, yhat_upper double"
 
 
-def _trainer(spark: SparkSession, estimator: str = TREND_SEASON) -> Trainer:
-    return Trainer(Tracker(Workspace.scratch(spark)), EXPERIMENT, estimator=estimator)
+def _trainer(spark: SparkSession, **choices: object) -> Trainer:
+    return Trainer(Tracker(Workspace.scratch(spark)), EXPERIMENT, **choices)
+
+
+def _train_and_promote(trainer: Trainer, history: DataFrame, name: str, **limits: int) -> DataFrame:
+    """Build a feature table, train from it, and serve that run as `name`. Returns the features."""
+    tracker, config = trainer.tracker, trainer.config
+    features = feature_table(tracker.workspace, config, f"{name}_features".replace("-", "_"))
+    rebuild_features(history, features, config)
+    run = trainer.train_on_features(features.read(), trainer.window_after(HISTORY_END), **limits)
+    promote_run(tracker.run(run.run_id), tracker.versions, name, run.run_id)
+    return features.read()
 
 
 def search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +91,11 @@ def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag, parameters and mean errors recorded for a run of the weekday model."""
-    trainer = _trainer(spark, TREND_WEEKDAY)
+    trainer = _trainer(spark, estimator=TREND_WEEKDAY)
 
     def job() -> DataFrame:
         run = trainer.train(Chain(spark, data_dir).history())
-        return run_entries(trainer.tracker.runs.read().where(F.col("run_id") == run.run_id))
+        return run_entries(trainer.tracker.run(run.run_id))
 
     return rows_or_none(spark, _RUN_ENTRIES, job)
 
@@ -97,6 +111,76 @@ def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_or_none(spark, _MODELS, job)
 
 
+def train_adaptive_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next quarter from models whose four settings were searched per series, in ten trials."""
+    chain, seeded = Chain(spark, data_dir), TuningConfig.max_eval
+    tuning = TuningConfig(max_eval=10, adaptive_trials=10 - seeded)
+    trainer = _trainer(spark, tuning=tuning, holidays=chain.holidays())
+
+    def job() -> DataFrame:
+        run = trainer.train(chain.history(), NEXT_QUARTER)
+        outcomes, predictions = (
+            trainer.tracker.artifact(run.run_id, name).read() for name in ("outcomes", "forecast")
+        )
+        found = named(
+            setting=f"from_json(model_params, '{SETTING_FIELDS}')",
+            seeded_smape=f"array_min(slice(trials.measures.smape, 1, {seeded}))",
+        )
+        kept = outcomes.select(*SERIES_IDS, "smape", *found)
+        return predictions.join(kept, list(SERIES_IDS)).select("*", "setting.*")
+
+    schema = f"{_DAY}, {SETTING_FIELDS}, smape double, seeded_smape double, {_BOUNDED}"
+    return rows_or_none(spark, schema, job)
+
+
+def training_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart data that training saves: every day of every series, by component."""
+    trainer = _trainer(spark, charts=True)
+
+    def job() -> DataFrame:
+        run = trainer.train(Chain(spark, data_dir).history(), NEXT_QUARTER)
+        chart = trainer.tracker.artifact(run.run_id, "charts/forecast").read()
+        return chart.where(F.col("ds") <= NEXT_QUARTER.last_day)
+
+    parts = "mode string, trend double, slope_change double, weekly double, yearly double"
+    return rows_or_none(spark, f"{_DAY}, y double, {parts}, {_BOUNDED}", job)
+
+
+def forecast_by_model_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two models of different settings, each served by its name alone, with all components."""
+    chain, tracker = Chain(spark, data_dir), Tracker(Workspace.scratch(spark))
+    parts = "mode string, trend double, weekly double, yearly double, holidays double"
+
+    def served(name: str, **choices: object) -> DataFrame:
+        def job() -> DataFrame:
+            trainer = Trainer(tracker, f"{EXPERIMENT}/{name}", **choices)
+            _train_and_promote(trainer, chain.history(), name, min_points=2)
+            report = forecast_by_name(tracker, name, name.replace("-", "_"), precise=True)
+            check_against_training(tracker, report)
+            absent = {c: "bigint(NULL)" for c in SERIES_IDS if c not in report.forecast.columns}
+            return report.forecast.select("*", F.lit(name).alias("name"), *named(**absent))
+
+        return rows_or_none(spark, f"name string, {_DAY}, {parts}, {_BOUNDED}", job)
+
+    two_months = TuningConfig(horizon=60, interval_width=0.95)
+    per_store = served("holiday-demand", tuning=two_months, holidays=chain.holidays())
+    return per_store.union(served("item-demand", config=SeriesConfig(id_cols=("item",))))
+
+
+def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirteen weeks ahead, from features, folds and models that all count in weeks."""
+    trainer = _trainer(spark, config=SeriesConfig(unit="week"), tuning=TuningConfig(horizon=13))
+
+    def job() -> DataFrame:
+        features = _train_and_promote(trainer, Chain(spark, data_dir).history(), MODEL_NAME)
+        sizes = named(points="count(*)", mean_y="avg(y)")
+        known = features.where(is_finite("y")).groupBy(*SERIES_IDS).agg(*sizes)
+        report = forecast_by_name(trainer.tracker, MODEL_NAME, precise=True)
+        return report.forecast.join(known, list(SERIES_IDS))
+
+    return rows_or_none(spark, f"{_DAY}, points bigint, mean_y double, {_BOUNDED}", job)
+
+
 def complete_partial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter from a new run that adds the missing series to the production models."""
     chain, trainer = Chain(spark, data_dir), _trainer(spark)
@@ -106,8 +190,7 @@ def complete_partial_run(spark: SparkSession, data_dir: str) -> DataFrame:
         models = usable_models(trainer.tracker.artifact(run.run_id, "outcomes").read())
         return forecast(models, NEXT_QUARTER).withColumn("retrained", F.col("status") != KEPT)
 
-    schema = "store bigint, item bigint, ds date, retrained boolean"
-    return rows_or_none(spark, f"{schema}, yhat double, yhat_lower double, yhat_upper double", job)
+    return rows_or_none(spark, f"{_DAY}, retrained boolean, {_BOUNDED}", job)
 
 
 def retrain_drifted_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +219,27 @@ def history_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast after one cycle in which a run on the updated features meets all earlier runs.
 
-    It covers the 90 days after the newest reading.
+    It covers the 90 days after the newest sound reading. If an earlier run wins, `winner_run` names
+    it and `from_new` marks the series that the new run fills in.
     """
     chain, trainer = Chain(spark, data_dir), _trainer(spark)
-    lifecycle = Lifecycle(trainer, MODEL_NAME)
+    lifecycle = Lifecycle(trainer, MODEL_NAME, precise=True)
 
     def job() -> DataFrame:
         trainer.tracker.import_records(
             chain.experiments(), chain.runs(), chain.stored_models(), chain.versions()
         )
         rebuild_features(chain.history(), lifecycle.features)
-        return lifecycle.from_updates(chain.updates(), "first_cycle").forecast
+        report = lifecycle.from_updates(chain.updates(), "first_cycle")
+        new_run = trainer.tracker.run(lifecycle.run_id("first_cycle")).first()
+        earlier_winner = None if report.run_id == new_run.run_id else report.run_id
+        return report.forecast.withColumns(
+            {
+                "winner_run": F.lit(earlier_winner).cast("string"),
+                "new_mape": F.lit(new_run.val_mape).cast("double"),
+                "from_new": F.col("run_id") == new_run.run_id,
+            }
+        )
 
-    return rows_or_none(spark, _SERVED_FORECAST, job)
+    outcome = "version string, winner_run string, new_mape double, from_new boolean"
+    return rows_or_none(spark, f"{_DAY}, {outcome}, {_BOUNDED}", job)

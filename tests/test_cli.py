@@ -41,7 +41,7 @@ def test_the_jobs_one_by_one_with_holidays(spark, tmp_path, run):
     assert run("refresh", *export(tmp_path / "updates.csv", range(60, 67))) == 0
     assert run("train", "--experiment", "shops", *days) == 0
     assert run("promote", "--experiment", "shops", "--model", "m", "--job-id", "1") == 0
-    assert run("forecast", "--model", "m", *days) == 0
+    assert run("forecast", "--model", "m") == 0
 
     north = spark.table(f"{tmp_path.name}.demand_forecast").where("shop = 'north'").orderBy("ds")
     week = [row.yhat for row in north.collect()]
@@ -50,14 +50,14 @@ def test_the_jobs_one_by_one_with_holidays(spark, tmp_path, run):
     (tmp_path / "requests.csv").write_text(f"day;shop\n{day(80)};south\n{day(80)};west")
     requests = ["--source", str(tmp_path / "requests.csv"), "--format", "csv", "--schema", SCHEMA]
     served = ["--model-uri", "models:/m/production"]
-    assert run("score", *requests, "--option", "sep", ";", *served, *days[2:]) == 0
+    assert run("score", *requests, "--option", "sep", ";", *served) == 0
     scored = spark.table(f"{tmp_path.name}.scored_requests").select("shop", "status", "yhat")
     assert_rows(scored, [("south", "scored", 40), ("west", "no_model", None)], tolerance=0.1)
 
-    assert run("charts", *served, *days) == 0
+    assert run("charts", *served) == 0
     assert len(list(tmp_path.glob("workspace/artifacts/*/charts/*"))) == 3
     assert run("move", "--model", "m", "--version", "1", "--stage", "Archived") == 0
-    assert run("forecast", "--model", "m", *days) == 1
+    assert run("forecast", "--model", "m") == 1
 
 
 def test_the_jobs_in_one_go(spark, tmp_path, run):
@@ -69,14 +69,22 @@ def test_the_jobs_in_one_go(spark, tmp_path, run):
     assert summary.first() == (14, "2", day(61))
 
 
-def test_a_streamed_table_can_be_compacted_and_dropped(spark, tmp_path, run):
+def test_weekly_jobs_with_an_adaptive_search_and_charts(spark, tmp_path, run):
+    job = "--experiment shops --model m --job-id 1 --unit week --period year --horizon 3".split()
+    search = "--trials 4 --adaptive-trials 2 --seed 1 --charts".split()
+    assert run("run", *export(tmp_path / "history.csv", range(1, 138)), *job, *search) == 0
+    forecast = spark.table(f"{tmp_path.name}.demand_forecast").where("shop = 'north'")
+    assert_rows(forecast.selectExpr("date(ds)"), [(day(141),), (day(148),), (day(155),)])
+    assert len(list(tmp_path.glob("workspace/artifacts/*/charts/*"))) == 3
+
+
+def test_a_streamed_table_can_be_read_and_dropped(spark, tmp_path, run):
     inbox, view = tmp_path / "inbox", f"{tmp_path.name}.demand_features"
     inbox.mkdir()
     files = ["--source", str(inbox), "--format", "csv", "--schema", SCHEMA]
     for name in ("monday.csv", "tuesday.csv"):
         export(inbox / name, [0])
         assert run("stream", *files, "--option", "header", "true") == 0
-    assert run("compact") == 0
     assert_rows(spark.table(view).select("shop", "y_count"), [("north", 2), ("south", 2)])
     assert run("drop") == 0
     assert not spark.catalog.tableExists(view)

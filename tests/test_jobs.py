@@ -1,5 +1,7 @@
 """The batch jobs: what they record, how they fail, and that they resume after a stop."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -20,9 +22,10 @@ from demandflow.plans import inference, preparation, selection
 from demandflow.plans.fitting import check_stored_models
 from demandflow.plans.lifecycle import Lifecycle
 from demandflow.plans.training import ESTIMATORS, Trainer
-from demandflow.queries import training
+from demandflow.queries import fitting, training
 from demandflow.queries.chain import EXPERIMENT, MODEL_NAME, NEXT_QUARTER
 from demandflow.queries.training_sql import CV_FOLDS
+from demandflow.solvers.seasonal import FitOptions
 from demandflow.sources.tracking import Tracker
 from demandflow.sources.workspace import Workspace
 from tests.hostile_tables import at, model_json
@@ -64,8 +67,7 @@ def test_a_refresh_that_keeps_stopping_takes_each_update_once(spark, workspace):
     for received in ([first, first], [first, second], []):
         updates = frame(spark, schemas.UPDATES, received)
         _, written = run_with_stops(lambda: preparation.refresh_features(updates, target))
-        upserted = [spark.read.parquet(path).count() for path in written if "-upsert-" in path]
-        assert upserted == ([1] if received else [])
+        assert written == ([target.table.path] if received else [])
     assert_rows(target.read().select("ds", "y", "y_count"), [(day(0), 8.0, 3), (day(1), 1.0, 1)])
 
 
@@ -113,6 +115,10 @@ def test_training_records_runs_models_and_artifacts(spark, tracker, estimator):
     untrained = artifact("untrained").select("item", "status", F.left("error", F.lit(8)))
     assert_rows(untrained, [(3, "too_short", "1 finite"), (4, "too_short", "0 finite")])
     assert artifact("model/input_example").columns == ["date", "store", "item"]
+    assert_rows(artifact("model/input_example"), [(day(0), 1, 1)])
+    own, all_runs = tracker.models_of(whole.run_id), tracker.models.read()
+    assert set(own.inputFiles()) < set(all_runs.inputFiles())
+    assert_rows(spark.read.parquet(*own.inputFiles()).select("run_id"), [(whole.run_id,)] * 2)
     assert (artifact("model/input_example").count(), artifact("forecast").count()) == (1, 14)
 
 
@@ -124,6 +130,22 @@ def test_a_series_whose_fit_breaks_is_recorded_with_its_error(spark, tracker):
     assert "overflowed" in failure.error
 
 
+def test_fits_that_reach_their_step_limit_are_listed(spark, tracker):
+    trainer = Trainer(tracker, "shops", tuning=WEEKLY, fit_options=FitOptions(max_steps=1))
+    run = trainer.train(readings(spark, noisy_series(1) + [(day(60), 1, 1, 900.0)]))
+    assert (run.models, run.unconverged) == (1, 1)
+    assert tracker.artifact(run.run_id, "unconverged").read().first().item == 1
+
+
+def test_a_holdout_fit_that_overflows_goes_to_the_failures(spark, workspace, tmp_path, monkeypatch):
+    rows = noisy_series(1) + series_rows(2, range(60), [1e308] * 60)
+    readings(spark, rows).write.parquet(str(tmp_path / "demand_history.parquet"))
+    monkeypatch.setattr(Workspace, "scratch", lambda spark: workspace)
+    assert_rows(fitting.holdout_forecast(spark, str(tmp_path)).groupBy("item").count(), [(1, 90)])
+    (failure,) = workspace.table("holdout_fits_failures").read().collect()
+    assert failure.item == 2 and "overflowed" in failure.error
+
+
 def test_no_run_is_recorded_when_nothing_was_trained(spark, tracker):
     with pytest.raises(NothingTrainedError):
         Trainer(tracker, "shops").train(readings(spark, noisy_series(1, days=5)))
@@ -227,33 +249,44 @@ def test_a_lifecycle_that_keeps_stopping_repeats_nothing(spark, tracker):
     def run(tracker):
         return Lifecycle(Trainer(tracker, "shops", tuning=WEEKLY), "m").from_history(history, "job")
 
-    resumed, written = run_with_stops(lambda: run(Tracker(tracker.workspace)))
-    tables = [path.rsplit("/", 1)[0] for path in written]
-    assert len(tables) == len(set(tables)) == 10
+    resumed, written = run_with_stops(lambda: run(Tracker(tracker.workspace)), ["after"])
+    assert len(written) == len(set(written)) == 10
     assert (tracker.runs.read().count(), tracker.versions.read().count()) == (1, 1)
     assert_rows(resumed.forecast, run(Tracker(Workspace.scratch(spark))).forecast)
 
 
 @pytest.mark.parametrize(
-    "rival_mape, rival_items, rival_wins",
-    [(0.02, [1, 2], True), (0.02, [1], False), (5.0, [1, 2], False)],
+    "rival_mape, rival_items, places, filled_in",
+    [
+        (0.02, [1, 2], ["hollow", "rival", "new"], 0),
+        (0.02, [1], ["hollow", "rival", "new"], 1),
+        (5.0, [1, 2], ["hollow", "new", "rival"], 0),
+    ],
 )
-def test_an_earlier_run_wins_only_if_it_is_better_and_whole(
-    spark, tracker, rival_mape, rival_items, rival_wins
+def test_every_earlier_run_with_a_usable_model_competes(
+    spark, tracker, rival_mape, rival_items, places, filled_in
 ):
-    rival = {"run_id": "rival", "experiment_id": 1, "start_time": at(0), "val_mape": rival_mape}
+    runs = [
+        {"run_id": name, "experiment_id": 1, "start_time": at(0), "val_mape": mape}
+        for name, mape in {"rival": rival_mape, "hollow": 0.011}.items()
+    ]
     models = [("rival", 1, item, model_json(), None, at(0)) for item in rival_items]
     tracker.import_records(
         frame(spark, schemas.EXPERIMENTS, [(1, "shops", "active")]),
-        frame(spark, schemas.RUNS, [rival]),
-        frame(spark, schemas.SERIES_MODELS, models),
+        frame(spark, schemas.RUNS, runs),
+        frame(spark, schemas.SERIES_MODELS, [*models, ("hollow", 1, 1, "{}", None, at(0))]),
         frame(spark, schemas.MODEL_VERSIONS, [("m", "9", "Production", "rival")]),
     )
     lifecycle = Lifecycle(Trainer(tracker, "shops", tuning=WEEKLY), "m")
     lifecycle.features.write(daily_features(readings(spark, noisy_series(1) + noisy_series(2))))
-    updates = frame(spark, schemas.UPDATES, [(1, at(0), day(60), 1, 1, 25.0)])
-    report = lifecycle.from_updates(updates, "cycle")
-    assert (report.version, report.run_id == "rival") == ("10", rival_wins)
+    sound, slip = (1, at(0), day(60), 1, 1, 25.0), (2, at(0), date(2081, 1, 5), 1, 9, 25.0)
+    report = lifecycle.from_updates(frame(spark, schemas.UPDATES, [sound, slip]), "cycle")
+
+    new = lifecycle.run_id("cycle")
+    ranked = [new if name == "new" else name for name in places]
+    ranking = tracker.artifact(new, "ranking").read().select("place", "run_id", "passed_over")
+    assert_rows(ranking, zip([1, 2, 3], ranked, ["no_usable_models", None, None]))
+    assert (report.version, report.run_id, report.filled_in) == ("10", ranked[1], filled_in)
     assert_rows(report.forecast.agg(F.to_date(F.min("ds")), F.count("*")), [(day(61), 14)])
 
 
@@ -277,8 +310,8 @@ def test_the_served_forecast_beats_the_historical_mean_on_new_sales(spark, mediu
 
 def test_the_retraining_cycle_forecasts_from_the_newest_reading(spark, small_dir):
     sql = """
-        SELECT (min(ds) AT TIME ZONE 'UTC')::DATE - (SELECT max(ds) FROM new_points),
-            count(*) / count(DISTINCT ts_id), min(version)::INTEGER - (
+        SELECT min(ds) - (SELECT max(ds) FROM new_points),
+            count(*) / count(DISTINCT (store, item)), min(version)::INTEGER - (
                 SELECT max(version::INTEGER) FROM model_versions WHERE name = 'store-demand')
         FROM result"""
     result = training.scheduled_retraining_cycle(spark, small_dir)

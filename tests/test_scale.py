@@ -1,5 +1,6 @@
 """Properties of the query plans that matter only when the tables are large."""
 
+import os
 import re
 from contextlib import contextmanager
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from demandflow.operators import registry, seasonal_model, weekday_model
 from demandflow.operators.features import daily_features
 from demandflow.operators.quality import enforce_key
-from demandflow.operators.scaling import probably_among, salted_lookup, with_position
+from demandflow.operators.scaling import salted_lookup, spread, with_position
 from demandflow.operators.series import series_weeks
 from demandflow.queries import accuracy, exploration, fitting, forecasts, training
 from demandflow.queries.chain import Chain
@@ -157,12 +158,25 @@ def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, static_plans,
     assert max(sizes) < 240_000 / 10
 
 
-def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
-    keys, rows = spark.range(10_000_000), spark.range(9_900_000, 10_100_000)
-    passed = probably_among(rows, keys).groupBy(F.col("id") < 10_000_000).count()
-    counts = dict(passed.collect())
-    assert counts[True] == 100_000
-    assert counts[False] < 10_000
+def test_series_are_spread_over_more_tasks_the_larger_their_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("demandflow.operators.scaling._FILE_BYTES_PER_TASK", 1000)
+    plan = plan_of(spread(Chain(spark, small_dir).history(), ["store"]))
+    assert f", {os.path.getsize(f'{small_dir}/demand_history.parquet') // 1000}), REPART" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.cv_metrics,
+        training.tuned_forecast,
+        lambda spark, tables: seasonal_model.train(Chain(spark, tables).weeks()),
+    ],
+)
+def test_adaptive_execution_keeps_one_scan_and_two_shuffles(spark, small_dir, query):
+    result = query(spark, small_dir)
+    result.collect()
+    assert "isFinalPlan=true" in plan_of(result)
+    assert (history_scans(result), shuffles(result)) == (1, 2)
 
 
 def test_positions_run_on_across_partitions(spark):

@@ -8,8 +8,8 @@ from demandflow import schemas
 from demandflow.config import ForecastWindow, TuningConfig
 from demandflow.errors import ConfigError, UnknownModelError
 from demandflow.functions.model import model_to_json
-from demandflow.operators.features import daily_features, daily_points
-from demandflow.operators.forecast import forecast, future_frame, with_prediction
+from demandflow.operators.features import daily_points
+from demandflow.operators.forecast import PREDICTIONS, forecast, future_frame, with_prediction
 from demandflow.operators.models import usable_models
 from demandflow.operators.monitoring import drift
 from demandflow.operators.registry import run_at
@@ -143,16 +143,21 @@ def test_retraining_accounts_for_every_series(spark, hostile_dir):
 
 def test_a_run_keeps_the_data_of_its_charts(chain, tracker, hostile_dir):
     tracker.models.append(chain.stored_models())
-    features = daily_features(chain.history())
-    save_charts(tracker, "served", features, NEXT_QUARTER)
-    for name, sql in {
-        "forecast": forecasts_sql.FORECAST_WITH_HISTORY,
-        "changepoints": forecasts_sql.MODEL_CHANGEPOINTS,
-        "components": forecasts_sql.SEASONAL_PROFILES,
-    }.items():
-        assert_matches_sql(tracker.artifact("served", f"charts/{name}").read(), sql, hostile_dir)
+    for window in (ForecastWindow(day(0), 1), NEXT_QUARTER):
+        save_charts(tracker, "served", chain.weeks(), window)
+
+    def chart(name):
+        return tracker.artifact("served", f"charts/{name}").read()
+
+    in_window = F.col("ds").between(NEXT_QUARTER.first_day, NEXT_QUARTER.last_day)
+    drawn = chart("forecast").where(F.col("y").isNotNull() | in_window)
+    columns = ["store", "item", "ds", "y", "trend", *PREDICTIONS]
+    assert_matches_sql(drawn.select(columns), forecasts_sql.FORECAST_WITH_HISTORY, hostile_dir)
+    assert_matches_sql(chart("changepoints"), forecasts_sql.MODEL_CHANGEPOINTS, hostile_dir)
+    assert_matches_sql(chart("components"), forecasts_sql.SEASONAL_PROFILES, hostile_dir)
+    assert not tracker.runs.exists()
     with pytest.raises(UnknownModelError):
-        save_charts(tracker, "unknown", features, NEXT_QUARTER)
+        save_charts(tracker, "unknown", chain.weeks(), NEXT_QUARTER)
 
 
 def test_models_survive_a_round_trip_through_their_text(chain):

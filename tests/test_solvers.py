@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from demandflow.operators.search import LOG_SCALE_RANGES, draw_settings
 from demandflow.operators.seasonal_model import STANDARD_SETTING
-from demandflow.operators.seasonal_model import STANDARD_SETTING
+from demandflow.solvers.backtest import backtest, compass_search
 from demandflow.solvers.basics import NOT_FINITE, TOO_SHORT, FitError, fit_line
 from demandflow.solvers.batches import run_on_batch
 from demandflow.solvers.quantile_line import fit_quantile_line
 from demandflow.solvers.scale_search import search_prior_scale
-from demandflow.solvers.seasonal import RobustFit, backtest_fold
+from demandflow.solvers.seasonal import RobustFit
 from demandflow.solvers.sparse_trend import fit_sparse_trend
 
 FIRST_SUNDAY = 17167
@@ -120,7 +121,41 @@ def test_robust_fit_recovers_trend_and_week_despite_spikes(mode):
     final_slope = fit["slope"] + sum(delta for _, delta in fit["changepoints"])
     assert final_slope == pytest.approx(0.1, rel=0.1)
     assert fit["weekly"] == pytest.approx(week, abs=0.06 * week.max())
-    assert fit["yearly"] == []
+    assert len(fit["yearly"]) == 10 and np.abs(fit["yearly"]).max() < 0.03 * week.max()
+    assert fit["converged"]
+
+
+def test_the_yearly_pattern_fades_in_smoothly_with_the_span():
+    def learned(span):
+        days = np.arange(span + 1)
+        noise = np.random.default_rng(0).normal(0, 10, 800)[days]
+        return robust_fit(days, 100 + 30 * np.sin(6 * np.pi * days / 365.25) + noise)["yearly"][2][0]
+
+    assert abs(learned(60)) < 1e-3 < learned(200) < learned(300) < learned(364)
+    assert learned(364) == pytest.approx(learned(365), rel=0.01)
+    assert learned(730) == pytest.approx(0.3, rel=0.05)
+
+
+def test_the_interval_follows_recent_errors_but_forgets_none():
+    def sigma(noisy_days):
+        spread = np.where(np.isin(np.arange(1400), noisy_days), 8.0, 2.0)
+        return robust_fit(np.arange(1400), np.random.default_rng(0).normal(100, spread))["sigma"]
+
+    assert 1.05 * sigma([]) < sigma(range(1000, 1200)) < 0.6 * sigma(range(1200, 1400))
+
+
+def test_the_compass_search_nears_a_minimum_with_distinct_settings_in_range():
+    tried = {}
+
+    def score(setting):
+        *scales, mode = setting.values()
+        assert tuple(setting.values()) not in tried
+        assert all(low < np.log(setting[n]) < high for n, (low, high) in LOG_SCALE_RANGES.items())
+        tried[*scales, mode] = np.sum((np.log(scales) + 2) ** 2) + (mode == "additive")
+        return tried[*scales, mode]
+
+    compass_search(score, [s._asdict() for s in draw_settings()], 40, LOG_SCALE_RANGES)
+    assert len(tried) == 42 and min(tried.values()) < 0.2
 
 
 @repeatable
@@ -141,7 +176,7 @@ def test_robust_fit_learns_only_the_holidays_that_it_has_seen():
     values = np.where(days % 20 == 0, 15.0, 10.0)
     calendar = {day: "Fair" for day in range(0, 300, 20)} | {-4: "Past", 7: "Gap", 250: "Future"}
     fit = robust_fit(days, values, holiday_days=[*calendar], holiday_names=[*calendar.values()])
-    assert fit["holidays"] == [("Fair", pytest.approx(0.5, rel=0.02))]
+    assert fit["holidays"] == [("Fair", pytest.approx(0.5, rel=0.02), [*range(0, 300, 20)])]
 
 
 def test_a_backtest_predicts_learned_holidays_and_sees_nothing_after_its_cutoff():
@@ -149,14 +184,14 @@ def test_a_backtest_predicts_learned_holidays_and_sees_nothing_after_its_cutoff(
     values = np.where(days % 20 == 0, 15.0, 10.0)
     settings = [STANDARD_SETTING._asdict()]
 
-    def backtest(values, cutoff):
-        return backtest_fold(days, values, [*calendar], [*calendar.values()], cutoff, 10, settings)
+    def tested(values, cutoff):
+        return backtest(days, values, [*calendar], [*calendar.values()], [cutoff], 10, settings)
 
-    fold, shocked = backtest(values, 177), backtest(np.where(days > 177, 0.0, values), 177)
+    fold, shocked = tested(values, 177), tested(np.where(days > 177, 0.0, values), 177)
     assert fold["y"].tolist() == values[178:188].tolist()
     assert fold["trials"][0]["yhat"] == pytest.approx(fold["y"], rel=0.02)
     assert shocked["trials"][0]["yhat"] == pytest.approx(fold["trials"][0]["yhat"], rel=1e-12)
-    assert backtest(values, 199) == {"y": [], "trials": []}
+    assert tested(values, 199) == {"y": [], "trials": []}
 
 
 def test_scale_search_finds_the_shrinkage_that_predicts_exactly():

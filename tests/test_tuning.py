@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandflow.config import MEASURES, MODES, TuningConfig
-from demandflow.operators.folds import IS_TRAINING, fold_sizes, is_test, packed_folds
+from demandflow.operators.folds import IS_TRAINING, fold_sizes, is_test, packed_cutoffs
 from demandflow.operators.search import LOG_SCALE_RANGES, draw_settings
 from demandflow.operators.series import pack_series, unpack_series
 from demandflow.plans.fitting import tune_adaptively
@@ -104,11 +104,14 @@ def test_every_series_gets_the_same_two_trials(spark, any_dir):
 @pytest.mark.parametrize("tuning", [TuningConfig(), TuningConfig(horizon=7, num_folds=5)])
 def test_packed_folds_are_the_folds_that_can_train(spark, hostile_dir, tuning):
     chain = Chain(spark, hostile_dir)
-    packed = unpack_series(packed_folds(pack_series(chain.weeks()), tuning))
-    sizes = packed.groupBy("store", "item", "fold", "cutoff").agg(
+    cutoffs = F.explode(F.expr(packed_cutoffs(tuning))).alias("cutoff")
+    folds = pack_series(chain.weeks()).select("*", cutoffs)
+    packed = unpack_series(folds.withColumn("cutoff", F.date_from_unix_date("cutoff")))
+    sizes = packed.groupBy("store", "item", "cutoff").agg(
         F.count_if(F.expr(IS_TRAINING)), F.count_if(F.expr(is_test(tuning)))
     )
-    assert_rows(sizes, fold_sizes(chain.points(), tuning).where("train_points >= 2").drop("usable"))
+    expected = fold_sizes(chain.points(), tuning).where("train_points >= 2")
+    assert_rows(sizes, expected.drop("fold", "usable"))
 
 
 def test_trained_models_are_the_better_trial_refitted(spark, hostile_dir):

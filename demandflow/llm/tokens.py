@@ -1,5 +1,6 @@
 """Token ids from a file of the `tokenizers` library, with each distinct word encoded once."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,8 @@ class TokenEncoder:
         # A Python worker keeps a broadcast value between tasks, and with it the words it has seen.
         shared = self._shared.value
         if "cache" not in shared:
+            # A task has one core. The library's thread pool would only take time from other tasks.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["cache"] = WordCache(Tokenizer.from_str(shared["json"]))
         ids, bounds = shared["cache"].encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))

@@ -1,7 +1,12 @@
 """Token ids from a file of the `tokenizers` library, with each distinct word encoded once."""
 
 import os
+import re
+from array import array
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +21,14 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 2_000_000
 _CACHED_WORD_BYTES = 32
-_BYTES_PER_CALL = 2**13
+_BYTES_PER_CALL = 2**11
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 _PROBE = "It's 12.5, or 1,000...  So.\n\n Über é.\nA, b \n c\u00a0 d\u0301 \u0301e 中文, x.y ,z \n"
 
+# The ids of some words in a row, and how many each word has.
+_Encoded = tuple[list[int], list[int]]
+
 
 class TokenEncoder:
     """A tokenizer that tasks can use. Its file is read here and broadcast."""
@@ -53,7 +63,8 @@ class WordCache:
     """Gives the ids that the tokenizer would, but asks it only about words it has not seen.
 
     That is exact where no token crosses a space, line feed, comma or full stop after a word, as in
-    byte-level and word-level BPE. A tokenizer that fails a probe of this gets whole texts.
+    byte-level and word-level BPE. A tokenizer that fails a probe of this, or whose added tokens
+    could reach into words, gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, capacity: int = _CACHED_WORDS) -> None:
@@ -61,10 +72,15 @@ class WordCache:
         tokenizer.no_truncation()
         self._tokenizer, self._capacity = tokenizer, capacity
         self._words = self._ids = pa.array([], pa.binary())
-        probe = pa.array([_PROBE])
-        data, bounds = byte_view(probe)
-        by_word = self._tokenize(binary_column(data, _word_cuts(data, bounds)))
-        self.cuts_words = np.array_equal(byte_view(by_word)[0], byte_view(self._tokenize(probe))[0])
+        data, bounds = byte_view(pa.array([_PROBE]))
+        words = binary_column(data, _word_cuts(data, bounds)).cast(pa.string()).to_pylist()
+        self.cuts_words = self._each(words)[0] == self._each([_PROBE])[0] and not any(
+            re.search(r"[\s,.]|^\w+$", added.content) or added.lstrip or added.rstrip
+            for added in tokenizer.get_added_tokens_decoder().values()
+        )
+        self._spelling = {ord(sign): self._spelled(sign) for sign in f" {_LATIN_LETTERS}"}
+        alphabets = [_LATIN_LETTERS, f" {_LATIN_LETTERS[::-1]}"]
+        self.spells_words = self.cuts_words and self._by_model(alphabets) == self._each(alphabets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 bounds between the texts."""
@@ -80,9 +96,13 @@ class WordCache:
         entries = np.full(len(words), -1)
         entries[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         unseen = np.flatnonzero(entries < 0)
-        entries[unseen] = len(self._words) + np.arange(len(unseen))
-        new_words = words.take(unseen)
-        new_ids = self._tokenize(new_words)
+        plain = pc.match_substring_regex(words.take(unseen).cast(pa.string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False) & self.spells_words
+        places = unseen[plain], unseen[~plain]
+        kinds = [words.take(own) for own in places]
+        new_words = pa.concat_arrays(kinds)
+        new_ids = pa.concat_arrays(map(_in_calls, kinds, (self._by_model, self._each)))
+        entries[np.concatenate(places)] = len(self._words) + np.arange(len(unseen))
         found = pa.concat_arrays([self._ids, new_ids]).take(entries)
         self._remember(new_words, new_ids)
         return found
@@ -94,22 +114,41 @@ class WordCache:
         self._words = pa.concat_arrays([self._words[:kept], words.filter(short)])
         self._ids = pa.concat_arrays([self._ids[:kept], ids.filter(short)])
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoded = [pa.array([], pa.binary())]
-        for rows in row_ranges(byte_view(words)[1], _BYTES_PER_CALL):
-            strings = words[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = pa.array([result.ids for result in results], pa.list_(pa.uint32()))
-            sizes = ids.value_lengths().to_numpy()
-            encoded.append(binary_column(ids.values.to_numpy(), bounds_of(sizes)))
-        return pa.concat_arrays(encoded)
+    def _each(self, words: list[str]) -> _Encoded:
+        results = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        ids = [result.ids for result in results]
+        return list(chain.from_iterable(ids)), list(map(len, ids))
+
+    def _by_model(self, words: list[str]) -> _Encoded:
+        """The same for plain words at a third of the cost, as these need no splitting."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        tokens = [tokenize(word.translate(spelling)) for word in words]
+        return [token.id for token in chain.from_iterable(tokens)], list(map(len, tokens))
+
+    def _spelled(self, text: str) -> str:
+        """A text as it reaches the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+
+def _in_calls(words: pa.Array, encode: Callable[[list[str]], _Encoded]) -> pa.Array:
+    """The ids of each word as bytes, from calls small enough to stay in the CPU's cache."""
+    strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    all_ids, all_sizes = array("I"), array("q")
+    for rows in row_ranges(byte_view(words)[1], _BYTES_PER_CALL):
+        ids, sizes = encode(strings[rows])
+        all_ids.fromlist(ids)
+        all_sizes.fromlist(sizes)
+    return binary_column(np.array(all_ids, ID_TYPE), bounds_of(all_sizes))
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and the places inside them where one token must end.
 
-    Those are before a space or line feed that follows a visible character, and before a comma or
-    full stop that follows a Latin letter. Leaving out other such places costs only speed.
+    Those are before a space or line feed that follows a visible character, after such a line feed
+    if a visible one follows, and before a comma or full stop that follows a Latin letter. Leaving
+    out other such places costs only speed.
     """
     at = np.flatnonzero((data <= ord(" ")) | (data == ord(",")) | (data == ord(".")))
     own, last, lead = (data.take(at - back, mode="clip") for back in range(3))
@@ -120,5 +159,8 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     blank = (own == ord(" ")) | (own == ord("\n"))
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = blank & visible | (own > ord(" ")) & letter
+    line_starts = at[(own == ord("\n")) & visible] + 1
+    first = data.take(line_starts, mode="clip")
+    cut[line_starts] |= (first > ord(" ")) & (first < 0x7F) | (first == 0xC3)
     cut[bounds] = True
     return np.flatnonzero(cut)

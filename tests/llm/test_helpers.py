@@ -26,7 +26,8 @@ def test_spans_count_code_points(spark):
     texts = ["", "ab", "😀ab😀 abab\nb", "x" + "ab é" * 3000]
     rows = frame(spark, "text string", [(text,) for text in texts])
     for text, spans in rows.select("text", find_spans(F.col("text"), "(?:ab)+")).collect():
-        assert [span[:3] for span in spans] == [(*m.span(), m[0]) for m in re.finditer("(ab)+", text)]
+        expected = [(*match.span(), match[0]) for match in re.finditer("(ab)+", text)]
+        assert [span[:3] for span in spans] == expected
 
 
 def test_running_totals_of_a_hot_key_run_on_across_tasks(spark):
@@ -50,7 +51,7 @@ def test_components_of_chains_hubs_and_random_edges(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(name):
     cache = WordCache(new_tokenizer(name), capacity=50)
-    assert cache.cuts_words
+    assert cache.cuts_words and cache.spells_words
 
     @settings(deadline=None, derandomize=True, database=None, max_examples=600)
     @given(awkward_texts)

@@ -43,7 +43,8 @@ class MinHash:
         """
         words = F.array_remove(F.split(F.lower(text_of(text)), r"\s"), "")
         hashed_words = F.transform(words, lambda word: F.xxhash64(word))
-        return bind(bind(self._minima(bind(hashed_words, self._shingles)), self._densify), self._pack)
+        minima = self._minima(bind(hashed_words, self._shingles))
+        return bind(bind(minima, self._densify), self._pack)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The estimated Jaccard similarity, 0 to 1, of two fingerprints; null if either is."""
@@ -125,7 +126,10 @@ class MinHash:
 
 
 def fingerprint_documents(
-    docs: DataFrame, settings: MinHash = MinHash(), text_col: str = "text", name: str = "fingerprint"
+    docs: DataFrame,
+    settings: MinHash = MinHash(),
+    text_col: str = "text",
+    name: str = "fingerprint",
 ) -> DataFrame:
     """Every row with the fingerprint of its whole text in the column `name`, which is replaced.
 

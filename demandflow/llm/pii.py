@@ -251,7 +251,7 @@ def _focused(patterns: DataFrame, graph: DataFrame, texts: DataFrame, least: flo
     phrases = patterns.select("pattern", F.btrim("pattern", F.lit("_ ")).alias("phrase")).distinct()
 
     def singles_and_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(words, lambda own, at: F.concat(own, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, pairs)
 
     seen = texts.select(F.explode(bind(_words(F.col("text")), singles_and_pairs)).alias("phrase"))

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.errors import ConfigError
-from demandflow.llm import exact_dedup, mixing, packing, pii, records, secret_scan, simhash, toxicity
+from demandflow.llm import (
+    exact_dedup,
+    mixing,
+    packing,
+    pii,
+    records,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from demandflow.llm.spans import describe_spans
 from demandflow.llm.tokens import ID_TYPE, TokenEncoder
 from demandflow.llm.toxicity_model import ToxicityModel
@@ -101,7 +110,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [rule.kind for rule in secret_scan.DEFAULT_RULES]
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     spans = _sorted(F.col("findings"), lambda span: [span["start"], _rank(span, kinds)])
-    return _span_report(found.withColumn("spans", spans), base, lambda span: span["kind"].isin(base))
+    ordered = found.withColumn("spans", spans)
+    return _span_report(ordered, base, lambda span: span["kind"].isin(base))
 
 
 def packed_layout(docs: DataFrame) -> DataFrame:

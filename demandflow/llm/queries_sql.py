@@ -4,7 +4,8 @@ EXACT_DUPLICATES = r"""
     SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
         doc_id = min(doc_id) OVER equal AS kept, sha256(normalized) AS text_sha256
     FROM (
-        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalized
+        SELECT doc_id,
+            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalized
         FROM documents)
     WINDOW equal AS (PARTITION BY normalized)"""
 
@@ -22,5 +23,6 @@ URL_VERDICTS_BY_RULE = """
     )
     SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict,
         NULL::VARCHAR AS blocked_by
-    FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    FROM parts
+    LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1"""

@@ -88,7 +88,9 @@ class Adam:
             self._weights[name] -= rates[name] * (mean / spread + self._decay * self._weights[name])
 
 
-def _states(weights: Weights, inputs: np.ndarray, mask: np.ndarray, tape: list | None) -> np.ndarray:
+def _states(
+    weights: Weights, inputs: np.ndarray, mask: np.ndarray, tape: list | None
+) -> np.ndarray:
     """The states of both directions at every step. A masked step leaves the state as it is."""
     steps, _, windows = inputs.shape
     size = weights["recurrent"].shape[-1]

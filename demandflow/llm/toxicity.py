@@ -1,4 +1,4 @@
-"""Toxicity scores from a recurrent network that is trained on a bounded sample of labelled texts."""
+"""Toxicity scores from a recurrent network, trained on a bounded sample of labelled texts."""
 
 from dataclasses import dataclass
 

@@ -25,8 +25,7 @@ def resource_of(url: Column) -> Column:
 
     An address without a host names no resource and gives null.
     """
-    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
-    return F.when(_part(url, 1) != "", F.concat(host_of(url), path, _part(url, 3)))
+    return F.when(_part(url, 1) != "", F.concat(host_of(url), _rooted_path(url), _part(url, 3)))
 
 
 def declared_aliases(url: Column, html: Column) -> Column:
@@ -50,7 +49,7 @@ def resolve(base: Column, reference: Column) -> Column:
 
     def absolute(text: Column) -> Column:
         origin = F.concat(F.lit("://"), host_of(base))
-        folder = F.regexp_replace(F.concat(F.lit("/"), path_of(base)), r"^/(?=/)|(?<=/)[^/]*+\z", "")
+        folder = F.regexp_replace(_rooted_path(base), r"(?<=/)[^/]*+\z", "")
         joined = F.when(text.startswith("/"), text).otherwise(F.concat(folder, text))
         path, rest = (F.regexp_extract(joined, r"(?s)([^?#]*)(.*)", group) for group in (1, 2))
         return (
@@ -68,6 +67,10 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(text_of(url), _PARTS, group)
 
 
+def _rooted_path(url: Column) -> Column:
+    return F.when(path_of(url) == "", "/").otherwise(path_of(url))
+
+
 def _attribute(tag: Column, name: str) -> Column:
     value = F.regexp_extract(tag, rf"""(?i)\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", 1)
     return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")

@@ -12,7 +12,11 @@ def encoder(spark):
 
 
 def write_corpus(folder, documents=(), labels=(), pages=()):
-    tables = {"documents": (DOCUMENTS, documents), "labels": (LABELS, labels), "pages": (PAGES, pages)}
+    tables = {
+        "documents": (DOCUMENTS, documents),
+        "labels": (LABELS, labels),
+        "pages": (PAGES, pages),
+    }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
     return str(folder)

@@ -17,9 +17,9 @@ LABELS = "doc_id bigint, toxic int"
 PAGES = "page_id bigint, url string, html string"
 
 # Names that the operators use for their own columns.
-CLASHING = """key row first count fingerprint component_id keep_id kept salt text_sha256 tokens epoch
+CLASHING = """key row first count fingerprint component_id keep_id kept salt text_sha256 tokens
     domain budget length start ids offset sequence_id score spans serial blob place findings rules
-    host path rule verdict id lot size label _slice _salt""".split()
+    epoch host path rule verdict id lot size label _slice _salt""".split()
 
 
 def prose(seed, words=60):

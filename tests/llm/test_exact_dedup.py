@@ -30,14 +30,15 @@ def test_filters_merge_and_travel_without_loss(data, bits):
 
 
 def test_counts_add_up_across_partitions(spark):
-    values = spark.range(3000, numPartitions=7).selectExpr("if(id % 3 = 0, 0, id % 2998) fingerprint")
+    values = spark.range(3000).repartition(7).selectExpr("if(id % 3 = 0, 0, id % 2998) fingerprint")
     assert_rows(repeated_fingerprints(values, 16), [(0, 1001), (1, 2)])
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_corpus"])
 def test_groups_equal_sql(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(queries.exact_duplicates(spark, folder), queries_sql.EXACT_DUPLICATES, folder)
+    groups = queries.exact_duplicates(spark, folder)
+    assert_matches_sql(groups, queries_sql.EXACT_DUPLICATES, folder)
 
 
 def test_colliding_fingerprints_and_a_hot_group_are_told_apart_by_bytes(spark, corpus_of):

@@ -18,7 +18,9 @@ def jaccard(left, right):
 @pytest.mark.parametrize("words, bits", [(8, 4), (40, 4), (1500, 4), (40, 1)])
 def test_likeness_is_unbiased_for_sparse_and_full_bins(spark, words, bits):
     settings = MinHash(bits=bits)
-    pairs = [[f"{prose(n, words)} {prose(f'{n}{end}', words // 4)}" for end in "ab"] for n in range(150)]
+    pairs = [
+        [f"{prose(n, words)} {prose(f'{n}{end}', words // 4)}" for end in "ab"] for n in range(150)
+    ]
     likeness = settings.likeness(settings.fingerprint("a"), settings.fingerprint("b"))
     rows = frame(spark, "a string, b string", pairs).repartition(4).select("a", "b", likeness)
     errors = np.array([estimate - jaccard(a, b) for a, b, estimate in rows.collect()])
@@ -42,7 +44,8 @@ def test_likeness_runs_from_zero_to_one(spark):
     settings = MinHash()
     one, other = (settings.fingerprint(F.lit(prose(seed))) for seed in (1, 2))
     rivals = (one, other, F.lit(None).cast("array<bigint>"))
-    same, unrelated, unknown = spark.range(1).select([settings.likeness(one, r) for r in rivals]).first()
+    likenesses = [settings.likeness(one, rival) for rival in rivals]
+    same, unrelated, unknown = spark.range(1).select(likenesses).first()
     assert (same, unknown) == (1, None) and 0 <= unrelated < 0.06
 
 

@@ -44,12 +44,14 @@ def clustered_keys(seed, count, centres, flips=5):
 def test_the_walk_finds_the_groups_of_all_pairs(budget):
     groups = [clustered_keys(0, 700, 2, 8), clustered_keys(1, 1, 1), clustered_keys(2, 900, 300)]
     bounds = np.cumsum([0, *map(len, groups)])
-    expected = [first + at for keys, first in zip(groups, bounds) for at in plain_groups(keys, budget)]
+    expected = [
+        first + at for keys, first in zip(groups, bounds) for at in plain_groups(keys, budget)
+    ]
     assert link_keys(np.concatenate(groups), bounds, budget).tolist() == expected
 
 
 @pytest.mark.parametrize("subtree_keys, wanted", [(10_000, 256), (16, 256), (10_000, -1)])
-def test_no_link_is_lost_between_sections_or_longer_prefixes(spark, monkeypatch, subtree_keys, wanted):
+def test_no_link_is_lost_by_sections_or_longer_prefixes(spark, monkeypatch, subtree_keys, wanted):
     monkeypatch.setattr("demandflow.llm.simhash._WANTED_SUBTREE", wanted)
     keys = np.union1d(clustered_keys(3, 300, 1, 9), clustered_keys(4, 400, 150))
     prints = frame(spark, "fingerprint bigint", [(key,) for key in keys.tolist()])

@@ -28,7 +28,8 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    weights = {k: random.normal(size=v.shape) for k, v in recurrent.initial_weights(3, 2, random).items()}
+    initial = recurrent.initial_weights(3, 2, random)
+    weights = {name: random.normal(size=values.shape) for name, values in initial.items()}
     inputs, labels = random.normal(size=(5, 3, 4)), np.array([0.0, 1, 1, 0])
     mask = (np.arange(5)[:, None] < [5, 1, 3, 4]).astype(float)
 

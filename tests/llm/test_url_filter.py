@@ -26,11 +26,12 @@ def test_rules_on_generated_pages(spark, medium_dir):
 
 def test_rules_on_awkward_addresses(spark, tmp_path):
     starts = ["http://", "://", "", "x?y=ftp://"]
-    hosts = ["org", "A.Example.ORG", "notexample.org", "example.org:80", "É.com", "xcom", "", ".org"]
-    ends = ["", "/", "/es/", "/ES/", "/es", "/en/12?x#y", "?/de/", "#/de/", "/de/\n", "/fr/://a.org/"]
+    hosts = ["", *"org A.Example.ORG notexample.org example.org:80 É.com xcom .org".split()]
+    ends = ["", "/de/\n", *"/ /es/ /ES/ /es /en/12?x#y ?/de/ #/de/ /fr/://a.org/".split()]
     urls = [None, "http://" + "a." * 50_000 + "org/", *map("".join, product(starts, hosts, ends))]
     folder = write_corpus(tmp_path, pages=list(enumerate(urls)))
-    assert_matches_sql(queries.url_verdicts(spark, folder), queries_sql.URL_VERDICTS_BY_RULE, folder)
+    verdicts = queries.url_verdicts(spark, folder)
+    assert_matches_sql(verdicts, queries_sql.URL_VERDICTS_BY_RULE, folder)
 
 
 def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark):
@@ -61,7 +62,7 @@ def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark):
 
 def test_references_resolve_as_in_a_browser(spark):
     bases = ["http://h.test/a/b/c?q", "http://h.test", "http://h.test/a/"]
-    references = ["x", "./x?y", "../x", "../../../x", "/x/../y", "?z", "#f", "//o.test/p", ".", ".."]
+    references = "x ./x?y ../x ../../../x /x/../y ?z #f //o.test/p . ..".split()
     rows = [(*pair, urljoin(*pair)) for pair in product(bases, references)]
     resolved = resource_of(resolve(F.col("base"), F.col("reference")))
     found = frame(spark, "base string, reference string, joined string", rows)

@@ -23,7 +23,8 @@ MIN_COVERAGE = 0.9
 _RESERVED_NAMES = frozenset(
     """best count cutoff day days ds effect error fit fold holiday holidays level marks means mode
     model name points residual run_id scale segment setting sigma slope status sunday total trend
-    trial trials ts_id values version weekday weekly weight y y_count yearly yhat converged""".split()
+    trial trials ts_id values version weekday weekly weight y y_count yearly yhat
+    converged""".split()
 )
 
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)

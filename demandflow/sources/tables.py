@@ -96,7 +96,8 @@ class Table:
         """The stored rows of the partitions into which `rows` fall."""
         if not (partition := self._entry()["partition"]):
             return self.read()
-        return self.read(row[0] for row in rows.selectExpr(f"string({partition})").distinct().collect())
+        touched = rows.selectExpr(f"string({partition})").distinct()
+        return self.read(part for (part,) in touched.collect())
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key of `rows` that is not stored. Only keys in their range are read."""
@@ -147,7 +148,7 @@ class Table:
             # Writing the batch first computes it once, and tells its partitions and its size.
             entry, written = self._write(rows)
             if touched := written.keys() & entry["parts"].keys():
-                old, new = (self._scan(entry, parts, touched) for parts in (entry["parts"], written))
+                old, new = self.read(touched), self._scan(entry, written, touched)
                 written |= self._write(old.join(new, self.key, "anti").unionByName(new))[1]
             entry["parts"] |= written
 
@@ -179,7 +180,7 @@ class Table:
         entry = tables.setdefault(self.name, fresh | {"parts": {}, "appends": 0})
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(entry["schema"])}
         if dict(rows.dtypes) != stored:
-            raise SchemaError(f"table {self.name} has the columns {stored}, not {dict(rows.dtypes)}")
+            raise SchemaError(f"{self.name} has the columns {stored}, not {dict(rows.dtypes)}")
         rows, folder = rows.select([f"`{name}`" for name in stored]), self.journal.new_folder()
         path = f"{self.path}/{folder}"
         if not entry["partition"]:

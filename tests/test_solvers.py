@@ -129,7 +129,8 @@ def test_the_yearly_pattern_fades_in_smoothly_with_the_span():
     def learned(span):
         days = np.arange(span + 1)
         noise = np.random.default_rng(0).normal(0, 10, 800)[days]
-        return robust_fit(days, 100 + 30 * np.sin(6 * np.pi * days / 365.25) + noise)["yearly"][2][0]
+        values = 100 + 30 * np.sin(6 * np.pi * days / 365.25) + noise
+        return robust_fit(days, values)["yearly"][2][0]
 
     assert abs(learned(60)) < 1e-3 < learned(200) < learned(300) < learned(364)
     assert learned(364) == pytest.approx(learned(365), rel=0.01)

@@ -63,7 +63,8 @@ ADAPTIVE_QUALITY = f"""
 
 CHART_QUALITY = f"""
     SELECT count(*),
-        (SELECT sum(DATE '2018-04-01' - first_day) FROM {MEANS} JOIN {VALIDATED} USING (store, item)),
+        (SELECT sum(DATE '2018-04-01' - first_day)
+            FROM {MEANS} JOIN {VALIDATED} USING (store, item)),
         count(*) FILTER ({ORDERED} AND {adds_up("weekly + yearly")}
             AND coalesce(abs(chart.y - points.y) < 1e-9, chart.y IS NULL AND points.y IS NULL)
             AND coalesce(abs(bend - slope_change), 0) + coalesce(abs(drift), 0) < 1e-6),
@@ -146,7 +147,8 @@ def test_odd_series_get_complete_and_valid_rows(spark, hostile_dir, query, sql):
 def test_a_holiday_model_is_served_alike_by_every_job(spark, tracker):
     noise = np.random.default_rng(0).uniform(19, 21, 60)
     history = readings(spark, series_rows(1, range(60), noise * (1 + (np.arange(60) % 10 == 0))))
-    fairs = frame(spark, "ds date, holidays array<string>", [(day(10 * n), ["Fair"]) for n in range(9)])
+    calendar = [(day(10 * n), ["Fair"]) for n in range(9)]
+    fairs = frame(spark, "ds date, holidays array<string>", calendar)
     tuning = TuningConfig(horizon=7, max_eval=10, adaptive_trials=8)
     trainer = Trainer(tracker, "shops", tuning=tuning, holidays=fairs)
     window = trainer.window_after(day(59))

@@ -83,7 +83,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier, trained without the third of the labels that is held out to judge it."""
+    """The classifier, trained without the third of the labels that is held out to test it."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
     return toxicity.train_toxicity(read_table(spark, data_dir), labels)
 

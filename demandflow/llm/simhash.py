@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from demandflow.errors import ConfigError
+from demandflow.functions.expressions import named
 from demandflow.llm.arrays import bounds_of, row_ranges
 from demandflow.llm.columns import text_of
 from demandflow.llm.components import connected_components
@@ -31,6 +32,7 @@ _SHINGLES_PER_STEP = 2**15
 _KEYS_PER_WALK = 2**15
 _WANTED_SUBTREE = 256
 _MAX_TRIES = 128
+_SUBTREE = ["trie", "prefix"]
 
 
 @dataclass(frozen=True)
@@ -89,24 +91,28 @@ def drop_near_duplicates(
 def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Edges, `source` to `target`, that connect distinct fingerprints just as all links would.
 
-    A subtree gives fewer edges than it has keys, however many of them link.
+    A subtree gives fewer edges than it has keys, however many of them link. A crowded one is cut
+    into sections, which are first joined with themselves. That connects most of a dense group, and
+    only the pairs of sections that can still add a connection are joined after it.
     """
     masks = _prefix_masks(fingerprints.count(), settings.max_distance)
     members = fingerprints.select("fingerprint", F.posexplode(masks).alias("trie", "mask")).select(
         "fingerprint", "trie", F.expr("fingerprint & mask").alias("prefix")
     )
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["keys"].value_lengths().to_numpy()
-            for rows in row_ranges(bounds_of(sizes), _KEYS_PER_WALK):
-                keys = batch["keys"][rows].flatten().to_numpy()
-                roots = keys[link_keys(keys, bounds_of(sizes[rows]), settings.max_distance)]
-                linked = keys != roots
-                yield pa.record_batch({"source": keys[linked], "target": roots[linked]})
-
-    subtrees = _key_lists(members, settings).where(F.size("keys") > 1)
-    return subtrees.mapInArrow(walk, "source long, target long")
+    oversized = materialize(
+        members.groupBy(*_SUBTREE).count().where(F.col("count") > settings.subtree_keys)
+    )
+    if oversized.isEmpty():
+        return _self_join(members, settings)
+    marked = salted_lookup(members, oversized, _SUBTREE)
+    crowded = materialize(marked.where(F.isnotnull("count")).drop("count"))
+    within = materialize(
+        _self_join(marked.where(F.isnull("count")), settings).union(
+            _self_join(_in_sections(crowded, settings), settings, "section")
+        )
+    )
+    regrouped = _in_sections(_with_component(crowded, within), settings, "component")
+    return within.union(_self_join(_section_pairs(regrouped, settings), settings, "low", "high"))
 
 
 def _majority_bits(text: bytes, settings: SimHash) -> bytes:
@@ -134,15 +140,15 @@ def _groups(
     )
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("keeper")))
-    components = connected_components(spanning_links(distinct, settings))
-    classes = materialize(
-        distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "keeper", F.coalesce("component", "fingerprint").alias("component")
-        )
-    )
+    classes = materialize(_with_component(distinct, spanning_links(distinct, settings)))
     return prints, classes, classes.groupBy("component").agg(F.min("keeper").alias("keeper"))
 
 
+def _with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    linked = rows.join(connected_components(edges), F.col("fingerprint") == F.col("node"), "left")
+    return linked.select(*rows.columns, F.coalesce("component", "fingerprint").alias("component"))
+
+
 def _prefix_masks(count: int, distance: int) -> Column:
     """The agreeing bits of each trie. More keys get longer prefixes, and so more tries."""
     blocks = distance + 1
@@ -156,42 +162,54 @@ def _prefix_masks(count: int, distance: int) -> Column:
     return F.lit(np.array(masks, np.uint64).view(np.int64))
 
 
-def _key_lists(members: DataFrame, settings: SimHash) -> DataFrame:
-    """Sorted `keys` of bounded size, such that any two keys that link meet in some row."""
-    subtree = ["trie", "prefix"]
-    crowded = materialize(
-        members.groupBy(*subtree).count().where(F.col("count") > settings.subtree_keys)
-    )
-    if crowded.isEmpty():
-        return _gather(members, subtree)
-    marked = salted_lookup(members, crowded, subtree)
-    sections = _section_pairs(materialize(marked.where(F.isnotnull("count"))), subtree, settings)
-    return _gather(marked.where(F.isnull("count")), subtree).union(
-        _gather(sections, [*subtree, "low", "high"])
-    )
+def _in_sections(members: DataFrame, settings: SimHash, *first_by: str) -> DataFrame:
+    """Cut subtrees into sections of neighbouring leaves."""
+    order = [F.col(name) for name in (*_SUBTREE, *first_by, "fingerprint")]
+    numbered = with_position(members, order, "position")
+    return numbered.withColumn("section", F.expr(f"position DIV {settings.subtree_keys}"))
 
 
-def _section_pairs(members: DataFrame, subtree: list[str], settings: SimHash) -> DataFrame:
-    """Cut crowded subtrees into sections of neighbouring leaves, and send keys to their pairs.
+def _section_pairs(members: DataFrame, settings: SimHash) -> DataFrame:
+    """Every key once for each pair of sections, `low` and `high`, in which it has to be joined.
 
-    This is the first step of the walk, done by Spark: a pair of sections is pruned if the bits in
-    which each agrees already differ by more than the budget.
+    This is the first step of the walk, done by Spark. A pair is pruned if the bits in which each
+    section agrees already differ by more than the budget, or if all its keys are connected.
     """
-    order = [F.col(name) for name in (*subtree, "fingerprint")]
-    numbered = with_position(members, order, "position").withColumn(
-        "section", F.expr(f"position DIV {settings.subtree_keys}")
+    summary = named(
+        ones="bit_and(fingerprint)",
+        zeros="~bit_or(fingerprint)",
+        united="if(min(component) = max(component), min(component), NULL)",
     )
-    sections = numbered.groupBy(*subtree, "section").agg(
-        F.bit_and("fingerprint").alias("ones"), F.expr("~bit_or(fingerprint)").alias("zeros")
+    sections = members.groupBy(*_SUBTREE, "section").agg(*summary)
+    pairs = (
+        sections.join(sections.select(*_SUBTREE, F.struct("*").alias("other")), _SUBTREE)
+        .where(f"bit_count(ones & other.zeros | zeros & other.ones) <= {settings.max_distance}")
+        .where("(united = other.united) IS NOT TRUE")
+        .select(*_SUBTREE, "section", F.col("other.section").alias("other"))
     )
-    others = sections.toDF(*subtree, "other", "other_ones", "other_zeros")
-    differing = F.expr("bit_count(ones & other_zeros | zeros & other_ones)")
-    pairs = sections.join(others, subtree).where(differing <= settings.max_distance)
-    return numbered.join(pairs, [*subtree, "section"]).withColumns(
+    return members.join(pairs, [*_SUBTREE, "section"]).withColumns(
         {"low": F.least("section", "other"), "high": F.greatest("section", "other")}
     )
 
 
-def _gather(members: DataFrame, by: list[str]) -> DataFrame:
-    keys = F.sort_array(F.collect_list("fingerprint")).alias("keys")
-    return spread(members.select(*by, "fingerprint"), by).groupBy(*by).agg(keys).select("keys")
+def _self_join(members: DataFrame, settings: SimHash, *within: str) -> DataFrame:
+    """The spanning edges of each subtree, or of each part of one, which must be of bounded size."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["keys"].value_lengths().to_numpy()
+            for rows in row_ranges(bounds_of(sizes), _KEYS_PER_WALK):
+                keys = batch["keys"][rows].flatten().to_numpy()
+                roots = keys[link_keys(keys, bounds_of(sizes[rows]), settings.max_distance)]
+                linked = keys != roots
+                yield pa.record_batch({"source": keys[linked], "target": roots[linked]})
+
+    by = [*_SUBTREE, *within]
+    return (
+        spread(members.select(*by, "fingerprint"), by)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("keys"))
+        .where(F.size("keys") > 1)
+        .select("keys")
+        .mapInArrow(walk, "source long, target long")
+    )

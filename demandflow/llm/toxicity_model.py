@@ -24,7 +24,7 @@ _UNTRAINED_SCORE = 0.5
 class Network:
     """The shape of the classifier and of its training.
 
-    Embeddings are kept for the `frequent_words` most frequent words and for up to `telling_features`
+    Embeddings are kept for the `frequent_words` commonest words and for up to `telling_features`
     words and character n-grams that speak for toxicity. Each of the `passes` picks the worst
     windows anew and takes `steps` steps on batches of them. Embeddings learn at `embedding_pace`
     times the rate of the rest, too slowly to learn a few labelled texts by heart.
@@ -61,10 +61,13 @@ class _Lookup:
 
     @classmethod
     def of(cls, words: pa.Array, vocabulary: np.ndarray) -> Self:
-        owners, codes = feature_codes(words)
-        rows = pc.index_in(codes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-        known = rows >= 0
-        return cls(len(words), 2 * owners[known] + (codes[known] < WORD_FLAG), rows[known])
+        slots, rows = [], []
+        for owners, codes in feature_codes(words):
+            found = pc.index_in(codes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
+            known = np.flatnonzero(found >= 0)
+            slots.append(2 * owners[known] + (codes[known] < WORD_FLAG))
+            rows.append(found[known])
+        return cls(len(words), np.concatenate(slots), np.concatenate(rows))
 
     def only(self, words: np.ndarray) -> Self:
         """The same for some of the words, numbered anew."""
@@ -132,7 +135,9 @@ class ToxicityModel:
             windows, lambda words, mask: logits(self.weights, _inputs(vectors, words), mask)
         )
 
-    def _train(self, windows: WordWindows, targets: np.ndarray, random: np.random.Generator) -> None:
+    def _train(
+        self, windows: WordWindows, targets: np.ndarray, random: np.random.Generator
+    ) -> None:
         network, optimiser = self.network, Adam(self.weights, decay=0.01)
         lookup = _Lookup.of(windows.words, self.vocabulary)
         evidence = lookup.vectors(self.weights["embeddings"][:1]).sum(axis=0)
@@ -179,40 +184,54 @@ def _vocabulary(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The codes of the features that get embeddings, and the evidence that those start from."""
     count = len(windows.words)
-    text_of_word = np.repeat(np.arange(len(labels)), np.diff(windows.text_bounds))
-    texts, words = np.divmod(pc.unique(text_of_word * count + windows.sequence).to_numpy(), count)
-    owners, codes = feature_codes(windows.words)
-    coded = pa.array(codes).dictionary_encode()
-    codes, features = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    exposure = np.bincount(features, np.bincount(words)[owners])
-    toxic = labels[texts] == 1
-    evidence = _evidence(texts[toxic], words[toxic], owners, features, exposure)
+    distinct = [np.unique(own) for own in np.split(windows.sequence, windows.text_bounds[1:-1])]
+    toxic = [own for own, label in zip(distinct, labels) if label == 1]
+    in_any, in_toxic = (
+        np.bincount(np.concatenate(texts), minlength=count) for texts in (distinct, toxic)
+    )
+    codes, exposure, owners, features = _suspects(windows.words, in_any, in_toxic)
+    evidence = _evidence(toxic, count, owners, features, exposure)
     telling = np.argsort(-evidence, kind="stable")[: network.telling_features]
-    whole = np.flatnonzero(codes >= WORD_FLAG)
-    frequent = whole[np.argsort(-exposure[whole], kind="stable")[: network.frequent_words]]
-    chosen = np.union1d(telling[evidence[telling] > 1e-3], frequent)
-    return codes[chosen], evidence[chosen]
+    telling = telling[evidence[telling] > 1e-3]
+    frequent = windows.words.take(np.argsort(-in_any, kind="stable")[: network.frequent_words])
+    others = np.setdiff1d(next(feature_codes(frequent))[1], codes[telling])
+    return np.append(codes[telling], others), np.pad(evidence[telling], (0, len(others)))
+
+
+def _suspects(words: pa.Array, in_any: np.ndarray, in_toxic: np.ndarray) -> list[np.ndarray]:
+    """The features that toxic texts have more than their share of, given each word's text counts.
+
+    Returns their codes and counts, and the word and the feature of each of their occurrences.
+    """
+    families, taken, share = [], 0, in_toxic.sum() / in_any.sum()
+    for owners, codes in feature_codes(words):
+        coded = pa.array(codes).dictionary_encode()
+        codes, features = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        exposure, toxic = (np.bincount(features, counts[owners]) for counts in (in_any, in_toxic))
+        suspect = toxic > np.maximum(1, share * exposure)
+        numbers, kept = taken + np.cumsum(suspect) - 1, suspect[features]
+        families.append((codes[suspect], exposure[suspect], owners[kept], numbers[features[kept]]))
+        taken += suspect.sum()
+    return [np.concatenate(parts) for parts in zip(*families)]
 
 
 def _evidence(
-    texts: np.ndarray,
-    words: np.ndarray,
+    toxic: list[np.ndarray],
+    count: int,
     owners: np.ndarray,
     features: np.ndarray,
     exposure: np.ndarray,
     penalty: float = 3.0,
     iterations: int = 80,
 ) -> np.ndarray:
-    """How strongly each feature makes a text toxic, given which `words` the toxic `texts` hold.
+    """How strongly each feature makes a text toxic, given which of `count` words those hold.
 
     One word in a long text draws too little gradient to be found from a random start. So the start
     is a noisy-or model, fitted by expectation maximisation. Its `penalty` makes the features
     compete, and the few that explain many toxic texts displace those that merely occur in some.
     """
-    count = owners.max() + 1
-    in_toxic = np.bincount(features, np.bincount(words, minlength=count)[owners])
-    suspect = (in_toxic > 1) & (in_toxic / exposure > in_toxic.sum() / exposure.sum())
-    strength = np.where(suspect, 1e-4, 0)
+    texts, words = np.repeat(np.arange(len(toxic)), list(map(len, toxic))), np.concatenate(toxic)
+    strength = np.full(len(exposure), 1e-4)
     for _ in range(iterations):
         alive = strength[features] > 1e-6
         owners, features = owners[alive], features[alive]

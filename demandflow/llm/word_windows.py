@@ -1,5 +1,7 @@
 """Texts as overlapping windows of words, and words as codes of themselves and their characters."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,27 +51,25 @@ class WordWindows:
         return np.lexsort((values, self.owners))[np.diff(self.owners, append=-1) != 0]
 
 
-def feature_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For all features of all words: the number of the word, and the feature's code.
+def feature_codes(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one family of features after another: the number of each one's word, and its code.
 
     The features are the word itself, the runs of four to six of its UTF-8 bytes with its start and
     end marked, and its longer beginnings, so that a new inflection of a known stem is recognised.
     """
     hashes = np.fromiter(map(xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
     numbers = np.arange(len(words), dtype=np.int32)
-    owners, codes = [numbers], [hashes | WORD_FLAG]
+    yield numbers, hashes | WORD_FLAG
     data, bounds = byte_view(pc.binary_join_element_wise(b"<", words, b">", b""))
-    owner = np.repeat(numbers, np.diff(bounds))
-    room = bounds[1:][owner] - np.arange(len(data))
+    sizes = np.diff(bounds)
+    owner = np.repeat(numbers, sizes)
     next_eight = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     for size in _NGRAM_BYTES:
-        owners.append(owner[room >= size])
-        codes.append(next_eight[room >= size] & np.uint64(256**size - 1))
+        within = owner[: 1 - size] == owner[size - 1 :]
+        yield owner[: 1 - size][within], next_eight[: 1 - size][within] & np.uint64(256**size - 1)
     stems = next_eight[bounds[:-1]] & np.uint64(256 ** (_STEM_BYTES[0] - 1) - 1)
     for size in _STEM_BYTES:
-        longer = room[bounds[numbers]] > size
+        longer = sizes[numbers] > size
         numbers = numbers[longer]
         stems = stems[longer] * _MIXER + data[bounds[numbers] + size - 1]
-        owners.append(numbers)
-        codes.append(stems & ~WORD_FLAG)
-    return np.concatenate(owners), np.concatenate(codes)
+        yield numbers, stems & ~WORD_FLAG

@@ -17,7 +17,7 @@ def with_total_before(
     and then shifted by the totals of the slices before them, so no task gets a whole group. The
     result does not depend on the number of slices.
     """
-    slice_bits = (4 * shuffle_partitions(rows)).bit_length()
+    slice_bits = shuffle_partitions(rows).bit_length()
     sliced = rows.withColumn("_slice", F.shiftright(order, 64 - slice_bits))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice")
     shifts = (

@@ -1,6 +1,6 @@
 """Streams that keep a report or a model current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow import schemas
@@ -17,6 +17,12 @@ from demandflow.sources.workspace import Workspace
 from demandflow.streaming.job import StreamJob
 
 
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter that spells out the rows' days, so that it reaches the scan of another table."""
+    days = [f"DATE '{day}'" for (day,) in rows.selectExpr("string(ds)").distinct().collect()]
+    return F.expr(f"ds IN ({', '.join(days)})" if days else "false")
+
+
 class IntervalAlerts(StreamJob):
     """Appends an alert for every reading outside its model's interval.
 
@@ -58,7 +64,7 @@ class StoreAccuracy(StreamJob):
         with self.report.atomically():
             fresh = self.ledger.append(self.ledger.unseen(batch))
             days, means = keyed_readings(fresh), daily_features(fresh)
-            on_days = F.col("ds").isin([row.ds for row in days.select("ds").distinct().collect()])
+            on_days = _on_days_of(days)
             if self.means.exists():
                 means = combine_means(means, self.means.around(days).where(on_days), self.means.key)
             self.means.upsert(means)

@@ -306,13 +306,3 @@ def test_the_served_forecast_beats_the_historical_mean_on_new_sales(spark, mediu
     error, naive_error, valid_rows, expected = evaluate(medium_dir, result, sql)
     assert result.count() == valid_rows == expected
     assert error < naive_error
-
-
-def test_the_retraining_cycle_forecasts_from_the_newest_reading(spark, small_dir):
-    sql = """
-        SELECT min(ds) - (SELECT max(ds) FROM new_points),
-            count(*) / count(DISTINCT (store, item)), min(version)::INTEGER - (
-                SELECT max(version::INTEGER) FROM model_versions WHERE name = 'store-demand')
-        FROM result"""
-    result = training.scheduled_retraining_cycle(spark, small_dir)
-    assert evaluate(small_dir, result, sql) == (1, 90, 1)

@@ -137,6 +137,12 @@ def test_the_yearly_pattern_fades_in_smoothly_with_the_span():
     assert learned(730) == pytest.approx(0.3, rel=0.05)
 
 
+def test_a_series_of_one_weekday_converges_with_its_own_level():
+    days = np.arange(0, 1400, 7)
+    fit = robust_fit(days, 30 + 0.02 * days + np.random.default_rng(0).normal(0, 5, len(days)))
+    assert fit["converged"] and fit["level"] == pytest.approx(30, rel=0.1)
+
+
 def test_the_interval_follows_recent_errors_but_forgets_none():
     def sigma(noisy_days):
         spread = np.where(np.isin(np.arange(1400), noisy_days), 8.0, 2.0)

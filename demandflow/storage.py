@@ -63,7 +63,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A folder that this process creates, which is the only kind the library ever removes."""
+    """A folder or file that this process creates, the only kind the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path

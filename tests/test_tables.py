@@ -158,6 +158,7 @@ def test_fifty_appends_leave_few_folders(spark, workspace):
     assert_rows(table.read(), spark.range(50))
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 8
     assert len(find(spark, f"{table.path}/data/*")) <= 16
+    assert len(find(spark, f"{table.path}/commits/*")) <= 9
 
 
 def test_companions_change_together_or_not_at_all(workspace, pairs):

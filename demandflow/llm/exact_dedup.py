@@ -104,7 +104,8 @@ def _screen(rows: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
     """The digest of every row, and the ids of those whose fingerprint is repeated."""
     if not 1 <= bits <= _MAX_BITS:
         raise ConfigError(f"a fingerprint has 1 to {_MAX_BITS} bits")
-    digests = materialize(rows.select("doc_id", F.sha2(normalized("text"), 256).alias("text_sha256")))
+    digest = F.sha2(normalized("text"), 256).alias("text_sha256")
+    digests = materialize(rows.select("doc_id", digest))
     leading = F.conv(F.substring("text_sha256", 1, _MAX_BITS // 4), 16, 10).cast("long")
     prints = digests.select("doc_id", F.shiftright(leading, _MAX_BITS - bits).alias("fingerprint"))
     counted = salted_lookup(prints, repeated_fingerprints(prints, bits), ["fingerprint"])
@@ -130,7 +131,7 @@ def _verify(rows: DataFrame) -> DataFrame:
     members = materialize(
         rows.withColumn("text", normalized("text"))
         .withColumn("text_sha256", F.sha2("text", 256))
-        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(4 * shuffle_partitions(rows))))
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(rows))))
         .withColumns({"variant": F.dense_rank().over(in_salt), "leads": leads})
         .withColumns({name: F.when(F.col("leads"), F.col(name)) for name in bulky})
     )

@@ -41,6 +41,8 @@ def row_key(id_col: str, *content_cols: str) -> Column:
 
 def fetch_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
     """For each row of `picks`, one row of `docs` whose `key` equals the pick's column `key`."""
+    # Had the keys differed even in nullability, the join would shuffle the rows a second time.
+    key = key.cast(picks.schema["key"].dataType)
     first = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
     return (
         docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from demandflow.llm.components import connected_components
-from demandflow.llm.frames import with_total_before
+from demandflow.llm.frames import fetch_rows, row_key, with_total_before
 from demandflow.llm.spans import find_spans
 from demandflow.llm.tokens import WordCache
+from demandflow.storage import materialize
 from tests.llm.corpus import new_tokenizer, smallest_reachable, token_ids
 from tests.support import assert_rows, frame
+from tests.test_scale import configured, shuffles
 
 PARTS = [*"aZs1'.,!_ \n\t\r×÷éÖßİΣ中😀\u0085  　̸́\x1c", "<|endoftext|>"]
 awkward_texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=24).map("".join), max_size=6)
@@ -37,6 +39,12 @@ def test_running_totals_of_a_hot_key_run_on_across_tasks(spark):
     assert [row[2] for row in hot] == list(accumulate((row[1] for row in hot), initial=0))[:-1]
 
 
+def test_fetching_rows_shuffles_each_side_once(spark, small_dir):
+    docs, key = spark.read.parquet(f"{small_dir}/documents.parquet"), row_key("doc_id", "text")
+    with configured(spark, autoBroadcastJoinThreshold=-1):
+        assert shuffles(fetch_rows(docs, key, materialize(docs.select(key.alias("key"))))) == 2
+
+
 def test_components_of_chains_hubs_and_random_edges(spark):
     generator = random.Random(0)
     edges = list(pairwise(generator.sample(range(60), 60)))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_TEXT_BYTES = 12 * 2**20
+_TEXT_BYTES = 6 * 2**20
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -90,15 +90,38 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under spark.checkpoint.dir that lasts until the application ends."""
+def _new_scratch(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, f"{_shared_root(spark)}/demandflow-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under spark.checkpoint.dir that lasts until the application ends."""
+    return _new_scratch(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, where it survives the loss of executors."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class Relay:
+    """Materializes the steps of a chain, each read only by the next, and keeps just the latest."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store a step. Once that has succeeded, the frame of the step before cannot be read."""
+        folder = _new_scratch(rows.sparkSession)
+        stored = _stored(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored

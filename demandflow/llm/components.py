@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.operators.scaling import salted_lookup
-from demandflow.storage import materialize
+from demandflow.storage import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Direction and repeats do not matter. Loops and edges with a null end are ignored, so a node
     that has no others is not listed. Every step is stored in shared storage and hubs are salted.
     """
-    links = materialize(
+    steps = Relay()
+    links = steps.store(
         edges.where(F.col("source") != F.col("target"))
         .select(
             F.greatest("source", "target").alias("child"),
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = steps.store(_small_star(steps.store(_large_star(links))))
     roots = links.select("parent", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from demandflow.errors import ConfigError
 from demandflow.llm.columns import bind, running, text_of
-from demandflow.llm.spans import find_spans
+from demandflow.llm.frames import row_key
+from demandflow.llm.spans import find_spans, redact_rows
 from demandflow.operators.scaling import salted_lookup
 from demandflow.storage import materialize
 
@@ -157,6 +158,24 @@ def find_personal_data(
     return PersonalData(_spans(scanned, mentions, known), patterns)
 
 
+def redact_personal_data(
+    docs: DataFrame,
+    settings: Bootstrap = Bootstrap(),
+    rules: Sequence[SeedRule] = SEED_RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Every row, with what `find_personal_data` finds replaced by a mark such as "[email]".
+
+    Overlapping spans give one mark. Null, empty and clean texts and all other columns stay as they
+    are. Repeated rows and null ids are redacted like any others, and no rows give no rows.
+    """
+    key = row_key(id_col, text_col)
+    texts = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
+    found = find_personal_data(texts, settings, rules).spans
+    return redact_rows(docs, key, found.withColumnRenamed("doc_id", "key"), text_col)
+
+
 def _mentions(text: Column, rules: Sequence[SeedRule]) -> Column:
     """The seeds of a text, and its candidates that overlap no seed. A candidate has no kind."""
     found = F.concat(*(_matches(text, rule) for rule in (*rules, _CANDIDATE_RULE)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from demandflow.errors import ConfigError
 from demandflow.llm.columns import bind, text_of
-from demandflow.llm.spans import find_spans
+from demandflow.llm.spans import find_spans, redact_rows
 from demandflow.operators.scaling import salted_lookup
 from demandflow.storage import find, materialize
 
@@ -134,6 +134,23 @@ class BlobLedger:
             "place.*", "blob", F.coalesce("findings", F.array()).alias("findings")
         )
 
+    def redact(
+        self,
+        versions: DataFrame,
+        key_cols: Sequence[str] = ("path", "version"),
+        text_col: str = "text",
+        rules: Sequence[SecretRule] = DEFAULT_RULES,
+    ) -> DataFrame:
+        """Every row, with what `scan` finds replaced by a mark such as "[access]".
+
+        Overlapping findings give one mark. Null, empty and clean texts and all other columns stay
+        as they are. Repeated rows and null keys are redacted too, and no rows give no rows.
+        """
+        key = F.struct(F.struct(*key_cols).alias("place"), F.xxhash64(text_col).alias("content"))
+        texts = versions.select(key.alias("key"), F.col(text_col).alias("text"))
+        found = self.scan(texts, ["key"], rules=rules)
+        return redact_rows(versions, key, found.withColumnRenamed("findings", "spans"), text_col)
+
 
 def _per_blob(entries: DataFrame, name: str) -> DataFrame:
     """The sorted union of an array column over the few entries of each blob."""

@@ -1,11 +1,12 @@
-"""Where a regular expression matches, found with SQL functions alone."""
+"""Finding where a regular expression matches, and blanking it out, with SQL functions alone."""
 
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.columns import bind, running
+from demandflow.storage import materialize
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -41,3 +42,39 @@ def describe_spans(spans: Column) -> Column:
         F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])),
         ",",
     )
+
+
+def redact(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its `kind` in brackets. Spans are sorted by `start`.
+
+    Spans that overlap become one mark, that of the first. Without spans a text stays as it is.
+    """
+
+    def rebuild(chars: Column, reached: Column) -> Column:
+        def up_to_mark(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reached, at - 1), F.lit(0))
+            gap = F.array_join(F.slice(chars, done + 1, span["start"] - done), "")
+            mark = F.concat(F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= done, F.concat(gap, mark))
+
+        rest = F.substr(text, F.array_max(reached) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
+
+    def with_chars(reached: Column) -> Column:
+        # A substring is found by counting from the start, which many spans would make quadratic.
+        return bind(F.split(text, ""), lambda chars: rebuild(chars, reached))
+
+    redacted = bind(running(spans["end"], F.greatest), with_chars)
+    return F.when(F.size(spans) > 0, redacted).otherwise(text)
+
+
+def redact_rows(docs: DataFrame, key: Column, found: DataFrame, text_col: str) -> DataFrame:
+    """All rows and columns, each text redacted by the `spans` that `found` has for its `key`."""
+    hits = found.select("key", "spans").where(F.size("spans") > 0).dropDuplicates(["key"])
+    row = F.col("row")
+    return (
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
+        .join(materialize(hits), "key", "left")
+        .select(row.withField(f"`{text_col}`", redact(row[text_col], F.col("spans"))).alias("row"))
+        .select("row.*")
+    )

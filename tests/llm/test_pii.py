@@ -7,8 +7,8 @@ import re
 import pytest
 
 from demandflow.llm import queries
-from demandflow.llm.pii import Bootstrap, find_personal_data
-from tests.llm.corpus import documents, odd_documents, prose, stored_texts
+from demandflow.llm.pii import Bootstrap, find_personal_data, redact_personal_data
+from tests.llm.corpus import documents, odd_documents, prose, runs_python, stored_texts
 from tests.support import assert_rows
 
 
@@ -86,3 +86,18 @@ def test_odd_rows_stay_and_copies_teach_nothing(spark):
     rows = odd_documents() + [(8, "reach me@mail.example")] * 9 + [(9, "reach 5550142770")]
     found = find_personal_data(documents(spark, rows)).spans.selectExpr("doc_id", "size(spans)")
     assert_rows(found, [(row[0], int(row[0] == 8)) for row in rows])
+
+
+def test_redaction_changes_nothing_but_the_spans(spark):
+    texts = {
+        "😀 me@mail.example or +1 (555) 010-0199.": "😀 [email] or [phone].",
+        "root@10.0.0.1": "[email]",
+        "é 1.2.3.4 " * 20_000: "é [ip] " * 20_000,
+    }
+    before, after = (
+        documents(spark, odd_documents() + [(own, text) for text in side for own in (1, 1, None)])
+        for side in (texts, texts.values())
+    )
+    redacted = redact_personal_data(before)
+    assert redacted.dtypes == before.dtypes and not runs_python(redacted)
+    assert_rows(redacted, after)

@@ -114,13 +114,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(ordered, base, lambda span: span["kind"].isin(base))
 
 
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with its checksum."""
+def packed_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, with its checksum.
+
+    `with_ids` adds the piece's token `ids`, from which `packing.assemble_sequences` builds them.
+    """
     pieces = packing.cut_pieces(docs, load_encoder(docs.sparkSession), SEQUENCE_TOKENS)
+    carried = ["ids"] if with_ids else []
     digested = pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *carried
     )
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+    placed = packing.pack_pieces(digested, SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, *carried)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ table gives an empty table. All but the last pass rows on unchanged, extra colum
 from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.llm import exact_dedup, mixing, queries, simhash, toxicity
-from demandflow.storage import materialize
+from demandflow.storage import Relay
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the place of every piece of every row, repeated rows and null ids included."""
-    return queries.packed_layout(docs)
+    """Give the place and token ids of every piece of every row, repeated or without an id too."""
+    return queries.packed_layout(docs, with_ids=True)
 
 
 STAGES = [
@@ -48,8 +48,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet in between."""
-    docs = queries.read_table(spark, sf_dir)
+    """Apply all stages to the folder's documents, storing each result as Parquet in between.
+
+    A result is removed once the next is stored, so at most two of them take up space.
+    """
+    docs, results = queries.read_table(spark, sf_dir), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs

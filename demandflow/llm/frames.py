@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.operators.scaling import shuffle_partitions
+from demandflow.storage import materialize
 
 
 def with_total_before(
@@ -51,3 +52,25 @@ def fetch_rows(docs: DataFrame, key: Column, picks: DataFrame) -> DataFrame:
         .join(picks.select("key"), "key")
         .select("row.*")
     )
+
+
+def keep_rows(docs: DataFrame, key: Column, keys: DataFrame, keepers: DataFrame) -> DataFrame:
+    """`fetch_rows` for distinct `keepers` that are most of the rows. `keys` has that of every row.
+
+    The join is with the keys that go. While Spark finds those few enough to broadcast, the rows
+    that stay do not move; beyond that they are shuffled once.
+    """
+    contested = materialize(
+        keys.select("key", F.lit(False).alias("stays"))
+        .union(keepers.select("key", F.lit(True)))
+        .groupBy("key")
+        .agg(F.count_if(~F.col("stays")).alias("copies"), F.bool_or("stays").alias("stays"))
+        .where("copies > 1 OR NOT stays")
+    )
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    settled = rows.join(contested, "key", "anti").select("row.*")
+    repeated = contested.where("stays")
+    if repeated.isEmpty():
+        return settled
+    copies = rows.join(repeated, "key", "semi").select("row.*")
+    return settled.union(fetch_rows(copies, key, repeated))

@@ -22,7 +22,7 @@ from demandflow.functions.expressions import named
 from demandflow.llm.arrays import bounds_of, row_ranges
 from demandflow.llm.columns import text_of
 from demandflow.llm.components import connected_components
-from demandflow.llm.frames import fetch_rows, row_key
+from demandflow.llm.frames import keep_rows, row_key
 from demandflow.llm.hamming_trie import link_keys
 from demandflow.operators.scaling import salted_lookup, spread, with_position
 from demandflow.storage import materialize
@@ -84,8 +84,8 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, that of the smallest id, unchanged."""
-    _, _, keepers = _groups(docs, settings, id_col, text_col)
-    return fetch_rows(docs, row_key(id_col, text_col), keepers.select("keeper.key"))
+    prints, _, keepers = _groups(docs, settings, id_col, text_col)
+    return keep_rows(docs, row_key(id_col, text_col), prints, keepers.select("keeper.key"))
 
 
 def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from demandflow.llm.components import connected_components
-from demandflow.llm.frames import fetch_rows, row_key, with_total_before
-from demandflow.llm.spans import find_spans
+from demandflow.llm.frames import fetch_rows, keep_rows, row_key, with_total_before
+from demandflow.llm.spans import find_spans, redact
 from demandflow.llm.tokens import WordCache
 from demandflow.storage import materialize
 from tests.llm.corpus import new_tokenizer, smallest_reachable, token_ids
@@ -32,6 +32,22 @@ def test_spans_count_code_points(spark):
         assert [span[:3] for span in spans] == expected
 
 
+def test_redaction_marks_each_stretch_of_overlapping_spans_once(spark):
+    generator, rows, expected = random.Random(0), [(None, []), ("as is", None)], [None, "as is"]
+    for _ in range(300):
+        text = "".join(generator.choices("ab é😀\n", k=20))
+        spans = sorted((*sorted(generator.sample(range(21), 2)), kind) for kind in "xyz")
+        chars = [char * all(not a <= at < b for a, b, _ in spans) for at, char in enumerate(text)]
+        for number, (start, _, kind) in enumerate(spans):
+            if all(end <= start for _, end, _ in spans[:number]):
+                chars[start] = f"[{kind}]"
+        rows.append((text, spans))
+        expected.append("".join(chars))
+    schema = "text string, spans array<struct<start: int, end: int, kind: string>>"
+    redacted = spark.createDataFrame(rows, schema).select(redact(F.col("text"), F.col("spans")))
+    assert [text for (text,) in redacted.collect()] == expected
+
+
 def test_running_totals_of_a_hot_key_run_on_across_tasks(spark):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 7) k", "id", "xxhash64(id) h")
     summed = with_total_before(rows, ["k"], F.col("h"), F.col("id"), "before")
@@ -45,6 +61,16 @@ def test_fetching_rows_shuffles_each_side_once(spark, small_dir):
         assert shuffles(fetch_rows(docs, key, materialize(docs.select(key.alias("key"))))) == 2
 
 
+@pytest.mark.parametrize("threshold, expected_shuffles", [("1m", 0), (-1, 2)])
+def test_kept_rows_move_only_if_many_go(spark, small_dir, threshold, expected_shuffles):
+    docs, key = spark.read.parquet(f"{small_dir}/documents.parquet"), row_key("doc_id", "text")
+    keys = docs.select(key.alias("key"))
+    with configured(spark, autoBroadcastJoinThreshold=threshold):
+        kept = keep_rows(docs, key, keys, keys.where("key.id % 9 > 0"))
+        assert shuffles(kept) == expected_shuffles
+    assert_rows(kept, docs.where("doc_id % 9 > 0"))
+
+
 def test_components_of_chains_hubs_and_random_edges(spark):
     generator = random.Random(0)
     edges = list(pairwise(generator.sample(range(60), 60)))

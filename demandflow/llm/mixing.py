@@ -22,6 +22,10 @@ from demandflow.storage import materialize
 LEVELS = ("domain", "lang", "source")
 UNKNOWN = "unknown"
 
+_MAX_BROADCAST_BYTES = 32 * 2**20
+# What a broadcast row of cuts takes beside the names of its leaf.
+_BYTES_PER_CUT = 128
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -92,48 +96,82 @@ def draw_mixture(docs: DataFrame, encoder: TokenEncoder, mixture: Mixture) -> Da
     empty text counts one token, its end id. Repeated rows are documents of their own, a null id is
     passed on, and an empty table gives no rows. The draws do not depend on partitioning.
     """
-    return _draws(docs, encoder, mixture).select(
-        F.col("key.id").alias("doc_id"), *LEVELS, "epoch", "draw_order", "tokens", "budget"
+    draws = F.col("epochs") + F.col("in_prefix").cast("long")
+    return (
+        _last_epoch(docs, encoder, mixture)
+        .where(draws > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), draws - 1)))
+        .withColumn("draw_order", _order_in("epoch", mixture))
+        .select(F.col("key.id").alias("doc_id"), *LEVELS, "epoch", "draw_order", "tokens", "budget")
     )
 
 
 def mix_documents(docs: DataFrame, encoder: TokenEncoder, mixture: Mixture) -> DataFrame:
-    """The rows of `docs`, with all their columns, each as often as `draw_mixture` draws it."""
-    return fetch_rows(docs, _key(), _draws(docs, encoder, mixture))
+    """The rows of `docs`, with all their columns, each as often as `draw_mixture` draws it.
+
+    A leaf draws its whole epochs, and of the next one all that lies before a cut. With those two
+    numbers per leaf every row can count its own draws, so the texts stay where they are.
+    """
+    ordered = _last_epoch(docs, encoder, mixture)
+    cuts = materialize(
+        ordered.groupBy(*LEVELS, "epochs").agg(
+            F.max(F.when(F.col("in_prefix"), F.col("place"))).alias("last_drawn"),
+            F.min(F.when(~F.col("in_prefix"), F.col("place"))).alias("cut"),
+        )
+    )
+    rows = docs.select(F.struct("*").alias("row"), _key().alias("key"), *_leaf(mixture))
+    placed = _with_cuts(rows, cuts).withColumn("place", _order_in("epochs", mixture))
+    draws = F.expr("array_repeat(0, int(epochs) + int(cut IS NULL OR place < cut))")
+    mixed = placed.select("row", F.explode(draws)).select("row.*")
+    # Repeated rows share a place, so a cut can fall among them.
+    among_repeats = cuts.where("cut = last_drawn").drop("epochs")
+    if among_repeats.isEmpty():
+        return mixed
+    picks = _with_cuts(ordered, among_repeats).where("in_prefix AND place = cut")
+    return mixed.union(fetch_rows(placed.where("place = cut").select("row.*"), _key(), picks))
 
 
 def _key() -> Column:
     return row_key("doc_id", "text", "lang", "source")
 
 
-def _draws(docs: DataFrame, encoder: TokenEncoder, mixture: Mixture) -> DataFrame:
+def _leaf(mixture: Mixture) -> list[Column]:
     source = F.coalesce("source", F.lit(UNKNOWN))
-    counted = materialize(
-        docs.select(
-            _key().alias("key"),
-            _mapped(source, mixture.domains, UNKNOWN).alias("domain"),
-            F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
-            source.alias("source"),
-            encoder.count(text_of("text")).alias("tokens"),
-        )
-    )
+    names = _mapped(source, mixture.domains, UNKNOWN), F.coalesce("lang", F.lit(UNKNOWN)), source
+    return [name.alias(level) for name, level in zip(names, LEVELS)]
+
+
+def _order_in(epoch: str, mixture: Mixture) -> Column:
+    return F.xxhash64(F.lit(mixture.seed), epoch, "key")
+
+
+def _last_epoch(docs: DataFrame, encoder: TokenEncoder, mixture: Mixture) -> DataFrame:
+    """Each document of a funded leaf, with the leaf's whole `epochs` and its `place` in the next.
+
+    Whole epochs take every document, so only this last, broken one has to be summed in order.
+    `in_prefix` tells whether it reaches the document.
+    """
+    tokens = encoder.count(text_of("text")).alias("tokens")
+    counted = materialize(docs.select(_key().alias("key"), *_leaf(mixture), tokens))
     leaves = materialize(counted.groupBy(*LEVELS).agg(F.sum("tokens").alias("supply")))
     budgets = materialize(leaf_budgets(leaves, mixture))
+    funded = (
+        salted_lookup(counted, budgets, LEVELS)
+        .where("budget > 0")
+        .withColumn("epochs", F.expr("budget DIV supply"))
+        .withColumn("place", _order_in("epochs", mixture))
+    )
+    ordered = with_total_before(funded, LEVELS, F.col("place"), F.col("tokens"), "before")
+    return ordered.withColumn("in_prefix", F.expr("2 * before + tokens <= 2 * (budget % supply)"))
 
-    def order_in(epoch: Column) -> Column:
-        return F.xxhash64(F.lit(mixture.seed), epoch, "key")
 
-    # Whole epochs take every document, so only the last, broken one has to be summed in order.
-    whole_epochs, rest = F.expr("budget DIV supply"), F.expr("budget % supply")
-    funded = salted_lookup(counted, budgets, LEVELS).where("budget > 0")
-    ordered = with_total_before(funded, LEVELS, order_in(whole_epochs), F.col("tokens"), "before")
-    in_prefix = 2 * F.col("before") + F.col("tokens") <= 2 * rest
-    draws = whole_epochs + in_prefix.cast("long")
-    return (
-        ordered.where(draws > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), draws - 1)))
-        .withColumn("draw_order", order_in(F.col("epoch")))
-    )
+def _with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The rows of the leaves in `cuts`, which is broadcast if measured to be small, else salted."""
+    size = cuts.select(F.sum(F.octet_length(F.concat(*LEVELS)) + _BYTES_PER_CUT)).first()[0]
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(cuts), list(LEVELS))
+    scattered = rows.withColumn("spread", F.xxhash64("key"))
+    return salted_lookup(scattered, cuts.withColumn("found", F.lit(True)), LEVELS).where("found")
 
 
 def _share(parent: list[str], weight: Column, capacity: Column, name: str) -> Column:

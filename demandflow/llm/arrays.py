@@ -4,8 +4,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _TEXT_BYTES = 6 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,12 +44,29 @@ def row_ranges(bounds: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
+def ask_for_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it names a size of its own.
+
+    A batch is held several times over outside the JVM's heap, and texts fill the default of 64 MB.
+    Spark ends a batch only after it has passed the size, so half a part leaves it room for that.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _TEXT_BYTES // 2)
+
+
 def text_parts(texts: pa.Array) -> Iterator[pa.Array]:
     """A text column in parts of a few megabytes."""
-    return (texts[rows] for rows in row_ranges(byte_view(texts)[1], _TEXT_BYTES))
+    return (texts[rows] for rows in _text_ranges(texts))
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column `text` holds a few megabytes."""
     for batch in batches:
-        yield from (batch[rows] for rows in row_ranges(byte_view(batch["text"])[1], _TEXT_BYTES))
+        yield from (batch[rows] for rows in _text_ranges(batch["text"]))
+
+
+def _text_ranges(texts: pa.Array) -> Iterator[slice]:
+    for rows in row_ranges(byte_view(texts)[1], _TEXT_BYTES):
+        yield rows
+        # Arrow would keep what a part freed, where NumPy and later tasks cannot use it.
+        pa.default_memory_pool().release_unused()

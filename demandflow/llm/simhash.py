@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from demandflow.errors import ConfigError
 from demandflow.functions.expressions import named
-from demandflow.llm.arrays import bounds_of, row_ranges
+from demandflow.llm.arrays import ask_for_small_batches, bounds_of, row_ranges
 from demandflow.llm.columns import text_of
 from demandflow.llm.components import connected_components
 from demandflow.llm.frames import keep_rows, row_key
@@ -131,6 +131,7 @@ def _groups(
     docs: DataFrame, settings: SimHash, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fingerprint of each row, the component of each fingerprint, and each one's keeper."""
+    ask_for_small_batches(docs.sparkSession)
     prints = materialize(
         docs.select(
             F.col(id_col).alias("doc_id"),

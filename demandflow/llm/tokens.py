@@ -15,7 +15,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from demandflow.llm.arrays import binary_column, bounds_of, byte_view, row_ranges, text_parts
+from demandflow.llm.arrays import (
+    ask_for_small_batches,
+    binary_column,
+    bounds_of,
+    byte_view,
+    row_ranges,
+    text_parts,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,6 +41,7 @@ class TokenEncoder:
     """A tokenizer that tasks can use. Its file is read here and broadcast."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
+        ask_for_small_batches(spark)
         self.end_id = end_id
         self._shared = spark.sparkContext.broadcast({"json": Path(path).read_text("utf-8")})
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.llm.arrays import text_parts
+from demandflow.llm.arrays import ask_for_small_batches, text_parts
 from demandflow.llm.columns import text_of
 from demandflow.llm.toxicity_model import Network, ToxicityModel
 from demandflow.storage import materialize
@@ -37,6 +37,7 @@ def train_toxicity(
     copied text once, with the label of most copies, or 1 on a tie. Null ids and other labels are
     left out, and a null text is empty. Without both labels, every text with words scores 0.5.
     """
+    ask_for_small_batches(docs.sparkSession)
     text = text_of(text_col)
     texts = docs.select(
         F.col(id_col).alias("id"),
@@ -83,6 +84,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows that score below the threshold, unchanged; an empty table stays empty."""
+    ask_for_small_batches(docs.sparkSession)
     return docs.where(toxicity_score(text_col, model) < threshold)
 
 

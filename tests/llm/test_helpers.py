@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
+from demandflow.llm.arrays import ask_for_small_batches
 from demandflow.llm.components import connected_components
 from demandflow.llm.frames import fetch_rows, keep_rows, row_key, with_total_before
 from demandflow.llm.spans import find_spans, redact
@@ -71,6 +72,20 @@ def test_kept_rows_move_only_if_many_go(spark, small_dir, threshold, expected_sh
     assert_rows(kept, docs.where("doc_id % 9 > 0"))
 
 
+@pytest.mark.parametrize("own_size, most_rows", [(None, 32), ("1m", 11)])
+def test_texts_reach_python_in_small_batches_or_as_the_session_says(spark, own_size, most_rows):
+    def count(batches):
+        return (pa.record_batch({"size": [batch.num_rows]}) for batch in batches)
+
+    with configured(spark, execution_arrow_maxBytesPerBatch=own_size or "64m"):
+        if not own_size:
+            spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        ask_for_small_batches(spark)
+        texts = spark.range(0, 100, 1, 1).selectExpr("rpad(id, 100000, 'x') AS text")
+        sizes = [size for (size,) in texts.mapInArrow(count, "size long").collect()]
+    assert sum(sizes) == 100 and max(sizes) == most_rows
+
+
 def test_components_of_chains_hubs_and_random_edges(spark):
     generator = random.Random(0)
     edges = list(pairwise(generator.sample(range(60), 60)))

@@ -120,7 +120,9 @@ class TrendRefit(StreamJob):
             days = keyed_readings(refresh_features(batch, self.features))
             if days.isEmpty():
                 return
-            self.moments.upsert(self._moments_of(self.features.table.around(days)))
+            changed = days.select(*SERIES_IDS, self._period).distinct()
+            moments = self._moments_of(self.features.table.around(days))
+            self.moments.upsert(moments.join(changed, self.moments.key, "semi"))
             series = days.select(*SERIES_IDS).distinct()
             touched = self.moments.read().join(series, series.columns, "semi")
             self.trends.upsert(lines_from_moments(touched))

@@ -84,3 +84,18 @@ def test_keys_beyond_one_broadcast_are_merged_too(spark, history, target, monkey
     batch = readings(spark, [(day(t), 1, 2, y) for t, y in sales.items()])
     preparation.add_readings(batch, target, "batch")
     assert_rows(target.read().drop("ts_id"), daily_features(history.union(batch)))
+
+
+def test_a_refresh_does_not_shuffle_the_stored_days(history, late, target, moved):
+    preparation.refresh_features(late, target)
+    assert sum(moved) < STORED / 10
+    everything = history.union(late.select(history.columns))
+    assert_rows(target.read().drop("ts_id"), daily_features(everything))
+
+
+def test_a_much_patched_period_is_laid_out_afresh(spark, target, monkeypatch):
+    monkeypatch.setattr("demandflow.sources.tables.PATCHES_PER_LAYOUT", 1)
+    for label, files in (("first", 5), ("second", 4)):
+        preparation.add_readings(readings(spark, [(day(0), 1, 2, 3.0)]), target, label)
+        assert len(target.read().inputFiles()) == files
+    assert_rows(target.read().where("y_count > 1"), [(day(0), 1, 2, 2.0, 3, "1-2")])

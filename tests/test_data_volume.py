@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from demandflow import schemas
 from demandflow.operators.features import daily_features
 from demandflow.plans import preparation
-from demandflow.streaming import monitors
+from demandflow.streaming import ingest, monitors
 from tests.hostile_tables import at
 from tests.support import NAN, assert_rows, day, frame, readings
 from tests.test_scale import configured
@@ -99,3 +99,18 @@ def test_a_much_patched_period_is_laid_out_afresh(spark, target, monkeypatch):
         preparation.add_readings(readings(spark, [(day(0), 1, 2, 3.0)]), target, label)
         assert len(target.read().inputFiles()) == files
     assert_rows(target.read().where("y_count > 1"), [(day(0), 1, 2, 2.0, 3, "1-2")])
+
+
+def test_a_batch_of_readings_is_shuffled_once(workspace, history, late, moved):
+    job = ingest.ReadingsToFeatures(preparation.feature_table(workspace))
+    job.process(history, "first")
+    assert moved == [STORED]
+    job.process(late, "second")
+    assert sum(moved[1:]) < STORED / 10
+
+
+def test_a_hot_key_is_combined_before_it_is_shuffled(spark, workspace, moved):
+    job = ingest.ReadingsToFeatures(preparation.feature_table(workspace))
+    job.process(readings(spark, [(day(0), 1, 1, 2.0)] * STORED), "first")
+    assert sum(moved) < STORED / 10
+    assert_rows(job.result().select("y", "y_count"), [(2.0, STORED)])

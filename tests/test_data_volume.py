@@ -114,3 +114,11 @@ def test_a_hot_key_is_combined_before_it_is_shuffled(spark, workspace, moved):
     job.process(readings(spark, [(day(0), 1, 1, 2.0)] * STORED), "first")
     assert sum(moved) < STORED / 10
     assert_rows(job.result().select("y", "y_count"), [(2.0, STORED)])
+
+
+def test_the_as_of_day_shuffles_only_the_days_of_slips(spark, target, monkeypatch):
+    slip = frame(spark, schemas.UPDATES, [(1, at(0), day(9000), 1, 2, 4.0)])
+    preparation.refresh_features(slip, target)
+    assert preparation.as_of_day(target) == day(DAYS - 1)
+    monkeypatch.setattr(preparation, "last_day", shuffled_rows)
+    assert preparation.as_of_day(target) < STORED / 10

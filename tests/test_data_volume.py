@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from demandflow import schemas
+from demandflow.config import ForecastWindow
 from demandflow.operators.features import daily_features
+from demandflow.operators.series import series_weeks
 from demandflow.plans import preparation
+from demandflow.plans.training import Trainer
 from demandflow.streaming import ingest, monitors
 from tests.hostile_tables import at
 from tests.support import NAN, assert_rows, day, frame, readings
@@ -122,3 +125,14 @@ def test_the_as_of_day_shuffles_only_the_days_of_slips(spark, target, monkeypatc
     assert preparation.as_of_day(target) == day(DAYS - 1)
     monkeypatch.setattr(preparation, "last_day", shuffled_rows)
     assert preparation.as_of_day(target) < STORED / 10
+
+
+@pytest.fixture
+def training_gives_its_weeks(monkeypatch):
+    monkeypatch.setattr(Trainer, "_record", lambda self, outcomes, weeks, *rest: weeks)
+
+
+def test_fits_and_charts_share_one_averaging(chain, tracker, training_gives_its_weeks):
+    weeks = Trainer(tracker, "shops", charts=True).train(chain.history(), ForecastWindow(day(0)))
+    assert not set(weeks.inputFiles()) & set(chain.history().inputFiles())
+    assert_rows(weeks, series_weeks(chain.history()))

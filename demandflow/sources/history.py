@@ -12,7 +12,10 @@ _READ_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
-_WRITE_OPTIONS = {"csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
+# Plain text is up to twenty times the size of Parquet. A gzip file is read by a single task, so
+# none may grow large.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
+_WRITE_OPTIONS = {"csv": {"header": "true"} | _GZIP, "json": {"ignoreNullFields": "false"} | _GZIP}
 
 
 def read_history(
@@ -54,9 +57,14 @@ def read_history(
     return history
 
 
-def write_history(history: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Export readings to a new folder in a form that `read_history` reads without loss."""
-    history.write.save(path, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+def write_history(
+    history: DataFrame, path: str, file_format: str = "parquet", **options: str
+) -> None:
+    """Export readings to a new folder in a form that `read_history` reads without loss.
+
+    CSV and JSON are gzipped, unless Spark's writer `options` name another `compression`.
+    """
+    history.write.save(path, file_format, **(_WRITE_OPTIONS.get(file_format, {}) | options))
 
 
 def read_database_history(

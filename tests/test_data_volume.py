@@ -9,6 +9,7 @@ from demandflow.operators.features import daily_features
 from demandflow.operators.series import series_weeks
 from demandflow.plans import preparation
 from demandflow.plans.training import Trainer
+from demandflow.sources.history import read_history, write_history
 from demandflow.streaming import ingest, monitors
 from tests.hostile_tables import at
 from tests.support import NAN, assert_rows, day, frame, readings
@@ -136,3 +137,11 @@ def test_fits_and_charts_share_one_averaging(chain, tracker, training_gives_its_
     weeks = Trainer(tracker, "shops", charts=True).train(chain.history(), ForecastWindow(day(0)))
     assert not set(weeks.inputFiles()) & set(chain.history().inputFiles())
     assert_rows(weeks, series_weeks(chain.history()))
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_exports_take_few_bytes_a_reading(spark, history, tmp_path, file_format):
+    folder = tmp_path / "out"
+    write_history(history, str(folder), file_format)
+    assert sum(path.stat().st_size for path in folder.glob("part-*")) < 10 * STORED
+    assert_rows(read_history(spark, str(folder), source_format=file_format), history, 0)

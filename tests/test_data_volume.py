@@ -5,9 +5,10 @@ from pyspark.sql import DataFrameWriter
 
 from demandflow import schemas
 from demandflow.config import ForecastWindow
+from demandflow.errors import ForecastMismatchError
 from demandflow.operators.features import daily_features
 from demandflow.operators.series import series_weeks
-from demandflow.plans import preparation
+from demandflow.plans import inference, preparation
 from demandflow.plans.training import Trainer
 from demandflow.sources.history import read_history, write_history
 from demandflow.streaming import ingest, monitors
@@ -145,3 +146,25 @@ def test_text_exports_take_few_bytes_a_reading(spark, history, tmp_path, file_fo
     write_history(history, str(folder), file_format)
     assert sum(path.stat().st_size for path in folder.glob("part-*")) < 10 * STORED
     assert_rows(read_history(spark, str(folder), source_format=file_format), history, 0)
+
+
+def test_forecasts_are_compared_without_shuffling_them(history, tracker, monkeypatch):
+    saved, counts = tracker.save_artifact("run", "forecast", history), []
+
+    def counted(action):
+        return lambda rows: counts.append(shuffled_rows(rows)) or action(rows)
+
+    for name in ("first", "isEmpty"):
+        monkeypatch.setattr(type(saved), name, counted(getattr(type(saved), name)))
+    inference.check_against_training(tracker, inference.InferenceReport("1", "run", 0, 0, history))
+    assert counts and sum(counts) < STORED / 10
+
+
+@pytest.mark.parametrize(
+    "served", [[(1, None)], [(1, None)] * 2, [(None, 1), (2, 3)], [(1, 3), (2, None)]]
+)
+def test_a_lost_row_or_a_moved_value_is_a_mismatch(spark, tracker, served):
+    tracker.save_artifact("run", "forecast", frame(spark, "a int, b int", [(1, None), (2, 3)]))
+    report = inference.InferenceReport("1", "run", 0, 0, frame(spark, "a int, b int", served))
+    with pytest.raises(ForecastMismatchError):
+        inference.check_against_training(tracker, report)

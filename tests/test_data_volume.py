@@ -14,7 +14,7 @@ from demandflow.sources.history import read_history, write_history
 from demandflow.streaming import ingest, monitors
 from tests.hostile_tables import at
 from tests.support import NAN, assert_rows, day, frame, readings
-from tests.test_scale import configured
+from tests.test_scale import configured, shuffles
 
 # Ten series over the four quarters of a year.
 DAYS, ITEMS = 360, 10
@@ -168,3 +168,11 @@ def test_a_lost_row_or_a_moved_value_is_a_mismatch(spark, tracker, served):
     report = inference.InferenceReport("1", "run", 0, 0, frame(spark, "a int, b int", served))
     with pytest.raises(ForecastMismatchError):
         inference.check_against_training(tracker, report)
+
+
+def test_features_reach_their_fits_in_one_shuffle(
+    history, target, tracker, training_gives_its_weeks
+):
+    weeks = Trainer(tracker, "shops").train_on_features(target.read())
+    assert shuffles(weeks) == 1
+    assert_rows(weeks, series_weeks(history))

@@ -176,3 +176,11 @@ def test_features_reach_their_fits_in_one_shuffle(
     weeks = Trainer(tracker, "shops").train_on_features(target.read())
     assert shuffles(weeks) == 1
     assert_rows(weeks, series_weeks(history))
+
+
+def test_streamed_feature_rows_do_not_shuffle_the_stored_ones(late, target, moved):
+    revised = daily_features(late.withColumn("sales", late.sales + 0.5))
+    ingest.FeatureMerge(target, revised.schema.toDDL()).process(revised, "batch")
+    assert sum(moved) < STORED / 10
+    assert_rows(target.read().where("y != floor(y)").drop("ts_id"), revised)
+    assert target.read().count() == STORED

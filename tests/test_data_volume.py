@@ -184,3 +184,11 @@ def test_streamed_feature_rows_do_not_shuffle_the_stored_ones(late, target, move
     assert sum(moved) < STORED / 10
     assert_rows(target.read().where("y != floor(y)").drop("ts_id"), revised)
     assert target.read().count() == STORED
+
+
+def test_a_rebuild_and_a_merge_shuffle_the_history_once(workspace, history, late, moved):
+    features = preparation.feature_table(workspace)
+    preparation.rebuild_features(history, features)
+    features.write(daily_features(late), "merge")
+    assert sum(moved) < 1.1 * STORED
+    assert_rows(features.read().drop("ts_id"), daily_features(history))

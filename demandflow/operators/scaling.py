@@ -1,10 +1,11 @@
 """Joins, rankings and partitioning that hold up when one key has a third of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -17,6 +18,26 @@ _FILE_BYTES_PER_TASK = 64 * 2**20
 # So many narrow rows can be grouped and sorted in the memory of one task.
 ROWS_PER_TASK = 1_000_000
 _MIN_ROWS_PER_TASK = 50_000
+# A reading takes two or three bytes in Parquet and twenty times that in memory. Spark's usual split
+# of 128 MB holds more of them than a task can group or shuffle without spilling.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "1m"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the jobs that run within the block, and then put back those it changed."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

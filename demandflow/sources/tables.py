@@ -8,14 +8,13 @@ form `source#step`, such as a stream's, only each source's latest is remembered.
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandflow.errors import ConfigError, MissingTableError, SchemaError
-from demandflow.operators.scaling import ROWS_PER_TASK
+from demandflow.operators.scaling import ROWS_PER_TASK, SMALL_SPLITS, session_settings
 from demandflow.schemas import no_rows
 from demandflow.sources.journal import Journal
 from demandflow.storage import find
@@ -26,10 +25,8 @@ APPENDS_PER_FOLDER = 8
 KEYS_PER_PATCH = 500_000
 # Every patch adds a file to its partitions. After so many, a partition is laid out afresh.
 PATCHES_PER_LAYOUT = 8
-_SMALL_SPLITS = {
-    "spark.sql.files.maxPartitionBytes": "4m",
-    "spark.sql.files.openCostInBytes": "64k",
-}
+# With an open file for each partition that a task meets, Spark does not sort the rows it writes.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _PART = "table_part"
 
 # The folders of each partition. A table without partitions has the single one "".
@@ -214,12 +211,11 @@ class Table:
         self, entry: dict, new: DataFrame, parts: set[str], combine: Combine | None
     ) -> Parts:
         """Rewrite partitions for a few new rows. The other rows go straight from file to file."""
-        old = self._scan(entry, entry["parts"], parts, self._small_splits)
-        keys = F.broadcast(new.select(self.key))
+        old, keys = self.read(parts), F.broadcast(new.select(self.key))
         if combine:
             new = combine(new, old.join(keys, self.key, "semi"), self.key, None)
         changed = new.repartition(F.expr(entry["partition"]))
-        return self._write(changed.unionByName(old.join(keys, self.key, "anti")), arranged=True)[1]
+        return self._write(changed, arranged=True, copied=old.join(keys, self.key, "anti"))[1]
 
     def _merge(
         self, entry: dict, new: DataFrame, parts: set[str], combine: Combine | None
@@ -230,31 +226,21 @@ class Table:
             return self._write(combine(new, old, self.key, entry["partition"]), arranged=True)[1]
         return self._write(old.join(new, self.key, "anti").unionByName(new))[1]
 
-    @cached_property
-    def _small_splits(self) -> SparkSession:
-        """A twin of the session whose scans give a task no more rows than it can sort in memory."""
-        twin = self.spark.newSession()
-        own_settings = dict(self.spark.conf.getAll.items() - twin.conf.getAll.items())
-        for name, value in (own_settings | _SMALL_SPLITS).items():
-            twin.conf.set(name, value)
-        return twin
-
-    def _scan(
-        self,
-        entry: dict,
-        parts: Parts,
-        only: Iterable[str] | None = None,
-        session: SparkSession | None = None,
-    ) -> DataFrame:
+    def _scan(self, entry: dict, parts: Parts, only: Iterable[str] | None = None) -> DataFrame:
         wanted = parts if only is None else parts.keys() & set(only)
         folders = [f"{self.path}/{folder}" for part in sorted(wanted) for folder in parts[part]]
         schema = StructType.fromJson(entry["schema"])
         if not folders:
             return no_rows(self.spark, schema.toDDL())
-        return (session or self.spark).read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, arranged: bool = False) -> tuple[dict, Parts]:
-        """Write rows in the table's layout. Returns the table's entry and the new folders."""
+    def _write(
+        self, rows: DataFrame, arranged: bool = False, copied: DataFrame | None = None
+    ) -> tuple[dict, Parts]:
+        """Write rows in the table's layout. Returns the table's entry and the new folders.
+
+        Rows `copied` from stored partitions are written beside them, in the order that they have.
+        """
         fresh = {"schema": rows.schema.toNullable().jsonValue(), "partition": self.partition}
         tables = self.journal.state()["tables"]
         entry = tables.setdefault(self.name, fresh | {"parts": {}, "appends": 0})
@@ -267,14 +253,17 @@ class Table:
             rows = rows.sortWithinPartitions(self.key[0]) if self.key else rows
             rows.write.parquet(path, compression="zstd")
             return entry, {"": [folder]}
-        rows = rows.withColumn(_PART, F.expr(entry["partition"]))
+        partition, settings = F.expr(entry["partition"]), SMALL_SPLITS
+        rows = rows.withColumn(_PART, partition)
+        rows = rows if arranged else rows.hint("rebalance", _PART)
         # The partition stands for the leading key column, so within it the others give the order.
-        (
-            (rows if arranged else rows.hint("rebalance", _PART))
-            .sortWithinPartitions(_PART, *self.key[1:], *self.key[:1])
-            .write.option("maxRecordsPerFile", 2 * ROWS_PER_TASK)
-            .parquet(path, partitionBy=_PART, compression="zstd")
-        )
+        rows = rows.sortWithinPartitions(_PART, *self.key[1:], *self.key[:1])
+        if copied is not None:
+            rows = rows.unionByName(copied.withColumn(_PART, partition))
+            settings = settings | _UNSORTED_WRITES
+        with session_settings(self.spark, settings):
+            writer = rows.write.option("maxRecordsPerFile", 2 * ROWS_PER_TASK)
+            writer.parquet(path, partitionBy=_PART, compression="zstd")
         parts = (found.rsplit("=", 1)[-1] for found in find(self.spark, f"{path}/{_PART}=*"))
         return entry, {part: [f"{folder}/{_PART}={part}"] for part in parts}
 

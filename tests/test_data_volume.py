@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from demandflow import schemas
 from demandflow.config import ForecastWindow
@@ -192,3 +193,44 @@ def test_a_rebuild_and_a_merge_shuffle_the_history_once(workspace, history, late
     features.write(daily_features(late), "merge")
     assert sum(moved) < 1.1 * STORED
     assert_rows(features.read().drop("ts_id"), daily_features(history))
+
+
+def test_a_patch_copies_the_other_rows_without_sorting_them(spark, workspace):
+    rows = spark.range(50).select("id", (-F.col("id")).alias("rank"))
+    workspace.table("ranked", ["rank"], partition="id DIV 100").overwrite(rows)
+    table = workspace.table("ranked", ["id"])
+    table.upsert(rows.where("id = 0"))
+    assert [row.id for row in table.read().where("id > 0").collect()] == [*range(49, 0, -1)]
+    assert_rows(table.read(), rows)
+
+
+@pytest.fixture
+def many_files(spark, history, tmp_path):
+    """The history in forty files, all of which the session would give to one task."""
+    history.repartition(40).write.parquet(str(tmp_path / "history"))
+    with configured(spark, files_minPartitionNum=1, files_openCostInBytes="1k"):
+        stored = spark.read.parquet(str(tmp_path / "history"))
+        assert stored.select("*").rdd.getNumPartitions() == 1
+        yield stored
+
+
+@pytest.fixture
+def scan_tasks(many_files, monkeypatch):
+    """The number of tasks that would have read those files, at the time of each write."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def record(writer, *args, **kwargs):
+        counts.append(many_files.select("*").rdd.getNumPartitions())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return counts
+
+
+def test_a_rebuild_reads_small_splits_and_leaves_the_session_as_it_was(
+    spark, workspace, many_files, scan_tasks
+):
+    before = spark.conf.getAll
+    preparation.rebuild_features(many_files, preparation.feature_table(workspace))
+    assert scan_tasks == [5]
+    assert spark.conf.getAll == before

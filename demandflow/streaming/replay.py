@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandflow.operators.scaling import SMALL_SPLITS, session_settings
 from demandflow.streaming.job import StreamJob
 
 
@@ -39,5 +40,6 @@ def replay(job: StreamJob, batches: Iterable[DataFrame]) -> DataFrame:
     inbox = job.workspace.folder("inbox", job.name)
     for batch in batches:
         batch.write.mode("append").parquet(inbox)
-        job.start(job.watch(inbox)).awaitTermination()
+        with session_settings(job.workspace.spark, SMALL_SPLITS):
+            job.start(job.watch(inbox)).awaitTermination()
     return job.result()

@@ -234,3 +234,16 @@ def test_a_rebuild_reads_small_splits_and_leaves_the_session_as_it_was(
     preparation.rebuild_features(many_files, preparation.feature_table(workspace))
     assert scan_tasks == [5]
     assert spark.conf.getAll == before
+
+
+def test_a_large_batch_shares_one_shuffle_with_its_stored_periods(
+    spark, history, target, moved, monkeypatch
+):
+    monkeypatch.setattr("demandflow.sources.tables.KEYS_PER_PATCH", 20)
+    sales = [(1, 5.0), (1, 7.0), (2, None), (3, NAN), (ITEMS, None), (ITEMS + 1, 4.0)]
+    batch = readings(spark, [(day(t), 1, n, y) for t in range(DAYS) for n, y in sales])
+    job = ingest.ReadingsToFeatures(target)
+    for _ in range(2):
+        job.process(batch, "batch")
+    assert moved == [STORED + DAYS * len(sales)]
+    assert_rows(job.result().drop("ts_id"), daily_features(history.union(batch)))

@@ -247,3 +247,16 @@ def test_a_large_batch_shares_one_shuffle_with_its_stored_periods(
         job.process(batch, "batch")
     assert moved == [STORED + DAYS * len(sales)]
     assert_rows(job.result().drop("ts_id"), daily_features(history.union(batch)))
+
+
+def test_features_are_dealt_to_their_fits_by_number(
+    target, tracker, training_gives_its_weeks, monkeypatch
+):
+    monkeypatch.setattr("demandflow.operators.scaling.ROWS_PER_TASK", 400)
+    weeks = Trainer(tracker, "shops").train_on_features(target.read())
+    assert weeks.rdd.getNumPartitions() > STORED / 400
+
+
+def test_training_reads_small_splits(tracker, many_files, scan_tasks):
+    assert Trainer(tracker, "shops").train(many_files).models == ITEMS
+    assert scan_tasks[0] == 5

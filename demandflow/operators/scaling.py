@@ -112,15 +112,18 @@ def per_key(
     if not partition:
         return grouped
     count, keys = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*key))).first()
-    part, cores = F.expr(partition), rows.sparkSession.sparkContext.defaultParallelism
+    part = F.expr(partition)
+    if keys < 0.75 * count:
+        return in_ranges(grouped, keys, part, key)
+    ranges = in_ranges(rows, count, part, key)
+    return ranges.groupBy(part.alias("_part"), *key).agg(*aggregates).drop("_part")
 
-    def in_ranges(frame: DataFrame, size: int) -> DataFrame:
-        tasks = max(1 + size // ROWS_PER_TASK, min(cores, size // _MIN_ROWS_PER_TASK))
-        return frame.repartitionByRange(tasks, part, *key[1:], key[0])
 
-    if keys < 0.75 * count:
-        return in_ranges(grouped, keys)
-    return in_ranges(rows, count).groupBy(part.alias("_part"), *key).agg(*aggregates).drop("_part")
+def in_ranges(rows: DataFrame, count: int, part: Column, key: Sequence[str]) -> DataFrame:
+    """Deal about `count` rows to small tasks, by `part` and the key columns after the first."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1 + count // ROWS_PER_TASK, min(cores, count // _MIN_ROWS_PER_TASK))
+    return rows.repartitionByRange(tasks, part, *key[1:], key[0])
 
 
 def _file_bytes(rows: DataFrame) -> int:

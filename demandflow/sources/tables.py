@@ -9,12 +9,13 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandflow.errors import ConfigError, MissingTableError, SchemaError
-from demandflow.operators.scaling import ROWS_PER_TASK, SMALL_SPLITS, session_settings
+from demandflow.functions.expressions import any_null
+from demandflow.operators.scaling import ROWS_PER_TASK, SMALL_SPLITS, in_ranges, session_settings
 from demandflow.schemas import no_rows
 from demandflow.sources.journal import Journal
 from demandflow.storage import find
@@ -50,6 +51,23 @@ def _partition_sizes(rows: DataFrame, partition: str) -> list[tuple[str, int]]:
     return sorted(sizes.selectExpr(f"string({_PART})", "count").collect(), key=lambda size: size[1])
 
 
+def _replaced(new: DataFrame, stored: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
+    """The new rows and the stored ones with other keys, found and arranged in a single shuffle."""
+    is_new, part = F.col("_is_new"), F.col(_PART)
+    both = (
+        new.withColumn("_is_new", F.lit(True))
+        .unionByName(stored.withColumn("_is_new", F.lit(False)))
+        .withColumn(_PART, F.expr(partition))
+    )
+    has_new = F.max(is_new).over(Window.partitionBy(part, *key[1:], key[0]))
+    return (
+        in_ranges(both, both.count(), part, key)
+        .withColumn("_stays", is_new | ~has_new | any_null(key))
+        .where("_stays")
+        .drop("_is_new", "_stays", _PART)
+    )
+
+
 class Table:
     """A table at `path`. With a declared `schema` it reads as empty until it is written.
 
@@ -244,7 +262,9 @@ class Table:
         old = self.read(parts)
         if combine:
             return self._write(combine(new, old, self.key, entry["partition"]), arranged=True)[1]
-        return self._write(old.join(new, self.key, "anti").unionByName(new))[1]
+        if not entry["partition"]:
+            return self._write(old.join(new, self.key, "anti").unionByName(new))[1]
+        return self._write(_replaced(new, old, self.key, entry["partition"]), arranged=True)[1]
 
     def _scan(self, entry: dict, parts: Parts, only: Iterable[str] | None = None) -> DataFrame:
         wanted = parts if only is None else parts.keys() & set(only)

@@ -260,3 +260,26 @@ def test_features_are_dealt_to_their_fits_by_number(
 def test_training_reads_small_splits(tracker, many_files, scan_tasks):
     assert Trainer(tracker, "shops").train(many_files).models == ITEMS
     assert scan_tasks[0] == 5
+
+
+def test_many_replacing_rows_shuffle_the_stored_ones_once(history, target, moved, monkeypatch):
+    monkeypatch.setattr("demandflow.sources.tables.KEYS_PER_PATCH", 20)
+    changed = history.where("item = 2").withColumn("sales", F.lit(None).cast("double"))
+    revised = daily_features(changed)
+    ingest.FeatureMerge(target, revised.schema.toDDL()).process(revised, "batch")
+    assert moved[1:] == [STORED + DAYS]
+    expected = daily_features(history.where("item != 2").union(changed))
+    assert_rows(target.read().drop("ts_id"), expected)
+
+
+@pytest.mark.parametrize("keys_per_patch", [0, 100])
+def test_small_and_large_upserts_treat_null_and_repeated_keys_alike(
+    spark, workspace, monkeypatch, keys_per_patch
+):
+    monkeypatch.setattr("demandflow.sources.tables.KEYS_PER_PATCH", keys_per_patch)
+    table = workspace.table("loose", ["a", "b"], partition="a")
+    kept = [(1, None, "old"), (1, 1, "old"), (1, 1, "old")]
+    new = [(1, None, "new"), (1, 2, "new"), (1, 2, "newer")]
+    for rows in ([*kept, (1, 2, "old")], new):
+        table.upsert(frame(spark, "a int, b int, v string", rows))
+    assert_rows(table.read(), kept + new)

@@ -39,7 +39,9 @@ def daily_features(
     the rows come arranged for writing to that table.
     """
     aggregates = [*named(y="avg(y)", y_count="count(y)"), *extras]
-    return per_key(keyed_readings(readings, config), config.feature_key, aggregates, partition)
+    # The value and the finest id vary most among readings. Side by side, they pack tighter.
+    days = keyed_readings(readings, config).select("y", *reversed(config.feature_key))
+    return per_key(days, config.feature_key, aggregates, partition)
 
 
 def daily_points(readings: DataFrame, config: SeriesConfig = SeriesConfig()) -> DataFrame:

@@ -283,3 +283,12 @@ def test_small_and_large_upserts_treat_null_and_repeated_keys_alike(
     for rows in ([*kept, (1, 2, "old")], new):
         table.upsert(frame(spark, "a int, b int, v string", rows))
     assert_rows(table.read(), kept + new)
+
+
+def test_the_first_rows_of_a_feature_table_are_shuffled_value_first(history, target):
+    features = daily_features(history, partition=target.table.partition)
+    node = features._jdf.queryExecution().sparkPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert list(node.schema().fieldNames()) == ["y", "item", "store", "ds"]
+    assert_rows(features, daily_features(history))

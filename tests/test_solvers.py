@@ -1,6 +1,7 @@
 """The NumPy routines against brute force and against series whose answer is known."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -215,3 +216,14 @@ def test_a_slice_of_a_batch_gets_its_own_arrays():
     layout = pa.struct([("fit", fit), ("status", pa.string()), ("error", pa.string())])
     outcomes = run_on_batch(lambda values: {"top": values.max()}, [lists], layout).to_pylist()
     assert [outcome["fit"] for outcome in outcomes] == [{"top": 2.0}, None, {"top": 4.0}]
+
+
+def test_settings_share_the_prior_on_the_average_season():
+    days = np.arange(400)
+    values = np.random.default_rng(0).normal(100, 5, 400)
+    trials = [STANDARD_SETTING._replace(seasonality_prior_scale=s)._asdict() for s in (0.01, 1, 5)]
+    alone = [RobustFit(days, values).solve(trial) for trial in trials]
+    shared = RobustFit(days, values)
+    with patch("numpy.outer", wraps=np.outer) as outer:
+        assert [shared.solve(trial) for trial in trials] == alone
+    assert outer.call_count == 1

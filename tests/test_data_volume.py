@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandflow import schemas
-from demandflow.config import ForecastWindow
+from demandflow.config import ForecastWindow, SeriesConfig
 from demandflow.errors import ForecastMismatchError
 from demandflow.operators.features import daily_features
 from demandflow.operators.series import series_weeks
@@ -292,3 +292,18 @@ def test_the_first_rows_of_a_feature_table_are_shuffled_value_first(history, tar
         node = node.children().head()
     assert list(node.schema().fieldNames()) == ["y", "item", "store", "ds"]
     assert_rows(features, daily_features(history))
+
+
+@pytest.fixture
+def hot_history(spark, history, monkeypatch):
+    """The history with one reading repeated more often than half a task could hold."""
+    monkeypatch.setattr("demandflow.operators.scaling.ROWS_PER_TASK", 1000)
+    return history.union(readings(spark, [(day(0), 1, 1, 2.0)] * 600))
+
+
+def test_weekly_features_take_one_shuffle_unless_a_key_is_hot(history, hot_history, target):
+    config = SeriesConfig(unit="week")
+    for rows, expected in ((history, 1), (hot_history, 2)):
+        features = daily_features(rows, config, partition=target.table.partition)
+        assert shuffles(features) == expected
+        assert_rows(features, daily_features(rows, config))

@@ -307,3 +307,12 @@ def test_weekly_features_take_one_shuffle_unless_a_key_is_hot(history, hot_histo
         features = daily_features(rows, config, partition=target.table.partition)
         assert shuffles(features) == expected
         assert_rows(features, daily_features(rows, config))
+
+
+def test_readings_reach_their_fits_in_one_shuffle_unless_a_series_is_hot(
+    history, hot_history, tracker, training_gives_its_weeks
+):
+    for rows, expected in ((history, 1), (hot_history, 2)):
+        weeks = Trainer(tracker, "shops").train(rows)
+        assert shuffles(weeks) == expected
+        assert_rows(weeks, series_weeks(rows))
